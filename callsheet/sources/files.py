@@ -1,0 +1,149 @@
+"""Listings and small control files on any file system that Spark reads: HDFS, S3 or local.
+
+Table data never passes through this module.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cached_property
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: object) -> None:
+        self.spark = spark
+        self._location = str(location).rstrip("/") or "/"
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __repr__(self) -> str:
+        return f"StoragePath({self._location!r})"
+
+    def __truediv__(self, child: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self._location}/{child}")
+
+    def _java(self, class_name: str) -> JavaObject:
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.rpartition("/")[2]
+
+    @property
+    def parent(self) -> StoragePath:
+        """The folder that holds this path."""
+        return StoragePath(self.spark, self.absolute()._path.getParent().toString())
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets or stars in it for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._location)
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over a file of this name."""
+        return self.name.startswith(("_", "."))
+
+    def absolute(self) -> StoragePath:
+        """The same path with its scheme, valid from any working directory."""
+        return StoragePath(self.spark, self._system.makeQualified(self._path).toString())
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._system.isDirectory(self._path)
+
+    def children(self) -> list[StoragePath]:
+        """What the folder holds, by name; nothing if it does not exist."""
+        if not self.is_folder():
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return [self / name for name in sorted(names)]
+
+    def data_files(self) -> list[StoragePath]:
+        """The file itself, or the pieces that Spark would read from the folder."""
+        if self.is_folder():
+            return [child for child in self.children() if not child.is_hidden]
+        return [self]
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, if needed."""
+        self._system.mkdirs(self._path)
+
+    def session_folder(self, prefix: str) -> StoragePath:
+        """Create a subfolder with a new name, which goes away when the application ends."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        folder.make_folder()
+        folder._system.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def working_folder(self) -> Iterator[StoragePath]:
+        """Create a hidden subfolder with a new name, which goes away when the block ends."""
+        folder = self / f"_working-{uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._path, True)
+
+    @contextmanager
+    def lines(self) -> Iterator[Iterator[str]]:
+        """Read a UTF-8 file line by line, only as far as the caller iterates."""
+        text = self._java("java.io.InputStreamReader")(self._system.open(self._path), "UTF-8")
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
+            yield iter(reader.readLine, None)
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        if not self.exists():
+            raise FileNotFoundError(self._location)
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+    def write_text(self, text: str, *, replace: bool = False) -> None:
+        """Write a small UTF-8 file so that a reader sees all of it or none."""
+        with self.parent.working_folder() as folder:
+            draft = folder / self.name
+            with closing(draft._system.create(draft._path, False)) as stream:
+                stream.write(text.encode("utf-8"))
+            draft.move_to(self, replace=replace)
+
+    def move_to(self, target: StoragePath, *, replace: bool = False) -> None:
+        """Rename within one file system. An existing target is an error unless ``replace``."""
+        if not replace and target.exists():
+            raise FileExistsError(str(target))
+        choices = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE if replace else choices.NONE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
+            self._system.getUri(), self._system.getConf()
+        )
+        context.rename(self._path, target._path, options)
+
+    def copy_to(self, target: StoragePath) -> None:
+        """Copy a file, leaving the original in place."""
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            self._system, self._path, target._system, target._path, False, self._system.getConf()
+        )

@@ -1,0 +1,132 @@
+"""The eight staging tables: the columns that the jobs read, their keys and their parents."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+CUSTOMER = "sk_id_curr"
+LOAN = "sk_id_prev"
+BUREAU_ACCOUNT = "sk_id_bureau"
+INSTALLMENT_NUMBER = "num_instalment_number"
+MONTH = "months_balance"
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """What a staging table is expected to hold. The quality checks report, nothing enforces."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...]
+    # The id columns that the null-key check looks at.
+    required_ids: tuple[str, ...]
+    # Linking column to parent table, whose key is the column of the same name.
+    parents: Mapping[str, str] = field(default_factory=dict)
+    # Whether different rows may rightly share a key, as the parts of a split payment do.
+    splits_key: bool = False
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each declared column, in order."""
+        return dict(column.split() for column in self.schema.split(","))
+
+
+_APPLICATION_SCHEMA = """
+    sk_id_curr bigint, days_birth bigint, days_employed bigint, amt_income_total double,
+    amt_credit double, amt_annuity double, amt_goods_price double, code_gender string,
+    cnt_children bigint, cnt_fam_members double, flag_own_car string, flag_own_realty string,
+    region_rating_client bigint, hour_appr_process_start bigint, weekday_appr_process_start string,
+    name_contract_type string, organization_type string, name_education_type string,
+    name_family_status string, name_housing_type string, name_income_type string,
+    name_type_suite string, occupation_type string
+"""
+
+APPLICATIONS = TableSpec(
+    "application_train", _APPLICATION_SCHEMA, key=(CUSTOMER,), required_ids=(CUSTOMER,)
+)
+NEW_APPLICATIONS = TableSpec(
+    "application_test", _APPLICATION_SCHEMA, key=(CUSTOMER,), required_ids=(CUSTOMER,)
+)
+PRIOR_LOANS = TableSpec(
+    "previous_application",
+    """
+    sk_id_curr bigint, sk_id_prev bigint, name_contract_type string, name_contract_status string,
+    name_cash_loan_purpose string, name_payment_type string, name_client_type string,
+    name_portfolio string, name_product_type string, name_goods_category string,
+    name_yield_group string, product_combination string, amt_application double, amt_credit double,
+    amt_down_payment double, amt_annuity double, cnt_payment double, days_decision bigint,
+    days_first_drawing double, days_first_due double, days_last_due_1st_version double,
+    days_last_due double, days_termination double
+    """,
+    key=(LOAN,),
+    required_ids=(LOAN,),
+    parents={CUSTOMER: APPLICATIONS.name},
+)
+BUREAU = TableSpec(
+    "bureau",
+    """
+    sk_id_curr bigint, sk_id_bureau bigint, credit_active string, credit_currency string,
+    credit_type string, days_credit bigint, credit_day_overdue bigint, days_credit_enddate double,
+    days_enddate_fact double, days_credit_update bigint, amt_credit_max_overdue double,
+    cnt_credit_prolong bigint, amt_credit_sum double, amt_credit_sum_debt double,
+    amt_credit_sum_limit double, amt_credit_sum_overdue double, amt_annuity double
+    """,
+    key=(BUREAU_ACCOUNT,),
+    required_ids=(BUREAU_ACCOUNT,),
+    parents={CUSTOMER: APPLICATIONS.name},
+)
+PAYMENTS = TableSpec(
+    "installments_payments",
+    """
+    sk_id_curr bigint, sk_id_prev bigint, num_instalment_version double,
+    num_instalment_number bigint, days_instalment double, days_entry_payment double,
+    amt_instalment double, amt_payment double
+    """,
+    key=(CUSTOMER, LOAN, INSTALLMENT_NUMBER),
+    required_ids=(CUSTOMER, LOAN),
+    parents={CUSTOMER: APPLICATIONS.name, LOAN: PRIOR_LOANS.name},
+    splits_key=True,
+)
+BUREAU_MONTHS = TableSpec(
+    "bureau_balance",
+    "sk_id_bureau bigint, months_balance bigint, status string",
+    key=(BUREAU_ACCOUNT, MONTH),
+    required_ids=(BUREAU_ACCOUNT,),
+    parents={BUREAU_ACCOUNT: BUREAU.name},
+)
+SHOP_LOAN_MONTHS = TableSpec(
+    "pos_cash_balance",
+    """
+    sk_id_prev bigint, months_balance bigint, cnt_instalment_future double, sk_dpd bigint,
+    sk_dpd_def bigint
+    """,
+    key=(LOAN, MONTH),
+    required_ids=(LOAN,),
+    parents={LOAN: PRIOR_LOANS.name},
+)
+CARD_MONTHS = TableSpec(
+    "credit_card_balance",
+    """
+    sk_id_prev bigint, months_balance bigint, amt_balance double, amt_payment_total_current double,
+    cnt_instalment_mature_cum double, sk_dpd bigint, sk_dpd_def bigint
+    """,
+    key=(LOAN, MONTH),
+    required_ids=(LOAN,),
+    parents={LOAN: PRIOR_LOANS.name},
+)
+
+# In the order in which a delivery is loaded.
+STAGING_TABLES = {
+    spec.name: spec
+    for spec in (
+        APPLICATIONS,
+        NEW_APPLICATIONS,
+        BUREAU,
+        BUREAU_MONTHS,
+        PRIOR_LOANS,
+        SHOP_LOAN_MONTHS,
+        PAYMENTS,
+        CARD_MONTHS,
+    )
+}

@@ -1,0 +1,55 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callsheet.sources.files import StoragePath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[str, str] = {}
+_lock = Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local master may go without."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> StoragePath:
+    """An unused path on shared storage, whose content lasts until the application ends."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            folder = StoragePath(spark, shared_folder(spark)).session_folder("callsheet")
+            _application_folders[application] = str(folder.absolute())
+    return StoragePath(spark, _application_folders[application]) / f"{purpose}-{uuid4().hex}"
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib a checkpoint folder on shared storage, unless the session has one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(str(scratch_path(spark, "checkpoints")))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage.
+
+    It is written as Parquet rather than checkpointed, so later steps read only the columns they
+    use and a row count comes from the file footers.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "rows")
+    frame.write.parquet(str(path))
+    return spark.read.schema(frame.schema).parquet(path.pattern)
