@@ -74,6 +74,11 @@ def row_of(values: Iterable[str]) -> str:
     return f"named_struct({fields})"
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of the named columns."""
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
 @dataclass(frozen=True)
 class Scale:
     """Labels for consecutive ranges of a measure, with one more label than upper limits."""

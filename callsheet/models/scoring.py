@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import literal, quoted
+from callsheet.functions.expressions import literal, quoted, row_hash
 from callsheet.functions.frames import extend, project
 from callsheet.models.bundle import SCORE, Model
 from callsheet.operators.contact_queue import DECILE, RANK
@@ -43,6 +43,7 @@ def model_queue(valued: DataFrame) -> DataFrame:
     order = [
         *(f"coalesce(-{name}, double('nan'))" for name in URGENCY),
         *(quoted(name) for name in columns if name.lower() == CUSTOMER),
+        row_hash(columns),
     ]
     return project(ranked(valued, order), *columns, **{RANK: POSITION, DECILE: proportional_tile()})
 

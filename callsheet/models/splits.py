@@ -9,7 +9,7 @@ from math import ceil, floor
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import literal, quoted
+from callsheet.functions.expressions import literal, quoted, row_hash
 from callsheet.functions.frames import project
 from callsheet.models.frames import TrainingError, TrainingFrame
 from callsheet.operators.ranking import mark_leaders
@@ -91,7 +91,7 @@ def _test_quotas(sizes: Mapping[int, int]) -> dict[int, int]:
 
 def _tie_breakers(frame: TrainingFrame) -> tuple[str, str]:
     """The id, then a hash of the whole row, after which only interchangeable rows tie."""
-    return quoted(frame.id_column), f"xxhash64({', '.join(map(quoted, frame.rows.columns))})"
+    return quoted(frame.id_column), row_hash(frame.rows.columns)
 
 
 def _divided(frame: TrainingFrame, marked: DataFrame, leaders: str, others: str) -> TrainingFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from callsheet.functions.expressions import one_of, or_zero, quoted, row_of
+from callsheet.functions.expressions import one_of, or_zero, quoted, row_hash, row_of
 from callsheet.functions.frames import extend, project, summarize
 from callsheet.session import shuffle_width
 from callsheet.sources.scratch import materialize
@@ -170,10 +170,6 @@ def _sort_key(group: Sequence[str], order: Sequence[str]) -> str:
     return row_of([*map(quoted, group), *order])
 
 
-def _group_hash(group: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, group))})"
-
-
 def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Row | None:
     """Evenly spaced sort keys that lie well inside a group, or None if no group is that large."""
     size = rows.count()
@@ -182,7 +178,7 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> R
     )
     if slices < 2:
         return None
-    keys = project(rows, key=_sort_key(group, order), owner=_group_hash(group))
+    keys = project(rows, key=_sort_key(group, order), owner=row_hash(group))
     sample = keys.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
     margin = SAMPLES_PER_SLICE // 2
     is_cut = (
@@ -210,4 +206,4 @@ def _slice_number(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
         F.lit(0),
         lambda at, stride: F.when(F.get(points, at + stride - 1) <= key, at + stride).otherwise(at),
     )
-    return F.when(F.expr(one_of(_group_hash(group), cuts.owners)), passed)
+    return F.when(F.expr(one_of(row_hash(group), cuts.owners)), passed)
