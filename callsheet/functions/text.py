@@ -48,7 +48,8 @@ def field_value(raw: str) -> str:
 
 def is_integer(text: str) -> str:
     """True for optionally signed digits that fit in 64 bits."""
-    return f"({text} rlike {_INTEGER} and try_cast({text} as bigint) is not null)"
+    fits = f"(octet_length({text}) < 19 or try_cast({text} as bigint) is not null)"
+    return f"(not contains({text}, '.') and {text} rlike {_INTEGER} and {fits})"
 
 
 def is_decimal(text: str) -> str:

@@ -18,10 +18,11 @@ from callsheet.functions.frames import project, small_table
 from callsheet.models.bundle import FEATURE_VECTOR, Model
 from callsheet.models.frames import TrainingError, TrainingFrame, balancing_weights
 from callsheet.models.splits import SEED
+from callsheet.session import shuffle_width
 from callsheet.sources.scratch import enable_checkpoints
 
 # A fit runs hundreds of short stages, in which a smaller task would cost more than it computes.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 15_000
 
 
 class Estimator(Protocol):
@@ -45,6 +46,7 @@ class Logistic:
         """Learn from all rows of the frame."""
         rows, size = _weighted_rows(frame)
         scaler = StandardScaler(withMean=True, inputCol=FEATURE_VECTOR, outputCol="scaled").fit(rows)
+        scaled = scaler.transform(rows).drop(FEATURE_VECTOR)
         # MLlib averages the loss, hence 1/n. Its scaler divides by the sample deviation, and the
         # further (n - 1)/n makes the penalty that of features scaled by the population deviation.
         regression = LogisticRegression(
@@ -55,7 +57,7 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = PipelineModel([scaler, regression.fit(scaler.transform(rows))])
+        fitted = PipelineModel([scaler, regression.fit(_for_iteration(scaled, size))])
         return Model("logistic_regression", fitted, frame.feature_columns, _origin(frame, size))
 
 
@@ -73,8 +75,6 @@ class BoostedTrees:
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
         rows, size = _weighted_rows(frame)
-        # Boosting checkpoints its running predictions, so a lost executor costs only a few trees.
-        enable_checkpoints(rows.sparkSession)
         booster = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -84,7 +84,8 @@ class BoostedTrees:
             featureSubsetStrategy=str(self.feature_share),
             seed=self.seed,
         )
-        return Model("boosted_trees", booster.fit(rows), frame.feature_columns, _origin(frame, size))
+        fitted = booster.fit(_for_iteration(rows, size))
+        return Model("boosted_trees", fitted, frame.feature_columns, _origin(frame, size))
 
 
 def logistic_terms(spark: SparkSession, model: Model) -> DataFrame:
@@ -118,8 +119,18 @@ def _weighted_rows(frame: TrainingFrame) -> tuple[DataFrame, int]:
         weight=f"if({target} = 1, {literal(weights[1])}, {literal(weights[0])})",
         **{FEATURE_VECTOR: f"array({', '.join(map(quoted, frame.feature_columns))})"},
     )
-    vectors = rows.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURE_VECTOR)))
-    return vectors.coalesce(ceil(size / MIN_ROWS_PER_TASK)), size
+    return rows.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURE_VECTOR))), size
+
+
+def _for_iteration(rows: DataFrame, size: int) -> DataFrame:
+    """Even partitions behind a checkpoint.
+
+    Each stage of a fit then ships a short lineage, and a lost executor's share is simply read again.
+    Boosting checkpoints its running predictions in the same folder.
+    """
+    spark = rows.sparkSession
+    enable_checkpoints(spark)
+    return rows.repartition(min(ceil(size / MIN_ROWS_PER_TASK), shuffle_width(spark))).checkpoint()
 
 
 def _origin(frame: TrainingFrame, size: int) -> dict[str, object]:

@@ -9,10 +9,10 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
-from callsheet.functions.expressions import finite, finite_or_zero, flag, literal, quoted
-from callsheet.functions.frames import extend, project, small_table, summarize, unfold
+from callsheet.functions.expressions import finite, finite_or_zero, flag, literal, or_zero, quoted
+from callsheet.functions.frames import extend, project, small_table, summarize
 from callsheet.operators.installments import with_lateness
-from callsheet.operators.medians import exact_medians
+from callsheet.operators.medians import exact_medians, finite_values
 from callsheet.operators.rules import LABEL, PROPENSITY, RULE_PRIORITY, RULE_VALUE
 from callsheet.policy import DAYS_PER_MONTH
 from callsheet.sources.schemas import CUSTOMER
@@ -129,27 +129,31 @@ class MedianImputer:
     def transform(self, frame: DataFrame) -> DataFrame:
         """The frame with the gaps of the fitted columns filled."""
         values = {name: quoted(name) for name in frame.columns}
-        return project(frame, **{**values, **{name: self._filled(name) for name in self.fill_values}})
+        for name, fill in self.fill_values.items():
+            values[name] = f"coalesce({finite(quoted(name))}, {literal(fill)})"
+        return project(frame, **values)
 
     def report(self, frame: DataFrame) -> DataFrame:
         """Each fitted column's number of gaps, its fill value and its mean once filled."""
-        measures = {}
-        for at, name in enumerate(self.fill_values):
-            measures[f"gaps_{at}"] = f"count_if({finite(quoted(name))} is null)"
-            measures[f"mean_{at}"] = f"avg({self._filled(name)})"
-        lines = (
-            {
-                "feature_name": literal(name),
-                "gap_count": f"gaps_{at}",
-                "fill_value": literal(value),
-                "filled_mean": f"mean_{at}",
-            }
-            for at, (name, value) in enumerate(self.fill_values.items())
+        fills = small_table(
+            frame.sparkSession,
+            "place int, feature_name string, fill double",
+            [(place, *entry) for place, entry in enumerate(self.fill_values.items())],
+        )
+        measured = summarize(
+            finite_values(frame, list(self.fill_values)),
+            "place",
+            size="count(*)",
+            gaps="count_if(value is null)",
+            total=or_zero("sum(value)"),
+        )
+        return project(
+            fills.join(measured, "place", "left"),
+            "feature_name",
+            gap_count=or_zero("gaps"),
+            fill_value="fill",
+            filled_mean="(total + gaps * fill) / size",
         )
-        return unfold(summarize(frame, **measures), rows=lines)
-
-    def _filled(self, name: str) -> str:
-        return f"coalesce({finite(quoted(name))}, {literal(self.fill_values[name])})"
 
 
 def _first_present(wanted: Sequence[str], columns: Sequence[str]) -> str | None:

@@ -7,7 +7,7 @@ lets nearly all of them combine before the shuffle, and the rest is counted off
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,45 +19,47 @@ from callsheet.sources.scratch import materialize
 _SKETCH_ERROR = 0.001
 
 
+def finite_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per row and column: the column's ``place`` in the list, and its ``value`` or null."""
+    numbers = ", ".join(f"try_cast({quoted(name)} as double)" for name in columns)
+    values = frame.selectExpr(f"posexplode(array({numbers})) as (place, number)")
+    return project(values, "place", value=finite("number"))
+
+
+def by_place(constants: Iterable[float | None]) -> str:
+    """For a row of ``finite_values``, the constant that belongs to its column."""
+    return f"get(array({', '.join(map(literal, constants))}), place)"
+
+
 def exact_medians(stored: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The median of each column's finite values. A column without any is left out.
 
     For an even count it is the mean of the two middle values. The rows are scanned twice.
     """
-    numbers = project(stored, **{f"c{at}": finite(quoted(name)) for at, name in enumerate(columns)})
-    brackets = _brackets(numbers)
-    if not brackets:
-        return {}
-    clamped = ", ".join(
-        f"struct({at} as place, case when c{at} < {low} then {low}"
-        f" when c{at} > {high} then {high} else c{at} end as value)"
-        for at, (low, high) in brackets.items()
-    )
-    values = numbers.selectExpr(f"inline(array({clamped}))").where("value is not null")
-    histogram = materialize(summarize(values, "place", "value", copies="count(*)"))
-    counted = OrderedGroups.of(histogram, ["place"], ["value"]).accumulate(sums={"seen": "copies"})
+    values = finite_values(stored, columns).where("value is not null")
+    brackets = _brackets(values)
+    lows, highs = zip(*(brackets.get(place, (None, None)) for place in range(len(columns))))
+    clamped = f"least(greatest(value, {by_place(lows)}), {by_place(highs)})"
+    histogram = summarize(project(values, "place", value=clamped), "place", "value", copies="count(*)")
+    ordered = OrderedGroups.of(materialize(histogram), ["place"], ["value"])
 
     def value_at(position: str) -> str:
         return f"min(value) filter (where seen >= {position})"
 
     lower, upper = value_at("(seen_total + 1) div 2"), value_at("seen_total div 2 + 1")
+    counted = ordered.accumulate(sums={"seen": "copies"})
     medians = summarize(counted, "place", median=f"{lower} / 2 + {upper} / 2")
     return {columns[place]: median for place, median in medians.collect()}
 
 
-def _brackets(numbers: DataFrame) -> dict[int, tuple[str, str]]:
-    """By column position, two constants between which both middle values are sure to lie."""
+def _brackets(values: DataFrame) -> dict[int, list[float]]:
+    """By place, two values between which both middle values are sure to lie.
+
+    A short column gets no bracket, because the sketch's margin is worth less than a row there.
+    """
     margin, accuracy = 3 * _SKETCH_ERROR, round(1 / _SKETCH_ERROR)
     shares = f"array({literal(0.5 - margin)}, {literal(0.5 + margin)})"
-    # In a short column the margin is worth less than a row, so nothing is clamped.
-    found = summarize(
-        numbers,
-        **{
-            name: f"if(count({name}) > {2 * accuracy},"
-            f" percentile_approx({name}, {shares}, {accuracy}), array(min({name}), max({name})))"
-            for name in numbers.columns
-        },
-    ).first()
-    return {
-        at: (literal(low), literal(high)) for at, (low, high) in enumerate(found) if low is not None
-    }
+    sketched = summarize(
+        values, "place", size="count(*)", bracket=f"percentile_approx(value, {shares}, {accuracy})"
+    )
+    return {row.place: row.bracket for row in sketched.collect() if row.size > 2 * accuracy}

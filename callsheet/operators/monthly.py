@@ -1,7 +1,7 @@
 """Customers' state month by month, across bureau accounts, shop loans and cards.
 
-Statements are combined map-side into one row per customer and month before any window runs. A
-window partition is then as long as the calendar, however many loans the customer has.
+Statements are combined map-side by month before a customer's rows come together in one task. That
+task then gets no more rows than the calendar has months, however many loans the customer has.
 """
 
 from __future__ import annotations
@@ -56,15 +56,28 @@ STATEMENT_TABLES = tuple(_STATEMENT_FIELDS)
 _ACCOUNT_TABLES = {BUREAU_ACCOUNT: BUREAU.name, LOAN: PRIOR_LOANS.name}
 
 _STRESSED_MONTH = "if(stress_flag_count > 0, 1D, 0D)"
+_BLOCK_MONTHS = 64
+
+
+def _stress_rate(span: int) -> str:
+    months = f"left(recent, {span})"
+    return f"try_divide(length(replace({months}, '0')), length({months}))"
+
+
+_STRESS_RATES = {
+    **{f"monthly_recent_{span}_stress_rate": _stress_rate(span) for span in RECENT_SPANS},
+    "monthly_stress_trend": f"{_stress_rate(min(RECENT_SPANS))} - {_stress_rate(max(RECENT_SPANS))}",
+}
 
 
 def account_owners(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """For each kind of account id, who owns it and in how many ``copies`` that row was delivered.
 
-    Carrying repeats as a weight keeps them from multiplying the rows of a join.
+    Carrying repeats as a weight keeps them from multiplying the rows of a join. The hint keeps
+    Spark from broadcasting the statements, which compress so well that millions look small.
     """
     return {
-        account: summarize(tables[table], account, CUSTOMER, copies="count(*)")
+        account: summarize(tables[table], account, CUSTOMER, copies="count(*)").hint("merge")
         for account, table in _ACCOUNT_TABLES.items()
     }
 
@@ -76,13 +89,10 @@ def owned_statements(
 
     The statements may be streams. Shop loans and cards share a parent, and so one join.
     """
-
-    def owned(account: str) -> DataFrame:
-        sources = [name for name in STATEMENT_TABLES if account in STAGING_TABLES[name].parents]
-        shaped = stack(_in_common_shape(statements[name], name, account) for name in sources)
-        return shaped.join(owners[account], account).drop(account)
-
-    return stack(map(owned, _ACCOUNT_TABLES))
+    return stack(
+        _statements_of(statements, account).join(owners[account], account).drop(account)
+        for account in _ACCOUNT_TABLES
+    )
 
 
 def statement_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -166,30 +176,89 @@ def monthly_behavior(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     By default the "recent" months are those with the largest index, which are the oldest; see
     ``Policy.recent_by_newest_month``.
     """
-    months = f"partition by {CUSTOMER} order by {MONTH_INDEX}"
-    if policy.recent_by_newest_month:
-        place = f"if({MONTH_INDEX} is null, null, row_number() over ({months} nulls last))"
-    else:
-        place = f"row_number() over ({months} desc)"
+    blocks = _month_blocks(
+        snapshot,
+        CUSTOMER,
+        "stress_flag_count > 0",
+        months="count(*)",
+        stress_events="sum(stress_flag_count)",
+        overdue_events="sum(overdue_flag_count)",
+        balances="sum(balance_amount_avg)",
+        payments="sum(payment_amount_sum)",
+        installments="sum(future_installment_count_sum)",
+        last_index=f"max({MONTH_INDEX})",
+        diversity="max(source_diversity_count)",
+    )
+    totals = {
+        "monthly_snapshot_count": "sum(months)",
+        "monthly_stress_events": "sum(stress_events)",
+        "monthly_overdue_events": "sum(overdue_events)",
+        "monthly_avg_balance": "sum(balances) / sum(months)",
+        "monthly_total_payment": "sum(payments)",
+        "monthly_total_future_installment_count": "sum(installments)",
+        "monthly_latest_snapshot_month_index": "max(last_index)",
+        "monthly_source_diversity_max": "max(diversity)",
+    }
+    return project(
+        summarize(blocks, CUSTOMER, **totals, recent=_recent_marks(policy)),
+        CUSTOMER,
+        *totals,
+        **_STRESS_RATES,
+        monthly_overdue_ratio="monthly_overdue_events / monthly_snapshot_count",
+    )
 
-    def stress_rate(span: int) -> str:
-        return f"avg(if(place <= {span}, {_STRESSED_MONTH}, null))"
 
+def recent_stress(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Just the stress rates and trend of ``monthly_behavior``, which is all that the rules need.
+
+    Statements shrink to a row or two per account before they meet their owner. That takes one
+    shuffle of statements, where the way through the snapshot takes three.
+    """
+    owned = stack(
+        _month_blocks(_statements_of(tables, account), account, "stress_flag = 1")
+        .join(project(tables[table], account, CUSTOMER), account)
+        .drop(account)
+        for account, table in _ACCOUNT_TABLES.items()
+    )
+    blocks = summarize(
+        owned, CUSTOMER, "block", observed="bit_or(observed)", stressed="bit_or(stressed)"
+    )
+    customers = summarize(blocks, CUSTOMER, recent=_recent_marks(policy))
+    return project(customers, CUSTOMER, **_STRESS_RATES)
+
+
+def _month_blocks(rows: DataFrame, owner: str, is_stressed: str, **measures: str) -> DataFrame:
+    """One row per owner and block of 64 months, with a bit per observed and per stressed month.
+
+    An unknown month is the only month of the null block.
+    """
+    bit = f"shiftleft(1L, int({or_zero(MONTH_INDEX)} % {_BLOCK_MONTHS}))"
     return summarize(
-        extend(snapshot, place=place),
-        CUSTOMER,
-        monthly_snapshot_count="count(*)",
-        monthly_stress_events="sum(stress_flag_count)",
-        monthly_overdue_events="sum(overdue_flag_count)",
-        monthly_avg_balance="avg(balance_amount_avg)",
-        monthly_total_payment="sum(payment_amount_sum)",
-        monthly_total_future_installment_count="sum(future_installment_count_sum)",
-        monthly_latest_snapshot_month_index=f"max({MONTH_INDEX})",
-        monthly_source_diversity_max="max(source_diversity_count)",
-        **{f"monthly_recent_{span}_stress_rate": stress_rate(span) for span in RECENT_SPANS},
-        monthly_stress_trend=f"{stress_rate(min(RECENT_SPANS))} - {stress_rate(max(RECENT_SPANS))}",
-        monthly_overdue_ratio="sum(overdue_flag_count) / count(*)",
+        extend(rows, block=f"{MONTH_INDEX} div {_BLOCK_MONTHS}"),
+        owner,
+        "block",
+        observed=f"bit_or({bit})",
+        stressed=f"bit_or(if({is_stressed}, {bit}, 0L))",
+        **measures,
+    )
+
+
+def _recent_marks(policy: Policy) -> str:
+    """An aggregate of month blocks: a '1' or '0' per observed month, the most recent one first."""
+    marks = (
+        f"array_join(transform(sequence(0, {_BLOCK_MONTHS - 1}),"
+        " month -> if(getbit(observed, month) = 1, string(getbit(stressed, month)), null)), '')"
     )
+    blocks = f"collect_list(struct(block, {marks} as marks))"
+    if policy.recent_by_newest_month:
+        return f"array_join(sort_array({blocks} filter (where block is not null)).marks, '')"
+    return f"reverse(array_join(sort_array({blocks}).marks, ''))"
+
+
+def _statements_of(statements: Mapping[str, DataFrame], account: str) -> DataFrame:
+    """The statements that carry one kind of account id, in the common shape."""
+    sources = [name for name in STATEMENT_TABLES if account in STAGING_TABLES[name].parents]
+    return stack(_in_common_shape(statements[name], name, account) for name in sources)
 
 
 def _in_common_shape(statements: DataFrame, source: str, account: str) -> DataFrame:

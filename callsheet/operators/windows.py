@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -31,6 +31,7 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 40
 
+_IS_CUT = "_is_cut"
 _SLICE = "_slice"
 _COPY = "_copy"
 
@@ -67,7 +68,7 @@ class OrderedGroups:
             order = [*order, _COPY]
             cuts = _find_cuts(rows, group, order)
         if cuts:
-            rows = rows.withColumn(_SLICE, _slice_number(rows, group, order, cuts))
+            rows = _with_slice(rows, group, order, cuts)
         return cls(rows, tuple(group), tuple(order), is_sliced=cuts is not None)
 
     def accumulate(
@@ -99,7 +100,7 @@ class OrderedGroups:
         for name, span in spans.items():
             borrowed = before(f"get(_tail_sums, {span - 1} - _run_rows)")
             results[name] = f"(_run_{name} + {borrowed}) / least({span}, {position})"
-        kept = [name for name in self.rows.columns if name not in (_SLICE, _COPY)]
+        kept = [name for name in self.rows.columns if name not in (_IS_CUT, _SLICE, _COPY)]
         return project(rows, *kept, **results)
 
     @property
@@ -127,7 +128,7 @@ class OrderedGroups:
         self, sums: Mapping[str, str], means: TrailingMeans | None
     ) -> DataFrame:
         """What each slice needs from the others of its group: at most two rows per cut."""
-        rows = self.rows.where(f"{_SLICE} is not null")
+        rows = self.rows.where(_IS_CUT)
         amounts = {"rows": "count(*)", **{name: f"sum({value})" for name, value in sums.items()}}
         measures = {f"_own_{name}": amount for name, amount in amounts.items()}
 
@@ -178,8 +179,8 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> R
     )
     if slices < 2:
         return None
-    keys = project(rows, key=_sort_key(group, order), owner=row_hash(group))
-    sample = keys.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+    drawn = rows.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+    sample = project(drawn, key=_sort_key(group, order), owner=row_hash(group))
     margin = SAMPLES_PER_SLICE // 2
     is_cut = (
         f"place % {SAMPLES_PER_SLICE} = 0"
@@ -196,14 +197,16 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> R
     return cuts if cuts.owners else None
 
 
-def _slice_number(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Row) -> Column:
-    """How many cuts lie at or before a row, by binary search; null in a group without cuts."""
-    key = F.expr(_sort_key(group, order))
-    points = F.from_json(F.lit(cuts.points), ArrayType(rows.select(key).schema[0].dataType))
-    strides = [str(1 << bit) for bit in reversed(range(cuts.size.bit_length()))]
-    passed = F.aggregate(
-        F.expr(f"array({', '.join(strides)})"),
-        F.lit(0),
-        lambda at, stride: F.when(F.get(points, at + stride - 1) <= key, at + stride).otherwise(at),
-    )
-    return F.when(F.expr(one_of(row_hash(group), cuts.owners)), passed)
+def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Row) -> DataFrame:
+    """Add how many cuts lie at or before each row of a cut group.
+
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    is_cut = one_of(row_hash(group), cuts.owners)
+    key = f"if({is_cut}, {_sort_key(group, order)}, null)"
+    rows = extend(rows, **{_IS_CUT: is_cut, _SLICE: "0"}, _sought=key)
+    points = F.from_json(F.lit(cuts.points), ArrayType(rows.schema["_sought"].dataType))
+    for stride in (1 << bit for bit in reversed(range(cuts.size.bit_length()))):
+        passed = F.get(points, F.expr(f"{_SLICE} + {stride - 1}")) <= F.col("_sought")
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, stride).otherwise(0))
+    return rows.drop("_sought")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,8 @@ HISTORY_MARTS = (
     "mart_previous_application_summary",
     "mart_monthly_behavior",
 )
+# Cheaper ways to the most used part of a table. Once the table is stored, it serves for both.
+_SHORTCUTS = {"mart_installment_behavior": "payer_behavior", "mart_model_features": "rule_features"}
 
 
 class Portfolio:
@@ -69,8 +71,8 @@ class Portfolio:
     def pin(self, name: str, stored: DataFrame) -> None:
         """Use stored rows for a table from now on."""
         setattr(self, name, stored)
-        if name == "mart_installment_behavior":
-            self.payer_behavior = stored
+        if name in _SHORTCUTS:
+            setattr(self, _SHORTCUTS[name], stored)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -160,23 +162,36 @@ class Portfolio:
 
     @cached_property
     def mart_model_features(self) -> DataFrame:
-        self.open(*MART_INPUTS)
-        histories = (getattr(self, name) for name in HISTORY_MARTS)
-        return features.account_features(self.late_accounts, *histories, policy=self.policy)
+        return self._features(*HISTORY_MARTS)
+
+    @cached_property
+    def recent_stress(self) -> DataFrame:
+        """The stress rates of the monthly behaviour, without its totals."""
+        return monthly.recent_stress(self.staging, self.policy)
+
+    @cached_property
+    def rule_features(self) -> DataFrame:
+        """The feature mart without the monthly totals, which are dear and which no rule reads."""
+        return self._features(*HISTORY_MARTS[:-1], "recent_stress")
 
     @cached_property
     def mart_delinquency_aging(self) -> DataFrame:
-        return features.delinquency_aging(self.mart_model_features, self.policy)
+        return features.delinquency_aging(self.rule_features, self.policy)
 
     @cached_property
     def mart_recovery_score(self) -> DataFrame:
-        return features.rule_scores(self.mart_model_features, self.policy)
+        return features.rule_scores(self.rule_features, self.policy)
 
     @cached_property
     def valued_accounts(self) -> DataFrame:
         """The rows of the contact queue before ranking, which is all that a summary needs."""
-        return contact_queue.valued_accounts(self.mart_model_features, self.policy)
+        return contact_queue.valued_accounts(self.rule_features, self.policy)
 
     @cached_property
     def mart_contact_priority(self) -> DataFrame:
         return contact_queue.rule_queue(self.valued_accounts)
+
+    def _features(self, *histories: str) -> DataFrame:
+        self.open(*MART_INPUTS)
+        parts = concurrently(self.spark, partial(getattr, self), ["late_accounts", *histories])
+        return features.account_features(*parts, policy=self.policy)

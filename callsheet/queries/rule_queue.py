@@ -83,7 +83,8 @@ from ({MART_MODEL_FEATURES_SQL})
 
 def account_treatment_rules(spark: SparkSession, staging: str) -> DataFrame:
     """Each ever-late account's rule-based propensity, exposure, bands and contact channel."""
-    return project(mart_model_features(spark, staging), CUSTOMER, *treatment_rules(DEFAULT_POLICY))
+    accounts = Portfolio.at(spark, staging).rule_features
+    return project(accounts, CUSTOMER, *treatment_rules(DEFAULT_POLICY))
 
 
 MART_DELINQUENCY_AGING_SQL = f"""

@@ -17,6 +17,7 @@ from callsheet.operators.contact_queue import DECILE, RANK
 from callsheet.operators.rules import EXPOSURE, LABEL, PROPENSITY
 from callsheet.operators.windows import POSITION
 from callsheet.plans.catalog import MODEL_QUEUE, open_relations
+from callsheet.plans.portfolio import Portfolio
 from callsheet.plans.score import score_warehouse
 from callsheet.queries.rule_queue import (
     MART_MODEL_FEATURES_SQL,
@@ -37,12 +38,12 @@ def saved_scorecard(spark: SparkSession) -> StoragePath:
 
 
 def _scored(spark: SparkSession, staging: str) -> DataFrame:
-    """The feature mart with the scorecard's values. Without a rank, it needs no sort."""
-    return with_model_values(mart_model_features(spark, staging), STANDARD_SCORECARD.model())
+    """The accounts with the values of the scorecard, which reads none of the monthly totals."""
+    return with_model_values(Portfolio.at(spark, staging).rule_features, STANDARD_SCORECARD.model())
 
 
 def _both_queues(spark: SparkSession, staging: str, *columns: str) -> DataFrame:
-    features = mart_model_features(spark, staging)
+    features = Portfolio.at(spark, staging).rule_features
     return diagnostics.both_queues(features, STANDARD_SCORECARD.model(), *columns)
 
 
