@@ -21,6 +21,7 @@ from callsheet.plans.catalog import FEATURES, MODEL_QUEUE, open_relations
 from callsheet.plans.clean import clean_staging
 from callsheet.plans.custom_sql import publish_sql
 from callsheet.plans.export import DASHBOARD_RELATIONS, export_relations
+from callsheet.plans.incremental import ACCOUNTS, apply_delivery, store_fixed_marts
 from callsheet.plans.load import load_folder
 from callsheet.plans.portfolio import Portfolio
 from callsheet.plans.run import STAGES, run_collections
@@ -33,6 +34,8 @@ from callsheet.session import build_session
 from callsheet.sources.database import Database
 from callsheet.sources.schemas import STAGING_TABLES
 from callsheet.sources.warehouse import MissingRelationError
+from callsheet.streaming.feeds import UNTIL_CAUGHT_UP
+from callsheet.streaming.jobs import JOB_NAMES, start_job
 
 SUCCESS, CHECKS_FAILED, UNFIT_INPUT = 0, 1, 2
 
@@ -116,6 +119,22 @@ def run(spark: SparkSession, args: Namespace) -> int:
     return _verdict(spark, outcome.validation) if outcome.validation else SUCCESS
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Fold a numbered delivery of payments, in Parquet, into the stored contact queue."""
+    if ACCOUNTS not in open_relations(spark, args.warehouse):
+        store_fixed_marts(spark, args.staging, args.warehouse, _policy(args))
+    payments = spark.read.parquet(args.payments)
+    applied = apply_delivery(payments, args.number, args.warehouse, _policy(args))
+    print(f"Delivery {args.number} {'applied' if applied else 'had been applied before'}.")
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in <inbox>/<staging table>/."""
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+    job = start_job(spark, args.job, args.inbox, args.warehouse, args.model, trigger)
+    job.awaitTermination()
+
+
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a relation: by rank for a queue, else by its first column."""
     relation = open_relations(spark, args.warehouse)[args.relation]
@@ -188,6 +207,14 @@ def _parser() -> ArgumentParser:
     running = add(run, "data", "warehouse", "model", "exports")
     running.add_argument("--start-at", choices=STAGES, default=STAGES[0])
 
+    delivering = add(deliver, "payments", "staging", "warehouse")
+    delivering.add_argument("number", type=int)
+
+    streaming = add(stream, "inbox", "warehouse")
+    streaming.add_argument("job", choices=JOB_NAMES)
+    streaming.add_argument("--model", help="the saved model, for the scores job")
+    streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     showing = add(show, "warehouse")
     showing.add_argument("relation")
     showing.add_argument("--rows", type=int, default=20)
@@ -196,7 +223,7 @@ def _parser() -> ArgumentParser:
     pushing.add_argument("relation")
     pushing.add_argument("--table", help="the database table, if not named like the relation")
 
-    for options in (building, running):
+    for options in (building, running, delivering):
         for name, about in _POLICY_SWITCHES.items():
             options.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=about)
     for options in (training, running):

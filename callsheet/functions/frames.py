@@ -38,8 +38,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def unfold(frame: DataFrame, /, *kept: str, rows: Iterable[dict[str, str]]) -> DataFrame:
     """Turn each row into several, each given as column names with their SQL expressions."""
-    structs = ", ".join(f"struct({', '.join(_aliased(row))})" for row in rows)
-    return frame.selectExpr(*map(quoted, kept), f"inline(array({structs}))")
+    rows = list(rows)
+
+    def by_line(name: str) -> str:
+        branches = (f"when {line} then {row[name]}" for line, row in enumerate(rows))
+        return f"case _line {' '.join(branches)} end"
+
+    lines = extend(frame, _line=f"explode(sequence(0, {len(rows) - 1}))")
+    return project(lines, *kept, **{name: by_line(name) for name in rows[0]})
 
 
 def look_up(frame: DataFrame, details: DataFrame, key: str) -> DataFrame:

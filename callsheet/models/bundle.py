@@ -58,11 +58,18 @@ class Model:
         """Add ``model_score`` to a batch or a stream, matching features by name."""
         frame = frame.drop(SCORE)
         names = self.for_columns(numeric_columns(frame)).feature_columns
-        # The frame's columns ride along in a struct, where the model's own cannot clash with them.
-        inputs = project(frame, _row="struct(*)", **{FEATURE_ARRAY: feature_array(frame, names)})
-        inputs = inputs.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURE_ARRAY)))
-        answered = self.transformer.transform(inputs)
-        return answered.select("_row.*", self._best_answer(answered).alias(SCORE))
+        # The frame's columns ride along under names with which the model's own cannot clash.
+        aliases = {name: f"_kept_{place}" for place, name in enumerate(frame.columns)}
+        inputs = project(
+            frame,
+            **{alias: quoted(name) for name, alias in aliases.items()},
+            **{FEATURE_ARRAY: feature_array(frame, names)},
+        )
+        answered = self.transformer.transform(
+            inputs.select("*", array_to_vector(F.col(FEATURE_ARRAY)).alias(FEATURE_VECTOR))
+        )
+        scored = answered.select("*", self._best_answer(answered).alias(SCORE))
+        return project(scored, **aliases, **{SCORE: SCORE})
 
     def save(self, path: StoragePath) -> None:
         """Save under a folder, replacing an earlier bundle there.

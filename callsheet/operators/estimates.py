@@ -69,6 +69,8 @@ def stressed_customer_counts(statements: DataFrame) -> DataFrame:
 def with_approximate_decile(accounts: DataFrame, score: str) -> DataFrame:
     """Add ``approx_decile``, 1 for the highest scores, from nine cut points and no sort."""
     stored = materialize(accounts)
-    cuts = stored.approxQuantile(score, [tile / DECILES for tile in range(1, DECILES)], RANK_ERROR)
-    cuts_above = (flag(f"{quoted(score)} <= {literal(cut)}") for cut in cuts)
+    shares = [tile / DECILES for tile in range(1, DECILES)]
+    descending = project(stored, negated=f"-{quoted(score)}")
+    cuts = descending.approxQuantile("negated", shares, RANK_ERROR)
+    cuts_above = (flag(f"{quoted(score)} < {literal(-cut)}") for cut in cuts)
     return extend(stored, approx_decile=" + ".join(["1L", *cuts_above]))

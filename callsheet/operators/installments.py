@@ -37,6 +37,15 @@ _LEDGER = {
     "last_delivery": ("delivery", "max"),
 }
 
+# What the ledger says about the last payments, whose ``place`` counts back from 1.
+_RECENT_FIGURES = {
+    "latest_ratio": "max(if(place = 1, payment_ratio, null))",
+    **{
+        f"delay_of_{span}": f"avg(if(place <= {span}, late_days, null))"
+        for span in (1, *RECENT_SPANS)
+    },
+}
+
 _LIFETIME_MEASURES = {
     "installment_count": "payments",
     "installment_late_count": "late_payments",
@@ -149,6 +158,16 @@ def repayment_behavior(ledger: DataFrame) -> DataFrame:
     return project(ledger, CUSTOMER, **_LIFETIME_MEASURES, **_RECENT_MEASURES)
 
 
+def behavior_of_facts(facts: DataFrame) -> DataFrame:
+    """The same behaviour from stored payment facts.
+
+    Those are numbered and lie together by customer, so this sorts nothing and shuffles little.
+    """
+    placed = extend(facts, place="reverse_installment_seq", delivery="0L")
+    totals = {name: f"{combine}({value})" for name, (value, combine) in _LEDGER.items()}
+    return repayment_behavior(summarize(placed, CUSTOMER, **totals, **_RECENT_FIGURES))
+
+
 def with_behavior(ledger: DataFrame) -> DataFrame:
     """The ledger with the repayment behaviour beside it, for a table that serves as both."""
     return extend(ledger, **_LIFETIME_MEASURES, **_RECENT_MEASURES)
@@ -175,13 +194,5 @@ def _recent_payments(payments: DataFrame, policy: Policy) -> DataFrame:
         payments, place=f"row_number() over (partition by {CUSTOMER} order by {backwards})"
     )
     last = extend(placed.where(f"place <= {max(RECENT_SPANS)}"), **LATENESS)
-    return summarize(
-        last,
-        CUSTOMER,
-        latest_ratio="max(if(place = 1, payment_ratio, null))",
-        **{
-            f"delay_of_{span}": f"avg(if(place <= {span}, late_days, null))"
-            for span in (1, *RECENT_SPANS)
-        },
-        last_payments=f"collect_list(struct({', '.join(PAYMENTS.types)}))",
-    )
+    kept = f"collect_list(struct({', '.join(PAYMENTS.types)}))"
+    return summarize(last, CUSTOMER, **_RECENT_FIGURES, last_payments=kept)

@@ -24,7 +24,6 @@ LAYERS = (
     (
         "fact_installment",
         "fact_account_monthly_snapshot",
-        "mart_installment_behavior",
         "fact_bureau_snapshot",
         "fact_previous_loan",
         "dim_customer",
@@ -34,13 +33,13 @@ LAYERS = (
     ),
     (
         "fact_collection_event",
+        "mart_installment_behavior",
         "mart_monthly_behavior",
         "mart_bureau_history",
         "mart_previous_application_summary",
-        "mart_recovery_labels",
         "dim_time",
     ),
-    ("mart_model_features",),
+    ("mart_model_features", "mart_recovery_labels"),
     ("mart_contact_priority", "mart_recovery_score", "mart_delinquency_aging"),
 )
 TABLES = tuple(name for layer in LAYERS for name in layer)

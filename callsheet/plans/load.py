@@ -50,7 +50,7 @@ def load_folder(
         def load(position: int) -> tuple[str, str, int, int, int]:
             file_name, table = plan[position]
             spec = STAGING_TABLES.get(table) if declared_types else None
-            rows = CsvTable.read(delivery / file_name).typed(spec.types if spec else None)
+            rows = CsvTable.read(delivery / file_name).typed(spec.known_types if spec else None)
             if last_files[table] == file_name:
                 rows = refresh.write(table, rows)
             return file_name, table, position + 1, rows.count(), len(rows.columns)

@@ -38,8 +38,6 @@ HISTORY_MARTS = (
     "mart_previous_application_summary",
     "mart_monthly_behavior",
 )
-# Cheaper ways to the most used part of a table. Once the table is stored, it serves for both.
-_SHORTCUTS = {"mart_installment_behavior": "payer_behavior", "mart_model_features": "rule_features"}
 
 
 class Portfolio:
@@ -55,6 +53,7 @@ class Portfolio:
         self.spark = spark
         self.staging = StagingTables(tables)
         self.policy = policy
+        self._stored: set[str] = set()
 
     @classmethod
     def at(
@@ -70,9 +69,8 @@ class Portfolio:
 
     def pin(self, name: str, stored: DataFrame) -> None:
         """Use stored rows for a table from now on."""
+        self._stored.add(name)
         setattr(self, name, stored)
-        if name in _SHORTCUTS:
-            setattr(self, _SHORTCUTS[name], stored)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -122,12 +120,16 @@ class Portfolio:
 
     @cached_property
     def mart_installment_behavior(self) -> DataFrame:
+        if "fact_installment" in self._stored:
+            return installments.behavior_of_facts(self.fact_installment)
         ledger = installments.payment_ledger(self.staging[PAYMENTS.name], self.policy)
         return installments.repayment_behavior(ledger)
 
     @cached_property
     def payer_behavior(self) -> DataFrame:
         """The repayment behaviour that accounts are joined with, which needs no anonymous row."""
+        if "mart_installment_behavior" in self._stored:
+            return self.mart_installment_behavior
         payments = self.staging[PAYMENTS.name]
         ledger = installments.payment_ledger(payments, self.policy, keep_anonymous=False)
         return installments.repayment_behavior(ledger)
@@ -172,6 +174,8 @@ class Portfolio:
     @cached_property
     def rule_features(self) -> DataFrame:
         """The feature mart without the monthly totals, which are dear and which no rule reads."""
+        if "mart_model_features" in self._stored:
+            return self.mart_model_features
         return self._features(*HISTORY_MARTS[:-1], "recent_stress")
 
     @cached_property

@@ -25,12 +25,19 @@ class TableSpec:
     parents: Mapping[str, str] = field(default_factory=dict)
     # Whether different rows may rightly share a key, as the parts of a split payment do.
     splits_key: bool = False
+    # Columns that have a declared type where they occur, but that a build can do without.
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of each declared column, in order."""
         return dict(column.split() for column in self.schema.split(","))
 
+    @property
+    def known_types(self) -> dict[str, str]:
+        """The types of the declared and the optional columns."""
+        return {**self.types, **self.optional}
+
 
 _APPLICATION_SCHEMA = """
     sk_id_curr bigint, days_birth bigint, days_employed bigint, amt_income_total double,
@@ -43,7 +50,11 @@ _APPLICATION_SCHEMA = """
 """
 
 APPLICATIONS = TableSpec(
-    "application_train", _APPLICATION_SCHEMA, key=(CUSTOMER,), required_ids=(CUSTOMER,)
+    "application_train",
+    _APPLICATION_SCHEMA,
+    key=(CUSTOMER,),
+    required_ids=(CUSTOMER,),
+    optional={"target": "bigint"},
 )
 NEW_APPLICATIONS = TableSpec(
     "application_test", _APPLICATION_SCHEMA, key=(CUSTOMER,), required_ids=(CUSTOMER,)

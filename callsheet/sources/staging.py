@@ -27,16 +27,14 @@ def conformed(table: DataFrame, spec: TableSpec, *, complete: bool = True) -> Da
     key has to be there.
     """
     found = {column.name.lower(): column for column in table.schema}
-    declared = spec.types
-    if missing := [name for name in (declared if complete else spec.key) if name not in found]:
+    if missing := [name for name in (spec.types if complete else spec.key) if name not in found]:
         raise MissingColumnsError(spec.name, missing)
-    return project(
-        table,
-        **{
-            name: _converted(quoted(column.name), column.dataType.simpleString(), declared.get(name))
-            for name, column in found.items()
-        },
-    )
+    declared = spec.known_types
+    values = {
+        name: _converted(quoted(column.name), column.dataType.simpleString(), declared.get(name))
+        for name, column in found.items()
+    }
+    return project(table, **values)
 
 
 def _converted(value: str, stored: str, declared: str | None) -> str:

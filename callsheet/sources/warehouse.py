@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsheet.functions.expressions import quoted, row_of
+from callsheet.functions.expressions import quoted
 from callsheet.functions.frames import empty_table, extend, project, stack, summarize
 from callsheet.sources.files import StoragePath
 
@@ -314,11 +314,13 @@ def _newest_rows(segments: Sequence[DataFrame], key: Sequence[str]) -> DataFrame
     if len(segments) == 1:
         return segments[0]
     numbered = [extend(segment, _segment=str(number)) for number, segment in enumerate(segments)]
-    identity = row_of(map(quoted, key))
-    changes = project(stack(numbered[1:]), "_segment", _changed=identity)
-    newest = summarize(changes, "_changed", _newest="max(_segment)")
-    superseded = F.expr(f"{identity} = _changed and _segment < _newest")
-    return stack(numbered).join(newest, superseded, "left_anti").drop("_segment")
+    changed = {f"_changed_{place}": quoted(name) for place, name in enumerate(key)}
+    changes = project(stack(numbered[1:]), "_segment", **changed)
+    newest = summarize(changes, *changed, _newest="max(_segment)")
+    same_key = " and ".join(f"{column} <=> {alias}" for alias, column in changed.items())
+    superseded = F.expr(f"{same_key} and _segment < _newest")
+    surviving = stack(numbered[:-1]).join(newest, superseded, "left_anti")
+    return stack([surviving.drop("_segment"), segments[-1]])
 
 
 def _checked(name: str) -> str:

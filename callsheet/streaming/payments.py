@@ -8,10 +8,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsheet.functions.expressions import or_zero
-from callsheet.functions.frames import empty_table, extend, project, summarize, unfold
+from callsheet.functions.expressions import literal, or_zero
+from callsheet.functions.frames import empty_table, extend, project, stack, summarize, unfold
 from callsheet.operators import quality
 from callsheet.operators.installments import (
     EVENT_ATTRIBUTES,
@@ -23,7 +24,6 @@ from callsheet.operators.installments import (
 from callsheet.operators.rules import label_rules
 from callsheet.policy import DAYS_PER_MONTH, DEFAULT_POLICY, Policy
 from callsheet.sources.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
-from callsheet.sources.scratch import materialize
 from callsheet.sources.warehouse import Refresh, Warehouse
 from callsheet.streaming.feeds import (
     UNTIL_CAUGHT_UP,
@@ -110,45 +110,51 @@ def track_quality(
 ) -> StreamingQuery:
     """Keep the six quality checks of the payment feed current in ``QUALITY``.
 
-    One aggregation tallies every row twice: under its key, and under the feed as a whole. Only the
-    whole and the repeated keys leave the state, for ``KEY_TALLIES``.
+    One aggregation counts the rows under the whole feed, under each parent id and under each key.
+    Only then are the ids that a batch touched looked up, so a dealer costs one lookup. Just the
+    counts that the report needs go on to ``KEY_TALLIES``: the whole, the orphans and the repeats.
     """
-    rows = project(payments, *PAYMENTS.key)
-    for column, parent in PAYMENTS.parents.items():
-        known = project(parents[parent], column, **{f"known_{column}": "true"}).distinct()
-        rows = rows.join(materialize(known), column, "left")
-    faults = {
-        **{(quality.NULL_KEYS, name): f"{name} is null" for name in PAYMENTS.required_ids},
-        **{(quality.ORPHAN_KEYS, name): f"known_{name} is null" for name in PAYMENTS.parents},
-    }
-    flags = {"_".join(fault): condition for fault, condition in faults.items()}
-    under_key = {"is_whole_feed": "false", **{name: name for name in PAYMENTS.key}}
-    under_feed = {"is_whole_feed": "true", **{name: "bigint(null)" for name in PAYMENTS.key}}
-    tallies = summarize(
-        unfold(extend(rows, **flags), *flags, rows=[under_key, under_feed]),
-        *under_key,
-        copies="count(*)",
-        **{name: f"count_if({name})" for name in flags},
-    ).where("is_whole_feed or copies > 1")
-
-    def report(stored: DataFrame) -> DataFrame:
-        counts = summarize(
-            stored,
-            repeated="count_if(not is_whole_feed)",
-            **{name: f"max({name}) filter (where is_whole_feed)" for name in ("copies", *flags)},
-        )
-        lines = [
-            quality.check(quality.ROW_COUNTS, PAYMENTS.name, (), or_zero("copies")),
-            quality.check(quality.DUPLICATE_KEYS, PAYMENTS.name, PAYMENTS.key, "repeated"),
-            *(quality.check(kind, PAYMENTS.name, [name], f"{kind}_{name}") for kind, name in faults),
-        ]
-        return quality.graded(unfold(counts, rows=lines))
+    scopes = {"feed": (), "key": PAYMENTS.key, **{name: (name,) for name in PAYMENTS.parents}}
+    identity = ("scope", *PAYMENTS.key)
+    entries = (
+        {"scope": literal(scope), **{name: name if name in ids else "null" for name in PAYMENTS.key}}
+        for scope, ids in scopes.items()
+    )
+    counted = summarize(unfold(payments, rows=entries), *identity, copies="count(*)")
+    tallies = counted.where("scope != 'key' or copies > 1")
+    known = stack(
+        project(parents[parent], link=literal(name), parent_id=name)
+        for name, parent in PAYMENTS.parents.items()
+    ).distinct()
+    has_parent = F.expr(f"scope = link and coalesce({', '.join(PAYMENTS.parents)}) = parent_id")
 
     def update(refresh: Refresh, changed: DataFrame, _: int) -> None:
-        refresh.upsert(KEY_TALLIES, changed, list(under_key))
-        refresh.write(QUALITY, report(refresh[KEY_TALLIES]))
+        refresh.upsert(KEY_TALLIES, changed.join(known, has_parent, "left_anti"), identity)
+        refresh.write(QUALITY, _payment_checks(refresh[KEY_TALLIES]))
 
     with warehouse.refresh() as first:
         if QUALITY not in first:
-            first.write(QUALITY, report(empty_table(warehouse.spark, tallies.schema)))
+            first.write(QUALITY, _payment_checks(empty_table(warehouse.spark, tallies.schema)))
     return refresh_per_batch(tallies, warehouse, QUALITY, update, trigger)
+
+
+def _payment_checks(tallies: DataFrame) -> DataFrame:
+    """The report from the stored tallies. Fault counts are null until a row has arrived."""
+    size = "sum(copies) filter (where scope = 'feed')"
+
+    def rows(condition: str) -> str:
+        return f"sum(if({condition}, copies, 0))"
+
+    counts = {
+        (quality.ROW_COUNTS, ()): or_zero(size),
+        (quality.DUPLICATE_KEYS, PAYMENTS.key): "count_if(scope = 'key')",
+    }
+    for name in PAYMENTS.parents:
+        counts[quality.NULL_KEYS, (name,)] = rows(f"scope = {literal(name)} and {name} is null")
+        counts[quality.ORPHAN_KEYS, (name,)] = rows(f"scope = {literal(name)}")
+    totals = summarize(tallies, counts=f"array({', '.join(counts.values())})")
+    lines = (
+        quality.check(group, PAYMENTS.name, key, f"counts[{place}]")
+        for place, (group, key) in enumerate(counts)
+    )
+    return quality.graded(unfold(totals, rows=lines))

@@ -87,6 +87,23 @@ def test_a_run_can_start_from_what_earlier_stages_stored(spark, finished_run, tm
     assert len(list((tmp_path / "exports").iterdir())) == len(DASHBOARD_RELATIONS)
 
 
+def test_a_stream_can_be_started_by_name_on_a_built_warehouse(spark, finished_run, worked, tmp_path):
+    (tmp_path / "application_train").mkdir()
+    shutil.copy(f"{worked}/application_train.parquet", tmp_path / "application_train")
+    places = {"inbox": tmp_path, "warehouse": finished_run.warehouse}
+    assert command("stream", "scores", **places) == UNFIT_INPUT
+    assert command("stream", "scores", **places, model=finished_run.model) == SUCCESS
+    release = open_relations(spark, finished_run.warehouse)
+    late = release["mart_recovery_labels"].where("collections_scope_flag = 1 and sk_id_curr <= 6")
+    assert release["live_account_score"].count() == late.count() > 0
+
+
+def test_a_queue_is_shown_from_its_top(spark, finished_run, capsys):
+    assert command("show", "mart_contact_priority", warehouse=finished_run.warehouse, rows=2) == 0
+    lines = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [line[2].strip() for line in lines] == ["priority_rank", "1", "2"]
+
+
 def test_an_export_skips_what_does_not_exist(spark, finished_run, tmp_path):
     report = export_relations(spark, finished_run.warehouse, tmp_path, ["Dim_Channel", "mart_x"])
     assert [tuple(row) for row in report.collect()] == [
@@ -218,8 +235,11 @@ def test_deliveries_in_any_order_add_up_to_a_full_build(spark, messy, tmp_path):
         0: payments.where("days_entry_payment <= -1500"),
         1: payments.where("days_entry_payment is null"),
     }
-    store_fixed_marts(spark, messy, tmp_path)
-    assert all(apply_delivery(rows, number, tmp_path) for number, rows in deliveries.items())
+    for number, rows in deliveries.items():
+        files = tmp_path / f"delivery-{number}"
+        rows.write.parquet(str(files))
+        status = command("deliver", str(number), payments=files, staging=messy, warehouse=tmp_path)
+        assert status == SUCCESS
     stored = open_relations(spark, tmp_path)
     assert not apply_delivery(deliveries[0], 0, tmp_path)
     assert open_relations(spark, tmp_path).number == stored.number

@@ -41,8 +41,10 @@ def test_histories_that_a_query_does_not_use_are_not_read(spark, messy, as_if_la
     assert not any({"name_cash_loan_purpose", "organization_type"} & scan for scan in read)
 
 
-def test_a_scorecard_scores_without_building_vectors(spark, messy):
-    assert "UDF" not in executed_plan(scoring.baseline_vs_model(spark, messy))
+def test_a_scorecard_reads_only_its_features_and_builds_no_vectors(spark, messy):
+    plan = executed_plan(scoring.baseline_vs_model(spark, messy))
+    assert "UDF" not in plan
+    assert not any({"name_cash_loan_purpose", "code_gender"} & scan for scan in columns_read(plan))
 
 
 def test_the_queue_is_ranked_without_a_single_partition(spark, messy, tiny_slices):
