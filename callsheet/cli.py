@@ -30,9 +30,10 @@ from callsheet.plans.train import train_model, training_report
 from callsheet.plans.transfer import pull_tables, push_relation
 from callsheet.plans.validate import Validation, validate_warehouse
 from callsheet.policy import Policy
+from callsheet.queries.directory import QUERIES
+from callsheet.schemas import STAGING_TABLES
 from callsheet.session import build_session
 from callsheet.sources.database import Database
-from callsheet.sources.schemas import STAGING_TABLES
 from callsheet.sources.warehouse import MissingRelationError
 from callsheet.streaming.feeds import UNTIL_CAUGHT_UP
 from callsheet.streaming.jobs import JOB_NAMES, start_job
@@ -112,9 +113,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> int:
     """Load, build, train, score, validate and export."""
     locations = (args.data, args.warehouse, args.model, args.exports)
-    outcome = run_collections(
-        spark, *locations, start_at=args.start_at, policy=_policy(args), candidates=_candidates(args)
-    )
+    choices = {"policy": _policy(args), "candidates": _candidates(args)}
+    outcome = run_collections(spark, *locations, start_at=args.start_at, **choices)
     _show(outcome.exports)
     return _verdict(spark, outcome.validation) if outcome.validation else SUCCESS
 
@@ -142,6 +142,17 @@ def show(spark: SparkSession, args: Namespace) -> None:
     relation.orderBy(quoted(order)).show(args.rows, truncate=False)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on the staging tables. Without a name, list the queries."""
+    if args.name is None:
+        for name, function in QUERIES.items():
+            print(f"{name}: {function.__doc__.splitlines()[0]}")
+    elif args.output:
+        QUERIES[args.name](spark, args.staging).write.parquet(args.output)
+    else:
+        QUERIES[args.name](spark, args.staging).show(args.rows, truncate=False)
+
+
 def push(spark: SparkSession, args: Namespace) -> None:
     """Replace a database table with a relation of the warehouse."""
     sent = push_relation(spark, args.warehouse, args.relation, Database(args.url), args.table)
@@ -219,6 +230,12 @@ def _parser() -> ArgumentParser:
     showing.add_argument("relation")
     showing.add_argument("--rows", type=int, default=20)
 
+    querying = add(query)
+    querying.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
+    querying.add_argument("--staging", default=".", help="where the staging tables are")
+    querying.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    querying.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+
     pushing = add(push, "warehouse", "url")
     pushing.add_argument("relation")
     pushing.add_argument("--table", help="the database table, if not named like the relation")

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, location: object) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self._location = str(location).rstrip("/") or "/"
 
@@ -147,3 +148,7 @@ class StoragePath:
         self._java("org.apache.hadoop.fs.FileUtil").copy(
             self._system, self._path, target._system, target._path, False, self._system.getConf()
         )
+
+
+# A file or folder as a job takes it: a URI, a local path or a StoragePath.
+Location = str | Path | StoragePath

@@ -18,10 +18,10 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.files import StoragePath
 from callsheet.functions.expressions import finite_or_zero, quoted
 from callsheet.functions.frames import project
 from callsheet.models.frames import numeric_columns
-from callsheet.sources.files import StoragePath
 
 SCORE = "model_score"
 FEATURE_VECTOR = "features"

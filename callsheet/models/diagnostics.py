@@ -26,9 +26,9 @@ from callsheet.operators.contact_queue import (
 )
 from callsheet.operators.rules import EXPOSURE, LABEL, PROPENSITY, RULE_PRIORITY, RULE_VALUE
 from callsheet.policy import DEFAULT_POLICY, Policy
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
 from callsheet.session import concurrently
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import materialize
 
 SCORE_BINS = 10
 COHORT_DIMENSIONS = (
@@ -120,10 +120,9 @@ def cumulative_gains(queues: DataFrame) -> DataFrame:
     so_far = f"partition by queue_name order by {DECILE}"
     whole = f"{so_far} rows between unbounded preceding and unbounded following"
     base_rate = f"(sum(recoverable_count) over ({whole}) / sum(account_count) over ({whole}))"
+    exposure = "sum(recoverable_exposure) over"
     return extend(
         deciles,
-        cumulative_exposure_share=ratio(
-            f"sum(recoverable_exposure) over ({so_far})", f"sum(recoverable_exposure) over ({whole})"
-        ),
+        cumulative_exposure_share=ratio(f"{exposure} ({so_far})", f"{exposure} ({whole})"),
         lift=or_zero(ratio("recoverable_count / account_count", base_rate)),
     )

@@ -18,8 +18,8 @@ from callsheet.functions.frames import project, small_table
 from callsheet.models.bundle import FEATURE_VECTOR, Model
 from callsheet.models.frames import TrainingError, TrainingFrame, balancing_weights
 from callsheet.models.splits import SEED
+from callsheet.scratch import enable_checkpoints
 from callsheet.session import shuffle_width
-from callsheet.sources.scratch import enable_checkpoints
 
 # A fit runs hundreds of short stages, in which a smaller task would cost more than it computes.
 MIN_ROWS_PER_TASK = 15_000
@@ -45,7 +45,8 @@ class Logistic:
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
         rows, size = _weighted_rows(frame)
-        scaler = StandardScaler(withMean=True, inputCol=FEATURE_VECTOR, outputCol="scaled").fit(rows)
+        scaling = StandardScaler(withMean=True, inputCol=FEATURE_VECTOR, outputCol="scaled")
+        scaler = scaling.fit(rows)
         scaled = scaler.transform(rows).drop(FEATURE_VECTOR)
         # MLlib averages the loss, hence 1/n. Its scaler divides by the sample deviation, and the
         # further (n - 1)/n makes the penalty that of features scaled by the population deviation.
@@ -89,7 +90,7 @@ class BoostedTrees:
 
 
 def logistic_terms(spark: SparkSession, model: Model) -> DataFrame:
-    """Each feature's mean, population deviation and coefficient per deviation, and the intercept."""
+    """Each feature's mean, population deviation and coefficient, and then the intercept."""
     scaler, regression = model.transformer.stages
     shrink = sqrt(1 - 1 / model.metadata["train_rows"])
     figures = (scaler.mean, scaler.std, regression.coefficients)
@@ -125,7 +126,7 @@ def _weighted_rows(frame: TrainingFrame) -> tuple[DataFrame, int]:
 def _for_iteration(rows: DataFrame, size: int) -> DataFrame:
     """Even partitions behind a checkpoint.
 
-    Each stage of a fit then ships a short lineage, and a lost executor's share is simply read again.
+    Each stage of a fit then ships a short lineage, and a lost executor's share is just read again.
     Boosting checkpoints its running predictions in the same folder.
     """
     spark = rows.sparkSession

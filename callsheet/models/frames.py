@@ -15,8 +15,8 @@ from callsheet.operators.installments import with_lateness
 from callsheet.operators.medians import exact_medians, finite_values
 from callsheet.operators.rules import LABEL, PROPENSITY, RULE_PRIORITY, RULE_VALUE
 from callsheet.policy import DAYS_PER_MONTH
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import materialize
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
 
 # Column names, each list in order of preference.
 TARGET_COLUMNS = (LABEL, "recovery_label", "target")
@@ -53,11 +53,12 @@ class TrainingFrame:
             raise TrainingError(f"None of the target columns {', '.join(TARGET_COLUMNS)} is there.")
         id_column = _first_present([CUSTOMER], columns) or columns[0]
         time_column = _first_present(TIME_COLUMNS, columns)
+        banned = [pattern.lower() for pattern in (*NEVER_FEATURES, *exclude)]
         features = tuple(
             name
             for name in numeric_columns(relation)
             if name not in (id_column, target)
-            and not any(fnmatchcase(name.lower(), rule.lower()) for rule in (*NEVER_FEATURES, *exclude))
+            and not any(fnmatchcase(name.lower(), pattern) for pattern in banned)
         )
         values = {name: quoted(name) for name in (id_column, time_column) if name}
         values[target] = f"bigint({finite_or_zero(quoted(target))})"

@@ -12,8 +12,8 @@ from callsheet.models.bundle import SCORE
 from callsheet.operators.ranking import top_size
 from callsheet.operators.rules import LABEL
 from callsheet.operators.windows import GROUP_SIZE, POSITION, OrderedGroups
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import materialize
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
 
 TOP_SHARE = 0.1
 METRICS = ("roc_auc", "pr_auc", "brier_score", "recall_at_10pct", "lift_at_10pct")

@@ -14,7 +14,7 @@ from callsheet.operators.ranking import proportional_tile, ranked
 from callsheet.operators.rules import EXPOSURE, RULE_VALUE, priority
 from callsheet.operators.windows import POSITION
 from callsheet.policy import DEFAULT_POLICY, Policy
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.schemas import CUSTOMER
 
 MODEL_VALUE = "expected_recovery_value"
 MODEL_PRIORITY = "priority_score"

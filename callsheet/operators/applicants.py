@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, flag, literal, ratio
 from callsheet.functions.frames import project
-from callsheet.policy import (
-    AGE_BANDS,
-    DAYS_PER_YEAR,
-    EMPLOYMENT_BANDS,
-    INCOME_BANDS,
-    NO_JOB_MARKER,
-)
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.policy import AGE_BANDS, DAYS_PER_YEAR, EMPLOYMENT_BANDS, INCOME_BANDS, NO_JOB_MARKER
+from callsheet.schemas import CUSTOMER
 
 
 def _years(days: str) -> str:

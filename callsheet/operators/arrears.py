@@ -12,7 +12,7 @@ from callsheet.functions.expressions import or_zero
 from callsheet.functions.frames import extend, project, summarize
 from callsheet.operators.windows import colocated
 from callsheet.policy import DAYS_PER_MONTH, OVERDUE_BANDS
-from callsheet.sources.schemas import CUSTOMER, LOAN, PAYMENTS
+from callsheet.schemas import CUSTOMER, LOAN, PAYMENTS
 
 HISTORY_MONTHS = 96
 
@@ -34,7 +34,8 @@ def settled_installments(payments: DataFrame) -> DataFrame:
     distinct = colocated(identified, *PAYMENTS.key).distinct()
     plans = summarize(distinct, *PAYMENTS.key, _VERSION, **figures)
     recency = f"coalesce({_VERSION}, double('-inf'))"
-    latest = summarize(plans, *PAYMENTS.key, **{name: f"max_by({name}, {recency})" for name in figures})
+    of_latest_plan = {name: f"max_by({name}, {recency})" for name in figures}
+    latest = summarize(plans, *PAYMENTS.key, **of_latest_plan)
     return extend(
         latest, shortfall="if(amount_due > amount_paid, round(amount_due - amount_paid, 2), 0D)"
     )

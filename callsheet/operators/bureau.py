@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import flag, one_of, or_zero, ratio
 from callsheet.functions.frames import look_up, project, summarize
 from callsheet.policy import ARREARS_STATUSES, STABLE_STATUSES
-from callsheet.sources.schemas import BUREAU, BUREAU_ACCOUNT, CUSTOMER, MONTH
+from callsheet.schemas import BUREAU, BUREAU_ACCOUNT, CUSTOMER, MONTH
 
 _TRACK_RECORD = {
     "bureau_balance_month_count": "count(*)",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import first_match, flag, quoted
 from callsheet.functions.frames import project
 from callsheet.operators.windows import OrderedGroups
-from callsheet.sources.schemas import TableSpec
+from callsheet.schemas import TableSpec
 
 KEPT = "kept"
 OUTCOMES = ("null_key", "orphan", "duplicate", KEPT)

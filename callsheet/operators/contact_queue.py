@@ -20,7 +20,7 @@ from callsheet.operators.rules import (
 )
 from callsheet.operators.windows import POSITION
 from callsheet.policy import DEFAULT_POLICY, RECENT_SPANS, Policy
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.schemas import CUSTOMER
 
 RANK = "priority_rank"
 DECILE = "priority_decile"

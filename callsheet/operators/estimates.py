@@ -1,4 +1,4 @@
-"""Portfolio figures from mergeable sketches, for when an exact sort or distinct count is too dear."""
+"""Portfolio figures from mergeable sketches, which spare an exact sort or distinct count."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from callsheet.functions.frames import extend, project, summarize
 from callsheet.operators.installments import with_lateness
 from callsheet.operators.monthly import MONTH_INDEX
 from callsheet.policy import DECILES
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import materialize
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
 
 # A quantile's position is off by at most this share of the rows.
 RANK_ERROR = 0.0002

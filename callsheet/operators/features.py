@@ -18,7 +18,7 @@ from callsheet.operators.rules import (
     value_rules,
 )
 from callsheet.policy import DEFAULT_POLICY, Policy
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.schemas import CUSTOMER
 
 
 def recovery_labels(behavior: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

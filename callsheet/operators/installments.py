@@ -9,7 +9,7 @@ from callsheet.functions.expressions import flag, literal, ratio
 from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.operators.windows import GROUP_SIZE, POSITION, OrderedGroups, TrailingMeans
 from callsheet.policy import DEFAULT_POLICY, OVERDUE_BANDS, RECENT_SPANS, Policy
-from callsheet.sources.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
+from callsheet.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
 
 # greatest() skips nulls, so an unpaid installment is neither late nor short.
 LATENESS = {

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import finite, literal, quoted
 from callsheet.functions.frames import project, summarize
 from callsheet.operators.windows import OrderedGroups
-from callsheet.sources.scratch import materialize
+from callsheet.scratch import materialize
 
 _SKETCH_ERROR = 0.001
 
@@ -26,7 +26,7 @@ def finite_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return project(values, "place", value=finite("number"))
 
 
-def by_place(constants: Iterable[float | None]) -> str:
+def _by_place(constants: Iterable[float | None]) -> str:
     """For a row of ``finite_values``, the constant that belongs to its column."""
     return f"get(array({', '.join(map(literal, constants))}), place)"
 
@@ -39,8 +39,9 @@ def exact_medians(stored: DataFrame, columns: Sequence[str]) -> dict[str, float]
     values = finite_values(stored, columns).where("value is not null")
     brackets = _brackets(values)
     lows, highs = zip(*(brackets.get(place, (None, None)) for place in range(len(columns))))
-    clamped = f"least(greatest(value, {by_place(lows)}), {by_place(highs)})"
-    histogram = summarize(project(values, "place", value=clamped), "place", "value", copies="count(*)")
+    within = f"least(greatest(value, {_by_place(lows)}), {_by_place(highs)})"
+    clamped = project(values, "place", value=within)
+    histogram = summarize(clamped, "place", "value", copies="count(*)")
     ordered = OrderedGroups.of(materialize(histogram), ["place"], ["value"])
 
     def value_at(position: str) -> str:

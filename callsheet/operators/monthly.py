@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import first_match, flag, literal, one_of, or_zero
 from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.policy import ARREARS_STATUSES, DEFAULT_POLICY, MONTH_BANDS, RECENT_SPANS, Policy
-from callsheet.sources.schemas import (
+from callsheet.schemas import (
     BUREAU,
     BUREAU_ACCOUNT,
     BUREAU_MONTHS,
@@ -66,7 +66,7 @@ def _stress_rate(span: int) -> str:
 
 _STRESS_RATES = {
     **{f"monthly_recent_{span}_stress_rate": _stress_rate(span) for span in RECENT_SPANS},
-    "monthly_stress_trend": f"{_stress_rate(min(RECENT_SPANS))} - {_stress_rate(max(RECENT_SPANS))}",
+    "monthly_stress_trend": f"{_stress_rate(RECENT_SPANS[0])} - {_stress_rate(RECENT_SPANS[-1])}",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import flag, ratio
 from callsheet.functions.frames import project, summarize
-from callsheet.sources.schemas import CUSTOMER, PRIOR_LOANS
+from callsheet.schemas import CUSTOMER, PRIOR_LOANS
 
 
 def prior_loan_facts(applications: DataFrame) -> DataFrame:

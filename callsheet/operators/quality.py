@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, literal, or_zero, quoted
 from callsheet.functions.frames import extend, project, stack, summarize, unfold
-from callsheet.sources.schemas import CUSTOMER, NEW_APPLICATIONS, STAGING_TABLES, TableSpec
+from callsheet.schemas import CUSTOMER, NEW_APPLICATIONS, STAGING_TABLES, TableSpec
 
 Tables = Mapping[str, DataFrame]
 
@@ -158,11 +158,11 @@ def repeated_keys(tables: Tables, specs: Sequence[TableSpec] = ALL_TABLES) -> Da
 
 
 def _null_counts(spec: TableSpec, weight: str) -> dict[str, str]:
-    return {f"without_{name}": f"sum(if({name} is null, {weight}, 0))" for name in spec.required_ids}
+    return {f"no_{name}": f"sum(if({name} is null, {weight}, 0))" for name in spec.required_ids}
 
 
 def _null_checks(spec: TableSpec) -> list[dict[str, str]]:
-    return [check(NULL_KEYS, spec.name, [name], f"without_{name}") for name in spec.required_ids]
+    return [check(NULL_KEYS, spec.name, [name], f"no_{name}") for name in spec.required_ids]
 
 
 def _duplicate_check(spec: TableSpec) -> dict[str, str]:

@@ -11,7 +11,7 @@ from callsheet.functions.expressions import first_match, literal, quoted, row_of
 from callsheet.functions.frames import extend, project, summarize
 from callsheet.operators.windows import GROUP_SIZE, POSITION, OrderedGroups
 from callsheet.policy import DECILES
-from callsheet.sources.scratch import materialize
+from callsheet.scratch import materialize
 
 _ROW_ID = "monotonically_increasing_id()"
 
@@ -47,7 +47,7 @@ def top_size(size: str, fraction: float) -> str:
 
 
 def top_fraction(frame: DataFrame, order: Sequence[str], fraction: float) -> DataFrame:
-    """The leading fraction of the rows, with ``POSITION``. It grows with the data, unlike a limit."""
+    """The leading fraction of the rows, with ``POSITION``. Unlike a limit, it may be huge."""
     leading = ranked(frame, order).where(f"{POSITION} <= {top_size(GROUP_SIZE, fraction)}")
     return leading.drop(GROUP_SIZE)
 

@@ -8,7 +8,7 @@ from callsheet.functions.expressions import first_match, literal, one_of
 from callsheet.functions.frames import extend, project, summarize
 from callsheet.operators.windows import colocated
 from callsheet.policy import ARREARS_STATUSES, CURED_STATUSES, STABLE_STATUSES
-from callsheet.sources.schemas import BUREAU_ACCOUNT, MONTH
+from callsheet.schemas import BUREAU_ACCOUNT, MONTH
 
 PROJECTION_MONTHS = 24
 
@@ -33,7 +33,8 @@ def projected_cures(months: DataFrame, horizon: int = PROJECTION_MONTHS) -> Data
         f"{literal(status)}, {literal(float(status in CURED_STATUSES))}" for status in _STATUSES
     )
     exits = "filter(moves, move -> move.from_status = status and move.to_status is not null)"
-    onward = f"aggregate({exits}, 0D, (sum, move) -> sum + move.roll_rate * chances[move.to_status])"
+    via_move = "move.roll_rate * chances[move.to_status]"
+    onward = f"aggregate({exits}, 0D, (sum, move) -> sum + {via_move})"
     one_more_month = (
         "transform_values(chances,"
         f" (status, chance) -> if({one_of('status', CURED_STATUSES)}, 1D, least({onward}, 1D)))"
@@ -70,8 +71,9 @@ def _moves(months: DataFrame) -> DataFrame:
         f"{BUREAU_ACCOUNT} is not null and {MONTH} is not null and {one_of('status', _STATUSES)}"
     )
     reports = project(usable, BUREAU_ACCOUNT, MONTH, level=first_match(*levels, otherwise=None))
+    by_account = colocated(reports, BUREAU_ACCOUNT)
     # One row per account and month keeps each window partition as short as the calendar.
-    states = summarize(colocated(reports, BUREAU_ACCOUNT), BUREAU_ACCOUNT, MONTH, level="max(level)")
+    states = summarize(by_account, BUREAU_ACCOUNT, MONTH, level="max(level)")
     timeline = f"over (partition by {BUREAU_ACCOUNT} order by {MONTH})"
     steps = extend(states, next_month=f"lead({MONTH}) {timeline}", next=f"lead(level) {timeline}")
     counted = summarize(

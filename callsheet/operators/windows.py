@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from callsheet.functions.expressions import one_of, or_zero, quoted, row_hash, row_of
 from callsheet.functions.frames import extend, project, summarize
+from callsheet.scratch import materialize
 from callsheet.session import shuffle_width
-from callsheet.sources.scratch import materialize
 
 POSITION = "_position"
 GROUP_SIZE = "_group_size"
@@ -81,7 +81,9 @@ class OrderedGroups:
         """
         sums = sums or {}
         spans = means.spans if means else {}
-        rows = extend(self.rows, **self._within_slice(sums, means))
+        # Left to itself, Spark would make do with a coarser partitioning from an earlier join.
+        spread = self.rows.repartition(*self._piece)
+        rows = extend(spread, **self._within_slice(sums, means))
         if self.is_sliced:
             carried = F.broadcast(self._carried_into_slices(sums, means))
             rows = extend(rows, _piece=row_of(self._piece)).join(carried, "_piece", "left")
@@ -197,7 +199,9 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> R
     return cuts if cuts.owners else None
 
 
-def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Row) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Row
+) -> DataFrame:
     """Add how many cuts lie at or before each row of a cut group.
 
     The binary search is unrolled into one projection per step, which keeps it in generated code.

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location
 from callsheet.functions.expressions import literal
 from callsheet.functions.frames import project, stack
 from callsheet.plans.catalog import BUSINESS_VIEWS, QUALITY_VIEWS, open_relations, open_warehouse
 from callsheet.plans.portfolio import MART_INPUTS, Portfolio
 from callsheet.policy import DEFAULT_POLICY, Policy
+from callsheet.schemas import CUSTOMER, STAGING_TABLES
 from callsheet.session import concurrently
-from callsheet.sources.schemas import CUSTOMER, STAGING_TABLES
 from callsheet.sources.warehouse import Release
 
 logger = logging.getLogger(__name__)
@@ -48,8 +49,8 @@ RELATIONS = (*TABLES, *BUSINESS_VIEWS, *QUALITY_VIEWS)
 
 def build_warehouse(
     spark: SparkSession,
-    staging: object,
-    warehouse: object,
+    staging: Location,
+    warehouse: Location,
     policy: Policy = DEFAULT_POLICY,
     *,
     marts: bool = True,

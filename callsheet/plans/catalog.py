@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from callsheet.files import Location
 from callsheet.operators import quality, reports
 from callsheet.sources.staging import StagingTables
 from callsheet.sources.warehouse import TABLE, Entry, Release, ViewFunction, Warehouse
@@ -29,12 +30,12 @@ QUALITY_VIEWS: dict[str, ViewFunction] = {
 }
 
 
-def open_warehouse(spark: SparkSession, location: object) -> Warehouse:
+def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
     """The warehouse at a location, which need not exist yet."""
     return Warehouse(spark, location, {**BUSINESS_VIEWS, **QUALITY_VIEWS})
 
 
-def open_relations(spark: SparkSession, location: object) -> Release:
+def open_relations(spark: SparkSession, location: Location) -> Release:
     """The relations at a location: a warehouse, or a plain folder of ``<name>.parquet`` tables."""
     warehouse = open_warehouse(spark, location)
     published = warehouse.current()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location
 from callsheet.functions.expressions import literal
 from callsheet.functions.frames import project, stack, summarize, unfold
 from callsheet.operators.cleaning import KEPT, OUTCOMES, with_outcomes
 from callsheet.plans.catalog import open_warehouse
 from callsheet.plans.portfolio import Portfolio
+from callsheet.schemas import STAGING_TABLES, TableSpec
 from callsheet.session import concurrently
-from callsheet.sources.schemas import STAGING_TABLES, TableSpec
 from callsheet.sources.warehouse import Release
 
 
@@ -19,7 +20,7 @@ def quarantine_name(table: str) -> str:
     return f"quarantine_{table}"
 
 
-def clean_staging(spark: SparkSession, staging: object, target: object) -> DataFrame:
+def clean_staging(spark: SparkSession, staging: Location, target: Location) -> DataFrame:
     """Publish the kept and the rejected rows in another warehouse, and count each outcome.
 
     The clean tables keep their names, so the target can serve as the staging of a build. Parents

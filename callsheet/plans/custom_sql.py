@@ -12,14 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from callsheet.files import Location, StoragePath
 from callsheet.plans.catalog import open_warehouse
-from callsheet.sources.files import StoragePath
 from callsheet.sources.warehouse import relation_name
 
 _FILE_NAME = re.compile(r"(?:\d+[_-])?(?P<relation>.+?)(?P<view>\.view)?\.sql")
 
 
-def publish_sql(spark: SparkSession, warehouse: object, paths: Iterable[object]) -> list[str]:
+def publish_sql(spark: SparkSession, warehouse: Location, paths: Iterable[Location]) -> list[str]:
     """Run SQL files, or folders of them, in order, and return the names of what they published.
 
     A file sees the results of those before it and may replace any relation. If one fails, nothing
@@ -41,7 +41,7 @@ def publish_sql(spark: SparkSession, warehouse: object, paths: Iterable[object])
     return list(dict.fromkeys(published))
 
 
-def _sql_files(spark: SparkSession, paths: Iterable[object]) -> list[StoragePath]:
+def _sql_files(spark: SparkSession, paths: Iterable[Location]) -> list[StoragePath]:
     files = []
     for path in (StoragePath(spark, path) for path in paths):
         if path.is_folder():

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.frames import small_table
 from callsheet.plans.catalog import (
     BUSINESS_VIEWS,
@@ -18,7 +19,6 @@ from callsheet.plans.catalog import (
 from callsheet.session import concurrently
 from callsheet.sources.csv_reader import CsvTable
 from callsheet.sources.csv_writer import write_csv
-from callsheet.sources.files import StoragePath
 from callsheet.sources.warehouse import relation_name
 
 logger = logging.getLogger(__name__)
@@ -36,8 +36,8 @@ DASHBOARD_RELATIONS = (
 
 def export_relations(
     spark: SparkSession,
-    warehouse: object,
-    folder: object,
+    warehouse: Location,
+    folder: Location,
     relations: Sequence[str] = DASHBOARD_RELATIONS,
 ) -> DataFrame:
     """Write ``<folder>/<relation>.csv`` for each relation, skipping those that do not exist.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location
 from callsheet.functions.frames import project
 from callsheet.operators.contact_queue import QUEUE_COLUMNS, rule_queue, valued_accounts
 from callsheet.operators.features import account_features, in_collections_scope, recovery_labels
@@ -15,8 +16,8 @@ from callsheet.operators.installments import payment_ledger, repayment_behavior
 from callsheet.plans.catalog import BUSINESS_VIEWS, FEATURES, RULE_QUEUE, open_warehouse
 from callsheet.plans.portfolio import HISTORY_MARTS, Portfolio
 from callsheet.policy import DEFAULT_POLICY, Policy
+from callsheet.schemas import CUSTOMER, PAYMENTS
 from callsheet.session import concurrently
-from callsheet.sources.schemas import CUSTOMER, PAYMENTS
 from callsheet.sources.staging import conformed
 
 LEDGER = "installment_ledger"
@@ -26,7 +27,7 @@ _APPLIED = "applied_deliveries"
 
 
 def store_fixed_marts(
-    spark: SparkSession, staging: object, warehouse: object, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, staging: Location, warehouse: Location, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Prepare a new warehouse for deliveries by storing all that does not depend on payments."""
     portfolio = Portfolio.at(spark, staging, policy)
@@ -38,7 +39,7 @@ def store_fixed_marts(
 
 
 def apply_delivery(
-    payments: DataFrame, delivery: int, warehouse: object, policy: Policy = DEFAULT_POLICY
+    payments: DataFrame, delivery: int, warehouse: Location, policy: Policy = DEFAULT_POLICY
 ) -> bool:
     """Fold a numbered delivery into the marts and re-rank the queue, all in one release.
 

@@ -8,12 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.frames import project, small_table
 from callsheet.plans.catalog import open_warehouse
+from callsheet.schemas import STAGING_TABLES, TableSpec
 from callsheet.session import concurrently
 from callsheet.sources.csv_reader import CsvTable
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import STAGING_TABLES, TableSpec
 from callsheet.sources.warehouse import relation_name
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def load_order(file_names: Iterable[str]) -> list[tuple[str, str]]:
 
 
 def load_folder(
-    spark: SparkSession, folder: object, warehouse: object, *, declared_types: bool = False
+    spark: SparkSession, folder: Location, warehouse: Location, *, declared_types: bool = False
 ) -> DataFrame:
     """Replace one staging table per CSV file, all or none, and report what each file held.
 
@@ -64,7 +64,7 @@ def load_folder(
 
 
 def load_declared(
-    spark: SparkSession, file: object, spec: TableSpec, warehouse: object
+    spark: SparkSession, file: Location, spec: TableSpec, warehouse: Location
 ) -> DataFrame:
     """Replace a staging table with the declared columns of one file, and return it as stored.
 

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location
 from callsheet.operators import (
     applicants,
     bureau,
@@ -19,8 +20,7 @@ from callsheet.operators import (
 )
 from callsheet.plans.catalog import open_relations
 from callsheet.policy import DEFAULT_POLICY, Policy
-from callsheet.session import concurrently
-from callsheet.sources.schemas import (
+from callsheet.schemas import (
     APPLICATIONS,
     BUREAU,
     BUREAU_MONTHS,
@@ -29,6 +29,7 @@ from callsheet.sources.schemas import (
     PRIOR_LOANS,
     STAGING_TABLES,
 )
+from callsheet.session import concurrently
 from callsheet.sources.staging import StagingTables
 
 MART_INPUTS = tuple(name for name in STAGING_TABLES if name != NEW_APPLICATIONS.name)
@@ -57,7 +58,7 @@ class Portfolio:
 
     @classmethod
     def at(
-        cls, spark: SparkSession, location: object, policy: Policy = DEFAULT_POLICY
+        cls, spark: SparkSession, location: Location, policy: Policy = DEFAULT_POLICY
     ) -> Portfolio:
         """The portfolio of the staging tables in a warehouse or a folder of Parquet tables."""
         return cls(spark, open_relations(spark, location), policy)

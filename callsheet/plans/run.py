@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location
 from callsheet.models.estimators import Estimator
 from callsheet.models.training import DEFAULT_CANDIDATES
 from callsheet.plans.build import build_warehouse
@@ -33,10 +34,10 @@ class RunOutcome:
 
 def run_collections(
     spark: SparkSession,
-    data_folder: object,
-    warehouse: object,
-    model_path: object,
-    export_folder: object,
+    data_folder: Location,
+    warehouse: Location,
+    model_path: Location,
+    export_folder: Location,
     *,
     start_at: str = STAGES[0],
     policy: Policy = DEFAULT_POLICY,
@@ -58,9 +59,8 @@ def run_collections(
     validation = None
     if "validate" in stages:
         validation = validate_warehouse(spark, warehouse, model_path, require_scores=True)
-        faults = [f"{each.check_name} {each.subject}" for each in validation.findings if not each.passed]
-        if faults:
-            logger.warning("Validation failed: %s", ", ".join(faults))
-        else:
+        if validation.passed:
             logger.info("Validation passed")
+        else:
+            logger.warning("Validation failed: %s", validation.faults)
     return RunOutcome(validation, export_relations(spark, warehouse, export_folder))

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.expressions import literal
 from callsheet.functions.frames import extend, project
 from callsheet.models.estimators import Estimator
@@ -16,8 +17,7 @@ from callsheet.models.splits import TEST
 from callsheet.models.training import DEFAULT_CANDIDATES, Contest, run_contest
 from callsheet.operators.rules import LABEL
 from callsheet.plans.catalog import FEATURES, RULE_QUEUE, RULE_SCORES, open_relations
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import APPLICATIONS
+from callsheet.schemas import APPLICATIONS
 from callsheet.sources.staging import conformed
 
 # In order of preference.
@@ -41,8 +41,8 @@ def training_source(
 
 def train_model(
     spark: SparkSession,
-    warehouse: object,
-    model_path: object,
+    warehouse: Location,
+    model_path: Location,
     candidates: Sequence[Estimator] = DEFAULT_CANDIDATES,
     exclude: Sequence[str] = (),
 ) -> Contest:

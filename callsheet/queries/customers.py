@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators.bureau import track_records
 from callsheet.plans.portfolio import Portfolio
-from callsheet.sources.schemas import BUREAU_MONTHS
+from callsheet.schemas import BUREAU_MONTHS
 
 DIM_CUSTOMER_SQL = """
 select sk_id_curr,

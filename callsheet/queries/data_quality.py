@@ -9,7 +9,7 @@ from callsheet.plans.catalog import open_relations
 from callsheet.plans.clean import clean_staging
 from callsheet.plans.load import profile_landing
 from callsheet.plans.portfolio import MART_INPUTS, Portfolio
-from callsheet.sources.scratch import scratch_path
+from callsheet.scratch import scratch_path
 
 # Every staging row as its table's name, its key and its whole content as text.
 KEYED_ROWS_SQL = """
@@ -24,8 +24,8 @@ union all select 'pos_cash_balance', [sk_id_prev, months_balance], t::varchar
           from pos_cash_balance as t
 union all select 'credit_card_balance', [sk_id_prev, months_balance], t::varchar
           from credit_card_balance as t
-union all select 'installments_payments', [sk_id_curr, sk_id_prev, num_instalment_number], t::varchar
-          from installments_payments as t
+union all select 'installments_payments', [sk_id_curr, sk_id_prev, num_instalment_number],
+          t::varchar from installments_payments as t
 """
 
 KEY_NAMES_SQL = """

@@ -8,7 +8,7 @@ from callsheet.operators.estimates import stressed_customer_counts
 from callsheet.operators.monthly import STATEMENT_TABLES, rolling_stress_rates, statement_rows
 from callsheet.operators.roll_rates import projected_cures, roll_rates
 from callsheet.plans.portfolio import Portfolio
-from callsheet.sources.schemas import BUREAU, BUREAU_MONTHS, PRIOR_LOANS
+from callsheet.schemas import BUREAU, BUREAU_MONTHS, PRIOR_LOANS
 
 MONTHLY_UNION_SQL = """
 select sk_id_curr, abs(months_balance) as snapshot_month_index, snapshot_source,
@@ -143,7 +143,8 @@ CURE_PROJECTION_SQL = f"""
 with recursive
     rates as materialized (from ({BUREAU_ROLL_RATES_SQL}) where from_status not in ('0', 'C')),
     spread(start_status, months_ahead, state, chance) as (
-        select level::varchar, 0::bigint, level::varchar, 1::double from range(1, 6) as levels(level)
+        select level::varchar, 0::bigint, level::varchar, 1::double
+        from range(1, 6) as levels(level)
         union all
         select start_status, months_ahead + 1, ifnull(to_status, state),
                sum(chance * ifnull(roll_rate, 1))

@@ -8,7 +8,7 @@ from callsheet.operators.arrears import aging_by_month, open_arrears, settled_in
 from callsheet.operators.estimates import delay_percentiles
 from callsheet.operators.installments import lifetime_totals
 from callsheet.plans.portfolio import Portfolio
-from callsheet.sources.schemas import PAYMENTS
+from callsheet.schemas import PAYMENTS
 
 
 def _payments(spark: SparkSession, staging: str) -> DataFrame:
@@ -17,7 +17,8 @@ def _payments(spark: SparkSession, staging: str) -> DataFrame:
 
 PAYMENT_LATENESS_SQL = """
 select *,
-       if(days_entry_payment > days_instalment, days_entry_payment - days_instalment, 0) as late_days,
+       if(days_entry_payment > days_instalment, days_entry_payment - days_instalment, 0)
+           as late_days,
        amt_payment / if(amt_instalment > 0, amt_instalment, null) as payment_ratio,
        if(amt_instalment > amt_payment, amt_instalment - amt_payment, 0) as payment_gap
 from installments_payments

@@ -30,7 +30,7 @@ from callsheet.queries.payments import (
     LABELS_OF_BEHAVIOR_SQL,
     MART_INSTALLMENT_BEHAVIOR_SQL,
 )
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.schemas import CUSTOMER
 
 PREVIEW_SIZE = 20
 
@@ -302,6 +302,6 @@ group by all
 
 
 def channel_workload(spark: SparkSession, staging: str) -> DataFrame:
-    """The channel lookup with each channel's accounts, top-decile accounts and expected recovery."""
+    """Each contact channel with its accounts, top-decile accounts and expected recovery."""
     accounts = Portfolio.at(spark, staging).valued_accounts
     return reports.channel_load(rule_queue(accounts, ["channel_recommendation", RULE_VALUE]))

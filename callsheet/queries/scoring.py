@@ -24,17 +24,9 @@ from callsheet.queries.rule_queue import (
     RULE_RANKED_ACCOUNTS_SQL,
     mart_model_features,
 )
-from callsheet.queries.training import feature_warehouse
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import scratch_path
-
-
-def saved_scorecard(spark: SparkSession) -> StoragePath:
-    """The path of a fresh copy of the standard scorecard, saved like a trained model."""
-    path = scratch_path(spark, "models") / STANDARD_SCORECARD.name
-    STANDARD_SCORECARD.model().save(path)
-    return path
+from callsheet.queries.workspace import feature_warehouse, saved_scorecard
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import scratch_path
 
 
 def _scored(spark: SparkSession, staging: str) -> DataFrame:
@@ -122,7 +114,7 @@ qualify score_rank <= greatest(count(*) over () // 10, 1)
 
 
 def top_fraction(spark: SparkSession, staging: str) -> DataFrame:
-    """The tenth of the accounts that is likeliest to recover, on which recall and lift are taken."""
+    """The tenth of the accounts likeliest to recover, on which recall and lift are taken."""
     shown = (CUSTOMER, SCORE, LABEL)
     scores = project(_scored(spark, staging), *shown)
     best = ranking.top_fraction(scores, [f"-{SCORE}", CUSTOMER], TOP_SHARE)

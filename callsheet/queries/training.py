@@ -20,28 +20,20 @@ from callsheet.models.frames import (
 from callsheet.models.splits import TEST, TRAIN, holdout, stratified
 from callsheet.models.training import run_contest
 from callsheet.operators.rules import LABEL, label_rules
-from callsheet.plans.catalog import FEATURES, open_relations, open_warehouse
+from callsheet.plans.catalog import open_relations, open_warehouse
 from callsheet.plans.portfolio import Portfolio
 from callsheet.plans.train import train_model, training_report
 from callsheet.queries.payments import PAYMENT_LATENESS_SQL
 from callsheet.queries.rule_queue import MART_MODEL_FEATURES_SQL, MART_RECOVERY_SCORE_SQL
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import APPLICATIONS, CUSTOMER, NEW_APPLICATIONS, PAYMENTS
-from callsheet.sources.scratch import materialize, scratch_path
+from callsheet.queries.workspace import feature_warehouse
+from callsheet.schemas import APPLICATIONS, CUSTOMER, NEW_APPLICATIONS, PAYMENTS
+from callsheet.scratch import materialize, scratch_path
 from callsheet.sources.staging import StagingTables
 
 # A training frame holds its features as doubles, and the month is one of them.
 _DATED_LABEL = {"month_index": "bigint(month_index)", LABEL: LABEL}
 
 
-def feature_warehouse(spark: SparkSession, staging: str) -> StoragePath:
-    """A scratch warehouse that holds just the feature mart."""
-    warehouse = open_warehouse(spark, scratch_path(spark, "warehouse"))
-    with warehouse.refresh() as refresh:
-        refresh.write(FEATURES, Portfolio.at(spark, staging).mart_model_features)
-    return warehouse.root
-
-
 def _labelled_accounts(portfolio: Portfolio) -> DataFrame:
     """The ids and labels of the feature mart's rows, for which two staging tables suffice."""
     label = label_rules(portfolio.policy)[LABEL]
@@ -155,7 +147,8 @@ def time_split(spark: SparkSession, staging: str) -> DataFrame:
     portfolio = Portfolio.at(spark, staging)
     dated = with_first_late_month(_labelled_accounts(portfolio), portfolio.staging[PAYMENTS.name])
     split = holdout(TrainingFrame.of(dated))
-    return project(split.rows, CUSTOMER, **_DATED_LABEL, split="split", method=literal(split.method))
+    method = literal(split.method)
+    return project(split.rows, CUSTOMER, **_DATED_LABEL, split="split", method=method)
 
 
 def logistic_model(spark: SparkSession, staging: str) -> DataFrame:

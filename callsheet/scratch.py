@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsheet.sources.files import StoragePath
+from callsheet.files import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Everything that touches storage: CSV, Parquet, JDBC, the warehouse and scratch space."""
+"""Sources and sinks: CSV, JDBC, staging tables and the warehouse."""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.files import StoragePath
 from callsheet.functions.expressions import first_match, flag, literal, quoted
 from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.functions.text import (
@@ -27,8 +28,7 @@ from callsheet.functions.text import (
     raw_fields,
 )
 from callsheet.operators.windows import OrderedGroups
-from callsheet.sources.files import StoragePath
-from callsheet.sources.scratch import materialize, scratch_path
+from callsheet.scratch import materialize, scratch_path
 from callsheet.sources.staging import MissingColumnsError
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -146,7 +146,7 @@ class CsvTable:
         return project(parsed, *declared, bad_field_count=f"_delivered - ({present})")
 
     def text(self) -> DataFrame:
-        """All columns as untrimmed text. Missing fields, and those a short record lacks, are null."""
+        """All columns as untrimmed text, with null for missing fields and those left off."""
         values = {name: field_value(f"get(fields, {at})") for at, name in enumerate(self.columns)}
         return project(self._fields(), **values)
 
@@ -212,7 +212,8 @@ def _body(path: StoragePath, header_line: str, pieces: int) -> DataFrame:
 
 
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
-    return project(lines, record=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    trimmed = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return project(lines, record=trimmed)
 
 
 def _regrouped(lines: DataFrame, source: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from callsheet.files import StoragePath
 from callsheet.functions.expressions import quoted
 from callsheet.functions.frames import project
 from callsheet.session import concurrently
 from callsheet.sources.csv_reader import BYTE_ORDER_MARK
-from callsheet.sources.files import StoragePath
 
 _DIALECT = {
     "header": True,
@@ -22,7 +22,7 @@ _DIALECT = {
 def write_csv(frame: DataFrame, folder: StoragePath) -> None:
     """Write a folder of pieces in parallel, each with a byte-order mark and the header.
 
-    An earlier export stays whole until the new one is complete, and is then replaced piece by piece.
+    An earlier export stays whole until the new one is written, then is replaced piece by piece.
     If it had more pieces, those are left with only the header. No other file is touched.
     """
     with folder.working_folder() as working:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import quoted
 from callsheet.functions.frames import project
 from callsheet.functions.text import parsed_as
-from callsheet.sources.schemas import NEW_APPLICATIONS, STAGING_TABLES, TableSpec
+from callsheet.schemas import NEW_APPLICATIONS, STAGING_TABLES, TableSpec
 
 
 class MissingColumnsError(ValueError):
@@ -69,7 +69,7 @@ class StagingTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             spec = STAGING_TABLES[name]
-            # No mart reads the new applications, so the checks of their key are all they must serve.
+            # No mart reads the new applications, and the quality checks need only their key.
             complete = spec is not NEW_APPLICATIONS
             self._opened[name] = conformed(self._relations[name], spec, complete=complete)
         return self._opened[name]

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.expressions import quoted
 from callsheet.functions.frames import empty_table, extend, project, stack, summarize
-from callsheet.sources.files import StoragePath
 
 TABLE = "table"
 VIEW = "view"
@@ -234,7 +234,10 @@ class Warehouse:
     """A folder of published relations. ``views`` defines the built-in views."""
 
     def __init__(
-        self, spark: SparkSession, location: object, views: Mapping[str, ViewFunction] | None = None
+        self,
+        spark: SparkSession,
+        location: Location,
+        views: Mapping[str, ViewFunction] | None = None,
     ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, location).absolute()
@@ -244,8 +247,9 @@ class Warehouse:
     def current(self) -> Release:
         """What readers see now. It is empty before the first refresh."""
         if self._last_seen is None:
-            names = (path.name for path in (self.root / "releases").children() if not path.is_hidden)
-            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+            files = (self.root / "releases").children()
+            numbers = (file.name.removesuffix(".json") for file in files if not file.is_hidden)
+            self._last_seen = max(map(int, numbers), default=0)
         number = self._last_seen
         while self._release_file(number + 1).exists():
             number += 1
@@ -266,8 +270,7 @@ class Warehouse:
         base = self.current()
         draft = Refresh(base, identity or uuid4().hex[:16])
         yield draft
-        changed = {name: new for name, new in draft.entries.items() if new != base.entries.get(name)}
-        marked = {name: new for name, new in draft.marks.items() if new != base.marks.get(name)}
+        changed, marked = _changes(base.entries, draft.entries), _changes(base.marks, draft.marks)
         if changed or marked:
             self._publish(base, changed, marked)
 
@@ -291,17 +294,14 @@ class Warehouse:
     def _release_file(self, number: int) -> StoragePath:
         return self.root / "releases" / f"{number:08}.json"
 
-    def _publish(
-        self, base: Release, changed: Mapping[str, Entry], marked: Mapping[str, object]
-    ) -> None:
-        """Add the changes to the latest release, which jobs on other relations may have moved on."""
+    def _publish(self, base: Release, changed: dict[str, Entry], marked: dict[str, object]) -> None:
+        """Add the changes to the latest release, which other jobs may have moved on since."""
         while True:
             latest = self.current()
-            clashes = [name for name in changed if latest.entries.get(name) != base.entries.get(name)]
-            if clashes:
+            if clashes := sorted(changed.keys() & _changes(base.entries, latest.entries).keys()):
                 raise ConflictingRefreshError(f"Changed by another job: {', '.join(clashes)}.")
-            relations = {name: asdict(entry) for name, entry in {**latest.entries, **changed}.items()}
-            content = {"relations": relations, "marks": {**latest.marks, **marked}}
+            relations = {name: asdict(entry) for name, entry in (latest.entries | changed).items()}
+            content = {"relations": relations, "marks": latest.marks | marked}
             try:
                 self._release_file(latest.number + 1).write_text(json.dumps(content, indent=1))
             except FileExistsError:
@@ -309,6 +309,10 @@ class Warehouse:
             return
 
 
+def _changes(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if value != before.get(name)}
+
+
 def _newest_rows(segments: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """The rows of each key from the last segment that holds the key. Null equals null."""
     if len(segments) == 1:
@@ -325,5 +329,5 @@ def _newest_rows(segments: Sequence[DataFrame], key: Sequence[str]) -> DataFrame
 
 def _checked(name: str) -> str:
     if not name or name != relation_name(name):
-        raise ValueError(f"A relation name is lower-case words joined by underscores, not {name!r}.")
+        raise ValueError(f"A relation name is lower-case words and underscores, not {name!r}.")
     return name

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.frames import project
 from callsheet.models.bundle import SCORE, Model
 from callsheet.models.scoring import MODEL_PRIORITY, MODEL_VALUE, with_model_values
@@ -14,8 +15,7 @@ from callsheet.operators.applicants import application_accounts
 from callsheet.operators.features import account_features, in_collections_scope
 from callsheet.plans.portfolio import HISTORY_MARTS
 from callsheet.policy import DEFAULT_POLICY, Policy
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import CUSTOMER
+from callsheet.schemas import CUSTOMER
 from callsheet.sources.warehouse import Warehouse
 from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, append_to
 
@@ -26,7 +26,7 @@ REQUIRED_MARTS = ("mart_installment_behavior", *HISTORY_MARTS)
 def score_applications(
     applications: DataFrame,
     marts: Mapping[str, DataFrame],
-    model_path: object,
+    model_path: Location,
     warehouse: Warehouse,
     policy: Policy = DEFAULT_POLICY,
     trigger: Trigger = UNTIL_CAUGHT_UP,

@@ -13,8 +13,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import TableSpec
+from callsheet.files import Location, StoragePath
+from callsheet.schemas import TableSpec
 from callsheet.sources.staging import conformed
 from callsheet.sources.warehouse import Refresh, Warehouse
 
@@ -34,7 +34,7 @@ _STATE_SETTINGS = {
 
 
 def read_feed(
-    spark: SparkSession, inbox: object, spec: TableSpec, files_per_batch: int = 1_000
+    spark: SparkSession, inbox: Location, spec: TableSpec, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream of one staging table."""
     reader = spark.readStream.schema(spec.schema).options(
@@ -43,7 +43,9 @@ def read_feed(
     return conformed(reader.parquet(StoragePath(spark, inbox).pattern), spec)
 
 
-def append_to(stream: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> StreamingQuery:
+def append_to(
+    stream: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger
+) -> StreamingQuery:
     """Append to a table exactly once. Spark's file sink lists the files of finished batches."""
     folder = warehouse.root / "streams" / table / "rows"
     folder.make_folder()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from callsheet.files import Location, StoragePath
 from callsheet.operators.monthly import STATEMENT_TABLES
 from callsheet.plans.catalog import open_warehouse
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import APPLICATIONS, PAYMENTS, STAGING_TABLES
+from callsheet.schemas import APPLICATIONS, PAYMENTS, STAGING_TABLES
 from callsheet.sources.staging import StagingTables
 from callsheet.streaming import applications, payments, statements
 from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, read_feed
@@ -19,9 +19,9 @@ JOB_NAMES = ("events", "behavior", "receipts", "quality", "snapshot", "scores")
 def start_job(
     spark: SparkSession,
     name: str,
-    inbox: object,
-    warehouse: object,
-    model_path: object | None = None,
+    inbox: Location,
+    warehouse: Location,
+    model_path: Location | None = None,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start one of ``JOB_NAMES`` on the feeds in ``<inbox>/<staging table>/``.
@@ -30,6 +30,7 @@ def start_job(
     """
     target = open_warehouse(spark, warehouse)
     stored = target.current()
+    parents = StagingTables(stored)
 
     def feed(table: str) -> DataFrame:
         return read_feed(spark, StoragePath(spark, inbox) / table, STAGING_TABLES[table])
@@ -42,10 +43,10 @@ def start_job(
         case "receipts":
             return payments.track_receipts(feed(PAYMENTS.name), target, trigger)
         case "quality":
-            return payments.track_quality(feed(PAYMENTS.name), StagingTables(stored), target, trigger)
+            return payments.track_quality(feed(PAYMENTS.name), parents, target, trigger)
         case "snapshot":
             feeds = {table: feed(table) for table in STATEMENT_TABLES}
-            return statements.track_monthly_snapshot(feeds, StagingTables(stored), target, trigger)
+            return statements.track_monthly_snapshot(feeds, parents, target, trigger)
         case "scores":
             if model_path is None:
                 raise ValueError("The scores job needs the path of a model.")

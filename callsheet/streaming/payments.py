@@ -23,7 +23,7 @@ from callsheet.operators.installments import (
 )
 from callsheet.operators.rules import label_rules
 from callsheet.policy import DAYS_PER_MONTH, DEFAULT_POLICY, Policy
-from callsheet.sources.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
+from callsheet.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
 from callsheet.sources.warehouse import Refresh, Warehouse
 from callsheet.streaming.feeds import (
     UNTIL_CAUGHT_UP,
@@ -117,7 +117,7 @@ def track_quality(
     scopes = {"feed": (), "key": PAYMENTS.key, **{name: (name,) for name in PAYMENTS.parents}}
     identity = ("scope", *PAYMENTS.key)
     entries = (
-        {"scope": literal(scope), **{name: name if name in ids else "null" for name in PAYMENTS.key}}
+        {"scope": literal(scope)} | {name: name if name in ids else "null" for name in PAYMENTS.key}
         for scope, ids in scopes.items()
     )
     counted = summarize(unfold(payments, rows=entries), *identity, copies="count(*)")

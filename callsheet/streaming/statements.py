@@ -13,8 +13,8 @@ from callsheet.operators.monthly import (
     monthly_snapshot,
     owned_statements,
 )
-from callsheet.sources.schemas import CUSTOMER
-from callsheet.sources.scratch import materialize
+from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
 from callsheet.sources.warehouse import Warehouse
 from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, upsert_into
 

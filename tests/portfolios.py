@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from functools import cache
 
-from callsheet.sources.schemas import STAGING_TABLES
+from callsheet.schemas import STAGING_TABLES
 
 Tables = dict[str, list[dict[str, object]]]
 

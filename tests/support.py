@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from callsheet.sources.schemas import APPLICATIONS, STAGING_TABLES
+from callsheet.schemas import STAGING_TABLES
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -45,12 +46,17 @@ def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_table(file: Path, table: str, rows: Rows) -> None:
+    """Write rows of a staging table as one Parquet file."""
+    schema = ", ".join(map(" ".join, STAGING_TABLES[table].known_types.items()))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), file)
+
+
 def write_staging(folder: Path, tables: Mapping[str, Rows]) -> str:
     """Write all eight staging tables, those not given without rows, and return their folder."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, spec in STAGING_TABLES.items():
-        schema = f"{spec.schema}, target bigint" if spec is APPLICATIONS else spec.schema
-        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+    for name in STAGING_TABLES:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
@@ -62,7 +68,7 @@ def records(result: DataFrame) -> list[dict[str, object]]:
 def keyed(result: DataFrame, *key: str) -> dict[object, dict[str, object]]:
     """The rows of a result by a key that must be unique."""
     rows = records(result)
-    found = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
+    found = {itemgetter(*key)(row): row for row in rows}
     assert len(found) == len(rows)
     return found
 

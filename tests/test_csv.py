@@ -10,12 +10,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from callsheet.files import StoragePath
 from callsheet.plans.catalog import open_relations
 from callsheet.plans.load import load_declared, load_folder, load_order, profile_landing
+from callsheet.schemas import BUREAU_MONTHS
 from callsheet.sources.csv_reader import BYTE_ORDER_MARK, CsvTable, MalformedCsvError
 from callsheet.sources.csv_writer import write_csv
-from callsheet.sources.files import StoragePath
-from callsheet.sources.schemas import BUREAU_MONTHS
 from callsheet.sources.staging import MissingColumnsError
 from tests.support import assert_same_rows, frame, keyed, records, settings
 
@@ -94,7 +94,8 @@ def test_every_record_decides_a_column_type(spark, tmp_path):
 
     typed = keyed(table.typed(), "whole")
     assert [typed[key]["decimal"] for key in (1, -2, 3)] == [1.0, 0.5, -2000.0]
-    assert (typed[1]["limits"], typed[-2]["flag"], typed[1]["padded token"]) == (2**63 - 1, False, " NA")
+    assert (typed[1]["limits"], typed[1]["padded token"]) == (2**63 - 1, " NA")
+    assert typed[-2]["flag"] is False
 
 
 def test_declared_columns_are_found_by_name_and_bad_values_counted(spark, tmp_path):

@@ -20,13 +20,12 @@ from callsheet.plans.export import DASHBOARD_RELATIONS, export_relations
 from callsheet.plans.incremental import apply_delivery, store_fixed_marts
 from callsheet.plans.train import SOURCES, train_model, training_source
 from callsheet.plans.validate import validate_warehouse
-from callsheet.queries import jobs, rule_queue
-from callsheet.queries import payments as payment_queries
-from callsheet.sources.schemas import STAGING_TABLES
+from callsheet.queries import jobs
+from callsheet.queries.directory import STATEMENTS
+from callsheet.schemas import STAGING_TABLES
 from callsheet.sources.warehouse import MissingRelationError
 from tests import portfolios
 from tests.support import assert_matches_sql, assert_same_rows, keyed, records, write_staging
-from tests.test_queries_match_sql import STATED
 
 
 def command(name, *arguments, **locations):
@@ -37,7 +36,8 @@ def command(name, *arguments, **locations):
 def finished_run(spark, tmp_path_factory):
     """The folders of a whole run over the messy portfolio, delivered as upper-case CSV files."""
     folder = tmp_path_factory.mktemp("run")
-    run = SimpleNamespace(**{name: folder / name for name in ("data", "warehouse", "model", "exports")})
+    places = ("data", "warehouse", "model", "exports")
+    run = SimpleNamespace(**{name: folder / name for name in places})
     run.data.mkdir()
     for name, rows in portfolios.messy().items():
         with (run.data / f"{name.upper()}.csv").open("w", encoding="utf-8", newline="") as file:
@@ -56,9 +56,10 @@ def as_loaded(tmp_path_factory):
     return write_staging(tmp_path_factory.mktemp("loaded"), tables)
 
 
-@pytest.mark.parametrize("name", [name for name in RELATIONS if name in STATED])
+@pytest.mark.parametrize("name", [name for name in RELATIONS if name in STATEMENTS])
 def test_each_published_relation_holds_what_its_sql_states(spark, finished_run, as_loaded, name):
-    assert_matches_sql(open_relations(spark, finished_run.warehouse)[name], STATED[name][1], as_loaded)
+    published = open_relations(spark, finished_run.warehouse)[name]
+    assert_matches_sql(published, STATEMENTS[name], as_loaded)
 
 
 def test_a_run_exports_despite_failing_checks(spark, finished_run):
@@ -76,7 +77,8 @@ def test_a_run_exports_despite_failing_checks(spark, finished_run):
 def test_a_run_saves_the_champion_with_its_metadata(finished_run):
     metadata = json.loads((finished_run.model / "metadata.json").read_text())
     assert metadata["relation_name"] == "mart_model_features"
-    assert (metadata["target_column"], metadata["id_column"]) == ("proxy_recovery_label", "sk_id_curr")
+    assert metadata["target_column"] == "proxy_recovery_label"
+    assert metadata["id_column"] == "sk_id_curr"
     assert len(metadata["feature_columns"]) == 83
     assert metadata["evaluation"][metadata["champion_model"]]["roc_auc"] > 0.8
 
@@ -87,7 +89,7 @@ def test_a_run_can_start_from_what_earlier_stages_stored(spark, finished_run, tm
     assert len(list((tmp_path / "exports").iterdir())) == len(DASHBOARD_RELATIONS)
 
 
-def test_a_stream_can_be_started_by_name_on_a_built_warehouse(spark, finished_run, worked, tmp_path):
+def test_a_stream_starts_by_name_on_a_built_warehouse(spark, finished_run, worked, tmp_path):
     (tmp_path / "application_train").mkdir()
     shutil.copy(f"{worked}/application_train.parquet", tmp_path / "application_train")
     places = {"inbox": tmp_path, "warehouse": finished_run.warehouse}
@@ -104,6 +106,13 @@ def test_a_queue_is_shown_from_its_top(spark, finished_run, capsys):
     assert [line[2].strip() for line in lines] == ["priority_rank", "1", "2"]
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(spark, worked, tmp_path, capsys):
+    assert command("query") == SUCCESS
+    assert "current_arrears: The customers who are overdue now" in capsys.readouterr().out
+    assert command("query", "current_arrears", staging=worked, output=tmp_path / "out") == SUCCESS
+    assert sorted(keyed(spark.read.parquet(str(tmp_path / "out")), "sk_id_curr")) == [1, 3, 5]
+
+
 def test_an_export_skips_what_does_not_exist(spark, finished_run, tmp_path):
     report = export_relations(spark, finished_run.warehouse, tmp_path, ["Dim_Channel", "mart_x"])
     assert [tuple(row) for row in report.collect()] == [
@@ -174,7 +183,8 @@ def test_tables_come_back_unchanged_from_a_database(spark, messy, tmp_path):
 
 
 def test_the_rule_scores_survive_a_database_transfer(spark, messy):
-    assert_matches_sql(jobs.database_transfer(spark, messy), rule_queue.MART_RECOVERY_SCORE_SQL, messy)
+    received = jobs.database_transfer(spark, messy)
+    assert_matches_sql(received, STATEMENTS["mart_recovery_score"], messy)
 
 
 class Stop(Exception):
@@ -211,10 +221,13 @@ def test_a_stopped_build_changes_nothing_and_its_restart_keeps_finished_tables(
 
 
 def test_a_restart_on_changed_input_keeps_nothing(spark, tmp_path):
-    for tables in (portfolios.worked(), {}):
-        staging = write_staging(tmp_path / "staging", tables)
-        with pytest.raises(Stop):
-            build_warehouse(spark, staging, tmp_path / "warehouse", on_table=stop_after_payment_facts)
+    staging, warehouse = write_staging(tmp_path / "staging", portfolios.worked()), tmp_path / "out"
+    with pytest.raises(Stop):
+        build_warehouse(spark, staging, warehouse, on_table=stop_after_payment_facts)
+    write_staging(tmp_path / "staging", {})
+    written = []
+    assert build_warehouse(spark, staging, warehouse, on_table=written.append)["dim_loan"].isEmpty()
+    assert sorted(written) == sorted(TABLES)
 
 
 def test_the_quality_views_can_be_built_alone(spark, worked, tmp_path):
@@ -244,11 +257,12 @@ def test_deliveries_in_any_order_add_up_to_a_full_build(spark, messy, tmp_path):
     assert not apply_delivery(deliveries[0], 0, tmp_path)
     assert open_relations(spark, tmp_path).number == stored.number
 
-    assert_matches_sql(stored["mart_model_features"], rule_queue.MART_MODEL_FEATURES_SQL, messy)
-    assert_matches_sql(stored["mart_recovery_labels"], payment_queries.MART_RECOVERY_LABELS_SQL, messy)
+    for name in ("mart_installment_behavior", "mart_recovery_labels", "mart_model_features"):
+        assert_matches_sql(stored[name], STATEMENTS[name], messy)
     with_last_delivery = f"""
-        select * from ({rule_queue.MART_CONTACT_PRIORITY_SQL}) join (
-            select sk_id_curr, max(ifnull(2 * (days_entry_payment > -1500)::bigint, 1)) as last_delivery
+        select * from ({STATEMENTS["mart_contact_priority"]}) join (
+            select sk_id_curr,
+                   max(ifnull(2 * (days_entry_payment > -1500)::bigint, 1)) as last_delivery
             from installments_payments group by all
         ) using (sk_id_curr)
     """

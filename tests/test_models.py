@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
 
+from callsheet.files import StoragePath
 from callsheet.functions.frames import extend, project
 from callsheet.models import splits
 from callsheet.models.bundle import Model
@@ -23,7 +24,6 @@ from callsheet.models.scoring import scored_accounts
 from callsheet.models.training import run_contest
 from callsheet.plans.portfolio import Portfolio
 from callsheet.queries import training
-from callsheet.sources.files import StoragePath
 from tests.support import assert_same_rows, frame, keyed, records, run_sql
 
 CARD = Scorecard("card", intercept=0.0, weights={"a": 1.0, "b": 10.0, "absent": 5.0})
@@ -154,8 +154,8 @@ def test_a_time_split_with_a_one_class_side_becomes_stratified(spark):
 )
 def test_metrics_worked_out_by_hand(spark, labels, expected):
     rows = zip(range(6), [0.9, 0.8, 0.8, 0.4, 0.3, 0.1], labels)
-    scored = frame(spark, "sk_id_curr bigint, model_score double, proxy_recovery_label bigint", rows)
-    assert tuple(score_metrics(scored).first()) == pytest.approx(expected)
+    schema = "sk_id_curr bigint, model_score double, proxy_recovery_label bigint"
+    assert tuple(score_metrics(frame(spark, schema, rows)).first()) == pytest.approx(expected)
 
 
 def test_only_average_precision_picks_the_champion_and_the_earlier_wins_a_tie():
@@ -209,7 +209,8 @@ def test_boosted_trees_win_on_a_pattern_that_no_line_separates(spark, tmp_path):
 def test_a_reloaded_logistic_bundle_scores_alike(spark, messy):
     rows = records(training.model_bundle_roundtrip(spark, messy))
     assert all(abs(row["fitted_score"] - row["reloaded_score"]) < 1e-12 for row in rows)
-    assert {(row["model_name"], row["feature_count"]) for row in rows} == {("logistic_regression", 83)}
+    described = {(row["model_name"], row["feature_count"]) for row in rows}
+    assert described == {("logistic_regression", 83)}
 
 
 def test_without_marts_the_applications_are_learned_from_and_new_ones_scored(spark, messy):
@@ -222,10 +223,12 @@ def test_without_marts_the_applications_are_learned_from_and_new_ones_scored(spa
 
 
 def test_later_accounts_get_the_scores_of_the_optimum_for_the_earlier_ones(spark, messy):
-    sides = f"select distinct sk_id_curr, month_index, split from ({training.CHRONOLOGICAL_SPLIT_SQL})"
+    dated = training.CHRONOLOGICAL_SPLIT_SQL
+    sides = f"select distinct sk_id_curr, month_index, split from ({dated})"
     rows = run_sql(f"from ({training.TRAINING_FRAME_SQL}) join ({sides}) using (sk_id_curr)", messy)
     id_column, label, *features, _ = rows.column_names
-    assert (len(features), rows.num_rows) == (84, run_sql(training.TRAINING_FRAME_SQL, messy).num_rows)
+    assert len(features) == 84
+    assert rows.num_rows == run_sql(training.TRAINING_FRAME_SQL, messy).num_rows
     train, test = ([row for row in rows.to_pylist() if row["split"] == side] for side in SIDES)
     exact = ExactLogistic(matrix(train, features), matrix(train, [label])[:, 0])
 
@@ -284,7 +287,8 @@ def test_any_relation_can_be_scored_and_ranked(spark, columns, value, priority):
     places = [(queue[id_]["priority_rank"], queue[id_]["priority_decile"]) for id_ in range(3)]
     assert places == [(1, 1), (2, 4), (3, 7)]
     assert (queue[0]["expected_recovery_value"], queue[0]["priority_score"]) == (value, priority)
-    assert (queue[0]["model_name"], queue[0]["scored_at_utc"]) == ("card", "2021-09-01T12:00:00+00:00")
+    assert queue[0]["model_name"] == "card"
+    assert queue[0]["scored_at_utc"] == "2021-09-01T12:00:00+00:00"
 
 
 def test_tied_accounts_of_one_customer_rank_alike_for_any_row_order(spark):

@@ -8,7 +8,10 @@ import pytest
 
 from callsheet import Portfolio
 from callsheet.functions.frames import look_up, project, summarize
+from callsheet.operators import monthly
+from callsheet.operators.cleaning import with_outcomes
 from callsheet.queries import data_quality, rule_queue, scoring
+from callsheet.schemas import BUREAU_MONTHS, STAGING_TABLES
 from tests.support import executed_plan, settings
 
 
@@ -19,6 +22,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_skew_limits(spark, as_if_large):
+    """Let kilobytes count as skew, and leave Spark as reluctant to split as it is by default."""
+    limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with settings(spark, limits):
+        yield
+
+
 def columns_read(plan):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
@@ -64,13 +80,29 @@ def test_the_quality_report_reads_only_keys_and_joins_nothing(spark, messy):
 
 
 @pytest.mark.parametrize("hot_key", ["7", "null"])
-def test_a_lookup_on_a_hot_key_is_split(spark, as_if_large, hot_key):
+def test_a_lookup_on_a_hot_key_is_split(spark, small_skew_limits, hot_key):
     rows = project(spark.range(60_000), "id", account=f"if(id % 3 = 0, {hot_key}, id)")
     details = summarize(project(spark.range(60_000), account="id"), "account", months="count(*)")
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    with settings(spark, small_partitions):
-        assert "skew=true" in executed_plan(look_up(rows, details, "account"))
+    assert "skew=true" in executed_plan(look_up(rows, details, "account"))
+
+
+def hot_account_tables(spark):
+    """Staging tables in which a third of all statements belong to one account."""
+
+    def table(spec):
+        account = "if(id % 3 = 0, 7, id)" if spec.name in monthly.STATEMENT_TABLES else "id"
+        values = {name: f"cast(hash(id) % 90 as {kind})" for name, kind in spec.types.items()}
+        return project(spark.range(60_000), **{**values, spec.key[0]: account})
+
+    return {name: table(spec) for name, spec in STAGING_TABLES.items()}
+
+
+def test_the_statements_of_a_hot_account_are_split(spark, small_skew_limits):
+    snapshot = Portfolio(spark, hot_account_tables(spark)).fact_account_monthly_snapshot
+    assert executed_plan(snapshot).count("skew=true") == 2
+
+
+def test_the_parent_check_of_a_hot_account_is_split(spark, small_skew_limits):
+    tables = hot_account_tables(spark)
+    judged = with_outcomes(tables[BUREAU_MONTHS.name], BUREAU_MONTHS, tables)
+    assert "skew=true" in executed_plan(judged)

@@ -11,7 +11,7 @@ from callsheet.operators import quality
 from callsheet.plans.catalog import open_relations
 from callsheet.plans.clean import clean_staging, quarantine_name
 from callsheet.queries import data_quality
-from callsheet.sources.schemas import BUREAU_MONTHS, SHOP_LOAN_MONTHS, STAGING_TABLES, TableSpec
+from callsheet.schemas import BUREAU_MONTHS, SHOP_LOAN_MONTHS, STAGING_TABLES, TableSpec
 from callsheet.sources.staging import MissingColumnsError, conformed
 from tests.support import assert_same_rows, frame, keyed, records, write_staging
 
@@ -40,7 +40,7 @@ def test_null_keys_form_one_duplicate_group_and_never_find_a_parent(spark, tmp_p
 
 def test_a_team_can_check_its_own_tables(spark):
     shops = TableSpec("shops", "shop bigint", ("shop",), ("shop",))
-    visits = TableSpec("visits", "visit bigint, shop bigint", ("visit",), ("visit",), {"shop": "shops"})
+    visits = TableSpec("visits", "id bigint, shop bigint", ("id",), ("id",), {"shop": "shops"})
     tables = {
         "shops": frame(spark, shops.schema, [(1,)]),
         "visits": frame(spark, visits.schema, [(1, 1), (2, 5)]),
@@ -51,7 +51,8 @@ def test_a_team_can_check_its_own_tables(spark):
 
 def test_staging_columns_are_matched_by_name_and_given_their_types(spark):
     rows = [("x", 1.0, 5e9, " -3 "), ("y", math.nan, 1.5, "soon"), ("z", 2.5, None, "4.0")]
-    loaded = frame(spark, "Extra string, STATUS double, SK_ID_BUREAU double, Months_Balance string", rows)
+    schema = "Extra string, STATUS double, SK_ID_BUREAU double, Months_Balance string"
+    loaded = frame(spark, schema, rows)
     assert [tuple(row) for row in conformed(loaded, BUREAU_MONTHS).collect()] == [
         ("x", "1", 5_000_000_000, -3),
         ("y", None, None, None),
@@ -61,8 +62,8 @@ def test_staging_columns_are_matched_by_name_and_given_their_types(spark):
         conformed(loaded, SHOP_LOAN_MONTHS)
 
 
-def judged_by_hand(rows, spec, kept_tables):
-    known = {name: {row[name] for row in kept_tables[parent]} for name, parent in spec.parents.items()}
+def judged_by_hand(rows, spec, kept):
+    known = {name: {row[name] for row in kept[parent]} for name, parent in spec.parents.items()}
     taken = set()
     for row in sorted(rows, key=lambda row: [(value is None, value) for value in row.values()]):
         identity = tuple(row[name] for name in (row if spec.splits_key else spec.key))

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from callsheet.queries import customers, data_quality, months, payments, rule_queue, scoring, training
+from callsheet.queries import scoring, training
+from callsheet.queries.directory import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql, sample_data
 
-STATED = {
-    name: (query, sql)
-    for module in (customers, payments, months, rule_queue, data_quality, training, scoring)
-    for name, query in vars(module).items()
-    if callable(query) and (sql := getattr(module, f"{name.upper()}_SQL", None))
-}
 
+def assert_as_stated(spark, name, staging):
+    assert_matches_sql(QUERIES[name](spark, staging), STATEMENTS[name], staging)
 
-@pytest.mark.parametrize("name", STATED)
+
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_on_messy_rows_with_every_large_group_sliced(spark, messy, tiny_slices, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, messy), sql, messy)
+    assert_as_stated(spark, name, messy)
 
 
 @pytest.mark.parametrize(
@@ -34,9 +31,7 @@ def test_on_messy_rows_with_every_large_group_sliced(spark, messy, tiny_slices,
     ],
 )
 def test_on_the_sample_tables(spark, name):
-    query, sql = STATED[name]
-    staging = sample_data("sf0.01")
-    assert_matches_sql(query(spark, staging), sql, staging)
+    assert_as_stated(spark, name, sample_data("sf0.01"))
 
 
 @pytest.mark.parametrize(
@@ -55,8 +50,7 @@ def test_on_the_sample_tables(spark, name):
     ],
 )
 def test_on_empty_tables(spark, empty, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, empty), sql, empty)
+    assert_as_stated(spark, name, empty)
 
 
 def test_the_published_scores_but_for_their_time(spark, messy, tiny_slices):

@@ -9,7 +9,7 @@ from callsheet.functions.frames import project
 from callsheet.operators import rules
 from callsheet.operators.applicants import application_accounts
 from callsheet.operators.monthly import month_calendar
-from callsheet.sources.schemas import APPLICATIONS
+from callsheet.schemas import APPLICATIONS
 from tests.support import frame, keyed, records
 
 APPLICATION_CASES = [
@@ -79,8 +79,8 @@ ACCOUNT_CASES = [
 def ruled(spark, cases, policy):
     schema = ", ".join(f"{column} double" for column, _ in INPUTS.values())
     rows = [[given.get(name, usual) for name, (_, usual) in INPUTS.items()] for given in cases]
-    every_rule = rules.label_rules(policy) | rules.treatment_rules(policy) | rules.aging_rules(policy)
-    return records(project(frame(spark, schema, rows), **every_rule))
+    results = rules.label_rules(policy) | rules.treatment_rules(policy) | rules.aging_rules(policy)
+    return records(project(frame(spark, schema, rows), **results))
 
 
 def assert_cases(results, cases):

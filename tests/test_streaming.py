@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from callsheet import Policy, Portfolio
@@ -17,13 +16,13 @@ from callsheet.plans.catalog import open_warehouse
 from callsheet.queries import payments as stated
 from callsheet.queries.data_quality import VW_DATA_QUALITY_SUMMARY_SQL
 from callsheet.queries.months import FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL
-from callsheet.queries.scoring import saved_scorecard
-from callsheet.sources.schemas import APPLICATIONS, PAYMENTS, STAGING_TABLES
-from callsheet.sources.scratch import materialize
+from callsheet.queries.workspace import saved_scorecard
+from callsheet.schemas import APPLICATIONS, PAYMENTS, STAGING_TABLES
+from callsheet.scratch import materialize
 from callsheet.streaming import applications, payments, statements
 from callsheet.streaming.feeds import read_feed
 from tests import portfolios
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, records
+from tests.support import assert_matches_sql, assert_same_rows, records, write_table
 
 PAYMENT_CHECKS_SQL = f"from ({VW_DATA_QUALITY_SUMMARY_SQL}) where table_name = '{PAYMENTS.name}'"
 
@@ -40,11 +39,10 @@ def stream(spark, tmp_path):
         tables = tables or portfolios.messy()
         warehouse = open_warehouse(spark, tmp_path / "warehouse")
         for turn in range(3):
+            feeds = {}
             for name in names:
-                (tmp_path / name).mkdir(exist_ok=True)
-                delivery = arrow_table(STAGING_TABLES[name].schema + ", target bigint", tables[name][turn::3])
-                pq.write_table(delivery, tmp_path / name / f"{turn}.parquet")
-            feeds = {name: read_feed(spark, tmp_path / name, STAGING_TABLES[name]) for name in names}
+                write_table(tmp_path / name / f"{turn}.parquet", name, tables[name][turn::3])
+                feeds[name] = read_feed(spark, tmp_path / name, STAGING_TABLES[name])
             job(feeds, warehouse).awaitTermination()
             if turn == 1:
                 (commits,) = tmp_path.glob("warehouse/streams/*/progress/commits")
@@ -134,6 +132,7 @@ def test_jobs_share_a_warehouse_and_their_tables_exist_before_any_row(spark, emp
     for job in jobs:
         job.awaitTermination()
     stored = warehouse.current()
-    assert all(stored[name].isEmpty() for name in (payments.EVENTS, payments.BEHAVIOR, payments.RECEIPTS))
+    for name in (payments.EVENTS, payments.BEHAVIOR, payments.RECEIPTS):
+        assert stored[name].isEmpty()
     assert_matches_sql(stored[payments.QUALITY], PAYMENT_CHECKS_SQL, empty)
     assert spark.conf.getAll == before

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 
 from callsheet.functions.expressions import literal
 from callsheet.plans.custom_sql import publish_sql
+from callsheet.scratch import materialize, shared_folder
 from callsheet.sources import warehouse as warehouse_module
-from callsheet.sources.scratch import materialize, shared_folder
 from callsheet.sources.warehouse import ConflictingRefreshError, MissingRelationError, Warehouse
 from tests.support import frame
 
@@ -37,7 +37,8 @@ def test_readers_see_nothing_of_a_refresh_until_it_ends(spark, warehouse):
         assert warehouse.current()["numbers"].count() == 3
     assert Warehouse(spark, warehouse.root).current()["numbers"].count() == 2
     assert before["numbers"].count() == 3
-    assert list(map(str, warehouse.unused_versions())) == list(map(str, before.locations("numbers")))
+    (unused,) = warehouse.unused_versions()
+    assert str(unused) == str(before.locations("numbers")[0])
 
 
 def test_a_failed_refresh_publishes_nothing(spark, warehouse):
@@ -100,7 +101,7 @@ def write_files(folder, files):
 
 def test_sql_files_build_on_each_other_and_views_follow_their_tables(spark, warehouse, tmp_path):
     files = {
-        "1_squares.sql": "-- Squares; of numbers.\nwith n as (from Numbers) select id * id as square from n;",
+        "1_squares.sql": "-- a; b\nwith n as (from Numbers) select id * id as square from n;",
         "2_total.view.sql": "select sum(square) as total, '{a;b}' as text from squares -- the end",
         "3_twice.view.sql": "select 2 * total as twice from total",
         "readme.txt": "not SQL",

@@ -43,7 +43,8 @@ def by_hand(rows):
     for members in groups.values():
         amounts = [row[-1] for row in members]
         for position, (row, running) in enumerate(zip(members, accumulate(amounts)), start=1):
-            means = {name: statistics.fmean(amounts[:position][-n:]) for name, n in MEANS.spans.items()}
+            so_far = amounts[:position]
+            means = {name: statistics.fmean(so_far[-span:]) for name, span in MEANS.spans.items()}
             yield {
                 **dict(zip(("owner", "day", "note", "amount"), row)),
                 **{POSITION: position, GROUP_SIZE: len(members)},
@@ -95,7 +96,8 @@ def test_ranks_run_from_one_without_gaps_when_most_scores_tie(spark, tiny_slices
         result = records(ranked(frame(spark, "id bigint, score double", rows), ["-score", "id"]))
     result.sort(key=lambda row: row[POSITION])
     assert [row[POSITION] for row in result] == list(range(1, len(rows) + 1))
-    assert [(row["id"], row["score"]) for row in result] == sorted(rows, key=lambda r: (-r[1], r[0]))
+    best_first = sorted(rows, key=lambda row: (-row[1], row[0]))
+    assert [(row["id"], row["score"]) for row in result] == best_first
 
 
 def test_tiles_for_every_size_up_to_sixty(spark):

@@ -44,7 +44,7 @@ def test_only_ever_late_customers_with_their_expected_values(spark, worked, rela
     rows = keyed(getattr(Portfolio.at(spark, worked), relation), "sk_id_curr")
     assert sorted(rows) == [1, 2, 3, 4]
     for column, values in expected.items():
-        assert [rows[customer][column] for customer in sorted(rows)] == pytest.approx(values), column
+        assert [rows[id_][column] for id_ in sorted(rows)] == pytest.approx(values), column
 
 
 def test_the_newest_months_option_forgets_old_stress(spark, worked):
@@ -83,7 +83,7 @@ def test_split_and_unpaid_installments_in_the_marts_and_once_settled(spark, tmp_
 
     totals = keyed(payment_queries.installment_totals(spark, staging), "sk_id_curr")
     assert totals[1]["installment_payment_gap_total"] == 100
-    assert (totals[2]["installment_payment_gap_total"], totals[2]["installment_late_count"]) == (0, 0)
+    assert totals[2]["installment_payment_gap_total"] == totals[2]["installment_late_count"] == 0
     assert totals[2]["installment_avg_payment_ratio"] is None
 
     (owing,) = records(payment_queries.current_arrears(spark, staging))
