@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feature mart is wider than the 100 fields that whole-stage code generation takes on.
     "spark.sql.codegen.maxFields": "200",
+    # One build generates several hundred classes, and an evicted one starts cold again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
