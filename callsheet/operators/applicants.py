@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, flag, literal, ratio
-from callsheet.functions.frames import project
+from callsheet.functions.frames import extend, look_up, project, summarize
 from callsheet.policy import AGE_BANDS, DAYS_PER_YEAR, EMPLOYMENT_BANDS, INCOME_BANDS, NO_JOB_MARKER
 from callsheet.schemas import CUSTOMER
+from callsheet.scratch import materialize
+from callsheet.session import shuffle_width
+
+PAIRS_PER_TASK = 250_000
 
 
 def _years(days: str) -> str:
@@ -78,6 +82,31 @@ def application_accounts(applications: DataFrame) -> DataFrame:
     return project(applications, CUSTOMER, **_CUSTOMER_ATTRIBUTES, **_LOAN_ATTRIBUTES)
 
 
-def joined_accounts(customers: DataFrame, loans: DataFrame) -> DataFrame:
-    """The two dimensions joined on the customer id. An id sent k times gives k² accounts."""
-    return customers.join(loans, CUSTOMER)
+def pairing_lanes(loans: DataFrame) -> DataFrame | None:
+    """The ids sent so often that their pairs need several tasks, with that number as ``_lanes``.
+
+    None if there are no such ids, as is usual.
+    """
+    identified = loans.where(f"{CUSTOMER} is not null")
+    needed = f"least(count(*), ceil(pow(count(*), 2) / {PAIRS_PER_TASK}))"
+    crowded = summarize(identified, CUSTOMER, _lanes=needed).where("_lanes > 1")
+    return None if crowded.isEmpty() else crowded
+
+
+def paired_with_loans(customers: DataFrame, loans: DataFrame, lanes: DataFrame | None) -> DataFrame:
+    """Each customer row beside each loan row of its id, so an id sent k times gives k² accounts.
+
+    The customer rows of an id in ``lanes`` are dealt out over its lanes, and each lane gets all its
+    loan rows. Columns that the customers have beyond their profile come last.
+    """
+    columns = dict.fromkeys([CUSTOMER, *_CUSTOMER_ATTRIBUTES, *loans.columns, *customers.columns])
+    if lanes is None:
+        return project(customers.join(loans, CUSTOMER), *columns)
+
+    count = "coalesce(_lanes, 1)"
+    numbered = materialize(extend(customers, _row_id="monotonically_increasing_id()"))
+    dealt = extend(look_up(numbered, lanes, CUSTOMER), _lane=f"pmod(xxhash64(_row_id), {count})")
+    repeated = extend(look_up(loans, lanes, CUSTOMER), _lane=f"explode(sequence(0, {count} - 1))")
+    # The inputs are small beside the output, so a fixed width keeps Spark from merging the lanes.
+    spread = dealt.repartition(shuffle_width(customers.sparkSession), CUSTOMER, "_lane")
+    return project(spread.join(repeated, [CUSTOMER, "_lane"]), *columns)

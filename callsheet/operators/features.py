@@ -26,22 +26,22 @@ def recovery_labels(behavior: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return project(behavior, CUSTOMER, **label_rules(policy))
 
 
-def in_collections_scope(accounts: DataFrame, behavior: DataFrame) -> DataFrame:
-    """The accounts of customers who were ever late, with their repayment behaviour."""
-    return accounts.join(behavior.where(EVER_LATE), CUSTOMER)
-
-
-def account_features(
-    late_accounts: DataFrame, *histories: DataFrame, policy: Policy = DEFAULT_POLICY
+def in_collections_scope(
+    accounts: DataFrame, behavior: DataFrame, *histories: DataFrame
 ) -> DataFrame:
-    """Add the per-customer histories, the labels and the treatment to the accounts in scope.
+    """The accounts of ever-late customers, with their repayment behaviour and other histories.
 
     A missing history stays null. Every side is already partitioned by customer, so the joins add no
     shuffle, and Spark drops a history altogether when none of its columns is used.
     """
-    accounts = late_accounts
+    accounts = accounts.join(behavior.where(EVER_LATE), CUSTOMER)
     for history in histories:
         accounts = accounts.join(history, CUSTOMER, "left")
+    return accounts
+
+
+def with_rules(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Complete the feature mart by adding the labels and the treatment to accounts in scope."""
     return extend(accounts, **label_rules(policy), **treatment_rules(policy))
 
 

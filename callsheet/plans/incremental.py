@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsheet.files import Location
 from callsheet.functions.frames import project
 from callsheet.operators.contact_queue import QUEUE_COLUMNS, rule_queue, valued_accounts
-from callsheet.operators.features import account_features, in_collections_scope, recovery_labels
+from callsheet.operators.features import in_collections_scope, recovery_labels, with_rules
 from callsheet.operators.installments import payment_ledger, repayment_behavior
 from callsheet.plans.catalog import BUSINESS_VIEWS, FEATURES, RULE_QUEUE, open_warehouse
 from callsheet.plans.portfolio import HISTORY_MARTS, Portfolio
@@ -57,10 +57,10 @@ def apply_delivery(
             conformed(payments, PAYMENTS), policy, carried=refresh.get(LEDGER), delivery=delivery
         )
         behavior = repayment_behavior(refresh.upsert(LEDGER, touched, [CUSTOMER]))
-        late_accounts = in_collections_scope(accounts, behavior)
+        late_accounts = in_collections_scope(accounts, behavior, *histories)
         # A late payment is never taken back, so no customer ever has to leave the feature mart.
         changes = {
-            FEATURES: account_features(late_accounts, *histories, policy=policy),
+            FEATURES: with_rules(late_accounts, policy),
             "mart_installment_behavior": behavior,
             "mart_recovery_labels": recovery_labels(behavior, policy),
         }

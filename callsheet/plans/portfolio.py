@@ -44,8 +44,9 @@ HISTORY_MARTS = (
 class Portfolio:
     """The dimensions, facts and marts of a set of staging tables, each under its table name.
 
-    They are lazy DataFrames, so Spark computes only what the columns in use need. A build calls
-    ``pin`` for each table that it has stored, and later tables then read the stored rows.
+    They are lazy DataFrames, so Spark computes only what the columns in use need; just the search
+    for oversized groups and the input of a ranking run at once. A build calls ``pin`` for each
+    table that it has stored, and later tables then read the stored rows.
     """
 
     def __init__(
@@ -154,14 +155,13 @@ class Portfolio:
     @cached_property
     def accounts(self) -> DataFrame:
         """Every applicant's profile beside their loan."""
-        if self.policy.one_account_per_application:
-            return applicants.application_accounts(self.staging[APPLICATIONS.name])
-        return applicants.joined_accounts(self.dim_customer, self.dim_loan)
+        return self._with_loans(self._applicants)
 
     @cached_property
     def late_accounts(self) -> DataFrame:
         """The rows of the feature mart, from applications and payments alone."""
-        return features.in_collections_scope(self.accounts, self.payer_behavior)
+        self.open(APPLICATIONS.name, PAYMENTS.name)
+        return self._late_accounts()
 
     @cached_property
     def mart_model_features(self) -> DataFrame:
@@ -196,7 +196,26 @@ class Portfolio:
     def mart_contact_priority(self) -> DataFrame:
         return contact_queue.rule_queue(self.valued_accounts)
 
+    @cached_property
+    def _applicants(self) -> DataFrame:
+        if self.policy.one_account_per_application:
+            return applicants.application_accounts(self.staging[APPLICATIONS.name])
+        return self.dim_customer
+
+    @cached_property
+    def _with_loans(self) -> Callable[[DataFrame], DataFrame]:
+        """How ``_applicants`` get their loans, unless they have them already."""
+        if self.policy.one_account_per_application:
+            return lambda accounts: accounts
+        lanes = applicants.pairing_lanes(self.dim_loan)
+        return partial(applicants.paired_with_loans, loans=self.dim_loan, lanes=lanes)
+
+    def _late_accounts(self, *histories: str) -> DataFrame:
+        """Loans are joined last, because that is the one join that can multiply rows."""
+        names = ("_with_loans", "_applicants", "payer_behavior", *histories)
+        with_loans, *parts = concurrently(self.spark, partial(getattr, self), names)
+        return with_loans(features.in_collections_scope(*parts))
+
     def _features(self, *histories: str) -> DataFrame:
         self.open(*MART_INPUTS)
-        parts = concurrently(self.spark, partial(getattr, self), ["late_accounts", *histories])
-        return features.account_features(*parts, policy=self.policy)
+        return features.with_rules(self._late_accounts(*histories), self.policy)

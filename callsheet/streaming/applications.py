@@ -12,7 +12,7 @@ from callsheet.functions.frames import project
 from callsheet.models.bundle import SCORE, Model
 from callsheet.models.scoring import MODEL_PRIORITY, MODEL_VALUE, with_model_values
 from callsheet.operators.applicants import application_accounts
-from callsheet.operators.features import account_features, in_collections_scope
+from callsheet.operators.features import in_collections_scope, with_rules
 from callsheet.plans.portfolio import HISTORY_MARTS
 from callsheet.policy import DEFAULT_POLICY, Policy
 from callsheet.schemas import CUSTOMER
@@ -36,9 +36,9 @@ def score_applications(
     ``marts`` holds the stored ``REQUIRED_MARTS``, usually as the current release of a warehouse.
     """
     model = Model.load(StoragePath(warehouse.spark, model_path))
-    behavior, *histories = (marts[name] for name in REQUIRED_MARTS)
-    late_accounts = in_collections_scope(application_accounts(applications), behavior)
-    features = account_features(late_accounts, *histories, policy=policy)
+    histories = (marts[name] for name in REQUIRED_MARTS)
+    late_accounts = in_collections_scope(application_accounts(applications), *histories)
+    features = with_rules(late_accounts, policy)
     kept = (CUSTOMER, SCORE, MODEL_VALUE, MODEL_PRIORITY, "channel_recommendation")
     scores = project(with_model_values(features, model, policy), *kept)
     return append_to(scores, warehouse, SCORES, trigger)

@@ -8,11 +8,12 @@ import pytest
 
 from callsheet import Portfolio
 from callsheet.functions.frames import look_up, project, summarize
-from callsheet.operators import monthly
+from callsheet.operators import applicants, monthly
 from callsheet.operators.cleaning import with_outcomes
 from callsheet.queries import data_quality, rule_queue, scoring
+from callsheet.queries.customers import CUSTOMER_LOAN_SQL
 from callsheet.schemas import BUREAU_MONTHS, STAGING_TABLES
-from tests.support import executed_plan, settings
+from tests.support import assert_matches_sql, executed_plan, settings, write_staging
 
 
 @pytest.fixture
@@ -106,3 +107,14 @@ def test_the_parent_check_of_a_hot_account_is_split(spark, small_skew_limits):
     tables = hot_account_tables(spark)
     judged = with_outcomes(tables[BUREAU_MONTHS.name], BUREAU_MONTHS, tables)
     assert "skew=true" in executed_plan(judged)
+
+
+def test_the_pairs_of_an_id_sent_very_often_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(applicants, "PAIRS_PER_TASK", 100)
+    ids = [7] * 60 + [None] * 30 + [1, 2, 2]
+    rows = [{"sk_id_curr": id_, "cnt_children": place % 3} for place, id_ in enumerate(ids)]
+    staging = write_staging(tmp_path, {"application_train": rows})
+    accounts = Portfolio.at(spark, staging).accounts
+    assert_matches_sql(accounts, CUSTOMER_LOAN_SQL, staging)
+    tasks = summarize(project(accounts, task="spark_partition_id()"), "task", size="count(*)")
+    assert max(task.size for task in tasks.collect()) < 60 * 60 / 2

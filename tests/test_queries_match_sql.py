@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from callsheet.operators import applicants
 from callsheet.queries import scoring, training
 from callsheet.queries.directory import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql, sample_data
@@ -67,3 +68,8 @@ def test_the_published_scores_but_for_their_time(spark, messy, tiny_slices):
 
 def test_the_time_split_when_both_sides_have_both_classes(spark, messy, tiny_slices):
     assert_matches_sql(training.time_split(spark, messy), training.CHRONOLOGICAL_SPLIT_SQL, messy)
+
+
+def test_the_feature_mart_when_every_repeated_id_needs_several_tasks(spark, messy, monkeypatch):
+    monkeypatch.setattr(applicants, "PAIRS_PER_TASK", 1)
+    assert_as_stated(spark, "mart_model_features", messy)

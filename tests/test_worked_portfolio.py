@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pytest
 
 from callsheet import Policy, Portfolio
@@ -47,6 +49,27 @@ def test_only_ever_late_customers_with_their_expected_values(spark, worked, rela
         assert [rows[id_][column] for id_ in sorted(rows)] == pytest.approx(values), column
 
 
+def test_the_feature_columns_come_family_by_family(spark, worked):
+    columns = Portfolio.at(spark, worked).mart_model_features.columns
+    families = [(name, len(list(run))) for name, run in groupby(c.split("_")[0] for c in columns)]
+    sizes = {"customer": 16, "loan": 19, "installment": 20, "bureau": 17, "previous": 14}
+    assert families[:7] == [("sk", 1), *sizes.items(), ("monthly", 13)]
+
+
+@pytest.mark.parametrize(("newest", "rates"), [(False, (2 / 3, 0.5)), (True, (1 / 3, 0.4))])
+def test_stress_rates_over_months_far_apart_and_an_unknown_one(spark, tmp_path, newest, rates):
+    statuses = {None: "3", 0: "0", -63: "C", -64: "1", 127: "0", -5_000: "5"}
+    tables = {
+        "bureau": [{"sk_id_curr": 1, "sk_id_bureau": 9}],
+        "bureau_balance": [(9, month, status) for month, status in statuses.items()],
+    }
+    policy = Policy(recent_by_newest_month=newest)
+    portfolio = Portfolio.at(spark, write_staging(tmp_path, tables), policy)
+    for relation in (portfolio.mart_monthly_behavior, portfolio.recent_stress):
+        (row,) = relation.collect()
+        assert (row.monthly_recent_3_stress_rate, row.monthly_recent_6_stress_rate) == rates
+
+
 def test_the_newest_months_option_forgets_old_stress(spark, worked):
     portfolio = Portfolio.at(spark, worked, Policy(recent_by_newest_month=True))
     stressed_long_ago = keyed(portfolio.mart_monthly_behavior, "sk_id_curr")[2]
