@@ -7,13 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from callsheet.operators import windows
 from callsheet.session import build_session
 from tests import portfolios
-from tests.support import write_staging
-
-# On inputs this small, the optimising compiler takes more time than it saves.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.support import slice_finely, write_staging
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_JIT}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
@@ -55,6 +51,5 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_slices(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat a handful of rows as too many for one task, so that small inputs get sliced."""
-    monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 4)
-    monkeypatch.setattr(windows, "SAMPLES_PER_SLICE", 4)
+    """Slice even the groups of small inputs."""
+    slice_finely(monkeypatch)

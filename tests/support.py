@@ -12,8 +12,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.operators import windows
 from callsheet.schemas import STAGING_TABLES
 
 Rows = Sequence[Mapping[str, object]]
@@ -99,13 +101,23 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert not wrong, f"{wrong} in {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, staging: str) -> None:
-    """The same columns, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(sql, staging)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows."""
     assert {c.name: c.type for c in actual.schema} == {c.name: c.type for c in expected.schema}
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def assert_matches_sql(result: DataFrame, sql: str, staging: str) -> None:
+    """The same table as DuckDB gives."""
+    assert_same_table(result.toArrow(), run_sql(sql, staging))
+
+
+def slice_finely(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat a handful of rows as too many for one task, so that small inputs get sliced."""
+    monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr(windows, "SAMPLES_PER_SLICE", 4)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     result.collect()

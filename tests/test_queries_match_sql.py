@@ -2,56 +2,79 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from callsheet.operators import applicants
 from callsheet.queries import scoring, training
 from callsheet.queries.directory import QUERIES, STATEMENTS
-from tests.support import assert_matches_sql, sample_data
+from tests.support import assert_matches_sql, assert_same_table, run_sql, sample_data, slice_finely
+
+ON_THE_SAMPLE = (
+    "fact_installment",
+    "mart_model_features",
+    "mart_contact_priority",
+    "vw_data_quality_summary",
+    "current_arrears",
+    "cure_projection",
+    "cohort_model_metrics",
+)
+ON_EMPTY_TABLES = (
+    "fact_installment",
+    "mart_contact_priority",
+    "channel_workload",
+    "vw_data_quality_summary",
+    "dq_null_key_rows",
+    "cure_projection",
+    "median_label",
+    "ranking_metrics",
+    "champion_selection",
+    "score_distribution",
+)
+
+
+def run_side_by_side(spark, names, staging):
+    """Each query's finished future. Small queries mostly wait, so several at once save minutes."""
+
+    def run(name):
+        return QUERIES[name](spark, staging).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def messy_results(spark, messy):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        slice_finely(monkeypatch)
+        return run_side_by_side(spark, STATEMENTS, messy)
 
 
-def assert_as_stated(spark, name, staging):
-    assert_matches_sql(QUERIES[name](spark, staging), STATEMENTS[name], staging)
+@pytest.fixture(scope="module")
+def sample_results(spark):
+    return run_side_by_side(spark, ON_THE_SAMPLE, sample_data("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty):
+    return run_side_by_side(spark, ON_EMPTY_TABLES, empty)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_rows_with_every_large_group_sliced(spark, messy, tiny_slices, name):
-    assert_as_stated(spark, name, messy)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_installment",
-        "mart_model_features",
-        "mart_contact_priority",
-        "vw_data_quality_summary",
-        "current_arrears",
-        "cure_projection",
-        "cohort_model_metrics",
-    ],
-)
-def test_on_the_sample_tables(spark, name):
-    assert_as_stated(spark, name, sample_data("sf0.01"))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_installment",
-        "mart_contact_priority",
-        "channel_workload",
-        "vw_data_quality_summary",
-        "dq_null_key_rows",
-        "cure_projection",
-        "median_label",
-        "ranking_metrics",
-        "champion_selection",
-        "score_distribution",
-    ],
-)
-def test_on_empty_tables(spark, empty, name):
-    assert_as_stated(spark, name, empty)
+def test_on_messy_rows_with_every_large_group_sliced(messy_results, messy, name):
+    assert_same_table(messy_results[name].result(), run_sql(STATEMENTS[name], messy))
+
+
+@pytest.mark.parametrize("name", ON_THE_SAMPLE)
+def test_on_the_sample_tables(sample_results, name):
+    expected = run_sql(STATEMENTS[name], sample_data("sf0.01"))
+    assert_same_table(sample_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
+def test_on_empty_tables(empty_results, empty, name):
+    assert_same_table(empty_results[name].result(), run_sql(STATEMENTS[name], empty))
 
 
 def test_the_published_scores_but_for_their_time(spark, messy, tiny_slices):
@@ -72,4 +95,5 @@ def test_the_time_split_when_both_sides_have_both_classes(spark, messy, tiny_sli
 
 def test_the_feature_mart_when_every_repeated_id_needs_several_tasks(spark, messy, monkeypatch):
     monkeypatch.setattr(applicants, "PAIRS_PER_TASK", 1)
-    assert_as_stated(spark, "mart_model_features", messy)
+    name = "mart_model_features"
+    assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
