@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.files import Location
-from callsheet.functions.expressions import literal
+from callsheet.functions.expressions import first_match, literal
 from callsheet.functions.frames import project, stack, summarize, unfold
 from callsheet.operators.cleaning import KEPT, OUTCOMES, with_outcomes
 from callsheet.plans.catalog import open_warehouse
@@ -35,8 +35,10 @@ def clean_staging(spark: SparkSession, staging: Location, target: Location) -> D
 
         def clean(spec: TableSpec) -> None:
             judged = with_outcomes(tables[spec.name], spec, clean_parents=refresh)
-            names = (spec.name, quarantine_name(spec.name))
-            refresh.write_divided(judged, f"outcome = {literal(KEPT)}", names, "outcome")
+            rejects = quarantine_name(spec.name)
+            destination = first_match((f"outcome = {literal(KEPT)}", spec.name), otherwise=rejects)
+            schemas = {spec.name: tables[spec.name].schema, rejects: judged.schema}
+            refresh.write_divided(judged, destination, schemas)
 
         specs = STAGING_TABLES.values()
         for generation in sorted(set(map(_generation, specs))):

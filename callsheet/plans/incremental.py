@@ -51,6 +51,9 @@ def apply_delivery(
         applied = refresh.marks.get(_APPLIED, [])
         if delivery in applied:
             return False
+        if "fact_installment" in refresh:
+            raise ValueError("A full build has replaced the marts that the ledger belongs to.")
+        refresh.keep_setting("policy of the deliveries", repr(policy))
         accounts, *histories = (refresh[name] for name in (ACCOUNTS, *HISTORY_MARTS))
 
         touched = payment_ledger(

@@ -6,14 +6,13 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsheet.files import Location, StoragePath
 from callsheet.functions.frames import project, small_table
 from callsheet.plans.catalog import open_warehouse
 from callsheet.schemas import STAGING_TABLES, TableSpec
 from callsheet.session import concurrently
-from callsheet.sources.csv_reader import CsvTable
+from callsheet.sources.csv_reader import CsvTable, header_titles, profile_columns
 from callsheet.sources.warehouse import relation_name
 
 logger = logging.getLogger(__name__)
@@ -83,24 +82,22 @@ def profile_landing(files: DataFrame, records: DataFrame) -> DataFrame:
     The delivery is held in two tables: ``files`` has one row per file with its ``file_name`` and
     ``header_line``, and ``records`` has each record's ``file_name`` and ``record_text``.
     """
-    headers = dict(project(files, "file_name", "header_line").collect())
-    last_files = {table: file_name for file_name, table in load_order(headers)}
-
-    def profile(table: str) -> list[tuple[str, int, str, str, int]]:
-        file_name = last_files[table]
-        own = project(records.where(F.col("file_name") == file_name), record="record_text")
-        columns = CsvTable.of_records(file_name, headers[file_name], own).profile()
-        return [
-            (table, position, column.name, column.sql_type, column.null_count)
-            for position, column in enumerate(columns, start=1)
-        ]
-
-    profiles = concurrently(files.sparkSession, profile, last_files)
+    header_lines = dict(project(files, "file_name", "header_line").collect())
+    last_files = {table: file_name for file_name, table in load_order(header_lines)}
+    profiles = profile_columns(
+        project(records, source="file_name", record="record_text"),
+        {name: header_titles(name, header_lines[name]) for name in last_files.values()},
+    )
+    lines = [
+        (table, position, column.name, column.sql_type, column.null_count)
+        for table, file_name in last_files.items()
+        for position, column in enumerate(profiles[file_name], start=1)
+    ]
     schema = (
         "table_name string, column_position bigint, column_name string, column_type string,"
         " null_count bigint"
     )
-    return small_table(files.sparkSession, schema, [row for rows in profiles for row in rows])
+    return small_table(files.sparkSession, schema, lines)
 
 
 def _is_file_or_pieces(path: StoragePath) -> bool:

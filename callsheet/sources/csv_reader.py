@@ -8,14 +8,14 @@ a running count of those lines tells which ones belong together, and only they a
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.files import StoragePath
-from callsheet.functions.expressions import first_match, flag, literal, quoted
+from callsheet.functions.expressions import first_match, flag, literal, one_of, quoted
 from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.functions.text import (
     field_value,
@@ -33,6 +33,8 @@ from callsheet.sources.staging import MissingColumnsError
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_NOT_EMPTY = "record != ''"
+
 # The kinds of field that type inference tells apart, as bits so that a column's kinds can be ORed.
 _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
 
@@ -58,14 +60,6 @@ class CsvTable:
     header: tuple[str, ...]
     records: DataFrame
 
-    @classmethod
-    def of_records(cls, source: str, header_line: str, records: DataFrame) -> CsvTable:
-        """A table from records that are already rows, as in a landing table."""
-        header = next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
-        if not header:
-            raise MalformedCsvError(f"{source} has no header.")
-        return cls(source, tuple(header), records.where("record != ''"))
-
     @classmethod
     def read(cls, path: StoragePath) -> CsvTable:
         """A table from a UTF-8 file, or from a folder of pieces that all start with the header."""
@@ -74,9 +68,8 @@ class CsvTable:
         readable = _visible(path)
         pieces = readable.data_files()
         header_line = _first_record(pieces[0]) if pieces else ""
-        if not header_line:
-            raise MalformedCsvError(f"{path.name} has no header.")
-        return cls.of_records(path.name, header_line, _body(readable, header_line, len(pieces)))
+        header = header_titles(path.name, header_line)
+        return cls(path.name, header, _body(readable, header_line, len(pieces)).where(_NOT_EMPTY))
 
     @property
     def columns(self) -> list[str]:
@@ -93,28 +86,7 @@ class CsvTable:
 
     def profile(self) -> list[ColumnProfile]:
         """Infer each column's type from every record, and count its missing values."""
-        raw = self._fields().selectExpr("posexplode(fields) as (place, raw)")
-        kind = first_match(
-            ("value is null", 0),
-            (is_integer("value"), _INTEGER),
-            (is_decimal("value"), _DECIMAL),
-            (is_boolean("value"), _BOOLEAN),
-            otherwise=_TEXT,
-        )
-        tallies = summarize(
-            project(raw, "place", value=field_value("raw")),
-            "place",
-            kinds=f"bit_or({kind})",
-            present="count(value)",
-            delivered="count(*)",
-        ).collect()
-        size = max((tally.delivered for tally in tallies), default=0)
-        seen = {tally.place: (tally.kinds, size - tally.present) for tally in tallies}
-        profiles = []
-        for place, name in enumerate(self.header):
-            kinds, gaps = seen.get(place, (0, size))
-            profiles.append(ColumnProfile(name, _narrowest_type(kinds, gaps), gaps))
-        return profiles
+        return profile_columns(self._named_records(), {self.source: self.header})[self.source]
 
     def typed(self, declared: Mapping[str, str] | None = None) -> DataFrame:
         """All columns under their own names, with inferred types unless one is ``declared``.
@@ -148,16 +120,66 @@ class CsvTable:
     def text(self) -> DataFrame:
         """All columns as untrimmed text, with null for missing fields and those left off."""
         values = {name: field_value(f"get(fields, {at})") for at, name in enumerate(self.columns)}
-        return project(self._fields(), **values)
-
-    def _fields(self) -> DataFrame:
-        """Each record as an array of raw fields. A malformed record fails the job that reads it."""
-        complaint = literal(f"{self.source} has surplus fields or misplaced quotes in the record: ")
-        malformed = f"size(parts) > {len(self.header)} or {is_misquoted('record', 'parts')}"
-        return project(
-            extend(self.records, parts=raw_fields("record")),
-            fields=f"if({malformed}, raise_error({complaint} || record), parts)",
-        )
+        return project(_fields(self._named_records(), str(len(self.header))), **values)
+
+    def _named_records(self) -> DataFrame:
+        return extend(self.records, source=literal(self.source))
+
+
+def header_titles(source: str, header_line: str) -> tuple[str, ...]:
+    """The column titles in a file's first line, without a byte-order mark."""
+    titles = next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
+    if not titles:
+        raise MalformedCsvError(f"{source} has no header.")
+    return tuple(titles)
+
+
+def profile_columns(
+    records: DataFrame, headers: Mapping[str, Sequence[str]]
+) -> dict[str, list[ColumnProfile]]:
+    """Profile the files in ``headers`` in one pass over rows of ``source`` and ``record``."""
+    if not headers:
+        return {}
+    numbers = ((f"source = {literal(source)}", number) for number, source in enumerate(headers))
+    wanted = records.where(f"{one_of('source', headers)} and {_NOT_EMPTY}")
+    numbered = extend(wanted, file=f"int({first_match(*numbers, otherwise=None)})")
+    width = f"array({', '.join(str(len(header)) for header in headers.values())})[file]"
+    raw = _fields(numbered, width).selectExpr("file", "posexplode(fields) as (place, raw)")
+    kind = first_match(
+        ("value is null", 0),
+        (is_integer("value"), _INTEGER),
+        (is_decimal("value"), _DECIMAL),
+        (is_boolean("value"), _BOOLEAN),
+        otherwise=_TEXT,
+    )
+    tallies = summarize(
+        extend(raw, value=field_value("raw")),
+        "file",
+        "place",
+        delivered="count(*)",
+        present="count(value)",
+        kinds=f"bit_or({kind})",
+    )
+    seen = {(file, place): figures for file, place, *figures in tallies.collect()}
+
+    def profile(file: int, place: int, title: str) -> ColumnProfile:
+        # Every record has a first field, however short it is.
+        size, _, _ = seen.get((file, 0), (0, 0, 0))
+        _, present, kinds = seen.get((file, place), (0, 0, 0))
+        return ColumnProfile(title, _narrowest_type(kinds, size - present), size - present)
+
+    return {
+        source: [profile(file, place, title) for place, title in enumerate(header)]
+        for file, (source, header) in enumerate(headers.items())
+    }
+
+
+def _fields(records: DataFrame, width: str) -> DataFrame:
+    """Add each record's raw ``fields``. A malformed record fails the job that reads it."""
+    complaint = "source || ' has surplus fields or misplaced quotes in the record: ' || record"
+    malformed = f"size(parts) > {width} or {is_misquoted('record', 'parts')}"
+    split = extend(records, parts=raw_fields("record"))
+    return extend(split, fields=f"if({malformed}, raise_error({complaint}), parts)")
 
 
 def _narrowest_type(kinds: int, gaps: int) -> str:

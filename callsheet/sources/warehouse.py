@@ -155,19 +155,19 @@ class Refresh(Release):
         self.entries.setdefault(_checked(name), Entry(TABLE, schema=schema.json()))
 
     def write_divided(
-        self, frame: DataFrame, condition: str, names: tuple[str, str], *hidden: str
+        self, frame: DataFrame, destination: str, schemas: Mapping[str, StructType]
     ) -> None:
-        """Replace two tables in one pass: the rows that meet the condition, and the rest.
+        """Replace several tables in one pass, each row going where ``destination`` names.
 
-        The first table does not show the ``hidden`` columns.
+        ``schemas`` says which of the frame's columns each table shows.
         """
-        version = self._unused_version(names[0])
-        sided = extend(frame, met=f"coalesce({condition}, false)")
-        sided.write.partitionBy("met").parquet(str(self.warehouse.root / version))
-        for name, met, shape in zip(names, ("true", "false"), (frame.drop(*hidden), frame)):
-            segment = f"{version}/met={met}"
+        version = self._unused_version(next(iter(schemas)))
+        addressed = extend(frame, destination=destination)
+        addressed.write.partitionBy("destination").parquet(str(self.warehouse.root / version))
+        for name, schema in schemas.items():
+            segment = f"{version}/destination={_checked(name)}"
             (self.warehouse.root / segment).make_folder()
-            self.entries[_checked(name)] = Entry(TABLE, [segment], schema=shape.schema.json())
+            self.entries[name] = Entry(TABLE, [segment], schema=schema.json())
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace all rows whose key occurs in ``changes``, and return the changes as stored.
@@ -210,6 +210,11 @@ class Refresh(Release):
         """Publish a query under a name, or else the built-in view of that name."""
         self.entries[_checked(name)] = Entry(VIEW, sql=sql)
 
+    def keep_setting(self, name: str, value: str) -> None:
+        """Record a setting that stored state depends on, and refuse another value later."""
+        if self.marks.setdefault(name, value) != value:
+            raise ValueError(f"The {name} cannot change from {self.marks[name]}.")
+
     def check_views(self) -> None:
         """Fail if a view no longer resolves against the relations that it reads."""
         for name, entry in self.entries.items():

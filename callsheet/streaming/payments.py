@@ -71,6 +71,7 @@ def track_behavior(
             refresh.marks[BEHAVIOR] = batch_id
 
     with warehouse.refresh() as first:
+        first.keep_setting(f"policy of {BEHAVIOR}", repr(policy))
         nothing = empty_table(warehouse.spark, payments.schema)
         first.declare(BEHAVIOR, described(payment_ledger(nothing, policy)).schema)
     return refresh_per_batch(payments, warehouse, BEHAVIOR, fold, trigger)

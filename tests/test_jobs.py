@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -23,6 +24,7 @@ from callsheet.plans.validate import validate_warehouse
 from callsheet.queries import jobs
 from callsheet.queries.directory import STATEMENTS
 from callsheet.schemas import STAGING_TABLES
+from callsheet.sources.database import Database, TransferError
 from callsheet.sources.warehouse import MissingRelationError
 from tests import portfolios
 from tests.support import assert_matches_sql, assert_same_rows, keyed, records, write_staging
@@ -113,6 +115,21 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, worked, tmp_path,
     assert sorted(keyed(spark.read.parquet(str(tmp_path / "out")), "sk_id_curr")) == [1, 3, 5]
 
 
+def test_a_fully_built_warehouse_takes_no_deliveries(spark, finished_run):
+    payments = open_relations(spark, finished_run.warehouse)["installments_payments"]
+    with pytest.raises(ValueError, match="full build"):
+        apply_delivery(payments, 0, finished_run.warehouse)
+
+
+def test_the_example_sql_files_add_up(spark, finished_run):
+    examples = Path(jobs.__file__).parent / "lender_sql"
+    assert command("sql", str(examples), warehouse=finished_run.warehouse) == SUCCESS
+    release = open_relations(spark, finished_run.warehouse)
+    by_portfolio = records(release["vw_referrals_by_portfolio"])
+    referrals = release["mart_legal_referrals"].count()
+    assert sum(row["loan_count"] for row in by_portfolio) == referrals > 0
+
+
 def test_an_export_skips_what_does_not_exist(spark, finished_run, tmp_path):
     report = export_relations(spark, finished_run.warehouse, tmp_path, ["Dim_Channel", "mart_x"])
     assert [tuple(row) for row in report.collect()] == [
@@ -182,6 +199,16 @@ def test_tables_come_back_unchanged_from_a_database(spark, messy, tmp_path):
     assert_same_rows(records(received), records(sent))
 
 
+def test_a_transfer_is_repeated_when_the_count_is_off_and_then_given_up(spark, monkeypatch):
+    database = Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+    counts = iter([4, 3, 4, 4, 4])
+    monkeypatch.setattr(Database, "_ask", lambda *_: (next(counts),))
+    assert database.replace_table("numbers", spark.range(3)) == 3
+    assert database.read_table(spark, "numbers").count() == 3
+    with pytest.raises(TransferError, match="4 rows where 3"):
+        database.replace_table("numbers", spark.range(3))
+
+
 def test_the_rule_scores_survive_a_database_transfer(spark, messy):
     received = jobs.database_transfer(spark, messy)
     assert_matches_sql(received, STATEMENTS["mart_recovery_score"], messy)
@@ -267,5 +294,7 @@ def test_deliveries_in_any_order_add_up_to_a_full_build(spark, messy, tmp_path):
         ) using (sk_id_curr)
     """
     assert_matches_sql(stored["mart_contact_priority"], with_last_delivery, messy)
+    with pytest.raises(ValueError, match="policy of the deliveries cannot change"):
+        apply_delivery(payments, 3, tmp_path, Policy(recent_by_due_day=True))
     with pytest.raises(ValueError, match="no queue has been built"):
         store_fixed_marts(spark, messy, tmp_path)
