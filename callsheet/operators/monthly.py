@@ -55,13 +55,15 @@ STATEMENT_TABLES = tuple(_STATEMENT_FIELDS)
 # The id on a statement, and the table that tells whose account it is.
 _ACCOUNT_TABLES = {BUREAU_ACCOUNT: BUREAU.name, LOAN: PRIOR_LOANS.name}
 
-_STRESSED_MONTH = "if(stress_flag_count > 0, 1D, 0D)"
-_BLOCK_MONTHS = 64
+# A block of months packs into one integer with a base-4 digit per month. The digits are chosen so
+# that a bitwise OR merges statements: stressed prevails over calm, and calm over unobserved.
+_UNOBSERVED, _CALM, _STRESSED = 0b00, 0b01, 0b11
+_BLOCK_MONTHS = 31
 
 
 def _stress_rate(span: int) -> str:
     months = f"left(recent, {span})"
-    return f"try_divide(length(replace({months}, '0')), length({months}))"
+    return f"try_divide(length(replace({months}, '{_CALM}')), length({months}))"
 
 
 _STRESS_RATES = {
@@ -156,15 +158,14 @@ def rolling_stress_rates(snapshot: DataFrame) -> DataFrame:
     """Each customer's share of stressed months, rolling over observed months by rising index."""
     by_month = f"partition by {CUSTOMER} order by {MONTH_INDEX}"
     months = f"count(*) over ({by_month} rows between unbounded preceding and unbounded following)"
+    rate = "avg(if(stress_flag_count > 0, 1D, 0D))"
     return project(
         snapshot,
         CUSTOMER,
         MONTH_INDEX,
         month_seq_desc=f"{months} - row_number() over ({by_month}) + 1",
         **{
-            f"rolling_{span}_stress_rate": (
-                f"avg({_STRESSED_MONTH}) over ({by_month} rows {span - 1} preceding)"
-            )
+            f"rolling_{span}_stress_rate": f"{rate} over ({by_month} rows {span - 1} preceding)"
             for span in RECENT_SPANS
         },
     )
@@ -220,39 +221,31 @@ def recent_stress(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLI
         .drop(account)
         for account, table in _ACCOUNT_TABLES.items()
     )
-    blocks = summarize(
-        owned, CUSTOMER, "block", observed="bit_or(observed)", stressed="bit_or(stressed)"
-    )
+    blocks = summarize(owned, CUSTOMER, "block", packed="bit_or(packed)")
     customers = summarize(blocks, CUSTOMER, recent=_recent_marks(policy))
     return project(customers, CUSTOMER, **_STRESS_RATES)
 
 
 def _month_blocks(rows: DataFrame, owner: str, is_stressed: str, **measures: str) -> DataFrame:
-    """One row per owner and block of 64 months, with a bit per observed and per stressed month.
-
-    An unknown month is the only month of the null block.
-    """
-    bit = f"shiftleft(1L, int({or_zero(MONTH_INDEX)} % {_BLOCK_MONTHS}))"
+    """One row per owner and block, with its months ``packed``. A null month has its own block."""
+    digit = f"bigint(if({is_stressed}, {_STRESSED}, {_CALM}))"
+    place = f"int({or_zero(MONTH_INDEX)} % {_BLOCK_MONTHS})"
     return summarize(
         extend(rows, block=f"{MONTH_INDEX} div {_BLOCK_MONTHS}"),
         owner,
         "block",
-        observed=f"bit_or({bit})",
-        stressed=f"bit_or(if({is_stressed}, {bit}, 0L))",
+        packed=f"bit_or(shiftleft({digit}, 2 * {place}))",
         **measures,
     )
 
 
 def _recent_marks(policy: Policy) -> str:
-    """An aggregate of month blocks: a '1' or '0' per observed month, the most recent one first."""
-    marks = (
-        f"array_join(transform(sequence(0, {_BLOCK_MONTHS - 1}),"
-        " month -> if(getbit(observed, month) = 1, string(getbit(stressed, month)), null)), '')"
-    )
-    blocks = f"collect_list(struct(block, {marks} as marks))"
+    """An aggregate of month blocks: the digits of the observed months, the most recent first."""
+    blocks = "collect_list(struct(block, conv(string(packed), 10, 4) as digits))"
     if policy.recent_by_newest_month:
-        return f"array_join(sort_array({blocks} filter (where block is not null)).marks, '')"
-    return f"reverse(array_join(sort_array({blocks}).marks, ''))"
+        blocks += " filter (where block is not null)"
+    oldest_first = f"replace(array_join(sort_array({blocks}, false).digits, ''), '{_UNOBSERVED}')"
+    return f"reverse({oldest_first})" if policy.recent_by_newest_month else oldest_first
 
 
 def _statements_of(statements: Mapping[str, DataFrame], account: str) -> DataFrame:
