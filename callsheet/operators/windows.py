@@ -81,9 +81,7 @@ class OrderedGroups:
         """
         sums = sums or {}
         spans = means.spans if means else {}
-        # Left to itself, Spark would make do with a coarser partitioning from an earlier join.
-        spread = self.rows.repartition(*self._piece)
-        rows = extend(spread, **self._within_slice(sums, means))
+        rows = self._within_slices(sums, means)
         if self.is_sliced:
             carried = F.broadcast(self._carried_into_slices(sums, means))
             rows = extend(rows, _piece=row_of(self._piece)).join(carried, "_piece", "left")
@@ -110,9 +108,17 @@ class OrderedGroups:
         """The columns whose rows one task sorts together: a whole group, or a slice of one."""
         return [*map(quoted, self.group), *([_SLICE] if self.is_sliced else [])]
 
-    def _within_slice(self, sums: Mapping[str, str], means: TrailingMeans | None) -> dict[str, str]:
-        """Window expressions that share one specification, and so one shuffle and one sort."""
-        ordered = f"partition by {', '.join(self._piece)} order by {', '.join(self.order)}"
+    def _within_slices(self, sums: Mapping[str, str], means: TrailingMeans | None) -> DataFrame:
+        """Add ``_run_`` values up to each row and ``_own_`` totals, both within the row's piece.
+
+        All windows share one specification, and so one shuffle and one sort.
+        """
+        rows, shuffle_key = self.rows, self._piece
+        if len(self.group) > 1:
+            # A window rewrites the doubles of its key, and would then shuffle by them once more.
+            rows, shuffle_key = extend(rows, _hash=f"hash({', '.join(self._piece)})"), ["_hash"]
+        partition = ", ".join(dict.fromkeys([*shuffle_key, *self._piece]))
+        ordered = f"partition by {partition} order by {', '.join(self.order)}"
         whole = f"({ordered} rows between unbounded preceding and unbounded following)"
         windows = {
             "_run_rows": f"row_number() over ({ordered})",
@@ -124,12 +130,17 @@ class OrderedGroups:
         for name, span in means.spans.items() if means else ():
             trailing = f"({ordered} rows {span - 1} preceding)"
             windows[f"_run_{name}"] = f"sum({means.value}) over {trailing}"
-        return windows
+        # Left to itself, Spark would make do with a coarser partitioning from an earlier join.
+        return extend(rows.repartition(*shuffle_key), **windows)
 
     def _carried_into_slices(
         self, sums: Mapping[str, str], means: TrailingMeans | None
     ) -> DataFrame:
-        """What each slice needs from the others of its group: at most two rows per cut."""
+        """What each slice needs from the others of its group, in at most two rows per cut.
+
+        ``_before_`` totals cover the earlier slices and ``_all_`` totals the whole group. Element k
+        of ``_tail_sums`` adds up the k + 1 values just before the slice.
+        """
         rows = self.rows.where(_IS_CUT)
         amounts = {"rows": "count(*)", **{name: f"sum({value})" for name, value in sums.items()}}
         measures = {f"_own_{name}": amount for name, amount in amounts.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,18 +203,21 @@ class Portfolio:
         return self.dim_customer
 
     @cached_property
-    def _with_loans(self) -> Callable[[DataFrame], DataFrame]:
-        """How ``_applicants`` get their loans, unless they have them already."""
+    def _pairing_lanes(self) -> DataFrame | None:
         if self.policy.one_account_per_application:
-            return lambda accounts: accounts
-        lanes = applicants.pairing_lanes(self.dim_loan)
-        return partial(applicants.paired_with_loans, loans=self.dim_loan, lanes=lanes)
+            return None
+        return applicants.pairing_lanes(self.dim_loan)
+
+    def _with_loans(self, rows: DataFrame) -> DataFrame:
+        if self.policy.one_account_per_application:
+            return rows
+        return applicants.paired_with_loans(rows, self.dim_loan, self._pairing_lanes)
 
     def _late_accounts(self, *histories: str) -> DataFrame:
         """Loans are joined last, because that is the one join that can multiply rows."""
-        names = ("_with_loans", "_applicants", "payer_behavior", *histories)
-        with_loans, *parts = concurrently(self.spark, partial(getattr, self), names)
-        return with_loans(features.in_collections_scope(*parts))
+        names = ("_pairing_lanes", "_applicants", "payer_behavior", *histories)
+        _, *parts = concurrently(self.spark, partial(getattr, self), names)
+        return self._with_loans(features.in_collections_scope(*parts))
 
     def _features(self, *histories: str) -> DataFrame:
         self.open(*MART_INPUTS)

@@ -10,6 +10,7 @@ from callsheet import Portfolio
 from callsheet.functions.frames import look_up, project, summarize
 from callsheet.operators import applicants, monthly
 from callsheet.operators.cleaning import with_outcomes
+from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
 from callsheet.queries.customers import CUSTOMER_LOAN_SQL
 from callsheet.schemas import BUREAU_MONTHS, STAGING_TABLES
@@ -118,3 +119,12 @@ def test_the_pairs_of_an_id_sent_very_often_are_made_by_many_tasks(spark, tmp_pa
     assert_matches_sql(accounts, CUSTOMER_LOAN_SQL, staging)
     tasks = summarize(project(accounts, task="spark_partition_id()"), "task", size="count(*)")
     assert max(task.size for task in tasks.collect()) < 60 * 60 / 2
+
+
+@pytest.mark.parametrize("group", [["sk_id_curr"], ["sk_id_curr", "amt_payment"]])
+def test_ordered_groups_take_one_shuffle_and_one_sort(spark, messy, group):
+    payments = Portfolio.at(spark, messy).staging["installments_payments"]
+    means = TrailingMeans("1D", {"short": 3, "long": 12})
+    groups = OrderedGroups.of(payments, group, ["-days_instalment"])
+    plan = executed_plan(groups.accumulate({"seen": "1"}, means))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
