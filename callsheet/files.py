@@ -125,10 +125,14 @@ class StoragePath:
 
     def write_text(self, text: str, *, replace: bool = False) -> None:
         """Write a small UTF-8 file so that a reader sees all of it or none."""
+        self.write_bytes(text.encode("utf-8"), replace=replace)
+
+    def write_bytes(self, content: bytes, *, replace: bool = False) -> None:
+        """Write a small file so that a reader sees all of it or none."""
         with self.parent.working_folder() as folder:
             draft = folder / self.name
             with closing(draft._system.create(draft._path, False)) as stream:
-                stream.write(text.encode("utf-8"))
+                stream.write(content)
             draft.move_to(self, replace=replace)
 
     def move_to(self, target: StoragePath, *, replace: bool = False) -> None:
