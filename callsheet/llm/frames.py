@@ -47,14 +47,6 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
-def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
-    name = _unused_name()
-    packed = frame.withColumn(name, struct)
-    fields = packed.schema[name].dataType.names
-    return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def document_key() -> Column:
     """What tells documents apart, even with null or repeated ids. Identical rows share it."""
     return F.expr(f"struct(bigint(doc_id) as id, xxhash64({WHOLE_TEXT}) as text_hash)")
