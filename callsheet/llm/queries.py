@@ -19,16 +19,22 @@ from callsheet.functions.frames import project
 from callsheet.llm import bpe, simhash
 from callsheet.llm.arrays import list_offsets
 from callsheet.llm.classifier import QualityModel, Training, fit_classifier
+from callsheet.llm.decontamination import as_completions, find_leaks
 from callsheet.llm.frames import WHOLE_TEXT, arrow_function
+from callsheet.llm.katz import KatzModel
 from callsheet.llm.quality_rules import check_quality
+from callsheet.llm.repeats import remove_repeats
+from callsheet.llm.surrogates import replace_personal_data
 from callsheet.llm.token_files import read_token_files, write_token_files
 from callsheet.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 MIN_QUALITY = 0.3
+SURROGATE_KEY_SETTING = "spark.callsheet.surrogates.secret"
 
 _CLASSIFIER_HOLDOUT = "crc32(string(doc_id)) % 5 <=> 0"
+_LANGUAGE_MODEL_HOLDOUT = "crc32(string(doc_id)) % 7 <=> 2"
 _SIZE_CLASS = f"floor(log2(1D + greatest(coalesce(n_chars, length({WHOLE_TEXT})), 0)))"
 
 
@@ -42,6 +48,11 @@ def default_tokenizer() -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and fit only for trials."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "public trial key")
+
+
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn ``quality`` from four fifths of the ids, with the size class as the only metadata."""
     training_labels = project(labels.where(f"not {_CLASSIFIER_HOLDOUT}"), "doc_id", label="quality")
@@ -90,6 +101,47 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 400-byte repeats, and a digest of what is left."""
+    return project(
+        remove_repeats(table(spark, folder, "documents")),
+        "doc_id",
+        n_bytes=f"bigint(octet_length({WHOLE_TEXT}))",
+        n_removed="aggregate(repeats, 0L, (bytes, span) -> bytes + span.end - span.start)",
+        n_spans="bigint(size(repeats))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the ids."""
+    documents = table(spark, folder, "documents")
+    training = documents.where(f"not {_LANGUAGE_MODEL_HOLDOUT}")
+    model = KatzModel.fit(training, scratch_path(spark, "language-model"))
+    return model.score(documents).selectExpr(
+        "doc_id",
+        f"{_LANGUAGE_MODEL_HOLDOUT} as held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.statistics.n_tokens}L as train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the evidence."""
+    benchmark = as_completions(table(spark, folder, "benchmark"))
+    searched = find_leaks(table(spark, folder, "documents"), benchmark)
+    return project(searched, "doc_id", "contaminated", n_leaks="bigint(size(leaks))", leaks="leaks")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and how many those are."""
+    rewritten = replace_personal_data(table(spark, folder, "documents"), surrogate_key(spark))
+    return project(rewritten, "doc_id", "text", n_replaced="bigint(size(replaced))")
+
+
 def _id_bytes(spark: SparkSession) -> Column:
     """``token_ids`` as little-endian unsigned 32-bit integers."""
 
