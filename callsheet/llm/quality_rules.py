@@ -7,6 +7,7 @@ runs from 0 for equal shares to 1 for nothing in common.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,16 +21,19 @@ from callsheet.llm.frames import WHOLE_TEXT, broadcast_if_small, stored
 MAX_BROADCAST_LANGUAGES = 10_000
 WINDOW_WORDS = 5
 
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# The words that carry a language's grammar have up to five letters.
+_SHORT_WORD = r" ([\p{L}\p{M}]{1,5}+)(?= )"
+_SYMBOL = "[#*$%&|<>]"
 # The classes of characters. Each takes what the earlier ones left, and the rest is one more class.
 _CHARACTER_CLASSES = (
     r"[a-z\p{Ll}\p{Lm}\p{Lo}\p{M}]",
     r"[\p{Lu}\p{Lt}]",
     r"\p{N}",
-    r"[#*$%&|<>]",
+    _SYMBOL,
     r"[!?]",
     r"\p{P}",
 )
-_COMMON_WORD = r"^[\p{L}\p{M}]{1,20}$"
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -57,8 +61,8 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    characters: Divergence = Divergence(max_distance=0.2, min_count=100, noise=6)
-    words: Divergence = Divergence(max_distance=0.3, min_count=50, noise=6)
+    characters: Divergence = Divergence(max_distance=0.18, min_count=300, noise=15)
+    words: Divergence = Divergence(max_distance=0.26, min_count=50, noise=4)
     common_words: int = 20
     min_reference_documents: int = 10
 
@@ -96,10 +100,11 @@ def jensen_shannon(counts: str, total: str, shares: str) -> str:
     return f"sqrt(abs(aggregate({terms}, 0D, (sum, term) -> sum + term)) / 2)"
 
 
-def _with_words(documents: DataFrame) -> DataFrame:
+def _texts(documents: DataFrame) -> DataFrame:
+    """Each ``text``, and a copy that is ``spaced`` by plain spaces only, also at both ends."""
     spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
     texts = project(documents, "doc_id", lang="coalesce(string(lang), '')", text=WHOLE_TEXT)
-    return extend(texts, words=f"array_remove(split({spaced}, ' '), '')")
+    return extend(texts, spaced=f"' ' || {spaced} || ' '")
 
 
 def _by_language(rows: DataFrame) -> DataFrame:
@@ -107,66 +112,95 @@ def _by_language(rows: DataFrame) -> DataFrame:
 
 
 def _common_words(corpus: DataFrame, rules: Rules) -> DataFrame:
-    """Per language, the words of letters that the most documents hold, in their exact spelling."""
-    known = _with_words(corpus).where("lang != ''")
-    held = project(known, "lang", word="explode(array_distinct(words))")
-    spread = f"if(count(*) > 1 and word rlike {literal(_COMMON_WORD)}, count(*), 0)"
-    counted = summarize(held, "lang", "word", spread=spread).where("spread > 0")
-    place = "row_number() over (partition by lang order by spread desc, word)"
+    """Per language, the short words that the most documents hold, in their exact spelling."""
+    short_words = f"regexp_extract_all(spaced, {literal(_SHORT_WORD)})"
+    known = _texts(corpus).where("lang != ''")
+    held = project(known, "lang", word=f"explode(array_distinct({short_words}))")
+    counted = summarize(held, "lang", "word", documents="count(*)")
+    place = "row_number() over (partition by lang order by documents desc, word)"
     top = extend(counted, place=place).where(f"place <= {rules.common_words}")
-    return summarize(top, "lang", common="sort_array(collect_list(word))")
+    return summarize(top, "lang", common="sort_array(collect_list(' ' || word || ' '))")
 
 
 def _measures(documents: DataFrame, vocabulary: DataFrame, rules: Rules) -> DataFrame:
-    """The base measures and both histograms, without a shuffle of the texts."""
-    windows = f"transform(slice(words, {WINDOW_WORDS}, size(words)), (_, at) -> {_window('at')})"
-    has_word = literal(r"[^\x20\x09-\x0D]")
-    rows = extend(
-        _with_words(documents).join(vocabulary, "lang", "left"),
-        rest_0="concat_ws('', words)",
-        lines=f"filter(split(text, chr(10)), line -> line rlike {has_word})",
-        windows=windows,
-        # A letter for each common word in the text: B for the first of the list, C for the next.
-        letters="concat_ws('', transform(words, w -> chr(65 + array_position(common, w))))",
+    """The base measures and both histograms, without a shuffle of the texts.
+
+    Spark copies a row between steps, so each step passes on only what later ones need.
+    """
+    rows = project(
+        _texts(documents).join(vocabulary, "lang", "left"),
+        "doc_id",
+        "lang",
+        "common",
+        words="array_remove(split(spaced, ' '), '')",
+        lines=f"filter(split(text, chr(10)), line -> line rlike {literal(_WORD_CHARACTER)})",
     )
-    for place, pattern in enumerate(_CHARACTER_CLASSES):
-        rest = f"regexp_replace(rest_{place}, {literal(pattern + '+')}, '')"
-        rows = extend(rows, **{f"rest_{place + 1}": rest})
-    sizes = [f"bigint(length(rest_{place}))" for place in range(len(_CHARACTER_CLASSES) + 1)]
-    occurrences = "octet_length(letters) - octet_length(replace(letters, chr(65 + place)))"
-    counted = project(
+    # With two spaces between words, each has a space of its own on both sides.
+    roomy = "' ' || concat_ws('  ', words) || ' '"
+    uses = "(octet_length(line) - octet_length(replace(line, word))) div octet_length(word)"
+    rows = project(
         rows,
         "doc_id",
         "lang",
         n_words="bigint(size(words))",
-        word_chars=sizes[0],
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        n_repeat_words=f"if(size(array_distinct(windows)) < size(windows), {_repeat_words()}, 0L)",
-        class_counts=f"array({', '.join(map(' - '.join, zip(sizes, [*sizes[1:], '0'])))})",
-        word_counts=f"transform(sequence(0, array_size(common)), place -> bigint({occurrences}))",
+        n_repeat_words=f"if({_may_repeat()}, {_repeat_words()}, 0L)",
+        common_counts=_let("line", roomy, f"transform(common, word -> {uses})"),
+        class_counts=_class_counts("concat_ws('', words)", _CHARACTER_CLASSES),
     )
     repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return extend(
-        counted,
-        n_symbols=f"class_counts[{_CHARACTER_CLASSES.index('[#*$%&|<>]')}]",
+        rows,
+        word_counts=f"array_append(common_counts, n_words - {_total('common_counts')})",
+        word_chars=_total("class_counts"),
+        n_symbols=f"class_counts[{_CHARACTER_CLASSES.index(_SYMBOL)}]",
         base_failed=f"n_words < {rules.min_words} or {repetitive}",
-    )
+    ).drop("common_counts")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """The body, in which the name stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _total(counts: str) -> str:
+    return f"aggregate({counts}, 0L, (total, count) -> total + count)"
+
+
+def _class_counts(text: str, classes: Sequence[str]) -> str:
+    """How many characters each class takes from what the earlier ones left, and how many remain."""
+
+    def remaining(text: str, classes: Sequence[str]) -> str:
+        if not classes:
+            return f"array(length({text}), 0L)"
+        rest = f"rest_{len(classes)}"
+        without = f"regexp_replace({rest}, {literal(classes[0] + '+')}, '')"
+        return _let(rest, text, f"array(length({rest})) || {remaining(without, classes[1:])}")
+
+    taken = f"transform(sequence(0, {len(classes)}), at -> sizes[at] - sizes[at + 1])"
+    return _let("sizes", remaining(text, classes), taken)
 
 
-def _window(start: str) -> str:
-    return f"concat_ws(' ', {', '.join(f'words[{start} + {k}]' for k in range(WINDOW_WORDS))})"
+def _may_repeat() -> str:
+    """Whether two windows have the same hash. Most texts are spared the exact count by this."""
+    count = f"greatest(size(words) - {WINDOW_WORDS - 1}, 0)"
+    shifted = (f"slice(hashes, {k + 1}, {count})" for k in range(WINDOW_WORDS))
+    windows = reduce(lambda a, b: f"zip_with({a}, {b}, (x, y) -> (x << 3) ^ y)", shifted)
+    differ = f"size(array_distinct({windows})) < {count}"
+    return _let("hashes", "transform(words, word -> xxhash64(word))", differ)
 
 
 def _repeat_words() -> str:
     """How many words lie in windows that recur. Sorting brings equal windows side by side."""
-    ordered = "sort_array(transform(windows, (window, at) -> struct(window, at)))"
+    window = f"struct(concat_ws(' ', {', '.join(f'words[at + {k}]' for k in range(WINDOW_WORDS))})"
+    windows = f"transform(sequence(0, size(words) - {WINDOW_WORDS}), at -> {window} as window, at))"
     recurs = "entry.window in (get(sorted, place - 1).window, get(sorted, place + 1).window)"
     starts = f"sort_array(filter(sorted, (entry, place) -> {recurs}).at)"
     covered = (
         f"aggregate({starts}, struct(0L as words, -{WINDOW_WORDS} as last), (so_far, at) ->"
         f" struct(so_far.words + least(at - so_far.last, {WINDOW_WORDS}) as words, at as last))"
     )
-    return f"transform(array({ordered}), sorted -> {covered}.words)[0]"
+    return _let("sorted", f"sort_array({windows})", f"{covered}.words")
 
 
 def _references(examples: DataFrame, rules: Rules) -> DataFrame:
