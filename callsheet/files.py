@@ -88,6 +88,10 @@ class StoragePath:
             return [child for child in self.children() if not child.is_hidden]
         return [self]
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if needed."""
         self._system.mkdirs(self._path)
@@ -148,9 +152,12 @@ class StoragePath:
         context.rename(self._path, target._path, options)
 
     def copy_to(self, target: StoragePath) -> None:
-        """Copy a file, leaving the original in place."""
+        """Copy a file or folder, leaving the original in place."""
+        # Hadoop cannot name the checksum file of a local file with a colon in its name.
+        is_local = self._system.getScheme() == "file"
+        source = self._system.getRawFileSystem() if is_local else self._system
         self._java("org.apache.hadoop.fs.FileUtil").copy(
-            self._system, self._path, target._system, target._path, False, self._system.getConf()
+            source, self._path, target._system, target._path, False, source.getConf()
         )
 
 

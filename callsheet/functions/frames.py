@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from callsheet.functions.expressions import Value, literal, quoted, row_of
 
+# The most narrow rows, such as keys, that are ever broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def _aliased(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} as {quoted(name)}" for name, expression in expressions.items()]
@@ -48,15 +51,31 @@ def unfold(frame: DataFrame, /, *kept: str, rows: Iterable[dict[str, str]]) -> D
     return project(lines, *kept, **{name: by_line(name) for name in rows[0]})
 
 
-def look_up(frame: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left join to one row of details per key, in a shape that Spark can split for a hot key.
+def look_up(frame: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join to one row of details per key, in a shape that Spark can split for a hot key.
 
     Adaptive execution only splits a join whose sides both come straight from a shuffle. Matching
     null-safely gives the details a shuffle of their own even when they were just aggregated by
     the key. Null keys still match nothing.
     """
     known = details.where(f"{quoted(key)} is not null").withColumnRenamed(key, "_known")
-    return frame.join(known, F.expr(f"{quoted(key)} <=> _known"), "left").drop("_known")
+    return frame.join(known, F.expr(f"{quoted(key)} <=> _known"), how).drop("_known")
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark stored rows for a broadcast join if they are few, and else for a shuffle."""
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
+
+def key_filter(stored: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table to the keys of the stored rows, null being a key too.
+
+    While those are few, the table is filtered where it is read and never shuffled.
+    """
+    aliases = {f"_wanted_{place}": quoted(name) for place, name in enumerate(key)}
+    wanted = broadcast_if_small(project(stored, **aliases).distinct())
+    same_key = " and ".join(f"{column} <=> {alias}" for alias, column in aliases.items())
+    return lambda table: table.join(wanted, F.expr(same_key), "left_semi")
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Value]]) -> DataFrame:

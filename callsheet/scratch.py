@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -53,3 +55,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     frame.write.parquet(str(path))
     return spark.read.schema(frame.schema).parquet(path.pattern)
+
+
+@contextmanager
+def stored_briefly(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that run for ever: the rows last only as long as the block.
+
+    They are read through ``spark``, since a stream's own session may not adapt its plans.
+    """
+    with scratch_path(spark, "batch").parent.working_folder() as folder:
+        frame.write.parquet(str(folder / "rows"))
+        yield spark.read.schema(frame.schema).parquet((folder / "rows").pattern)
