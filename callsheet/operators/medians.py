@@ -1,17 +1,19 @@
 """Exact medians of many columns at once.
 
 Spark's own ``median`` gathers every distinct value of a column in one task. Here a sketch first
-brackets each median. Values are then clamped to the bracket, which leaves the median as it is but
-lets nearly all of them combine before the shuffle, and the rest is counted off in slices.
+brackets each median. Values beyond the bracket are then only counted, which lets nearly all of them
+combine before the shuffle, and the rest is counted off in slices. Should the counts show that a
+median lies outside its bracket, that column is done again without one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import finite, literal, quoted
+from callsheet.functions.expressions import finite, literal, one_of, quoted
 from callsheet.functions.frames import project, summarize
 from callsheet.operators.windows import OrderedGroups
 from callsheet.scratch import materialize
@@ -37,9 +39,21 @@ def exact_medians(stored: DataFrame, columns: Sequence[str]) -> dict[str, float]
     For an even count it is the mean of the two middle values. The rows are scanned twice.
     """
     values = finite_values(stored, columns).where("value is not null")
-    brackets = _brackets(values)
-    lows, highs = zip(*(brackets.get(place, (None, None)) for place in range(len(columns))))
-    within = f"least(greatest(value, {_by_place(lows)}), {_by_place(highs)})"
+    medians = _medians_within(values, _brackets(values), len(columns))
+    if missed := [place for place, median in medians.items() if not math.isfinite(median)]:
+        medians |= _medians_within(values.where(one_of("place", missed)), {}, len(columns))
+    return {columns[place]: median for place, median in medians.items()}
+
+
+def _medians_within(
+    values: DataFrame, brackets: Mapping[int, Sequence[float]], places: int
+) -> dict[int, float]:
+    """The median by place. It is not finite if a middle value lies beyond the bracket."""
+    lows, highs = zip(*(brackets.get(place, (None, None)) for place in range(places)))
+    within = (
+        f"case when value < {_by_place(lows)} then double('-inf')"
+        f" when value > {_by_place(highs)} then double('inf') else value end"
+    )
     clamped = project(values, "place", value=within)
     histogram = summarize(clamped, "place", "value", copies="count(*)")
     ordered = OrderedGroups.of(materialize(histogram), ["place"], ["value"])
@@ -50,11 +64,11 @@ def exact_medians(stored: DataFrame, columns: Sequence[str]) -> dict[str, float]
     lower, upper = value_at("(seen_total + 1) div 2"), value_at("seen_total div 2 + 1")
     counted = ordered.accumulate(sums={"seen": "copies"})
     medians = summarize(counted, "place", median=f"{lower} / 2 + {upper} / 2")
-    return {columns[place]: median for place, median in medians.collect()}
+    return dict(medians.collect())
 
 
 def _brackets(values: DataFrame) -> dict[int, list[float]]:
-    """By place, two values between which both middle values are sure to lie.
+    """By place, two values between which both middle values should lie.
 
     A short column gets no bracket, because the sketch's margin is worth less than a row there.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from callsheet.functions.expressions import one_of, or_zero, quoted, row_hash, row_of
-from callsheet.functions.frames import extend, project, summarize
+from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.scratch import materialize
 from callsheet.session import shuffle_width
 
@@ -30,6 +30,8 @@ SLICES_PER_TASK = 4
 # Together these two bound the sample, the cut points and the broadcast slice summaries.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 40
+# Groups with very long sort keys get fewer cuts, so that all cut points fit in this many bytes.
+MAX_CUT_BYTES = 16 << 20
 
 _IS_CUT = "_is_cut"
 _SLICE = "_slice"
@@ -62,9 +64,12 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the large groups. The rows are scanned repeatedly, so pass stored ones."""
         cuts = _find_cuts(rows, group, order)
-        if cuts and cuts.has_ties:
-            # No cut can part rows that tie, so a flood of them gets a stored tie-breaker.
-            rows = materialize(extend(rows, **{_COPY: "monotonically_increasing_id()"}))
+        if cuts and cuts.flooded:
+            # No cut can part rows that tie, so a group flooded with them gets stored tie-breakers.
+            is_flooded = one_of(row_hash(group), cuts.flooded)
+            flood = extend(rows.where(is_flooded), **{_COPY: "monotonically_increasing_id()"})
+            others = extend(rows.where(f"not {is_flooded}"), **{_COPY: "0L"})
+            rows = stack([others, materialize(flood)])
             order = [*order, _COPY]
             cuts = _find_cuts(rows, group, order)
         if cuts:
@@ -175,7 +180,7 @@ def colocated(rows: DataFrame, *group: str) -> DataFrame:
     Normally one shuffle then serves the whole chain. If some group is too large for one task, the
     rows are left alone, so that every step combines them map-side before its own shuffle.
     """
-    if _find_cuts(rows, group, order=()):
+    if _sample_of_large_groups(rows, group):
         return rows
     return rows.repartition(*map(quoted, group))
 
@@ -184,8 +189,8 @@ def _sort_key(group: Sequence[str], order: Sequence[str]) -> str:
     return row_of([*map(quoted, group), *order])
 
 
-def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Row | None:
-    """Evenly spaced sort keys that lie well inside a group, or None if no group is that large."""
+def _sample_of_large_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """Sampled rows of the groups that fill more than a slice and their number, if there are any."""
     size = rows.count()
     slices = min(
         size // MIN_SLICE_ROWS, SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES
@@ -193,19 +198,33 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> R
     if slices < 2:
         return None
     drawn = rows.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
-    sample = project(drawn, key=_sort_key(group, order), owner=row_hash(group))
-    margin = SAMPLES_PER_SLICE // 2
-    is_cut = (
-        f"place % {SAMPLES_PER_SLICE} = 0"
-        f" and get(sample, place - {margin}).owner = get(sample, place + {margin}).owner"
+    counted = summarize(project(drawn, owner=row_hash(group)), "owner", drawn="count(*)")
+    large = dict(counted.where(f"drawn > {SAMPLES_PER_SLICE}").collect())
+    return (drawn.where(one_of(row_hash(group), large)), sum(large.values())) if large else None
+
+
+def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Row | None:
+    """Evenly spaced sort keys within the large groups, or None if there are no such groups."""
+    sampled = _sample_of_large_groups(rows, group)
+    if not sampled:
+        return None
+    drawn, size = sampled
+    in_order = "partition by owner order by key"
+    whole = f"{in_order} rows between unbounded preceding and unbounded following"
+    placed = extend(
+        project(drawn, key=_sort_key(group, order), owner=row_hash(group)),
+        place=f"row_number() over ({in_order})",
+        key_bytes=f"max(octet_length(to_json(key))) over ({whole})",
     )
-    ordered = summarize(sample, sample="sort_array(collect_list(struct(key, owner)))")
+    stride = f"greatest({SAMPLES_PER_SLICE}, ceil(key_bytes / {MAX_CUT_BYTES} * {size}))"
+    chosen = placed.where(f"place % {stride} = 0")
+    is_tied = "cut.key = get(cuts, place + 1).key"
     cuts = project(
-        project(ordered, cuts=f"filter(sample, (entry, place) -> {is_cut})"),
+        summarize(chosen, cuts="sort_array(collect_list(struct(key, owner)))"),
         points="to_json(cuts.key)",
         size="size(cuts)",
         owners="array_distinct(cuts.owner)",
-        has_ties="size(filter(cuts, (cut, place) -> cut.key = get(cuts, place + 1).key)) > 0",
+        flooded=f"array_distinct(filter(cuts, (cut, place) -> {is_tied}).owner)",
     ).first()
     return cuts if cuts.owners else None
 

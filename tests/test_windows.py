@@ -7,10 +7,12 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 
 from callsheet.functions.frames import project
+from callsheet.operators import medians, windows
 from callsheet.operators.medians import exact_medians
 from callsheet.operators.ranking import even_tile, proportional_tile, ranked, top_fraction
 from callsheet.operators.windows import (
@@ -20,6 +22,7 @@ from callsheet.operators.windows import (
     TrailingMeans,
     colocated,
 )
+from callsheet.scratch import materialize
 from tests.support import assert_same_rows, frame, records, settings
 
 SCHEMA = "owner bigint, day double, note string, amount double"
@@ -82,6 +85,23 @@ def test_no_task_sorts_a_group_that_holds_a_third_of_the_rows(spark, day):
     assert max(row["count"] for row in pieces.collect()) < 45_000
 
 
+def test_a_flood_of_ties_stores_only_its_own_group(spark, monkeypatch):
+    store = Mock(wraps=materialize)
+    monkeypatch.setattr(windows, "materialize", store)
+    rows = project(spark.range(300_000), owner="if(id % 3 = 0, -1, id % 5000)", day="0")
+    assert OrderedGroups.of(rows, ["owner"], ["day"]).rows.count() == 300_000
+    assert [call.args[0].count() for call in store.call_args_list] == [100_000]
+
+
+def test_long_sort_keys_get_fewer_cuts(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_CUT_BYTES", 20_000)
+    rows = project(spark.range(500), "id", owner="0", note="repeat('x', 5000) || lpad(id, 3, '0')")
+    cuts = windows._find_cuts(rows, ["owner"], ["note"])
+    assert cuts.size > 1 and len(cuts.points) <= 20_000
+    numbered = OrderedGroups.of(rows, ["owner"], ["note"]).accumulate()
+    assert numbered.where(f"{POSITION} = id + 1").count() == 500
+
+
 def test_rows_are_only_colocated_when_no_group_is_too_large(spark):
     even = project(spark.range(100_000), owner="id % 5000")
     skewed = project(spark.range(100_000), owner="if(id % 3 = 0, -1, id)")
@@ -130,3 +150,9 @@ def test_exact_medians_skip_gaps(spark, tiny_slices, size):
     rows = frame(spark, ", ".join(f"{name} double" for name in columns), zip(*columns.values()))
     expected = {name: statistics.median(columns[name]) for name in list(columns)[:3]}
     assert exact_medians(rows, list(columns)) == {**expected, "gappy": 2.5}
+
+
+@pytest.mark.parametrize("bracket", [(0.0, 3.0), (7.0, 9.0), (4.0, 4.0), (4.2, 4.8)])
+def test_a_median_outside_its_sketched_bracket_is_still_exact(spark, monkeypatch, bracket):
+    monkeypatch.setattr(medians, "_brackets", lambda _: {0: bracket})
+    assert exact_medians(spark.range(10), ["id"]) == {"id": 4.5}
