@@ -15,12 +15,15 @@ _WHOLE_PART = literal(r"\A *+([+-]?+[0-9]++)\.0*+ *+\z")
 _DECIMAL = literal(r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
 _EXPONENT = literal(r"[eE][+-]?+[0-9]{1,3}+ *+\z")
 _FIELD = literal(r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),')
+# Text that ends within a quoted field. A quote opens a field only as its first character.
+UNCLOSED = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'
 
 
-def has_odd_quotes(line: str) -> str:
-    """True for a line that opens or closes a quoted field which spans several lines."""
-    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"'))"""
-    return f"""(contains({line}, '"') and ({quotes}) % 2 = 1)"""
+def ends_quoted(line: str, *, begins_quoted: bool = False) -> str:
+    """True if the line's end lies within a quoted field, given where its beginning lies."""
+    whole = f"""('"' || {line})""" if begins_quoted else line
+    pattern = literal(rf"\A{UNCLOSED}\z")
+    return f"""if(contains({line}, '"'), {whole} rlike {pattern}, {literal(begins_quoted)})"""
 
 
 def raw_fields(record: str) -> str:

@@ -12,14 +12,17 @@ from callsheet.functions.frames import project, small_table
 from callsheet.plans.catalog import open_warehouse
 from callsheet.schemas import STAGING_TABLES, TableSpec
 from callsheet.session import concurrently
-from callsheet.sources.csv_reader import CsvTable, header_titles, profile_columns
+from callsheet.sources.csv_reader import PIECES_MARKER, CsvTable, header_titles, profile_columns
 from callsheet.sources.warehouse import relation_name
 
 logger = logging.getLogger(__name__)
 
+# The ending of a table that describes the columns of the others.
+_DICTIONARY = "_columns_description"
+
 
 def load_order(file_names: Iterable[str]) -> list[tuple[str, str]]:
-    """The top-level CSV files with their table names: staging tables first, then by name.
+    """The top-level CSV files with their table names: staging tables, dictionaries, the rest.
 
     When two files give the same table name, the later one replaces the earlier.
     """
@@ -28,19 +31,31 @@ def load_order(file_names: Iterable[str]) -> list[tuple[str, str]]:
         for name in file_names
         if name.endswith(".csv") and "/" not in name
     }
-    ordered = [*STAGING_TABLES, *sorted(set(tables.values()) - STAGING_TABLES.keys())]
+    if nameless := [name for name, table in tables.items() if not table]:
+        raise ValueError(f"A table name needs a letter or a digit. Rename {', '.join(nameless)}.")
+    others = set(tables.values()) - STAGING_TABLES.keys()
+    ordered = [*STAGING_TABLES, *sorted(others, key=lambda t: (not t.endswith(_DICTIONARY), t))]
     return [(name, table) for table in ordered for name in sorted(tables) if tables[name] == table]
 
 
 def load_folder(
-    spark: SparkSession, folder: Location, warehouse: Location, *, declared_types: bool = False
+    spark: SparkSession,
+    folder: Location,
+    warehouse: Location,
+    *,
+    declared_types: bool = False,
+    text_columns: Iterable[str] = (),
 ) -> DataFrame:
     """Replace one staging table per CSV file, all or none, and report what each file held.
 
     Types are inferred from the whole file. With ``declared_types``, the known columns of the eight
     staging tables get their declared types instead, which keeps 64-bit ids with gaps exact.
+    Columns named in ``text_columns`` stay text in any file, even if all their values look numeric.
     """
     delivery = StoragePath(spark, folder)
+    if not delivery.is_folder():
+        raise FileNotFoundError(f"There is no folder at {delivery}.")
+    as_text = dict.fromkeys(map(str.lower, text_columns), "string")
     plan = load_order(path.name for path in delivery.children() if _is_file_or_pieces(path))
     last_files = {table: file_name for file_name, table in plan}
 
@@ -49,7 +64,8 @@ def load_folder(
         def load(position: int) -> tuple[str, str, int, int, int]:
             file_name, table = plan[position]
             spec = STAGING_TABLES.get(table) if declared_types else None
-            rows = CsvTable.read(delivery / file_name).typed(spec.known_types if spec else None)
+            declared = {**(spec.known_types if spec else {}), **as_text}
+            rows = CsvTable.read(delivery / file_name).typed(declared)
             if last_files[table] == file_name:
                 rows = refresh.write(table, rows)
             return file_name, table, position + 1, rows.count(), len(rows.columns)
@@ -101,8 +117,5 @@ def profile_landing(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _is_file_or_pieces(path: StoragePath) -> bool:
-    """A subfolder only counts as a file when Spark wrote it as one, in pieces."""
-    if not path.is_folder():
-        return True
-    pieces = path.data_files()
-    return bool(pieces) and all(piece.name.startswith("part-") for piece in pieces)
+    """A subfolder only counts as a file when its writer marked it as the pieces of one."""
+    return not path.is_folder() or (path / PIECES_MARKER).exists()

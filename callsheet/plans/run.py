@@ -26,8 +26,9 @@ STAGES = ("load", "build", "train", "score", "validate", "export")
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """The validation, unless the run started after it, and the export report."""
+    """The reports of the load and the validation, unless the run began later, and the export."""
 
+    loaded: DataFrame | None
     validation: Validation | None
     exports: DataFrame
 
@@ -48,19 +49,19 @@ def run_collections(
     Stages share nothing but what they store, so after a stop the run can start at any of them.
     """
     stages = STAGES[STAGES.index(start_at) :]
+    loaded = validation = None
     if "load" in stages:
-        load_folder(spark, data_folder, warehouse, declared_types=True)
+        loaded = load_folder(spark, data_folder, warehouse, declared_types=True)
     if "build" in stages:
         build_warehouse(spark, warehouse, warehouse, policy)
     if "train" in stages:
         train_model(spark, warehouse, model_path, candidates)
     if "score" in stages:
         score_warehouse(spark, warehouse, model_path, policy=policy)
-    validation = None
     if "validate" in stages:
         validation = validate_warehouse(spark, warehouse, model_path, require_scores=True)
         if validation.passed:
             logger.info("Validation passed")
         else:
             logger.warning("Validation failed: %s", validation.faults)
-    return RunOutcome(validation, export_relations(spark, warehouse, export_folder))
+    return RunOutcome(loaded, validation, export_relations(spark, warehouse, export_folder))

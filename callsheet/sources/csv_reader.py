@@ -1,13 +1,15 @@
 """CSV files read in parallel, even when a quoted field holds line breaks.
 
 Spark's CSV source either splits a file at every line end or gives the whole file to one task. Here
-a file is always read as splittable lines. If a first pass finds lines with an odd number of quotes,
-a running count of those lines tells which ones belong together, and only they are regrouped.
+a file is always read as splittable lines. If a first pass finds a line that leaves a quote open,
+the places of the lines that open and close quotes tell which belong together, and only those are
+shuffled.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 
 from callsheet.files import StoragePath
 from callsheet.functions.expressions import first_match, flag, literal, one_of, quoted
-from callsheet.functions.frames import extend, project, stack, summarize
+from callsheet.functions.frames import broadcast_if_small, extend, project, stack, summarize
 from callsheet.functions.text import (
+    UNCLOSED,
+    ends_quoted,
     field_value,
-    has_odd_quotes,
     is_boolean,
     is_decimal,
     is_integer,
@@ -27,11 +30,13 @@ from callsheet.functions.text import (
     parsed_as,
     raw_fields,
 )
-from callsheet.operators.windows import OrderedGroups
+from callsheet.operators.windows import POSITION, OrderedGroups
 from callsheet.scratch import materialize, scratch_path
 from callsheet.sources.staging import MissingColumnsError
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# This empty file marks a folder as the pieces of one CSV file.
+PIECES_MARKER = "_CSV_PIECES"
 
 _NOT_EMPTY = "record != ''"
 
@@ -65,9 +70,9 @@ class CsvTable:
         """A table from a UTF-8 file, or from a folder of pieces that all start with the header."""
         if not path.exists():
             raise FileNotFoundError(str(path))
-        readable = _visible(path)
+        readable = _readable(path)
         pieces = readable.data_files()
-        header_line = _first_record(pieces[0]) if pieces else ""
+        header_line = _first_record(pieces[0], path.name) if pieces else ""
         header = header_titles(path.name, header_line)
         return cls(path.name, header, _body(readable, header_line, len(pieces)).where(_NOT_EMPTY))
 
@@ -191,24 +196,31 @@ def _narrowest_type(kinds: int, gaps: int) -> str:
     return "string" if kinds & (_BOOLEAN | _TEXT) else "double"
 
 
-def _visible(path: StoragePath) -> StoragePath:
-    """The path, or a copy of a file whose name Spark would silently pass over."""
-    if not path.is_hidden or path.is_folder():
+def _readable(path: StoragePath) -> StoragePath:
+    """The path, or a copy if Spark would pass over its name or take part of it for a scheme."""
+    if path.is_folder():
+        is_awkward = ":" in path.name and path.pattern != str(path)
+    else:
+        is_awkward = ":" in path.name or path.is_hidden
+    if not is_awkward:
         return path
     copy = scratch_path(path.spark, "csv")
     path.copy_to(copy)
     return copy
 
 
-def _first_record(file: StoragePath) -> str:
-    record = ""
+def _first_record(file: StoragePath, source: str) -> str:
+    record, limit = "", csv.field_size_limit()
     with file.lines() as lines:
         for line in lines:
             record = f"{record}\n{line}" if record else line.removeprefix(BYTE_ORDER_MARK)
-            if record and record.count('"') % 2 == 0:
+            if record and not re.fullmatch(UNCLOSED, record):
                 return record
-            if len(record) > csv.field_size_limit():
+            if len(record) > limit:
                 break
+    if record:
+        complaint = f"has a quote in its header that is not closed within {limit} characters"
+        raise MalformedCsvError(f"{source} {complaint}.")
     return ""
 
 
@@ -217,10 +229,10 @@ def _body(path: StoragePath, header_line: str, pieces: int) -> DataFrame:
     lines = path.spark.read.text(path.pattern, lineSep="\n")
     records = _without_carriage_return(lines)
     is_header = F.col("record") == header_line
-    headers, odd_lines = records.agg(
-        F.count_if(is_header), F.count_if(F.expr(has_odd_quotes("record")))
+    headers, open_lines = records.agg(
+        F.count_if(is_header), F.count_if(F.expr(ends_quoted("record")))
     ).first()
-    if odd_lines:
+    if open_lines:
         records = _without_carriage_return(_regrouped(lines, path.name))
         headers = records.where(is_header).count()
     if headers < pieces:
@@ -239,11 +251,7 @@ def _without_carriage_return(lines: DataFrame) -> DataFrame:
 
 
 def _regrouped(lines: DataFrame, source: str) -> DataFrame:
-    """Join the lines of each record that spans several.
-
-    Such a record starts and ends with a line of odd quotes, so the k-th one in a file runs from odd
-    line 2k - 1 to odd line 2k.
-    """
+    """Join the lines of each record that spans several."""
     placed = materialize(
         project(
             lines,
@@ -251,18 +259,59 @@ def _regrouped(lines: DataFrame, source: str) -> DataFrame:
             piece="_metadata.file_name",
             block="_metadata.file_block_start",
             line="monotonically_increasing_id()",
-            odd=flag(has_odd_quotes("value")),
+            opens=ends_quoted("value"),
+            stays=ends_quoted("value", begins_quoted=True),
         )
     )
-    if not summarize(placed, "piece", odd="sum(odd)").where("odd % 2 = 1").isEmpty():
+    blocks = summarize(placed, "piece", "block", size="count(*)", last="max(line)")
+    shift = "sum(size) over (partition by piece order by block) - last"
+    shifts = broadcast_if_small(materialize(project(blocks, "piece", "block", shift=shift)))
+    numbered = placed.join(shifts, ["piece", "block"]).withColumn("line", F.expr("line + shift"))
+
+    # The k-th such record of a piece runs from its edge 2k - 1 to its edge 2k.
+    edges = OrderedGroups.of(materialize(_edges(numbered)), ["piece"], ["line"]).accumulate()
+    paired = extend(edges, number=f"({POSITION} + 1) div 2")
+    spans = summarize(paired, "piece", "number", first="min(line)", last="max(line)")
+    fragments = materialize(extend(spans, line="explode(sequence(first, last))"))
+    if not fragments.where("first = last").isEmpty():
         raise MalformedCsvError(f"{source} has unbalanced quotes.")
-    counted = OrderedGroups.of(placed, ["piece"], ["block", "line"]).accumulate({"odds": "odd"})
-    is_fragment = "odd = 1 or odds % 2 = 1"
+    fragments = broadcast_if_small(fragments.drop("first", "last"))
     joined = summarize(
-        extend(counted.where(is_fragment), record_number="(odds + 1) div 2"),
+        numbered.join(fragments, ["piece", "line"]),
         "piece",
-        "record_number",
-        value=r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')",
+        "number",
+        value=r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')",
+    )
+    whole = numbered.join(fragments, ["piece", "line"], "left_anti")
+    return stack([project(whole, "value"), materialize(project(joined, "value"))])
+
+
+def _edges(lines: DataFrame) -> DataFrame:
+    """The ``piece`` and ``line`` of each line that begins quoted and ends unquoted, or the reverse.
+
+    A line ``opens`` if it ends quoted after an unquoted beginning, and ``stays`` if it does after a
+    quoted one. Most change nothing. The others are chained within their input block, and the blocks
+    within their piece.
+    """
+    turns = project(lines.where("opens or not stays"), "piece", "block", "line", "opens", "stays")
+    turns = _chained(turns, "partition by piece, block order by line")
+    outcome = {name: f"max_by({name}, line)" for name in ("opens", "stays")}
+    in_piece = "partition by piece order by block"
+    blocks = _chained(summarize(turns, "piece", "block", **outcome), in_piece)
+    entered = project(blocks, "piece", "block", entered=f"lag(opens, 1, false) over ({in_piece})")
+    states = extend(turns.join(entered, ["piece", "block"]), quoted="if(entered, stays, opens)")
+    before = "coalesce(lag(quoted) over (partition by piece, block order by line), entered)"
+    return project(extend(states, before=before).where("quoted != before"), "piece", "line")
+
+
+def _chained(steps: DataFrame, window: str) -> DataFrame:
+    """Make ``opens`` and ``stays`` describe all steps of the window up to each one.
+
+    A step keeps the state, flips it, or sets it whatever it was.
+    """
+    flipped = extend(steps, flipped=f"count_if(opens and not stays) over ({window}) % 2 = 1")
+    last_set = f"last(if(opens = stays, opens != flipped, null), true) over ({window})"
+    states = {"opens": "false", "stays": "true"}
+    return flipped.withColumns(
+        {name: F.expr(f"ifnull({last_set}, {start}) != flipped") for name, start in states.items()}
     )
-    whole = counted.where(f"not ({is_fragment})")
-    return materialize(stack([project(whole, "value"), project(joined, "value")]))

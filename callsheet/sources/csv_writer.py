@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from callsheet.files import StoragePath
 from callsheet.functions.expressions import quoted
 from callsheet.functions.frames import project
-from callsheet.session import concurrently
-from callsheet.sources.csv_reader import BYTE_ORDER_MARK
+from callsheet.sources.csv_reader import BYTE_ORDER_MARK, PIECES_MARKER
+
+# Replaced exports are kept in this folder beside the current ones.
+EARLIER_EXPORTS = "_earlier"
 
 _DIALECT = {
     "header": True,
@@ -22,30 +26,25 @@ _DIALECT = {
 def write_csv(frame: DataFrame, folder: StoragePath) -> None:
     """Write a folder of pieces in parallel, each with a byte-order mark and the header.
 
-    An earlier export stays whole until the new one is written, then is replaced piece by piece.
-    If it had more pieces, those are left with only the header. No other file is touched.
+    The finished folder takes the place of an earlier export, be that a file or a folder, so no
+    reader sees old and new rows mixed. The earlier one is kept in ``EARLIER_EXPORTS``.
     """
-    with folder.working_folder() as working:
-        pieces = _written(frame, working / "pieces")
-        targets = [folder / f"part-{number:06}.csv" for number in range(len(pieces))]
-        concurrently(
-            frame.sparkSession,
-            lambda move: move[0].move_to(move[1], replace=True),
-            zip(pieces, targets, strict=True),
-        )
-        current = {target.name for target in targets}
-        outdated = [
-            piece
-            for piece in folder.data_files()
-            if piece.name.startswith("part-") and piece.name not in current
-        ]
-        if outdated:
-            header = BYTE_ORDER_MARK + _written(frame.limit(0), working / "header")[0].read_text()
-            for piece in outdated:
-                piece.write_text(header, replace=True)
-
-
-def _written(frame: DataFrame, path: StoragePath) -> list[StoragePath]:
+    with folder.parent.working_folder() as working:
+        draft = working / "pieces"
+        _write_pieces(frame, draft)
+        (draft / PIECES_MARKER).write_text("")
+        earlier = folder.parent / EARLIER_EXPORTS / f"{folder.name}-{uuid4().hex[:16]}"
+        try:
+            if folder.exists():
+                earlier.parent.make_folder()
+                folder.move_to(earlier)
+            draft.move_to(folder)
+        finally:
+            if earlier.exists() and not folder.exists():
+                earlier.move_to(folder)
+
+
+def _write_pieces(frame: DataFrame, path: StoragePath) -> None:
     first, *others = frame.columns
     if any(character in first for character in ',"\r\n'):
         raise ValueError(f"Rename or move the first column, whose name needs quotes: {first}")
@@ -53,4 +52,3 @@ def _written(frame: DataFrame, path: StoragePath) -> list[StoragePath]:
     leading = quoted(first) if others else f"coalesce(string({quoted(first)}), '')"
     marked = project(frame, **{BYTE_ORDER_MARK + first: leading}, **{n: quoted(n) for n in others})
     marked.write.options(**_DIALECT).csv(str(path))
-    return path.data_files()

@@ -15,9 +15,9 @@ from callsheet.plans.catalog import open_relations
 from callsheet.plans.load import load_declared, load_folder, load_order, profile_landing
 from callsheet.schemas import BUREAU_MONTHS
 from callsheet.sources.csv_reader import BYTE_ORDER_MARK, CsvTable, MalformedCsvError
-from callsheet.sources.csv_writer import write_csv
+from callsheet.sources.csv_writer import EARLIER_EXPORTS, write_csv
 from callsheet.sources.staging import MissingColumnsError
-from tests.support import assert_same_rows, frame, keyed, records, settings
+from tests.support import assert_same_rows, executed_plan, frame, keyed, records, settings
 
 JOB_FAILURES = (MalformedCsvError, PySparkException, Py4JJavaError)
 
@@ -51,6 +51,28 @@ def test_records_with_line_breaks_survive_being_read_in_many_splits(
         assert_same_rows(records(table.text()), rows)
 
 
+def test_a_quote_within_an_unquoted_field_is_ordinary_text(spark, tmp_path):
+    lines = ['1,32" tv', "2,ok", '3,40" tv']
+    table = read(spark, tmp_path, "\n".join(['id,size in "', *lines]))
+    assert sorted(map(tuple, table.typed().collect())) == [(1, '32" tv'), (2, "ok"), (3, '40" tv')]
+
+
+def test_stray_quotes_and_line_breaks_together_are_read_as_python_reads_them(spark, tmp_path):
+    chance = random.Random(5)
+    over_several_splits = '"' + "z\n" * 300 + '"'
+    fields = ["x", 'a"', 'a""b"', '"\n"', '"a\n\nb,c\n"', '",\n"""', '"""\n,"', over_several_splits]
+    content = "\n".join(["a,b,c", *(",".join(chance.choices(fields, k=3)) for _ in range(60))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = records(read(spark, tmp_path, content).text())
+    assert_same_rows(found, list(csv.DictReader(io.StringIO(content))))
+
+
+def test_one_quoted_line_break_does_not_shuffle_the_other_lines(spark, tmp_path):
+    table = read(spark, tmp_path, 'a,b\n1,"two\nlines"\n' + "2,plain\n" * 500)
+    assert "hashpartitioning" not in executed_plan(table.records)
+    assert table.records.count() == 501
+
+
 def test_short_records_are_padded_empty_ones_skipped_and_header_echoes_kept(spark, tmp_path):
     table = read(spark, tmp_path, '\n"a",b\n1\n\n"a",b\n,\n2,3')
     rows = [("1", None), ("a", "b"), (None, None), ("2", "3")]
@@ -127,11 +149,12 @@ def test_repeated_and_blank_titles_get_distinct_names(spark, tmp_path):
     assert records(table.typed()) == [{"a": 1, "A.1": 2, "Unnamed: 2": 3, "a.b`c": 4}]
 
 
-def test_staging_files_load_first_and_the_rest_by_name():
+def test_staging_files_load_first_then_dictionaries_then_the_rest():
     names = ["z.csv", "My - File.csv", "POS_CASH_balance.csv", "bureau.csv", "x.CSV", "old/a.csv"]
-    assert load_order(names) == [
+    assert load_order([*names, "x_columns_description.csv"]) == [
         ("bureau.csv", "bureau"),
         ("POS_CASH_balance.csv", "pos_cash_balance"),
+        ("x_columns_description.csv", "x_columns_description"),
         ("My - File.csv", "my_file"),
         ("z.csv", "z"),
     ]
@@ -143,7 +166,9 @@ def test_a_folder_loads_all_or_nothing_and_a_rerun_doubles_nothing(spark, tmp_pa
         "_Late-Fees.csv": "fee\n1\n2\n3\n",
         "late_fees.csv": "fee\n9\n",
         "headed.csv": "a,b\n",
+        "notes 10:30.csv": "a\n1\n",
         "old.csv/bureau.csv": "a\n1\n",
+        "older.csv/part-1.csv": "a\n1\n",
         "log.txt": "a\n1\n",
     }
     data, warehouse = tmp_path / "data", tmp_path / "warehouse"
@@ -156,7 +181,8 @@ def test_a_folder_loads_all_or_nothing_and_a_rerun_doubles_nothing(spark, tmp_pa
         ("headed.csv", "headed", 1, 0, 2),
         ("_Late-Fees.csv", "late_fees", 2, 3, 1),
         ("late_fees.csv", "late_fees", 3, 1, 1),
-        ("Notes [Q3] 100%.csv", "notes_q3_100", 4, 2, 2),
+        ("notes 10:30.csv", "notes_10_30", 4, 1, 1),
+        ("Notes [Q3] 100%.csv", "notes_q3_100", 5, 2, 2),
     ]
     (data / "late_fees.csv").write_text("fee\n5\n")
     (data / "headed.csv").write_text("a,b\n1,2,3\n")
@@ -173,6 +199,26 @@ def test_an_empty_folder_loads_nothing(spark, tmp_path):
     assert load_folder(spark, tmp_path, tmp_path / "warehouse").count() == 0
 
 
+def test_a_missing_folder_or_a_nameless_file_fails_before_anything_is_written(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        load_folder(spark, tmp_path / "mistyped", tmp_path / "warehouse")
+    for name in ("---.csv", "bureau.csv"):
+        (tmp_path / name).write_text("a\n1\n")
+    with pytest.raises(ValueError, match="---.csv"):
+        load_folder(spark, tmp_path, tmp_path / "warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
+@pytest.mark.parametrize("name", ["_notes.csv", "notes: [].csv", "notes:.csv"])
+def test_marked_pieces_load_as_one_file_and_named_columns_stay_text(spark, tmp_path, name):
+    rows = [{"Note": "007", "day": "20210105"}, {"Note": None, "day": None}]
+    written = frame(spark, "Note string, day string", rows).repartition(2)
+    write_csv(written, StoragePath(spark, tmp_path / "data" / "notes.csv"))
+    (tmp_path / "data" / "notes.csv").rename(tmp_path / "data" / name)
+    load_folder(spark, tmp_path / "data", tmp_path / "warehouse", text_columns=["note", "DAY"])
+    assert_same_rows(records(open_relations(spark, tmp_path / "warehouse")["notes"]), rows)
+
+
 def test_a_delivery_can_be_profiled_in_its_landing_tables(spark):
     files = [("A.csv", "old"), ("a.csv", f"{BYTE_ORDER_MARK}Id,Paid On"), ("b.txt", "c")]
     lines = [("a.csv", "1,x"), ("a.csv", ""), ("a.csv", "2"), ("A.csv", "1"), ("b.txt", '"')]
@@ -202,11 +248,36 @@ def test_an_export_keeps_every_value_and_replaces_a_larger_one(spark, tmp_path):
     assert_same_rows(exported_rows(folder), rows)
     assert_same_rows(records(CsvTable.read(StoragePath(spark, folder)).text()), rows)
 
-    (folder / "_readme").write_text("not part of the export")
     write_csv(frame(spark, schema, rows[:2]).coalesce(1), StoragePath(spark, folder))
     assert_same_rows(exported_rows(folder), rows[:2])
     assert_same_rows(records(CsvTable.read(StoragePath(spark, folder)).text()), rows[:2])
-    assert (folder / "_readme").exists()
+    (earlier,) = (tmp_path / EARLIER_EXPORTS).iterdir()
+    assert_same_rows(exported_rows(earlier), rows)
+
+
+def test_an_export_replaces_an_earlier_one_that_is_a_single_file(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("id\nold\n")
+    write_csv(spark.range(1), StoragePath(spark, tmp_path / "ids.csv"))
+    assert exported_rows(tmp_path / "ids.csv") == [{"id": "0"}]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3])
+def test_a_stopped_export_never_shows_mixed_rows(spark, tmp_path, monkeypatch, stop_at):
+    folder, move, moves = tmp_path / "ids.csv", StoragePath.move_to, []
+    write_csv(spark.range(0, 40, 1, 4), StoragePath(spark, folder))
+    old = exported_rows(folder)
+
+    def stopping(path, target, **options):
+        moves.append(target)
+        assert_same_rows(exported_rows(folder), old if folder.exists() else [])
+        if len(moves) == stop_at:
+            raise KeyboardInterrupt
+        move(path, target, **options)
+
+    monkeypatch.setattr(StoragePath, "move_to", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        write_csv(spark.range(100, 140, 1, 4), StoragePath(spark, folder))
+    assert_same_rows(exported_rows(folder), old)
 
 
 @pytest.mark.parametrize("rows", [[], [(None,), (1.5,)]])
