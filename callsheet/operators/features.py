@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.frames import extend, project
+from callsheet.functions.frames import extend, look_up, project
 from callsheet.operators.rules import (
     EVER_LATE,
     EXPOSURE,
@@ -31,13 +31,14 @@ def in_collections_scope(
 ) -> DataFrame:
     """The accounts of ever-late customers, with their repayment behaviour and other histories.
 
-    A missing history stays null. Every side is already partitioned by customer, so the joins add no
-    shuffle, and Spark drops a history altogether when none of its columns is used.
+    A missing history stays null, and Spark drops one altogether when none of its columns is used.
+    The marts have a row per customer and are joined first, without a further shuffle. The accounts
+    come last, in one join that Spark can split for an id that was sent very often.
     """
-    accounts = accounts.join(behavior.where(EVER_LATE), CUSTOMER)
+    customers = behavior.where(EVER_LATE)
     for history in histories:
-        accounts = accounts.join(history, CUSTOMER, "left")
-    return accounts
+        customers = customers.join(history, CUSTOMER, "left")
+    return look_up(accounts, customers, CUSTOMER, "inner")
 
 
 def with_rules(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

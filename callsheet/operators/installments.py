@@ -134,7 +134,7 @@ def payment_ledger(
     """One fixed-size row per customer, from which all repayment behaviour follows.
 
     It holds running totals, the last few payments and the highest ``delivery`` number seen. Passing
-    an earlier ledger as ``carried`` updates the customers that the payments touch to what all their
+    the earlier ledger rows of the paying customers as ``carried`` updates them to what all their
     payments together would have given, in whatever order they arrived.
 
     Payments without a customer id form one anonymous customer. Leaving it out lets the ledger stay
@@ -144,8 +144,6 @@ def payment_ledger(
         payments = payments.where(f"{CUSTOMER} is not null")
     entries, candidates = _ledger_entries(payments, delivery), project(payments, *PAYMENTS.types)
     if carried is not None:
-        touched = project(payments, _payer=CUSTOMER).distinct()
-        carried = carried.join(touched, F.expr(f"{CUSTOMER} <=> _payer"), "left_semi")
         entries = stack([entries, project(carried, CUSTOMER, *_LEDGER)])
         candidates = stack([candidates, carried.selectExpr("inline(last_payments)")])
     recent = _recent_payments(candidates, policy).withColumnRenamed(CUSTOMER, "_payer")

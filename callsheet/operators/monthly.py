@@ -27,6 +27,8 @@ from callsheet.schemas import (
 )
 
 MONTH_INDEX = "snapshot_month_index"
+# What a customer-month needs beside the snapshot's columns to take in further statements.
+MERGE_COLUMNS = ("dpd_amount_sum", "source_bits")
 
 _AMOUNTS = ("balance_amount", "payment_amount", "future_installment_count", "dpd_amount")
 
@@ -84,15 +86,21 @@ def account_owners(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def statements_of(statements: Mapping[str, DataFrame], account: str) -> DataFrame:
+    """The statements that carry one kind of account id, in the common shape."""
+    sources = [name for name in STATEMENT_TABLES if account in STAGING_TABLES[name].parents]
+    return stack(_in_common_shape(statements[name], name, account) for name in sources)
+
+
 def owned_statements(
     statements: Mapping[str, DataFrame], owners: Mapping[str, DataFrame]
 ) -> DataFrame:
     """All three kinds of statement in one shape, with their owners. Orphans drop out.
 
-    The statements may be streams. Shop loans and cards share a parent, and so one join.
+    Shop loans and cards share a parent, and so one join.
     """
     return stack(
-        _statements_of(statements, account).join(owners[account], account).drop(account)
+        statements_of(statements, account).join(owners[account], account).drop(account)
         for account in _ACCOUNT_TABLES
     )
 
@@ -100,7 +108,7 @@ def owned_statements(
 def statement_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per statement and parent row, under the parent's customer."""
     owners = {
-        account: project(tables[table], account, CUSTOMER)
+        account: project(tables[table], account, CUSTOMER).hint("merge")
         for account, table in _ACCOUNT_TABLES.items()
     }
     rows = extend(owned_statements(tables, owners), overdue_flag="stress_flag")
@@ -110,7 +118,12 @@ def statement_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def monthly_snapshot(statements: DataFrame) -> DataFrame:
-    """One row per customer and month, from owned statements. Also valid on a stream."""
+    """One row per customer and month, from owned statements."""
+    return month_ledger(statements).drop(*MERGE_COLUMNS)
+
+
+def month_ledger(statements: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The snapshot with its ``MERGE_COLUMNS``, on top of the ``carried`` rows of an earlier one."""
     source_bit = first_match(
         *(
             (f"snapshot_source = {literal(name)}", 1 << bit)
@@ -118,28 +131,35 @@ def monthly_snapshot(statements: DataFrame) -> DataFrame:
         ),
         otherwise=0,
     )
+    sums = {
+        "snapshot_event_count": "copies",
+        "stress_flag_count": "stress_flag * copies",
+        **{f"{amount}_sum": f"{amount} * copies" for amount in _AMOUNTS},
+    }
+    key = (CUSTOMER, MONTH_INDEX)
+    entries = project(statements, *key, **sums, source_bits=source_bit, dpd_amount_max="dpd_amount")
+    if carried is not None:
+        entries = stack([entries, project(carried, *entries.columns)])
 
-    def total(measure: str) -> str:
-        return f"sum({measure} * copies)"
-
-    def mean(measure: str) -> str:
-        return f"{total(measure)} / sum(copies)"
+    def mean(amount: str) -> str:
+        return f"sum({amount}_sum) / sum(snapshot_event_count)"
 
     return summarize(
-        statements,
-        CUSTOMER,
-        MONTH_INDEX,
-        snapshot_event_count="sum(copies)",
-        source_diversity_count=f"bigint(bit_count(bit_or({source_bit})))",
-        stress_flag_count=total("stress_flag"),
-        overdue_flag_count=total("stress_flag"),
-        balance_amount_sum=total("balance_amount"),
+        entries,
+        *key,
+        snapshot_event_count="sum(snapshot_event_count)",
+        source_diversity_count="bigint(bit_count(bit_or(source_bits)))",
+        stress_flag_count="sum(stress_flag_count)",
+        overdue_flag_count="sum(stress_flag_count)",
+        balance_amount_sum="sum(balance_amount_sum)",
         balance_amount_avg=mean("balance_amount"),
-        payment_amount_sum=total("payment_amount"),
+        payment_amount_sum="sum(payment_amount_sum)",
         payment_amount_avg=mean("payment_amount"),
-        future_installment_count_sum=total("future_installment_count"),
+        future_installment_count_sum="sum(future_installment_count_sum)",
         dpd_amount_avg=mean("dpd_amount"),
-        dpd_amount_max="max(dpd_amount)",
+        dpd_amount_max="max(dpd_amount_max)",
+        dpd_amount_sum="sum(dpd_amount_sum)",
+        source_bits="bit_or(source_bits)",
     )
 
 
@@ -216,7 +236,7 @@ def recent_stress(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLI
     shuffle of statements, where the way through the snapshot takes three.
     """
     owned = stack(
-        _month_blocks(_statements_of(tables, account), account, "stress_flag = 1")
+        _month_blocks(statements_of(tables, account), account, "stress_flag = 1")
         .join(project(tables[table], account, CUSTOMER), account)
         .drop(account)
         for account, table in _ACCOUNT_TABLES.items()
@@ -248,12 +268,6 @@ def _recent_marks(policy: Policy) -> str:
     return f"reverse({oldest_first})" if policy.recent_by_newest_month else oldest_first
 
 
-def _statements_of(statements: Mapping[str, DataFrame], account: str) -> DataFrame:
-    """The statements that carry one kind of account id, in the common shape."""
-    sources = [name for name in STATEMENT_TABLES if account in STAGING_TABLES[name].parents]
-    return stack(_in_common_shape(statements[name], name, account) for name in sources)
-
-
 def _in_common_shape(statements: DataFrame, source: str, account: str) -> DataFrame:
     fields = _STATEMENT_FIELDS[source]
     return project(

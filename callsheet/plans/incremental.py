@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.files import Location
-from callsheet.functions.frames import project
+from callsheet.functions.frames import key_filter, project
 from callsheet.operators.contact_queue import QUEUE_COLUMNS, rule_queue, valued_accounts
 from callsheet.operators.features import in_collections_scope, recovery_labels, with_rules
 from callsheet.operators.installments import payment_ledger, repayment_behavior
@@ -54,11 +54,13 @@ def apply_delivery(
         if "fact_installment" in refresh:
             raise ValueError("A full build has replaced the marts that the ledger belongs to.")
         refresh.keep_setting("policy of the deliveries", repr(policy))
-        accounts, *histories = (refresh[name] for name in (ACCOUNTS, *HISTORY_MARTS))
+        payments = conformed(payments, PAYMENTS)
+        of_payers = key_filter(payments, CUSTOMER)
+        fixed = (ACCOUNTS, *HISTORY_MARTS)
+        accounts, *histories = (refresh.rows_of(name, of_payers) for name in fixed)
 
-        touched = payment_ledger(
-            conformed(payments, PAYMENTS), policy, carried=refresh.get(LEDGER), delivery=delivery
-        )
+        carried = refresh.rows_of(LEDGER, of_payers) if LEDGER in refresh else None
+        touched = payment_ledger(payments, policy, carried=carried, delivery=delivery)
         behavior = repayment_behavior(refresh.upsert(LEDGER, touched, [CUSTOMER]))
         late_accounts = in_collections_scope(accounts, behavior, *histories)
         # A late payment is never taken back, so no customer ever has to leave the feature mart.

@@ -33,6 +33,7 @@ VIEW = "view"
 MAX_SEGMENTS = 16
 
 ViewFunction = Callable[[Mapping[str, DataFrame]], DataFrame]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class MissingRelationError(KeyError):
@@ -93,6 +94,10 @@ class Release(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, within=frozenset())
 
+    def rows_of(self, name: str, only_keys: Narrowing) -> DataFrame:
+        """Part of a table. The filter, which must go by key, acts before segments are merged."""
+        return self._read(name, frozenset(), only_keys)
+
     def sql(self, query: str) -> DataFrame:
         """Run one SELECT over the relations, without adding names to the session's catalog."""
         return self._query(query, within=frozenset())
@@ -112,7 +117,9 @@ class Release(Mapping[str, DataFrame]):
             for segment in self.entries[name].segments
         ]
 
-    def _read(self, name: str, within: frozenset[str]) -> DataFrame:
+    def _read(
+        self, name: str, within: frozenset[str], narrow: Narrowing | None = None
+    ) -> DataFrame:
         locations, entry = self.locations(name), self.entries[name]
         if entry.sql:
             return self._query(entry.sql, within | {name})
@@ -124,7 +131,8 @@ class Release(Mapping[str, DataFrame]):
             if not locations:
                 return empty_table(self.warehouse.spark, schema)
             reader = reader.schema(schema)
-        return _newest_rows([reader.parquet(path.pattern) for path in locations], entry.key)
+        segments = [reader.parquet(path.pattern) for path in locations]
+        return _newest_rows(list(map(narrow, segments)) if narrow else segments, entry.key)
 
     def _query(self, query: str, within: frozenset[str]) -> DataFrame:
         mentioned = sorted(set(re.findall(r"\w+", query.lower())) & self.entries.keys() - within)

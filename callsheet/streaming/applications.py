@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from callsheet.files import Location, StoragePath
-from callsheet.functions.frames import project
+from callsheet.functions.frames import empty_table, extend, key_filter, project
 from callsheet.models.bundle import SCORE, Model
 from callsheet.models.scoring import MODEL_PRIORITY, MODEL_VALUE, with_model_values
 from callsheet.operators.applicants import application_accounts
@@ -16,8 +16,8 @@ from callsheet.operators.features import in_collections_scope, with_rules
 from callsheet.plans.portfolio import HISTORY_MARTS
 from callsheet.policy import DEFAULT_POLICY, Policy
 from callsheet.schemas import CUSTOMER
-from callsheet.sources.warehouse import Warehouse
-from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, append_to
+from callsheet.sources.warehouse import Refresh, Warehouse
+from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, refresh_per_batch
 
 SCORES = "live_account_score"
 REQUIRED_MARTS = ("mart_installment_behavior", *HISTORY_MARTS)
@@ -34,11 +34,28 @@ def score_applications(
     """Append a score and a channel to ``SCORES`` for each application of an ever-late customer.
 
     ``marts`` holds the stored ``REQUIRED_MARTS``, usually as the current release of a warehouse.
+    They are cut to a batch's customers before they are joined. Each batch adds one folder of rows,
+    whose number is their ``batch`` column.
     """
     model = Model.load(StoragePath(warehouse.spark, model_path))
-    histories = (marts[name] for name in REQUIRED_MARTS)
-    late_accounts = in_collections_scope(application_accounts(applications), *histories)
-    features = with_rules(late_accounts, policy)
-    kept = (CUSTOMER, SCORE, MODEL_VALUE, MODEL_PRIORITY, "channel_recommendation")
-    scores = project(with_model_values(features, model, policy), *kept)
-    return append_to(scores, warehouse, SCORES, trigger)
+    histories = [marts[name] for name in REQUIRED_MARTS]
+    folder = warehouse.root / "streams" / SCORES / "rows"
+    folder.make_folder()
+
+    def scores(batch: DataFrame, histories: Iterable[DataFrame]) -> DataFrame:
+        features = with_rules(in_collections_scope(application_accounts(batch), *histories), policy)
+        kept = (CUSTOMER, SCORE, MODEL_VALUE, MODEL_PRIORITY, "channel_recommendation")
+        return project(with_model_values(features, model, policy), *kept)
+
+    def append(_: Refresh, batch: DataFrame, batch_id: int) -> None:
+        target = folder / f"batch={batch_id}"
+        if not target.exists():
+            with folder.working_folder() as working:
+                scored = scores(batch, map(key_filter(batch, CUSTOMER), histories))
+                scored.write.parquet(str(working / "rows"))
+                (working / "rows").move_to(target)
+
+    with warehouse.refresh() as first:
+        nothing = scores(empty_table(warehouse.spark, applications.schema), histories)
+        first.link(SCORES, folder, extend(nothing, batch="0L").schema)
+    return refresh_per_batch(applications, warehouse, SCORES, append, trigger)

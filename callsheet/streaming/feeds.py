@@ -6,7 +6,7 @@ apart. Starting a job again continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
 
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callsheet.files import Location, StoragePath
 from callsheet.schemas import TableSpec
+from callsheet.scratch import stored_briefly
 from callsheet.sources.staging import conformed
 from callsheet.sources.warehouse import Refresh, Warehouse
 
@@ -34,11 +35,11 @@ _STATE_SETTINGS = {
 
 
 def read_feed(
-    spark: SparkSession, inbox: Location, spec: TableSpec, files_per_batch: int = 1_000
+    spark: SparkSession, inbox: Location, spec: TableSpec, bytes_per_batch: int = 8 << 30
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream of one staging table."""
     reader = spark.readStream.schema(spec.schema).options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+        maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True
     )
     return conformed(reader.parquet(StoragePath(spark, inbox).pattern), spec)
 
@@ -55,17 +56,6 @@ def append_to(
     return _start(writer, warehouse, table, trigger)
 
 
-def upsert_into(
-    aggregate: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], trigger: Trigger
-) -> StreamingQuery:
-    """Store the groups that each batch changed. A replayed batch stores the same rows again."""
-    with warehouse.refresh() as refresh:
-        refresh.declare(table, aggregate.schema)
-    return refresh_per_batch(
-        aggregate, warehouse, table, lambda into, rows, _: into.upsert(table, rows, key), trigger
-    )
-
-
 def refresh_per_batch(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -73,11 +63,17 @@ def refresh_per_batch(
     apply: Callable[[Refresh, DataFrame, int], object],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Publish what ``apply(refresh, rows, batch_id)`` writes as one release per batch."""
+    """Publish what ``apply(refresh, rows, batch_id)`` writes as one release per batch.
+
+    The rows are stored first, so the stream computes them once however often they are used. The
+    release records the batch's number, and a batch that is replayed is not applied again.
+    """
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        with warehouse.refresh() as refresh:
-            apply(refresh, rows, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with stored_briefly(batch, warehouse.spark) as rows, warehouse.refresh() as refresh:
+            if batch_id > refresh.marks.get(table, -1):
+                apply(refresh, rows, batch_id)
+                refresh.marks[table] = batch_id
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, warehouse, table, trigger)

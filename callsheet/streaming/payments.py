@@ -5,14 +5,22 @@ Payments can be reported more than a year late and must still count, so there ar
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsheet.functions.expressions import literal, or_zero
-from callsheet.functions.frames import empty_table, extend, project, stack, summarize, unfold
+from callsheet.functions.frames import (
+    empty_table,
+    extend,
+    key_filter,
+    project,
+    stack,
+    summarize,
+    unfold,
+)
 from callsheet.operators import quality
 from callsheet.operators.installments import (
     EVENT_ATTRIBUTES,
@@ -24,14 +32,9 @@ from callsheet.operators.installments import (
 from callsheet.operators.rules import label_rules
 from callsheet.policy import DAYS_PER_MONTH, DEFAULT_POLICY, Policy
 from callsheet.schemas import CUSTOMER, INSTALLMENT_NUMBER, LOAN, PAYMENTS
+from callsheet.scratch import materialize
 from callsheet.sources.warehouse import Refresh, Warehouse
-from callsheet.streaming.feeds import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    append_to,
-    refresh_per_batch,
-    upsert_into,
-)
+from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, append_to, refresh_per_batch
 
 EVENTS = "live_collection_event"
 BEHAVIOR = "live_installment_behavior"
@@ -39,6 +42,21 @@ RECEIPTS = "live_receipts_by_period"
 QUALITY = "live_payment_quality"
 KEY_TALLIES = "live_payment_key_tally"
 
+_RUNNING_COUNTS = f"counts of {QUALITY}"
+# Each check of the payment feed, and what one tally adds to its count.
+_CHECKS = {
+    (quality.ROW_COUNTS, ()): "if(scope = 'feed', copies, 0)",
+    (quality.DUPLICATE_KEYS, PAYMENTS.key): "if(scope = 'key', 1, 0)",
+    **{
+        (group, (name,)): f"if(scope = {literal(name)} and {condition}, copies, 0)"
+        for name in PAYMENTS.parents
+        for group, condition in (
+            (quality.NULL_KEYS, f"{name} is null"),
+            (quality.ORPHAN_KEYS, "true"),
+        )
+    },
+}
+
 
 def append_collection_events(
     payments: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -65,10 +83,9 @@ def track_behavior(
         return extend(with_behavior(ledger), **label_rules(policy))
 
     def fold(refresh: Refresh, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > refresh.marks.get(BEHAVIOR, -1):
-            touched = payment_ledger(batch, policy, carried=refresh[BEHAVIOR], delivery=batch_id)
-            refresh.upsert(BEHAVIOR, described(touched), [CUSTOMER])
-            refresh.marks[BEHAVIOR] = batch_id
+        carried = refresh.rows_of(BEHAVIOR, key_filter(batch, CUSTOMER))
+        touched = payment_ledger(batch, policy, carried=carried, delivery=batch_id)
+        refresh.upsert(BEHAVIOR, described(touched), [CUSTOMER])
 
     with warehouse.refresh() as first:
         first.keep_setting(f"policy of {BEHAVIOR}", repr(policy))
@@ -86,21 +103,36 @@ def track_receipts(
     """
     # State compares keys byte by byte; adding 0 makes -0.0 and 0.0 the same key.
     comparable = project(payments, **{name: f"{name} + 0" for name in PAYMENTS.types})
-    received = comparable.where("days_entry_payment is not null").dropDuplicates()
-    placed = extend(
-        with_lateness(received),
-        period_start_day=f"{DAYS_PER_MONTH} * floor(days_entry_payment / {DAYS_PER_MONTH})",
-        **EVENT_ATTRIBUTES,
+    # Unlike dropDuplicates, an aggregation combines a flood of copies before the shuffle. A row is
+    # new if the first batch that held it is the latest; a batch keeps its time when replayed.
+    seen = summarize(
+        extend(comparable.where("days_entry_payment is not null"), batch="current_timestamp()"),
+        *PAYMENTS.types,
+        is_new="min(batch) = max(batch)",
     )
     key = ("period_start_day", "collection_age_bucket")
-    totals = summarize(
-        placed,
-        *key,
-        payment_count="count(*)",
-        amount_received=f"sum({or_zero('amt_payment')})",
-        max_late_days="max(late_days)",
+    entries = project(
+        with_lateness(seen.where("is_new")),
+        period_start_day=f"{DAYS_PER_MONTH} * floor(days_entry_payment / {DAYS_PER_MONTH})",
+        collection_age_bucket=EVENT_ATTRIBUTES["collection_age_bucket"],
+        payment_count="1L",
+        amount_received=or_zero("amt_payment"),
+        max_late_days="late_days",
     )
-    return upsert_into(totals, warehouse, RECEIPTS, key, trigger)
+
+    def add(refresh: Refresh, new: DataFrame, _: int) -> None:
+        totals = summarize(
+            stack([refresh[RECEIPTS], new]),
+            *key,
+            payment_count="sum(payment_count)",
+            amount_received="sum(amount_received)",
+            max_late_days="max(max_late_days)",
+        )
+        refresh.write(RECEIPTS, totals)
+
+    with warehouse.refresh() as first:
+        first.declare(RECEIPTS, entries.schema)
+    return refresh_per_batch(entries, warehouse, RECEIPTS, add, trigger)
 
 
 def track_quality(
@@ -114,6 +146,7 @@ def track_quality(
     One aggregation counts the rows under the whole feed, under each parent id and under each key.
     Only then are the ids that a batch touched looked up, so a dealer costs one lookup. Just the
     counts that the report needs go on to ``KEY_TALLIES``: the whole, the orphans and the repeats.
+    The report moves by the difference between a batch's tallies and those that they replace.
     """
     scopes = {"feed": (), "key": PAYMENTS.key, **{name: (name,) for name in PAYMENTS.parents}}
     identity = ("scope", *PAYMENTS.key)
@@ -123,39 +156,36 @@ def track_quality(
     )
     counted = summarize(unfold(payments, rows=entries), *identity, copies="count(*)")
     tallies = counted.where("scope != 'key' or copies > 1")
-    known = stack(
+    links = (
         project(parents[parent], link=literal(name), parent_id=name)
         for name, parent in PAYMENTS.parents.items()
-    ).distinct()
-    has_parent = F.expr(f"scope = link and coalesce({', '.join(PAYMENTS.parents)}) = parent_id")
+    )
+    known = materialize(stack(links).distinct())
+    sought = {"link": "scope", "parent_id": f"coalesce({', '.join(PAYMENTS.parents)})"}
+    has_parent = F.expr(" and ".join(f"{name} = {value}" for name, value in sought.items()))
 
     def update(refresh: Refresh, changed: DataFrame, _: int) -> None:
-        refresh.upsert(KEY_TALLIES, changed.join(known, has_parent, "left_anti"), identity)
-        refresh.write(QUALITY, _payment_checks(refresh[KEY_TALLIES]))
+        found = key_filter(project(changed, **sought), *sought)(known)
+        replaced = refresh.rows_of(KEY_TALLIES, key_filter(changed, *identity))
+        added = refresh.upsert(KEY_TALLIES, changed.join(found, has_parent, "left_anti"), identity)
+        signed = stack([extend(added, sign="1"), extend(replaced, sign="-1")])
+        steps = signed.selectExpr(*(or_zero(f"sum(sign * {part})") for part in _CHECKS.values()))
+        counts = refresh.marks.get(_RUNNING_COUNTS, [0] * len(_CHECKS))
+        counts = refresh.marks[_RUNNING_COUNTS] = list(map(sum, zip(counts, steps.first())))
+        refresh.write(QUALITY, _payment_checks(warehouse.spark, counts))
 
     with warehouse.refresh() as first:
         if QUALITY not in first:
-            first.write(QUALITY, _payment_checks(empty_table(warehouse.spark, tallies.schema)))
+            first.declare(KEY_TALLIES, tallies.schema)
+            first.write(QUALITY, _payment_checks(warehouse.spark, [0] * len(_CHECKS)))
     return refresh_per_batch(tallies, warehouse, QUALITY, update, trigger)
 
 
-def _payment_checks(tallies: DataFrame) -> DataFrame:
-    """The report from the stored tallies. Fault counts are null until a row has arrived."""
-    size = "sum(copies) filter (where scope = 'feed')"
-
-    def rows(condition: str) -> str:
-        return f"sum(if({condition}, copies, 0))"
-
-    counts = {
-        (quality.ROW_COUNTS, ()): or_zero(size),
-        (quality.DUPLICATE_KEYS, PAYMENTS.key): "count_if(scope = 'key')",
-    }
-    for name in PAYMENTS.parents:
-        counts[quality.NULL_KEYS, (name,)] = rows(f"scope = {literal(name)} and {name} is null")
-        counts[quality.ORPHAN_KEYS, (name,)] = rows(f"scope = {literal(name)}")
-    totals = summarize(tallies, counts=f"array({', '.join(counts.values())})")
-    lines = (
-        quality.check(group, PAYMENTS.name, key, f"counts[{place}]")
-        for place, (group, key) in enumerate(counts)
-    )
-    return quality.graded(unfold(totals, rows=lines))
+def _payment_checks(spark: SparkSession, counts: Sequence[int]) -> DataFrame:
+    """The report on the counts of ``_CHECKS``. Fault counts are null until a row has arrived."""
+    lines = []
+    for (group, key), count in zip(_CHECKS, counts, strict=True):
+        is_known = counts[0] or group in (quality.ROW_COUNTS, quality.DUPLICATE_KEYS)
+        figure = f"bigint({literal(count if is_known else None)})"
+        lines.append(quality.check(group, PAYMENTS.name, key, figure))
+    return quality.graded(unfold(spark.range(1), rows=lines))

@@ -7,19 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from callsheet.operators.monthly import (
-    MONTH_INDEX,
-    account_owners,
-    monthly_snapshot,
-    owned_statements,
-)
+from callsheet.functions.expressions import literal
+from callsheet.functions.frames import empty_table, extend, key_filter, stack
+from callsheet.operators.monthly import MONTH_INDEX, account_owners, month_ledger, statements_of
 from callsheet.schemas import CUSTOMER
-from callsheet.scratch import materialize
-from callsheet.sources.warehouse import Warehouse
-from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, upsert_into
+from callsheet.scratch import materialize, stored_briefly
+from callsheet.sources.warehouse import Refresh, Warehouse
+from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, refresh_per_batch
 
 SNAPSHOT = "live_monthly_snapshot"
 
+_ACCOUNT = ["account_kind", "account_id"]
+
 
 def track_monthly_snapshot(
     statements: Mapping[str, DataFrame],
@@ -30,8 +29,31 @@ def track_monthly_snapshot(
     """Keep the customer-months current in ``SNAPSHOT``, however late a statement arrives.
 
     Both mappings go by staging table name: three streams, and the two fixed tables of accounts.
-    The aggregation is the very one that the batch build runs.
+    The stored table is the state, since a stateful query could not split the join of a hot account.
     """
-    owners = {account: materialize(frame) for account, frame in account_owners(parents).items()}
-    snapshot = monthly_snapshot(owned_statements(statements, owners))
-    return upsert_into(snapshot, warehouse, SNAPSHOT, [CUSTOMER, MONTH_INDEX], trigger)
+    by_kind, key = account_owners(parents), (CUSTOMER, MONTH_INDEX)
+    owners = materialize(_by_account(by_kind))
+    feed = _by_account({kind: statements_of(statements, kind) for kind in by_kind})
+
+    def fold(refresh: Refresh, batch: DataFrame, _: int) -> None:
+        with stored_briefly(with_owners(batch, owners), warehouse.spark) as owned:
+            carried = refresh.rows_of(SNAPSHOT, key_filter(owned, *key))
+            refresh.upsert(SNAPSHOT, month_ledger(owned, carried), key)
+
+    with warehouse.refresh() as first:
+        nothing = empty_table(warehouse.spark, feed.schema).join(owners, _ACCOUNT)
+        first.declare(SNAPSHOT, month_ledger(nothing).schema)
+    return refresh_per_batch(feed, warehouse, SNAPSHOT, fold, trigger)
+
+
+def with_owners(batch: DataFrame, owners: DataFrame) -> DataFrame:
+    """A stored batch of statements beside their owners, of which only those needed are shuffled."""
+    return batch.join(key_filter(batch, *_ACCOUNT)(owners).hint("merge"), _ACCOUNT)
+
+
+def _by_account(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Frames under the name of their account id column, as one with the ``_ACCOUNT`` columns."""
+    return stack(
+        extend(rows, account_kind=literal(kind)).withColumnRenamed(kind, "account_id")
+        for kind, rows in frames.items()
+    )

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from callsheet import Portfolio
-from callsheet.functions.frames import look_up, project, summarize
+from callsheet import Policy, Portfolio
+from callsheet.functions.frames import extend, look_up, project, summarize
 from callsheet.operators import applicants, monthly
 from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
 from callsheet.queries.customers import CUSTOMER_LOAN_SQL
-from callsheet.schemas import BUREAU_MONTHS, STAGING_TABLES
+from callsheet.schemas import APPLICATIONS, BUREAU_MONTHS, PAYMENTS, STAGING_TABLES
+from callsheet.streaming.statements import with_owners
 from tests.support import assert_matches_sql, executed_plan, settings, write_staging
 
 
@@ -104,6 +106,35 @@ def test_the_statements_of_a_hot_account_are_split(spark, small_skew_limits):
     assert executed_plan(snapshot).count("skew=true") == 2
 
 
+def test_a_hot_account_in_a_streamed_batch_is_split(spark, small_skew_limits):
+    accounts = project(spark.range(60_000), "id", account_kind="string(id % 1)")
+    batch = extend(accounts, account_id="if(id % 3 = 0, 7, id)")
+    owners = accounts.withColumnRenamed("id", "account_id")
+    assert "skew=true" in executed_plan(with_owners(batch, owners))
+
+
+def test_statements_are_never_broadcast_however_small_they_look(spark, messy):
+    rows = monthly.statement_rows(Portfolio.at(spark, messy).staging)
+    assert "Broadcast" not in executed_plan(rows)
+
+
+def test_the_applications_of_a_hot_id_are_split(spark, small_skew_limits):
+    tables = hot_account_tables(spark)
+    for name in monthly.STATEMENT_TABLES:
+        tables[name] = tables[name].where(f"{STAGING_TABLES[name].key[0]} != 7")
+    late = tables[PAYMENTS.name].drop("days_entry_payment")
+    tables[PAYMENTS.name] = extend(late, days_entry_payment="days_instalment + 9")
+    applications = tables[APPLICATIONS.name].withColumnRenamed("sk_id_curr", "id")
+    tables[APPLICATIONS.name] = extend(applications, sk_id_curr="if(id % 3 = 0, 7, id)")
+
+    policy = Policy(one_account_per_application=True)
+    features = Portfolio(spark, tables, policy).mart_model_features
+    placed = project(features, "sk_id_curr", content="hash(*)", task="spark_partition_id()")
+    assert "skew=true" in executed_plan(placed)
+    tasks = Counter(row.task for row in placed.collect() if row.sk_id_curr == 7)
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_the_parent_check_of_a_hot_account_is_split(spark, small_skew_limits):
     tables = hot_account_tables(spark)
     judged = with_outcomes(tables[BUREAU_MONTHS.name], BUREAU_MONTHS, tables)

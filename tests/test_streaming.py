@@ -8,10 +8,10 @@ from collections import defaultdict
 import pytest
 
 from callsheet import Policy, Portfolio
-from callsheet.functions.frames import project
+from callsheet.functions.frames import key_filter, project
 from callsheet.models.scorecard import STANDARD_SCORECARD
 from callsheet.models.scoring import with_model_values
-from callsheet.operators.monthly import STATEMENT_TABLES
+from callsheet.operators.monthly import MERGE_COLUMNS, STATEMENT_TABLES
 from callsheet.plans.catalog import open_warehouse
 from callsheet.queries import payments as stated
 from callsheet.queries.data_quality import VW_DATA_QUALITY_SUMMARY_SQL
@@ -22,7 +22,7 @@ from callsheet.scratch import materialize
 from callsheet.streaming import applications, payments, statements
 from callsheet.streaming.feeds import read_feed
 from tests import portfolios
-from tests.support import assert_matches_sql, assert_same_rows, records, write_table
+from tests.support import assert_matches_sql, assert_same_rows, records, rows_shuffled, write_table
 
 PAYMENT_CHECKS_SQL = f"from ({VW_DATA_QUALITY_SUMMARY_SQL}) where table_name = '{PAYMENTS.name}'"
 
@@ -103,7 +103,8 @@ def test_three_statement_feeds_make_one_snapshot(spark, stream, messy):
         lambda feeds, warehouse: statements.track_monthly_snapshot(feeds, parents, warehouse),
         STATEMENT_TABLES,
     )
-    assert_matches_sql(stored[statements.SNAPSHOT], FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
+    snapshot = stored[statements.SNAPSHOT].drop(*MERGE_COLUMNS)
+    assert_matches_sql(snapshot, FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
 
 
 def test_each_application_of_a_late_customer_is_scored_once(spark, stream, messy):
@@ -114,7 +115,7 @@ def test_each_application_of_a_late_customer_is_scored_once(spark, stream, messy
     def job(feeds, warehouse):
         return applications.score_applications(feeds[APPLICATIONS.name], marts, model, warehouse)
 
-    scores = stream(job, [APPLICATIONS.name])[applications.SCORES]
+    scores = stream(job, [APPLICATIONS.name])[applications.SCORES].drop("batch")
     in_batch = with_model_values(portfolio.mart_model_features, STANDARD_SCORECARD.model())
     assert_same_rows(records(scores), records(project(in_batch, *scores.columns)))
 
@@ -136,3 +137,35 @@ def test_jobs_share_a_warehouse_and_their_tables_exist_before_any_row(spark, emp
         assert stored[name].isEmpty()
     assert_matches_sql(stored[payments.QUALITY], PAYMENT_CHECKS_SQL, empty)
     assert spark.conf.getAll == before
+
+
+def test_a_batch_is_bounded_by_bytes_and_read_once(spark, tmp_path):
+    for turn in range(3):
+        rows = [portfolios.payment(turn, number) for number in range(10)]
+        write_table(tmp_path / "inbox" / f"{turn}.parquet", PAYMENTS.name, rows)
+    two_files = (tmp_path / "inbox" / "0.parquet").stat().st_size * 5 // 2
+    feed = read_feed(spark, tmp_path / "inbox", PAYMENTS, two_files)
+    job = payments.track_behavior(feed, open_warehouse(spark, tmp_path / "warehouse"))
+    job.awaitTermination()
+    assert [batch.numInputRows for batch in job.recentProgress] == [20, 10]
+
+
+def test_a_flood_of_one_payment_is_combined_before_the_shuffle(spark, tmp_path):
+    rows = [portfolios.payment(1, 1)] * 5_000 + [portfolios.payment(2, 1)]
+    write_table(tmp_path / "inbox" / "0.parquet", PAYMENTS.name, rows)
+    warehouse = open_warehouse(spark, tmp_path / "warehouse")
+    job = payments.track_receipts(read_feed(spark, tmp_path / "inbox", PAYMENTS), warehouse)
+    job.awaitTermination()
+    assert rows_shuffled(job._jsq.streamingQuery().lastExecution().executedPlan()) == 2
+    assert warehouse.current()[payments.RECEIPTS].first().payment_count == 2
+
+
+def test_a_small_batch_shuffles_only_its_own_part_of_a_stored_table(spark, tmp_path):
+    warehouse = open_warehouse(spark, tmp_path)
+    for version in range(3):
+        with warehouse.refresh() as refresh:
+            rows = project(spark.range(9_000 >> version), "id", version=str(version))
+            refresh.upsert("ledger", rows, ["id"])
+    part = warehouse.current().rows_of("ledger", key_filter(spark.range(0, 9_000, 4_000), "id"))
+    assert sorted(part.collect()) == [(0, 2), (4_000, 1), (8_000, 0)]
+    assert rows_shuffled(part._jdf.queryExecution().executedPlan()) < 50
