@@ -11,20 +11,25 @@ from callsheet.schemas import BUREAU_MONTHS
 DIM_CUSTOMER_SQL = """
 select sk_id_curr,
        round(age, 1) as customer_age_years,
-       ['under_30', '30_39', '40_49', '50_59', '60_plus'][
-           5 - len([top for top in [30, 40, 50, 60] if age < top])] as customer_age_band,
+       case when age < 30 then 'under_30' when age < 40 then '30_39' when age < 50 then '40_49'
+            when age < 60 then '50_59' else '60_plus' end as customer_age_band,
        amt_income_total as customer_income_total,
-       ['income_low', 'income_mid', 'income_upper_mid', 'income_high'][
-           4 - len([top for top in [150000, 250000, 500000] if amt_income_total < top])
-       ] as customer_income_band,
+       case when amt_income_total < 150000 then 'income_low'
+            when amt_income_total < 250000 then 'income_mid'
+            when amt_income_total < 500000 then 'income_upper_mid'
+            else 'income_high' end as customer_income_band,
        if(jobless, null, round(tenure, 1)) as customer_employment_years,
-       if(jobless, 'missing', ['under_1', '1_3', '3_7', '7_plus'][
-           4 - len([top for top in [1, 3, 7] if tenure < top])]) as customer_employment_band,
-       coalesce(map {'M': 'male', 'F': 'female'}[code_gender], 'unknown') as customer_gender_band,
+       case when jobless then 'missing' when tenure < 1 then 'under_1' when tenure < 3 then '1_3'
+            when tenure < 7 then '3_7' else '7_plus' end as customer_employment_band,
+       case code_gender when 'M' then 'male' when 'F' then 'female' else 'unknown' end
+           as customer_gender_band,
        cnt_children as customer_children_count,
        cnt_fam_members as customer_family_members_count,
-       columns('^name_(education_type|family_status|housing_type)$') as 'customer_\\1',
-       if(columns('^flag_(own_car|own_realty)$') = 'Y', 1, 0)::bigint as 'customer_\\1_flag',
+       name_education_type as customer_education_type,
+       name_family_status as customer_family_status,
+       name_housing_type as customer_housing_type,
+       if(flag_own_car = 'Y', 1, 0)::bigint as customer_own_car_flag,
+       if(flag_own_realty = 'Y', 1, 0)::bigint as customer_own_realty_flag,
        region_rating_client as customer_region_rating_client,
        name_income_type as customer_income_type
 from (
@@ -46,9 +51,12 @@ select sk_id_curr, name_contract_type as loan_contract_type, amt_credit as loan_
        amt_credit / income as loan_credit_to_income_ratio,
        amt_annuity / income as loan_annuity_to_income_ratio,
        amt_goods_price / credit as loan_goods_to_credit_ratio,
-       columns('^name_(income_type|education_type|family_status|housing_type)$') as 'loan_\\1',
-       columns('^(name_type_suite|organization_type|occupation_type)$') as 'loan_\\1',
-       columns('^(.*_appr_process_start|region_rating_client)$') as 'loan_\\1',
+       name_type_suite as loan_name_type_suite, name_income_type as loan_income_type,
+       name_education_type as loan_education_type, name_family_status as loan_family_status,
+       name_housing_type as loan_housing_type, organization_type as loan_organization_type,
+       weekday_appr_process_start as loan_weekday_appr_process_start,
+       hour_appr_process_start as loan_hour_appr_process_start,
+       occupation_type as loan_occupation_type, region_rating_client as loan_region_rating_client,
        cnt_children as loan_children_count, cnt_fam_members as loan_family_members_count
 from (
     select *, if(amt_income_total > 0, amt_income_total, null) as income,
@@ -99,13 +107,15 @@ select sk_id_curr, count(*) as previous_application_count,
        count(*) filter (approved_flag = 1) as previous_approved_count,
        count(*) filter (refused_flag = 1) as previous_refused_count,
        avg(approved_flag) as previous_approval_ratio, avg(refused_flag) as previous_refusal_ratio,
-       avg(columns('^(credit_to_application|annuity_to_credit|down_payment).*_ratio$'))
-           as 'previous_avg_\\1_ratio',
+       avg(credit_to_application_ratio) as previous_avg_credit_to_application_ratio,
+       avg(annuity_to_credit_ratio) as previous_avg_annuity_to_credit_ratio,
+       avg(down_payment_to_application_ratio) as previous_avg_down_payment_ratio,
        min(decision_recency_days) as previous_recent_decision_days,
        avg(decision_recency_days) as previous_avg_decision_days,
        max(decision_recency_days) - previous_recent_decision_days as previous_decision_spread_days,
-       list_unique(list(columns('^name_(?:cash_loan_)?(purpose|contract_type|client_type)$')))
-           ::bigint as 'previous_\\1_count'
+       count(distinct name_cash_loan_purpose) as previous_purpose_count,
+       count(distinct name_contract_type) as previous_contract_type_count,
+       count(distinct name_client_type) as previous_client_type_count
 from ({FACT_PREVIOUS_LOAN_SQL})
 group by sk_id_curr
 """
@@ -154,13 +164,15 @@ select sk_id_curr, count(*) as bureau_account_count,
        bureau_overdue_count / bureau_account_count as bureau_overdue_ratio,
        max(overdue_days) as bureau_max_overdue_days, avg(overdue_days) as bureau_avg_overdue_days,
        sum(amt_credit_sum) as bureau_total_credit_sum,
-       sum(columns('^amt_credit_sum_(debt|overdue|limit)$')) as 'bureau_total_\\1_sum',
+       sum(amt_credit_sum_debt) as bureau_total_debt_sum,
+       sum(amt_credit_sum_overdue) as bureau_total_overdue_sum,
+       sum(amt_credit_sum_limit) as bureau_total_limit_sum,
        avg(debt_to_credit_ratio) as bureau_avg_debt_to_credit_ratio,
        sum(reported)::bigint as bureau_balance_month_count,
        sum(stressed)::bigint as bureau_balance_stress_months,
        sum(stressed) / greatest(sum(reported), 1) as bureau_balance_stress_ratio,
        max(latest_bureau_month) as bureau_latest_month_index,
-       list_unique(list(credit_type))::bigint as bureau_type_count
+       count(distinct credit_type) as bureau_type_count
 from (
     select * rename (credit_day_overdue as overdue_days, bureau_balance_month_count as reported,
                      bureau_balance_stress_months as stressed)

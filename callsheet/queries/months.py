@@ -39,10 +39,13 @@ def monthly_union(spark: SparkSession, staging: str) -> DataFrame:
 
 FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL = f"""
 select sk_id_curr, snapshot_month_index, count(*) as snapshot_event_count,
-       list_unique(list(snapshot_source))::bigint as source_diversity_count,
-       sum(columns('^.*_flag$'))::bigint as '\\0_count',
-       sum(columns('^(balance_amount|payment_amount|future_installment_count)$')) as '\\0_sum',
-       avg(columns('^.*_amount$')) as '\\0_avg',
+       count(distinct snapshot_source) as source_diversity_count,
+       sum(stress_flag)::bigint as stress_flag_count,
+       sum(overdue_flag)::bigint as overdue_flag_count,
+       sum(balance_amount) as balance_amount_sum, avg(balance_amount) as balance_amount_avg,
+       sum(payment_amount) as payment_amount_sum, avg(payment_amount) as payment_amount_avg,
+       sum(future_installment_count) as future_installment_count_sum,
+       avg(dpd_amount) as dpd_amount_avg,
        max(dpd_amount) as dpd_amount_max
 from ({MONTHLY_UNION_SQL})
 group by sk_id_curr, snapshot_month_index
@@ -56,8 +59,9 @@ def fact_account_monthly_snapshot(spark: SparkSession, staging: str) -> DataFram
 
 DIM_TIME_SQL = f"""
 select back as time_snapshot_month_index,
-       ['current', 'recent_1_3', 'recent_4_6', 'recent_7_12', 'historical_13_plus'][
-           5 - len([top for top in [0, 3, 6, 12] if back <= top])] as time_month_band,
+       case when back = 0 then 'current' when back <= 3 then 'recent_1_3'
+            when back <= 6 then 'recent_4_6' when back <= 12 then 'recent_7_12'
+            else 'historical_13_plus' end as time_month_band,
        if(back <= 3, 1, 0)::bigint as time_is_recent_flag,
        if(back <= 12, 1, 0)::bigint as time_is_within_year_flag
 from (select distinct snapshot_month_index as back from ({MONTHLY_UNION_SQL}))

@@ -36,23 +36,26 @@ PREVIEW_SIZE = 20
 
 # Reads the repayment and the monthly behaviour under the names "behavior" and "monthly".
 FEATURES_OF_BEHAVIOR_SQL = f"""
-select * exclude (level, rare, elsewhere, stress, reliable, reachable),
-       [0.76, 0.62, 0.42, 0.18][list_position(
-           [reliable and stress <= 0.25, level = 1 and stress <= 0.4, reachable, true], true
-       )]::double as recovery_propensity_baseline,
-       ['1_0_30', '2_31_60', '3_61_90', '4_90_plus'][level] as aging_bucket,
+select * exclude (worst, rare, elsewhere, stress, reliable, reachable),
+       case when reliable and stress <= 0.25 then 0.76 when worst <= 30 and stress <= 0.4 then 0.62
+            when reachable then 0.42 else 0.18 end::double as recovery_propensity_baseline,
+       case when worst <= 30 then '1_0_30' when worst <= 60 then '2_31_60'
+            when worst <= 90 then '3_61_90' else '4_90_plus' end as aging_bucket,
        if(reliable, 'watchlist', if(reachable, 'high risk', 'critical risk')) as risk_band,
-       if(rare, 'sms', ['call', 'call', 'field_visit', 'legal'][level]) as channel_recommendation,
-       ['frontline', 'priority', 'urgent', 'critical'][level] as queue_band,
+       case when rare then 'sms' when worst <= 60 then 'call'
+            when worst <= 90 then 'field_visit' else 'legal' end as channel_recommendation,
+       case when worst <= 30 then 'frontline' when worst <= 60 then 'priority'
+            when worst <= 90 then 'urgent' else 'critical' end as queue_band,
        coalesce(nullif(installment_outstanding_balance_proxy, 0), loan_amount, 0)
            as outstanding_balance_proxy,
-       ['amber', 'orange', 'red', 'red'][level] as severity_band
+       case when worst <= 30 then 'amber' when worst <= 60 then 'orange' else 'red' end
+           as severity_band
 from (
-    select *, least(ceil(installment_max_delay_days / 30), 4)::int as level,
+    select *, installment_max_delay_days as worst,
            installment_late_count * 10 <= installment_count as rare,
            ifnull(bureau_overdue_ratio, 0) as elsewhere,
            ifnull(monthly_recent_3_stress_rate, 0) as stress,
-           rare and elsewhere <= 0.1 as reliable, level <= 2 or elsewhere <= 0.25 as reachable
+           rare and elsewhere <= 0.1 as reliable, worst <= 60 or elsewhere <= 0.25 as reachable
     from ({CUSTOMER_LOAN_SQL})
     join behavior using (sk_id_curr)
     left join ({MART_BUREAU_HISTORY_SQL}) using (sk_id_curr)
@@ -76,7 +79,7 @@ def mart_model_features(spark: SparkSession, staging: str) -> DataFrame:
 
 ACCOUNT_TREATMENT_RULES_SQL = f"""
 select sk_id_curr, recovery_propensity_baseline, aging_bucket, channel_recommendation,
-       outstanding_balance_proxy, columns('^(risk|queue|severity)_band$')
+       outstanding_balance_proxy, risk_band, queue_band, severity_band
 from ({MART_MODEL_FEATURES_SQL})
 """
 
@@ -88,8 +91,8 @@ def account_treatment_rules(spark: SparkSession, staging: str) -> DataFrame:
 
 
 MART_DELINQUENCY_AGING_SQL = f"""
-select sk_id_curr, columns('^installment_(max_delay_days|late_count|late_ratio)$'), aging_bucket,
-       severity_band, outstanding_balance_proxy, recovery_propensity_baseline,
+select sk_id_curr, installment_max_delay_days, installment_late_count, installment_late_ratio,
+       aging_bucket, severity_band, outstanding_balance_proxy, recovery_propensity_baseline,
        aging_bucket[3:] as aging_bucket_label, aging_bucket[1]::bigint + 1 as aging_bucket_rank
 from ({MART_MODEL_FEATURES_SQL})
 """
@@ -159,12 +162,13 @@ def approx_priority_deciles(spark: SparkSession, staging: str) -> DataFrame:
 
 
 MART_CONTACT_PRIORITY_SQL = f"""
-select sk_id_curr, columns('^priority_'), proxy_recovery_label, recovery_propensity_baseline,
-       expected_recovery_value_proxy, channel_recommendation, aging_bucket, next_best_action,
-       columns('^(risk|queue|severity|customer_age|customer_income)_band$'),
-       columns('^installment_(max_delay_days|late_count|outstanding_balance_proxy)$'),
-       columns('^monthly_.*stress_(rate|trend)$'), bureau_overdue_ratio, previous_approval_ratio,
-       columns('^loan_(contract_type|amount|annuity_amount)$')
+select sk_id_curr, priority_rank, priority_decile, proxy_recovery_label,
+       recovery_propensity_baseline, expected_recovery_value_proxy, priority_score_baseline,
+       risk_band, queue_band, channel_recommendation, aging_bucket, severity_band,
+       installment_max_delay_days, installment_late_count, installment_outstanding_balance_proxy,
+       monthly_recent_3_stress_rate, monthly_recent_6_stress_rate, monthly_recent_12_stress_rate,
+       monthly_stress_trend, bureau_overdue_ratio, previous_approval_ratio, customer_age_band,
+       customer_income_band, loan_contract_type, loan_amount, loan_annuity_amount, next_best_action
 from ({RULE_RANKED_ACCOUNTS_SQL})
 """
 
@@ -228,7 +232,8 @@ def recency_corrected_queue(spark: SparkSession, staging: str) -> DataFrame:
 
 PROSPECT_MEASURES_SQL = """
 count(*) as account_count, sum(worth) as expected_recovery_value,
-avg(columns('^(recovery_propensity|priority_score)_baseline$')) as 'avg_\\1'
+avg(recovery_propensity_baseline) as avg_recovery_propensity,
+avg(priority_score_baseline) as avg_priority_score
 """
 
 VW_KPI_SUMMARY_SQL = f"""
