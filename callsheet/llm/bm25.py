@@ -23,11 +23,12 @@ BLOCK_ENTRIES = 16
 
 
 def impacts(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """The ``impact`` of each ``term`` of each ``entry`` of ``words``: its share of the BM25 score."""
+    """For each ``entry`` of ``words``, each ``term`` and its ``impact``: its share of the score."""
     count, mean_length = entries.selectExpr("count(*)", "coalesce(avg(size(words)), 1D)").first()
     terms = project(entries, "entry", length="size(words)", term="explode(words)")
     postings = summarize(terms, "entry", "length", "term", uses="count(*)")
-    rarity = summarize(postings, "term", idf=f"ln(1 + ({count} - count(*) + .5D) / (count(*) + .5D))")
+    idf = f"ln(1 + ({count} - count(*) + .5D) / (count(*) + .5D))"
+    rarity = summarize(postings, "term", idf=idf)
     damping = f"{k1}D * (1 - {b}D + {b}D * length / {literal(mean_length)})"
     weight = f"idf * uses * ({k1}D + 1) / (uses + {damping})"
     weighted = extend(look_up(postings, rarity, "term"), weight=f"ceil({FULL_SCORE} * {weight})")

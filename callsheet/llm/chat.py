@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal
-from callsheet.functions.frames import extend, project, stack, summarize
-from callsheet.llm.frames import WHOLE_TEXT, broadcast_if_small, stored
+from callsheet.functions.frames import broadcast_if_small, extend, project, stack, summarize
+from callsheet.llm.frames import WHOLE_TEXT, stored
 from callsheet.operators.windows import GROUP_SIZE, POSITION, OrderedGroups
 
 MAX_TURNS = 1024
-MAX_BROADCAST_IDS = 1_000_000
 
 _TURN_ORDER = ("turn is null", "turn", "role", "text")
 
@@ -146,7 +145,7 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     long_ids = stored(project(sizes, long_id="conv_id"))
     if long_ids.isEmpty():
         return extend(rows, part="0L", n_parts="1L")
-    long_ids, is_long = broadcast_if_small(long_ids, MAX_BROADCAST_IDS), F.expr("conv_id <=> long_id")
+    long_ids, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
     long_rows = stored(rows.join(long_ids, is_long, "left_semi"))
     numbered = project(
         OrderedGroups.of(long_rows, ["conv_id"], _TURN_ORDER).accumulate(),
@@ -154,7 +153,8 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
         part=f"({POSITION} - 1) div {max_turns}",
         n_parts=f"({GROUP_SIZE} - 1) div {max_turns} + 1",
     )
-    return stack([extend(rows.join(long_ids, is_long, "left_anti"), part="0L", n_parts="1L"), numbered])
+    short_rows = rows.join(long_ids, is_long, "left_anti")
+    return stack([extend(short_rows, part="0L", n_parts="1L"), numbered])
 
 
 def _merged(turns: str) -> str:

@@ -50,8 +50,8 @@ class Training:
     """How a classifier is fitted.
 
     ``max_examples`` bounds the sample of labelled documents, drawn by a hash of their ids, whose
-    features are gathered for the fit. ``metadata`` holds SQL expressions over the documents, each
-    value of which is a feature.
+    features are gathered for the fit: a few kilobytes each, and 100 for the longest. ``metadata``
+    holds SQL expressions over the documents, each value of which is a feature.
     """
 
     metadata: tuple[str, ...] = ()
@@ -180,9 +180,9 @@ def fit_classifier(
         batch = random.integers(len(targets), size=training.batch_size)
         gradients = model.gradients(features.rows(batch), targets[batch])
         rate = training.learning_rate * math.cos(math.pi / 2 * step / training.steps)
-        for parameter, gradient, velocity, decay in zip(parameters, gradients, velocities, penalties):
+        for parameter, slope, velocity, decay in zip(parameters, gradients, velocities, penalties):
             velocity *= 0.9
-            velocity += gradient + decay * parameter
+            velocity += slope + decay * parameter
             parameter -= rate * velocity
     return model
 

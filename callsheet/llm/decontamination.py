@@ -65,7 +65,7 @@ def as_completions(items: DataFrame) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Add ``leaks``, the verified items in each text, and ``contaminated`` if there are any.
 
-    The benchmark has ``item_id``, ``question`` and ``answer``. A leak holds the id as text, the best
+    The benchmark has ``item_id``, ``question`` and ``answer``. A leak has the id as text, the best
     score of a passage and both overlaps, all from 0 to 1. Repeated items count once, null parts are
     empty, and null or empty documents have no leaks.
     """
@@ -98,7 +98,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
 
 def _items(benchmark: DataFrame, search: Search) -> DataFrame:
-    """The distinct items that are long enough, with the ``words`` of question and answer in a row."""
+    """The distinct items that are long enough, with the ``words`` of question and then answer."""
 
     def term_lists(texts: pa.Array) -> pa.ListArray:
         terms, codes, offsets = _terms(texts)
@@ -124,7 +124,8 @@ def _entries(items: DataFrame, search: Search) -> DataFrame:
     """Even pieces of the question and of the answer, or of both together if one is very short."""
     apart = f"least(question_words, size(words) - question_words) >= {search.entry_words // 3}"
     both = "array(slice(words, 1, question_words), slice(words, question_words + 1, size(words)))"
-    sides = items.selectExpr("item", f"posexplode(if({apart}, {both}, array(words))) as (side, words)")
+    side = f"posexplode(if({apart}, {both}, array(words))) as (side, words)"
+    sides = items.selectExpr("item", side)
     pieces = extend(sides, pieces=f"ceil(size(words) / {search.entry_words})").where("pieces > 0")
     start, end = (f"int({piece} * size(words) div pieces)" for piece in ("piece", "(piece + 1)"))
     return project(

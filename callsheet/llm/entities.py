@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 from random import Random
 
 import regex
@@ -151,6 +152,7 @@ KINDS = {
     "secret": Kind(
         r"""(?i:password|passwd|secret|token|api[_-]?key)["']? *"""
         r"""(?:= *["']?|: *["']|: *(?=[^\s"']*\d))\K[^\s"']{5,}[^\s"'.,;)]""",
+        _matches(r"(?:[\W_]*+[^\W_]){4}"),
         draw=_secret_like,
     ),
     "iban": Kind(
@@ -200,7 +202,7 @@ def mentions(text: str) -> Iterator[tuple[int, int, str]]:
     A person is recognised by a title or a listed given name, and then wherever else the text has a
     part of that name.
     """
-    found = [(name, match) for name, pattern in _PATTERNS.items() for match in pattern.finditer(text)]
+    found = [(name, match) for name in _PATTERNS for match in _PATTERNS[name].finditer(text)]
     names = {word.lower() for match in _FULL_NAME.finditer(text) for word in match.captures("word")}
     for match in _CAPITALIZED.finditer(text) if names else ():
         if match[0].lower() in names:
@@ -222,8 +224,8 @@ def proposal(key: bytes, entity: str, attempt: int) -> str:
         return f"{name}:{circle[circle.index(value) - 1]}"
     kind, random = KINDS[name], Random(hmac.digest(key, f"{attempt}:{entity}".encode(), "sha256"))
     start, end = regex.search(kind.varies, value).span()
-    while not kind.is_valid(fake := value[:start] + kind.draw(value[start:end], random) + value[end:]):
-        pass
+    draws = (value[:start] + kind.draw(value[start:end], random) + value[end:] for _ in count())
+    fake = next(filter(kind.is_valid, draws))
     filler = value[-1] if len(_alphabet(value[-1])) > 1 else "0"
     return f"{name}:{fake}{_lookalike(filler * (attempt - ATTEMPTS_IN_FORMAT + 1), random)}"
 

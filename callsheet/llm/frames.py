@@ -18,6 +18,8 @@ from callsheet.scratch import materialize, scratch_path
 
 # The text of a document as all operators read it.
 WHOLE_TEXT = "coalesce(make_valid_utf8(string(text)), '')"
+# A stretch of bytes in the text that has this ``document_key``.
+SPAN_SCHEMA = "document struct<id: long, text_hash: long>, start long, end long"
 
 BATCH_BYTES = 4 << 20
 
@@ -99,11 +101,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP_SETTING, earlier)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark stored rows for a broadcast join if they are few. More are joined by a shuffle."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
-
-
 def _unused_name() -> str:
     return f"_{uuid4().hex}"
 

@@ -107,7 +107,8 @@ class KatzModel:
             discounts = list(map(good_turing_discounts, tallies))
             freed = sum(r * n * (1 - discounts[0][r]) for r, n in sorted(tallies[0].items()))
             total = n_tokens + (not freed)
-            statistics = Statistics(n_texts, n_tokens, n_words, total, (freed or 1) / total, discounts)
+            unknown_chance = (freed or 1) / total
+            statistics = Statistics(n_texts, n_tokens, n_words, total, unknown_chance, discounts)
             (root / "statistics.json").write_text(json.dumps(asdict(statistics)))
 
             model = cls(spark, folder)
@@ -118,7 +119,8 @@ class KatzModel:
 
     def words(self) -> DataFrame:
         """The ``count`` and the ``discounted`` count of each token ``key``."""
-        return self._with_discounted(self._root.spark.read.parquet((self._root / "words").pattern), 1)
+        counted = self._root.spark.read.parquet((self._root / "words").pattern)
+        return self._with_discounted(counted, 1)
 
     def ngrams(self, n: int) -> DataFrame:
         """The ``count`` and the ``discounted`` count of each stored n-gram."""
@@ -153,21 +155,24 @@ class KatzModel:
         dealt = [map_batches(texts, partial(_deal_tokens, shared), PACKET_SCHEMA)]
         for kind, table in tables.items():
             dealt.append(map_batches(table, partial(_deal_rows, shared, kind), PACKET_SCHEMA))
-        schema = ", ".join(f"{name} long" for name in ("doc_id", "key", *_SUM_NAMES))
+        schema = ngrams.long_columns("doc_id", "key", *_SUM_NAMES)
         parts = map_batches(ngrams.in_shards(stack(dealt), shards), partial(_score, shared), schema)
         sums = summarize(parts, "doc_id", "key", **{name: f"sum({name})" for name in _SUM_NAMES})
         return self._with_rare_words(sums)
 
     def _with_discounted(self, rows: DataFrame, n: int) -> DataFrame:
         factors = ", ".join(map(literal, self.statistics.discounts[n - 1]))
-        return extend(rows, discounted=f"count * array({factors})[least(count, {MAX_DISCOUNTED + 1})]")
+        factor = f"array({factors})[least(count, {MAX_DISCOUNTED + 1})]"
+        return extend(rows, discounted=f"count * {factor}")
 
     def _backoff_weights(self, n: int, frequent: Broadcast[FrequentWords]) -> DataFrame:
-        """What a context's n-grams leave over, divided by what they leave in the shorter context."""
+        """What a context's n-grams leave over, divided by what they leave in the shorter one."""
         shorter_words, context = word_columns(n - 1), word_columns(n)[1:]
         if n == 2:
             word_id = arrow_function(
-                self._root.spark, lambda keys: pa.array(frequent.value.ids_of(keys.to_numpy())), "long"
+                self._root.spark,
+                lambda keys: pa.array(frequent.value.ids_of(keys.to_numpy())),
+                "long",
             )
             shorter = self.words().withColumn("w0", word_id("key"))
         else:
@@ -197,7 +202,8 @@ class KatzModel:
         least_count = self.statistics.n_tokens / min(8 * shards, MAX_HOT_NGRAMS)
         hot = self.ngrams(order).where(f"count >= {math.ceil(least_count)} and w0 > 0")
         placed = self.contexts(order).join(F.broadcast(hot), word_columns(order)[1:])
-        found = _matrix(project(placed, *word_columns(order), chance="discounted / total").toArrow())
+        chances = project(placed, *word_columns(order), chance="discounted / total")
+        found = _matrix(chances.toArrow())
         return _Table(found[:-1], found[-1].view(np.float64))
 
     def _with_rare_words(self, sums: DataFrame) -> DataFrame:
@@ -205,7 +211,8 @@ class KatzModel:
         statistics = self.statistics
         # Hashes are negative, so rows without a word match nothing and still spread over the join.
         sums = sums.withColumn("key", F.expr("coalesce(key, doc_id >>> 1)"))
-        chance = f"coalesce(discounted / {statistics.word_total}, {literal(statistics.unknown_chance)})"
+        unknown = literal(statistics.unknown_chance)
+        chance = f"coalesce(discounted / {statistics.word_total}, {unknown})"
 
         def log_sum(so_far: str, times: str, value: str) -> str:
             return f"sum({so_far} + {times} * bigint(rint(log10({value}) * {_PARTS}D))) / {_PARTS}D"
@@ -240,14 +247,14 @@ def good_turing_discounts(tally: Mapping[int, int]) -> list[float]:
 
 
 def _read_ngrams(root: StoragePath, order: int) -> DataFrame:
-    columns = [*word_columns(order), "count", "types", "order"]
-    schema = ", ".join(f"{name} long" for name in columns)
+    schema = ngrams.long_columns(*word_columns(order), "count", "types", "order")
     return root.spark.read.schema(schema).parquet((root / "ngrams").pattern)
 
 
 def _count_of_counts(words: DataFrame, longer: DataFrame, order: int) -> list[dict[int, int]]:
     """For each order, how many n-grams have each of the small counts."""
-    rows = stack([project(words, "count", order="1L", types="1L"), longer["count", "order", "types"]])
+    single = project(words, "count", order="1L", types="1L")
+    rows = stack([single, project(longer, *single.columns)])
     small = rows.where(f"count <= {MAX_DISCOUNTED + 1}")
     tallies = [{} for _ in range(order)]
     for n, count, types in summarize(small, "order", "count", types="sum(types)").collect():
@@ -277,9 +284,11 @@ class _Shared:
     hot_ngrams: _Table
     shards: int
 
-    def dealt(self, kind: int, matrix: np.ndarray, words: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-        """Packets by the words 0, 1 and 2 places back. Without one of the outer two, a column goes
-        to every cell of the grid that it could be needed in."""
+    def dealt(self, kind: int, matrix: np.ndarray, words: dict[int, np.ndarray]) -> pa.RecordBatch:
+        """Packets by the word 1 place back, and within its grid by those 0 and 2 places back.
+
+        A table row that lacks one of these two goes to every cell in which it could be needed.
+        """
         counts = np.where(words[1] < 0, 0, self.frequent.counts.take(words[1], mode="clip"))
         cells = 2.0 * self.shards * counts / max(self.statistics.n_tokens, 1)
         side = np.ceil(np.sqrt(cells)).astype(np.int64).clip(1, math.isqrt(self.shards))

@@ -53,7 +53,8 @@ class FrequentWords:
         for level, size in levels.collect():
             room -= size
             threshold = level if room >= 0 else threshold
-        chosen = words.where(f"count >= {threshold}").select("key", "count").toArrow().sort_by("key")
+        chosen = words.select("key", "count").where(f"count >= {threshold}").toArrow()
+        chosen = chosen.sort_by("key")
         counts = chosen["count"].to_numpy()
         by_count = np.argsort(-counts, kind="stable")
         ids = (by_count.argsort() + 1).astype(np.int32)
@@ -79,6 +80,11 @@ def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
+def long_columns(*names: str) -> str:
+    """The schema of so many 64-bit integer columns."""
+    return ", ".join(f"{name} long" for name in names)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """The ``count`` of each token ``key``. A-Z are lower-cased, and a text ends with one token."""
 
@@ -109,7 +115,7 @@ def count_ngrams(
                 yield packets(n, counted, ngram_keys(counted[:-1]) % shards)
 
     dealt = in_shards(map_batches(texts, deal, PACKET_SCHEMA), shards)
-    columns = ", ".join(f"{name} long" for name in ["order", *word_columns(order), "count", "types"])
+    columns = long_columns("order", *word_columns(order), "count", "types")
     return map_batches(dealt, partial(_add_up, order, min_count), columns)
 
 
@@ -168,7 +174,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The three low bytes of all values, one plane after the other, then the values that need more."""
+    """The three low bytes of all values, plane by plane, and then the values that need more."""
     values = matrix.ravel().view(np.uint64)
     planes = np.minimum(values, _ESCAPE).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
     stream, parts = compressor.compressobj(), [np.array(matrix.shape, "<i4").tobytes()]

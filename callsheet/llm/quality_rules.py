@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal
-from callsheet.functions.frames import extend, project, summarize
-from callsheet.llm.frames import WHOLE_TEXT, broadcast_if_small, stored
+from callsheet.functions.frames import broadcast_if_small, extend, project, summarize
+from callsheet.llm.frames import WHOLE_TEXT, stored
 
 MAX_BROADCAST_LANGUAGES = 10_000
 WINDOW_WORDS = 5

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.frames import extend, look_up, project, stack, summarize
 from callsheet.llm.arrays import offsets_of, run_offsets, text_bytes
 from callsheet.llm.frames import (
+    SPAN_SCHEMA,
     WHOLE_TEXT,
     Batches,
     document_key,
@@ -42,8 +43,6 @@ MIN_REPEAT_BYTES = 400
 # The suffixes of a bucket hold about so many bytes at most.
 BUCKET_BYTES = 10_000_000
 
-_SPAN_SCHEMA = "document struct<id: long, text_hash: long>, start long, end long"
-
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
     """Remove each byte that a string of ``min_bytes`` covers which also starts anywhere else.
@@ -55,7 +54,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> D
     """
     windows = Windows(min_bytes)
     texts = documents.select(document_key().alias("document"), F.expr(WHOLE_TEXT).alias("text"))
-    schema = f"{_SPAN_SCHEMA}, anchor long, gram long"
+    schema = f"{SPAN_SCHEMA}, anchor long, gram long"
     anchors = stored(map_batches(texts, partial(_anchored, windows), schema))
 
     forwards = _sorted_in_buckets(*_suspects(texts, anchors), windows, backwards=False)
@@ -107,7 +106,8 @@ def _suspects(texts: DataFrame, anchors: DataFrame) -> tuple[DataFrame, int]:
     anchors = anchors.where("gram is not null")
     recurring = summarize(anchors, "gram", uses="count(*)").where("uses > 1")
     suspects = look_up(anchors, recurring, "gram").where("uses is not null")
-    places = stored(summarize(suspects, "document", places="collect_set(struct(start, anchor, end))"))
+    listed = summarize(suspects, "document", places="collect_set(struct(start, anchor, end))")
+    places = stored(listed)
     segment = (
         "struct(at.start, substring(data, at.start + 1, at.anchor - at.start) as context,"
         " substring(data, at.anchor + 1, at.end - at.anchor) as suffix)"
@@ -123,7 +123,7 @@ def _sorted_in_buckets(
     """Repeated spans, which have no suffix, and what must be compared across the boundaries."""
     buckets = max(math.ceil(count * windows.length / BUCKET_BYTES), 1)
     ranged = segments.repartitionByRange(buckets, "suffix", F.xxhash64("document", "start"))
-    schema = f"{_SPAN_SCHEMA}, context binary, suffix binary"
+    schema = f"{SPAN_SCHEMA}, context binary, suffix binary"
     return stored(map_batches(ranged, partial(_compare_bucket, windows, backwards), schema))
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import extend, look_up, project, stack, summarize
@@ -72,7 +72,7 @@ def drop_near_duplicates(
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links that join the ``node`` values of the rows just as all pairs within the distance would."""
+    """Links that connect the rows' ``node`` values just as all pairs within the distance would."""
     cut = arrow_function(
         fingerprints.sparkSession, partial(_with_a_block_fixed, max_distance + 1), "array<long>"
     )
@@ -93,7 +93,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return map_batches(subtries, partial(_spanning_links, max_distance), LINK_SCHEMA)
 
 
-def _text_hash():
+def _text_hash() -> Column:
     return F.expr(f"xxhash64({WHOLE_TEXT})").alias("text_hash")
 
 

@@ -30,7 +30,7 @@ class Windows:
 
     @property
     def gram(self) -> int:
-        """The bytes that are hashed to choose an anchor: a power of two near a third of a window."""
+        """The bytes hashed to choose an anchor: a power of two near a third of a window."""
         return 1 << max((self.length // 3).bit_length() - 1, 3)
 
     def segments(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ names, which many people share, are instead permuted within their gender and scr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.frames import look_up, project, stack, summarize
 from callsheet.llm import entities
 from callsheet.llm.frames import (
+    SPAN_SCHEMA,
     WHOLE_TEXT,
     Batches,
     arrow_function,
@@ -29,9 +31,7 @@ from callsheet.llm.frames import (
     with_findings,
 )
 
-_MENTION_SCHEMA = (
-    "document struct<id: long, text_hash: long>, start long, end long, mention string, entity string"
-)
+_MENTION_SCHEMA = f"{SPAN_SCHEMA}, mention string, entity string"
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -51,20 +51,22 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     def rewrite(found: Column) -> dict[str, Column]:
         rewritten = spliced(found, lambda span: span.surrogate)
-        return {"text": F.when(F.size(found) > 0, rewritten).otherwise(F.col("text")), "replaced": found}
+        text = F.when(F.size(found) > 0, rewritten).otherwise(F.col("text"))
+        return {"text": text, "replaced": found}
 
     return with_findings(documents, edits, rewrite)
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """The ``surrogate`` of each distinct ``entity``. Of two that draw the same, the smaller wins."""
+    """The ``surrogate`` of each distinct ``entity``. Of two that draw alike, the smaller wins."""
     waiting = stored(mentions.select("entity").distinct())
     real = project(waiting.where("not startswith(entity, 'given_name:')"), surrogate="entity")
     settled = []
     for attempt in count():
         propose = partial(_each, partial(entities.proposal, key.encode(), attempt=attempt))
         surrogate = arrow_function(mentions.sparkSession, propose, "string")("entity")
-        claims = summarize(waiting.withColumn("surrogate", surrogate), "surrogate", entity="min(entity)")
+        drawn = waiting.withColumn("surrogate", surrogate)
+        claims = summarize(drawn, "surrogate", entity="min(entity)")
         taken = stack([real, *(rows.select("surrogate") for rows in settled)])
         settled.append(stored(claims.join(taken, "surrogate", "left_anti")))
         if settled[-1].count() == waiting.count():
@@ -72,7 +74,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         waiting = stored(waiting.join(settled[-1], "entity", "left_anti"))
 
 
-def _each(function, *columns: pa.Array) -> pa.Array:
+def _each(function: Callable[..., str], *columns: pa.Array) -> pa.Array:
     return pa.array(map(function, *(column.to_pylist() for column in columns)), pa.string())
 
 

@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callsheet.files import Location, StoragePath
-from callsheet.functions.frames import extend, project, summarize
+from callsheet.functions.frames import broadcast_if_small, extend, project, summarize
 from callsheet.llm.arrays import as_lists, list_offsets, offsets_of
-from callsheet.llm.frames import WHOLE_TEXT, broadcast_if_small, freeing_shuffles, map_batches
+from callsheet.llm.frames import WHOLE_TEXT, freeing_shuffles, map_batches
 from callsheet.llm.tokenizing import WordwiseEncoder, shared_tokenizer
 from callsheet.session import shuffle_width
 
-MAX_BROADCAST_SHARDS = 1_000_000
-
 _SHARD_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, token_ids array<int>"
 
 
@@ -90,11 +88,12 @@ def write_token_files(
             )
             written += len(ids)
 
+    n_shards = layout.shards or shuffle_width(spark)
     # Texts are smaller than their ids in a shuffle, so they are sorted before they are encoded.
     # Their first characters let a repeated id span shards without swelling the sampled bounds.
     ordered = (
         project(documents, doc_id="bigint(doc_id)", text=WHOLE_TEXT)
-        .repartitionByRange(layout.shards or shuffle_width(spark), "doc_id", F.expr("left(text, 16)"))
+        .repartitionByRange(n_shards, "doc_id", F.expr("left(text, 16)"))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
     )
@@ -121,7 +120,7 @@ def read_token_files(spark: SparkSession, folder: Location) -> DataFrame:
     """
     root = StoragePath(spark, folder)
     manifest = spark.read.orc((root / "manifest").pattern).select("shard", "tokens_before")
-    placed = _shards(root).join(broadcast_if_small(manifest, MAX_BROADCAST_SHARDS), "shard")
+    placed = _shards(root).join(broadcast_if_small(manifest), "shard")
     start = "tokens_before + shard_start as start"
     return placed.selectExpr("doc_id", start, "n_tokens", "token_ids")
 

@@ -34,17 +34,20 @@ def test_any_conversation_reads_back_exactly(spark, tiny_slices, max_turns):
     pieces = [*Template().controls, *"\\<|>[/s\n$ é", "<|im_", "</s", "\\<", "$1"]
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>\\"]
     texts = ["".join(random.choices(pieces, k=random.randrange(9))) for _ in range(300)]
+    ids = [*[None] * 20, *[0] * 60, *range(30)]
     turns = [
-        (random.choice([None, 0, 0, random.randrange(30)]), random.choice([None, *range(9)]), random.choice(roles), text)
+        (random.choice(ids), random.choice([None, *range(9)]), random.choice(roles), text)
         for text in [*texts, *ODD_TEXTS, "long " * 50_000]
     ]
     turns += turns[:20] + [(0, 1, "user", "flood")] * 60
     table = frame(spark, SCHEMA, turns).selectExpr("*", "1 as part", "2 as turns")
-    result = keyed(conversation_digests(format_conversations(table, max_turns=max_turns)), "conv_id")
+    formatted = format_conversations(table, max_turns=max_turns)
+    result = keyed(conversation_digests(formatted), "conv_id")
 
     assert result.keys() == {conv_id for conv_id, *_ in turns}
     for conv_id, row in result.items():
-        own = sorted((n is None, n, role or "", text or "") for c, n, role, text in turns if c == conv_id)
+        said = (turn[1:] for turn in turns if turn[0] == conv_id)
+        own = sorted((n is None, n, role or "", text or "") for n, role, text in said)
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         assert (row["n_turns"], row["loss_chars"]) == (len(own), len(loss))

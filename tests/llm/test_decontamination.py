@@ -24,7 +24,8 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold):
     index = BlockMaxIndex(*weights.nonzero(), weights[weights > 0])
     found = index.search(*np.tile(asked.nonzero(), 2), threshold)
     scores = asked @ weights
-    assert sorted(zip(*found)) == list(zip(*np.nonzero(scores >= threshold), scores[scores >= threshold]))
+    is_hit = scores >= threshold
+    assert sorted(zip(*found)) == list(zip(*is_hit.nonzero(), scores[is_hit]))
 
 
 def test_impacts_are_shares_of_the_bm25_score(spark):
@@ -64,7 +65,7 @@ def test_planted_items_are_found_and_nothing_else(spark, monkeypatch, index_word
         " ".join(whole[13].split()[:6]): {},
         whole[41]: {},
     }
-    texts = [f"{prose(random, 17 * n)} x {text} x {prose(random, 9)}" for n, text in enumerate(planted)]
+    texts = [f"{prose(random, 17 * n)} x {t} x {prose(random, 9)}" for n, t in enumerate(planted)]
     texts += [f"{prose(random, 40_000)} {whole[20]}", *ODD_TEXTS, prose(random, 3000)]
     expected = [*planted.values(), {"20": (1, 1)}, *[{}] * (len(ODD_TEXTS) + 1)]
 
@@ -80,4 +81,4 @@ def test_planted_items_are_found_and_nothing_else(spark, monkeypatch, index_word
 def test_a_single_text_is_read_as_a_completion(spark):
     items = frame(spark, "item_id bigint, text string", [(1, "a b\nc d e"), (2, None)])
     found = keyed(as_completions(items), "item_id")
-    assert [(row["question"], row["answer"]) for row in found.values()] == [("a b c", "d e"), ("", "")]
+    assert [tuple(row.values()) for row in found.values()] == [(1, "a b c", "d e"), (2, "", "")]

@@ -22,8 +22,9 @@ class PlainModel:
 
     def __init__(self, texts, order, min_count):
         self.order = order
-        self.counts = Counter(g[-n:] for t in texts for g in self.grams(t) for n in range(1, order + 1))
-        tallies = [Counter(c for g, c in self.counts.items() if len(g) == n) for n in range(order + 1)]
+        grams, orders = [gram for text in texts for gram in self.grams(text)], range(order + 1)
+        self.counts = Counter(gram[-n:] for gram in grams for n in orders[1:])
+        tallies = [Counter(c for gram, c in self.counts.items() if len(gram) == n) for n in orders]
         discounts = list(map(good_turing_discounts, tallies))
         self.seen, self.kept = Counter(), defaultdict(dict)
         for gram, count in self.counts.items():
@@ -51,12 +52,13 @@ class PlainModel:
 
 def zipf_texts(random, count):
     weights = [1 / rank for rank in range(1, len(CONTENT_WORDS) + 1)]
-    return [" ".join(random.choices(CONTENT_WORDS, weights, k=random.randrange(60))) for _ in range(count)]
+    sizes = random.choices(range(60), k=count)
+    return [" ".join(random.choices(CONTENT_WORDS, weights, k=size)) for size in sizes]
 
 
 def test_good_turing_discounts_by_hand():
     factors = good_turing_discounts({1: 120, 2: 40, 3: 20, 4: 30, 5: 4, 6: 2})
-    assert factors == pytest.approx([1, (80 / 120 - 0.1) / 0.9, (60 / 80 - 0.1) / 0.9, 1, (20 / 120 - 0.1) / 0.9, (12 / 20 - 0.1) / 0.9, 1])
+    assert factors == pytest.approx([1, 17 / 27, 13 / 18, 1, 2 / 27, 5 / 9, 1])
     assert good_turing_discounts({}) == good_turing_discounts({2: 5}) == [1] * 7
 
 
@@ -69,7 +71,8 @@ def test_scores_are_those_of_the_plain_model(spark, tmp_path, monkeypatch, order
     training = [*zipf_texts(random, 150), *ODD_TEXTS, "Again again " * 1000, *["one hot line"] * 99]
     texts = [*training, *zipf_texts(random, 40), "never seen AGAIN again again words"]
     model = KatzModel.fit(documents(spark, training), tmp_path, order, min_count)
-    result = keyed(model.score(documents(spark, texts).selectExpr("*", "1 as key", "2 as score")), "doc_id")
+    table = documents(spark, texts).selectExpr("*", "1 as key", "2 as score")
+    result = keyed(model.score(table), "doc_id")
 
     plain = PlainModel(training, order, min_count)
     smoothed_total = plain.seen[()] + len(plain.kept[()]) + 1
@@ -89,6 +92,6 @@ def test_scores_are_those_of_the_plain_model(spark, tmp_path, monkeypatch, order
 
 def test_a_stored_model_adds_up_rows_that_share_an_id(spark, tmp_path):
     KatzModel.fit(documents(spark, ["a b a b", "a b c"]), tmp_path)
-    rows = frame(spark, "doc_id bigint, text string", [(-1, "a b"), (2, "a b"), (2, "a b"), (None, "a b")])
+    rows = frame(spark, "doc_id bigint, text string", [(id_, "a b") for id_ in (-1, 2, 2, None)])
     result = keyed(KatzModel(spark, tmp_path).score(rows), "doc_id")
     assert result[2]["score"] == 2 * result[-1]["score"] == 2 * result[None]["score"] < 0

@@ -83,10 +83,11 @@ def fitted(spark):
     random = Random(10)
     labels = [int(random.random() < 0.7) for _ in range(400)]
     texts = [prose(random, random.randint(100, 400)) if good else junk(random) for good in labels]
-    table = documents(spark, texts + ODD_TEXTS).selectExpr("*", "doc_id % 3 as shelf", "'x' as label")
+    table = documents(spark, texts + ODD_TEXTS).selectExpr("*", "doc_id % 3 as shelf", "9 as label")
     given = [*enumerate(labels[:300]), (0, labels[0]), (None, 1), (301, None), (302, 7), (9999, 0)]
     training = Training(metadata=("shelf",), max_examples=250)
-    return fit_classifier(table, frame(spark, "doc_id bigint, label bigint", given), training), table, labels
+    model = fit_classifier(table, frame(spark, "doc_id bigint, label bigint", given), training)
+    return model, table, labels
 
 
 def test_the_classifier_is_right_on_held_out_documents(fitted):
@@ -102,9 +103,11 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs(fitted):
     model, *_ = fitted
     features = Features.of(pa.array([prose(Random(11), 40)]), pa.array([[17]]))
     x = dict(zip(features.slots, model.standardized(features).values))
-    pairs = sum(model.factors[:, i] @ model.factors[:, j] * x[i] * x[j] for i, j in combinations(x, 2))
+    vectors = model.factors.T
+    pairs = sum(vectors[i] @ vectors[j] * x[i] * x[j] for i, j in combinations(x, 2))
     assert abs(pairs) > 1e-6
-    assert model.margins(features) == pytest.approx(model.bias + model.weights[list(x)] @ list(x.values()) + pairs)
+    linear = sum(model.weights[slot] * value for slot, value in x.items())
+    assert model.margins(features) == pytest.approx(model.bias + linear + pairs, rel=1e-9)
 
 
 def test_gradients_match_finite_differences(fitted):

@@ -77,7 +77,8 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark):
 
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) as quality"
     model = queries.quality_model(documents, labels.selectExpr("doc_id", flipped))
-    assert all(row["score"] == scores[row["doc_id"]]["score"] for row in records(model.score(documents)))
+    for row in records(model.score(documents)):
+        assert row["score"] == scores[row["doc_id"]]["score"]
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark):
@@ -89,7 +90,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
         docs = stored(stage(spark, docs, folder))
         steps.append(keyed(docs, "doc_id"))
     raw, good, distinct, clean, private, encoded = steps
-    assert raw.keys() > good.keys() > distinct.keys() > clean.keys() == private.keys() == encoded.keys()
+    assert raw.keys() > good.keys() > distinct.keys() > clean.keys()
+    assert clean.keys() == private.keys() == encoded.keys()
     assert len({row["text"] for row in distinct.values()}) == len(distinct) > 0.7 * len(raw)
 
     items = [row["text"] for row in records(queries.table(spark, folder, "benchmark"))]

@@ -69,6 +69,6 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     one, two, three = (prose(Random(seed), 100) for seed in range(3))
     rows = [(1, one, 0), (1, one, 1), (1, two, 2), (None, three, 3), (None, None, 4)]
     table = frame(spark, "doc_id bigint, text string, start bigint", rows)
-    result = repeats.remove_repeats(table.selectExpr("*", "1 as kept", "2 as document", "3 as found"))
+    result = repeats.remove_repeats(table.selectExpr("*", "1 kept", "2 document", "3 found"))
     kept = [row["kept"].decode() for row in records(result.orderBy("start"))]
     assert kept == ["", "", two, three, ""]

@@ -68,7 +68,8 @@ def test_star_steps_resolve_chains_and_hubs_that_no_task_sees_whole(spark, monke
     monkeypatch.setattr(components, "map_batches", oriented)
     nodes = Random(6).sample(range(-500, 500), 100)
     links = [*zip(nodes[:15], nodes[1:16]), *((nodes[20], node) for node in nodes[21:90])] * 2
-    found = keyed(components.component_roots(frame(spark, "node bigint, root bigint", links)), "node")
+    table = frame(spark, "node bigint, root bigint", links)
+    found = keyed(components.component_roots(table), "node")
     roots = {node: found[node]["root"] if node in found else node for node in nodes}
     assert roots == smallest_reachable(nodes, links)
 

@@ -46,8 +46,9 @@ def test_any_text_gets_the_ids_of_the_library(name, module, monkeypatch):
 @pytest.mark.parametrize("name", FILES)
 def test_documents_encode_and_decode_as_in_the_library(spark, name):
     library = Tokenizer.from_file(str(tokenizer_file(name)))
-    rows = documents(spark, TEXTS).selectExpr("*", "'old' as token_ids", "1 as decoded", "2 as other")
-    result = keyed(bpe.decode(bpe.encode(rows, tokenizer_file(name)), tokenizer_file(name)), "doc_id")
+    rows = documents(spark, TEXTS).selectExpr("*", "'' as token_ids", "1 as decoded", "2 as other")
+    encoded = bpe.encode(rows, tokenizer_file(name))
+    result = keyed(bpe.decode(encoded, tokenizer_file(name)), "doc_id")
     for doc_id, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert result[doc_id]["token_ids"] == ids
@@ -99,8 +100,9 @@ def test_token_files_have_stripes_run_lengths_and_working_bloom_filters(spark, t
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     assert len(reader.getStripes()) > 1
     assert reader.getRowIndexStride() == 1000
-    assert {column.getKind().name() for column in list(footer.getColumnsList())[1:]} == {"DIRECT_V2"}
-    of_ids = {stream.getKind().name() for stream in footer.getStreamsList() if stream.getColumn() == 1}
+    _, *encodings = footer.getColumnsList()
+    assert {encoding.getKind().name() for encoding in encodings} == {"DIRECT_V2"}
+    of_ids = {each.getKind().name() for each in footer.getStreamsList() if each.getColumn() == 1}
     assert {"ROW_INDEX", "BLOOM_FILTER_UTF8"} <= of_ids
 
     def rows_scanned(doc_id):
@@ -110,4 +112,5 @@ def test_token_files_have_stripes_run_lengths_and_working_bloom_filters(spark, t
         return scan.metrics().apply("numOutputRows").value()
 
     assert (rows_scanned(5000), rows_scanned(5001)) == (1000, 0)
-    assert "EqualTo(doc_id,5000)" in executed_plan(read_token_files(spark, tmp_path).where("doc_id = 5000"))
+    one_document = read_token_files(spark, tmp_path).where("doc_id = 5000")
+    assert "EqualTo(doc_id,5000)" in executed_plan(one_document)
