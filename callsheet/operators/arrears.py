@@ -19,26 +19,37 @@ HISTORY_MONTHS = 96
 _VERSION = "num_instalment_version"
 
 
+def _decimal(amount: str) -> str:
+    """An amount as the decimal that it was written as; null if it is too large for one."""
+    return f"try_cast({amount} as decimal(28, 10))"
+
+
 def settled_installments(payments: DataFrame) -> DataFrame:
-    """One row per installment, from the distinct rows of its latest payment plan."""
+    """One row per installment, from the distinct rows of its latest payment plan.
+
+    Amounts are added and subtracted as decimals, so half a cent rounds away from zero.
+    """
     identified = project(payments, *PAYMENTS.types).where(
         " and ".join(f"{column} is not null" for column in PAYMENTS.key)
     )
+    paid = _decimal("amt_payment")
+    exact_sum = f"double(round(sum({paid}), 2))"
+    total = f"if(count({paid}) = count(amt_payment), {exact_sum}, round(sum(amt_payment), 2))"
     figures = {
         "payment_rows": "count(*)",
         "due_day": "min(days_instalment)",
         "last_paid_day": "max(days_entry_payment)",
         "amount_due": "max(amt_instalment)",
-        "amount_paid": f"round({or_zero('sum(amt_payment)')}, 2)",
+        "amount_paid": or_zero(total),
     }
     distinct = colocated(identified, *PAYMENTS.key).distinct()
     plans = summarize(distinct, *PAYMENTS.key, _VERSION, **figures)
     recency = f"coalesce({_VERSION}, double('-inf'))"
     of_latest_plan = {name: f"max_by({name}, {recency})" for name in figures}
     latest = summarize(plans, *PAYMENTS.key, **of_latest_plan)
-    return extend(
-        latest, shortfall="if(amount_due > amount_paid, round(amount_due - amount_paid, 2), 0D)"
-    )
+    exact_gap = f"double(round({_decimal('amount_due')} - {_decimal('amount_paid')}, 2))"
+    gap = f"coalesce({exact_gap}, round(amount_due - amount_paid, 2))"
+    return extend(latest, shortfall=f"if(amount_due > amount_paid, {gap}, 0D)")
 
 
 def open_arrears(installments: DataFrame) -> DataFrame:

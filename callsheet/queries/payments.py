@@ -148,8 +148,11 @@ def mart_recovery_labels(spark: SparkSession, staging: str) -> DataFrame:
 INSTALLMENT_SETTLEMENT_SQL = """
 select sk_id_curr, sk_id_prev, num_instalment_number, count(*) as payment_rows,
        min(days_instalment) as due_day, max(days_entry_payment) as last_paid_day,
-       max(amt_instalment) as amount_due, round(sum(ifnull(amt_payment, 0)), 2) as amount_paid,
-       greatest(round(amount_due - amount_paid, 2), 0) as shortfall
+       max(amt_instalment) as amount_due,
+       round(sum(ifnull(amt_payment, 0)::text::decimal(38, 10)), 2)::double as amount_paid,
+       greatest(
+           round(amount_due::text::decimal(38, 10) - amount_paid::text::decimal(38, 10), 2), 0
+       )::double as shortfall
 from (
     select *
     from (select distinct * from installments_payments)
