@@ -7,12 +7,12 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.expressions import quoted
-from callsheet.models.estimators import Estimator, Logistic
+from callsheet.models.estimators import FIT_PARTITIONS, Estimator, Logistic
 from callsheet.models.training import DEFAULT_CANDIDATES
 from callsheet.operators.contact_queue import RANK
 from callsheet.operators.quality import failing_checks, quality_report
@@ -27,7 +27,7 @@ from callsheet.plans.portfolio import Portfolio
 from callsheet.plans.run import STAGES, run_collections
 from callsheet.plans.score import score_warehouse
 from callsheet.plans.train import train_model, training_report
-from callsheet.plans.transfer import pull_tables, push_relation
+from callsheet.plans.transfer import publish_run, pull_tables, push_relation
 from callsheet.plans.validate import Validation, validate_warehouse
 from callsheet.policy import Policy
 from callsheet.queries.directory import QUERIES
@@ -40,9 +40,6 @@ from callsheet.streaming.jobs import JOB_NAMES, start_job
 
 SUCCESS, CHECKS_FAILED, UNFIT_INPUT = 0, 1, 2
 
-# Job reports have a line per file, table or check.
-_REPORT_LINES = 1_000
-
 _POLICY_SWITCHES = {
     "recent_by_due_day": "take the payments due last as the recent ones",
     "recent_by_newest_month": "take the newest months as the recent ones",
@@ -87,7 +84,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the candidate models and save the champion."""
-    contest = train_model(spark, args.warehouse, args.model, _candidates(args), args.exclude)
+    choices = {"exclude": args.exclude, "split_by_date": args.split_by_date}
+    contest = train_model(spark, args.warehouse, args.model, _candidates(args), **choices)
     _show(training_report(spark, contest))
 
 
@@ -115,6 +113,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
     locations = (args.data, args.warehouse, args.model, args.exports)
     choices = {"policy": _policy(args), "candidates": _candidates(args)}
     outcome = run_collections(spark, *locations, start_at=args.start_at, **choices)
+    if outcome.loaded is not None:
+        _show(outcome.loaded)
     _show(outcome.exports)
     return _verdict(spark, outcome.validation) if outcome.validation else SUCCESS
 
@@ -155,13 +155,21 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def push(spark: SparkSession, args: Namespace) -> None:
     """Replace a database table with a relation of the warehouse."""
-    sent = push_relation(spark, args.warehouse, args.relation, Database(args.url), args.table)
+    sent = push_relation(spark, args.warehouse, args.relation, _database(args), args.table)
     print(f"Sent {sent} rows.")
 
 
+def publish(spark: SparkSession, args: Namespace) -> int:
+    """Replace all relations of a built and scored warehouse in a database, in one step."""
+    publication = publish_run(spark, args.warehouse, args.model, _database(args))
+    _show(publication.relations)
+    print(json.dumps(asdict(publication.scoring), indent=2))
+    return _verdict(spark, publication.validation)
+
+
 def pull(spark: SparkSession, args: Namespace) -> None:
     """Copy database tables into the warehouse."""
-    _show(pull_tables(spark, Database(args.url), args.warehouse, args.tables))
+    _show(pull_tables(spark, _database(args), args.warehouse, args.tables))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -197,7 +205,9 @@ def _parser() -> ArgumentParser:
     add(export, "warehouse", "exports").add_argument(
         "--relations", nargs="+", default=DASHBOARD_RELATIONS
     )
-    add(pull, "url", "warehouse").add_argument("--tables", nargs="+", default=list(STAGING_TABLES))
+
+    pulling = add(pull, "url", "warehouse")
+    pulling.add_argument("--tables", nargs="+", default=list(STAGING_TABLES))
 
     building = add(build, "warehouse")
     building.add_argument("--staging", help="where the staging tables are, if not in the warehouse")
@@ -206,6 +216,7 @@ def _parser() -> ArgumentParser:
 
     training = add(train, "warehouse", "model")
     training.add_argument("--exclude", nargs="+", default=(), help="feature names or wildcards")
+    training.add_argument("--split-by-date", action="store_true", help="let a date column split")
 
     scoring = add(score, "warehouse", "model")
     scoring.add_argument("--features", default=FEATURES, help="the relation to score")
@@ -245,6 +256,10 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=about)
     for options in (training, running):
         options.add_argument("--no-boosting", action="store_true", help="skip the boosted trees")
+        options.add_argument("--fit-partitions", type=int, default=FIT_PARTITIONS)
+    for options in (pushing, pulling, add(publish, "warehouse", "model", "url")):
+        options.add_argument("--property", action="append", default=[], help="a JDBC name=value")
+        options.add_argument("--connections", type=int, default=Database.connections)
     return parser
 
 
@@ -253,15 +268,22 @@ def _policy(args: Namespace) -> Policy:
 
 
 def _candidates(args: Namespace) -> Sequence[Estimator]:
-    return [Logistic()] if args.no_boosting else DEFAULT_CANDIDATES
+    chosen = [Logistic()] if args.no_boosting else DEFAULT_CANDIDATES
+    return [replace(candidate, partitions=args.fit_partitions) for candidate in chosen]
+
+
+def _database(args: Namespace) -> Database:
+    properties = dict(setting.split("=", 1) for setting in args.property)
+    return Database(args.url, properties, args.connections)
 
 
 def _show(report: DataFrame) -> None:
-    report.show(_REPORT_LINES, truncate=False)
+    report.show(report.count(), truncate=False)
 
 
 def _verdict(spark: SparkSession, validation: Validation) -> int:
     for failure in validation.failed_quality_checks:
         print(json.dumps(failure.asDict()))
     _show(validation.report(spark))
+    print(f"{validation.quality_checks_run} quality checks ran.")
     return SUCCESS if validation.passed else CHECKS_FAILED

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.files import StoragePath
-from callsheet.functions.expressions import finite_or_zero, quoted
+from callsheet.functions.expressions import finite, literal, quoted
 from callsheet.functions.frames import project
 from callsheet.models.frames import numeric_columns
 
@@ -32,21 +32,29 @@ METADATA_FILE = "metadata.json"
 _ANSWERS = ("probability", "rawPrediction", "prediction")
 
 
-def feature_array(frame: DataFrame, names: Sequence[str]) -> str:
-    """The named features in order. One that is absent, null, non-finite or unreadable is 0."""
+def feature_array(frame: DataFrame, names: Sequence[str], fill_values: Mapping[str, float]) -> str:
+    """The named features in order. One that is absent, null, non-finite or unreadable is filled."""
     present = {name.lower() for name in frame.columns}
-    values = (finite_or_zero(quoted(name)) if name.lower() in present else "0D" for name in names)
-    return f"array({', '.join(values)})"
+
+    def value(name: str) -> str:
+        fill = literal(float(fill_values.get(name, 0)))
+        return f"coalesce({finite(quoted(name))}, {fill})" if name.lower() in present else fill
+
+    return f"array({', '.join(map(value, names))})"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A named model. Without feature names it takes all numeric columns, in their order."""
+    """A named model. Without feature names it takes all numeric columns, in their order.
+
+    The gaps of a feature get its entry in ``fill_values``, or else 0.
+    """
 
     name: str
     transformer: Transformer
     feature_columns: tuple[str, ...] | None = None
     metadata: Mapping[str, object] = field(default_factory=dict)
+    fill_values: Mapping[str, float] = field(default_factory=dict)
 
     def for_columns(self, numeric: Sequence[str]) -> Model:
         """The model with its features fixed: its own if it names them, and otherwise these."""
@@ -63,7 +71,7 @@ class Model:
         inputs = project(
             frame,
             **{alias: quoted(name) for name, alias in aliases.items()},
-            **{FEATURE_ARRAY: feature_array(frame, names)},
+            **{FEATURE_ARRAY: feature_array(frame, names, self.fill_values)},
         )
         answered = self.transformer.transform(
             inputs.select("*", array_to_vector(F.col(FEATURE_ARRAY)).alias(FEATURE_VECTOR))
@@ -83,6 +91,7 @@ class Model:
             **self.metadata,
             "champion_model": self.name,
             "feature_columns": self.feature_columns,
+            "fill_values": self.fill_values,
             "model_folder": version,
         }
         (path / METADATA_FILE).write_text(json.dumps(described, indent=2), replace=True)
@@ -101,6 +110,7 @@ class Model:
             _load_transformer(path / metadata["model_folder"]),
             None if names is None else tuple(names),
             metadata,
+            metadata.get("fill_values", {}),
         )
 
     def _best_answer(self, answered: DataFrame) -> Column:

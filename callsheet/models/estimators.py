@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from math import ceil, sqrt
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal, quoted
-from callsheet.functions.frames import project, small_table
+from callsheet.functions.frames import extend, project, small_table
 from callsheet.models.bundle import FEATURE_VECTOR, Model
 from callsheet.models.frames import TrainingError, TrainingFrame, balancing_weights
 from callsheet.models.splits import SEED
 from callsheet.scratch import enable_checkpoints
-from callsheet.session import shuffle_width
 
-# A fit runs hundreds of short stages, in which a smaller task would cost more than it computes.
-MIN_ROWS_PER_TASK = 15_000
+# A fit runs hundreds of short stages, so few tasks suit a few million rows. Raise it for more.
+FIT_PARTITIONS = 4
 
 
 class Estimator(Protocol):
@@ -41,30 +40,39 @@ class Logistic:
 
     max_iterations: int = 2_000
     tolerance: float = 1e-6
+    partitions: int = FIT_PARTITIONS
 
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
-        rows, size = _weighted_rows(frame)
-        scaling = StandardScaler(withMean=True, inputCol=FEATURE_VECTOR, outputCol="scaled")
-        scaler = scaling.fit(rows)
-        scaled = scaler.transform(rows).drop(FEATURE_VECTOR)
-        # MLlib averages the loss, hence 1/n. Its scaler divides by the sample deviation, and the
-        # further (n - 1)/n makes the penalty that of features scaled by the population deviation.
+        moments = Summarizer.metrics("mean", "variance").summary(F.col(FEATURE_VECTOR))
+        rows, found = _weighted_rows(frame, self.partitions, moments.alias("moments"))
+        means, variances = (vector.toArray() for vector in found.moments)
+        scales = [value or 1.0 for value in ((variances * (1 - 1 / found.size)) ** 0.5).tolist()]
+        # The intercept is not penalised, so centring the features would change no prediction.
+        scaler = ElementwiseProduct(
+            scalingVec=[1 / scale for scale in scales], inputCol=FEATURE_VECTOR, outputCol="scaled"
+        )
+        # MLlib averages the loss, hence 1/n.
         regression = LogisticRegression(
             featuresCol="scaled",
             weightCol="weight",
-            regParam=(size - 1) / size**2,
+            regParam=1 / found.size,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = PipelineModel([scaler, regression.fit(_for_iteration(scaled, size))])
-        return Model("logistic_regression", fitted, frame.feature_columns, _origin(frame, size))
+        fitted = PipelineModel([scaler, regression.fit(scaler.transform(rows))])
+        described = _origin(frame, found.size, self) | {"centers": means.tolist(), "scales": scales}
+        return Model("logistic_regression", fitted, frame.feature_columns, described)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The nonlinear candidate: gradient-boosted trees of at most ``2 ** depth`` leaves."""
+    """The nonlinear candidate: gradient-boosted trees of at most ``2 ** depth`` leaves.
+
+    MLlib samples rows per partition. So the seed and the number of partitions fix the model, on any
+    cluster and for any order of the rows.
+    """
 
     trees: int = 300
     learning_rate: float = 0.05
@@ -72,10 +80,11 @@ class BoostedTrees:
     row_share: float = 0.85
     feature_share: float = 0.85
     seed: int = SEED
+    partitions: int = FIT_PARTITIONS
 
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
-        rows, size = _weighted_rows(frame)
+        rows, found = _weighted_rows(frame, self.partitions)
         booster = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -85,54 +94,59 @@ class BoostedTrees:
             featureSubsetStrategy=str(self.feature_share),
             seed=self.seed,
         )
-        fitted = booster.fit(_for_iteration(rows, size))
-        return Model("boosted_trees", fitted, frame.feature_columns, _origin(frame, size))
+        described = _origin(frame, found.size, self)
+        return Model("boosted_trees", booster.fit(rows), frame.feature_columns, described)
 
 
 def logistic_terms(spark: SparkSession, model: Model) -> DataFrame:
     """Each feature's mean, population deviation and coefficient, and then the intercept."""
-    scaler, regression = model.transformer.stages
-    shrink = sqrt(1 - 1 / model.metadata["train_rows"])
-    figures = (scaler.mean, scaler.std, regression.coefficients)
-    terms = [
-        (name, mean, deviation * shrink or 1.0, coefficient * shrink)
-        for name, mean, deviation, coefficient in zip(
-            model.feature_columns, *(vector.toArray().tolist() for vector in figures), strict=True
-        )
-    ]
+    _, regression = model.transformer.stages
+    scaling = model.metadata["centers"], model.metadata["scales"]
+    coefficients = regression.coefficients.toArray().tolist()
+    terms = list(zip(model.feature_columns, *scaling, coefficients, strict=True))
+    at_means = regression.intercept + sum(mean / scale * slope for _, mean, scale, slope in terms)
     return small_table(
         spark,
         "term string, center double, scale double, coefficient double",
-        [*terms, ("intercept", 0.0, 1.0, regression.intercept)],
+        [*terms, ("intercept", 0.0, 1.0, at_means)],
     )
 
 
-def _weighted_rows(frame: TrainingFrame) -> tuple[DataFrame, int]:
-    """The rows as MLlib takes them, and their number."""
+def _weighted_rows(
+    frame: TrainingFrame, partitions: int, *measures: Column
+) -> tuple[DataFrame, Row]:
+    """The rows as MLlib takes them, and from one pass their ``size`` and further measures.
+
+    They are placed and ordered by a hash of their content, behind a checkpoint. Each stage of a fit
+    then ships a short lineage, and a lost executor's share is just read again. Boosting checkpoints
+    its running predictions in the same folder.
+    """
     if not frame.feature_columns:
         raise TrainingError("There are no numeric features.")
-    sizes = frame.class_sizes()
-    weights, size = balancing_weights(sizes), sum(sizes.values())
-    target = quoted(frame.target_column)
-    rows = project(
-        frame.rows,
-        label=f"double({target})",
-        weight=f"if({target} = 1, {literal(weights[1])}, {literal(weights[0])})",
-        **{FEATURE_VECTOR: f"array({', '.join(map(quoted, frame.feature_columns))})"},
+    enable_checkpoints(frame.rows.sparkSession)
+    values = f"array({', '.join(map(quoted, frame.feature_columns))})"
+    label = f"double({quoted(frame.target_column)})"
+    rows = project(frame.rows, id=quoted(frame.id_column), label=label, values=values)
+    placed = (
+        extend(rows, content="xxhash64(id, label, values)")
+        .repartition(partitions, "content")
+        .sortWithinPartitions("content")
+        .select("label", array_to_vector(F.col("values")).alias(FEATURE_VECTOR))
+        .checkpoint()
     )
-    return rows.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURE_VECTOR))), size
-
-
-def _for_iteration(rows: DataFrame, size: int) -> DataFrame:
-    """Even partitions behind a checkpoint.
-
-    Each stage of a fit then ships a short lineage, and a lost executor's share is just read again.
-    Boosting checkpoints its running predictions in the same folder.
-    """
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
-    return rows.repartition(min(ceil(size / MIN_ROWS_PER_TASK), shuffle_width(spark))).checkpoint()
-
-
-def _origin(frame: TrainingFrame, size: int) -> dict[str, object]:
-    return {"target_column": frame.target_column, "id_column": frame.id_column, "train_rows": size}
+    sizes = ("count(*) as size", "count_if(label = 0) as zeros", "count_if(label = 1) as ones")
+    found = placed.agg(*map(F.expr, sizes), *measures).first()
+    if not (found.zeros and found.ones and found.zeros + found.ones == found.size):
+        raise TrainingError(f"{frame.target_column} must hold the two classes 0 and 1.")
+    weights = balancing_weights({0: found.zeros, 1: found.ones})
+    weight = f"if(label = 1, {literal(weights[1])}, {literal(weights[0])})"
+    return extend(placed, weight=weight), found
+
+
+def _origin(frame: TrainingFrame, size: int, estimator: Estimator) -> dict[str, object]:
+    return {
+        "target_column": frame.target_column,
+        "id_column": frame.id_column,
+        "train_rows": size,
+        "settings": asdict(estimator),
+    }

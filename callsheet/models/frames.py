@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from callsheet.functions.expressions import finite, finite_or_zero, flag, literal, or_zero, quoted
 from callsheet.functions.frames import extend, project, small_table, summarize
@@ -42,17 +42,22 @@ class TrainingFrame:
     time_column: str | None = None
 
     @classmethod
-    def of(cls, relation: DataFrame, exclude: Sequence[str] = ()) -> TrainingFrame:
+    def of(
+        cls, relation: DataFrame, exclude: Sequence[str] = (), *, split_by_date: bool = False
+    ) -> TrainingFrame:
         """Take all numeric and boolean columns as features, bar those that match ``exclude``.
 
         Gaps and non-finite values become 0, in the target too. Text is dropped, not encoded.
+        The time column must be numeric or, with ``split_by_date``, may be a date or a timestamp.
         """
         columns = relation.columns
         target = _first_present(TARGET_COLUMNS, columns)
         if target is None:
             raise TrainingError(f"None of the target columns {', '.join(TARGET_COLUMNS)} is there.")
         id_column = _first_present([CUSTOMER], columns) or columns[0]
-        time_column = _first_present(TIME_COLUMNS, columns)
+        dates = (DateType, TimestampType, TimestampNTZType) if split_by_date else ()
+        ordered = [c.name for c in relation.schema if isinstance(c.dataType, (NumericType, *dates))]
+        time_column = _first_present(TIME_COLUMNS, ordered)
         banned = [pattern.lower() for pattern in (*NEVER_FEATURES, *exclude)]
         features = tuple(
             name

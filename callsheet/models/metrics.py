@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import StoragePath
 from callsheet.functions.expressions import literal, or_zero, quoted
 from callsheet.functions.frames import project, small_table, summarize, unfold
 from callsheet.models.bundle import SCORE
@@ -93,6 +95,11 @@ def compare_scores(
     return {name: {key: found.get(name, {}).get(key) for key in METRICS} for name in candidates}
 
 
+def write_report(evaluation: Evaluation, file: StoragePath) -> None:
+    """Write each candidate's metrics as JSON, in place of an earlier report."""
+    file.write_text(json.dumps(evaluation, indent=2), replace=True)
+
+
 def champion(evaluation: Evaluation) -> str:
     """The candidate with the highest average precision; the earlier one on a tie."""
     return max(evaluation, key=lambda name: round(evaluation[name]["pr_auc"] or 0.0, _TIE_DIGITS))

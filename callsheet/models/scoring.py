@@ -43,9 +43,11 @@ def model_queue(valued: DataFrame) -> DataFrame:
     order = [
         *(f"coalesce(-{name}, double('nan'))" for name in URGENCY),
         *(quoted(name) for name in columns if name.lower() == CUSTOMER),
-        row_hash(columns),
+        "_content",
     ]
-    return project(ranked(valued, order), *columns, **{RANK: POSITION, DECILE: proportional_tile()})
+    # With the hash stored as a column, the search for slices need not read the wide rows.
+    queue = ranked(extend(valued, _content=row_hash(columns)), order)
+    return project(queue, *columns, **{RANK: POSITION, DECILE: proportional_tile()})
 
 
 def scored_accounts(

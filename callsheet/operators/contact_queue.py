@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import extend, project
+from callsheet.functions.frames import extend, project, summarize
 from callsheet.operators.ranking import even_tile, ranked
 from callsheet.operators.rules import (
     LABEL,
@@ -72,6 +72,12 @@ def rule_queue(accounts: DataFrame, columns: Sequence[str] = QUEUE_COLUMNS) -> D
     return project(queue, CUSTOMER, RANK, DECILE, *columns)
 
 
+def best_accounts(queue: DataFrame, *columns: str) -> DataFrame:
+    """Each customer of a queue once, with the rank and some columns of their first account."""
+    first = summarize(queue, CUSTOMER, first=f"min(struct({', '.join([RANK, *columns])}))")
+    return first.select(CUSTOMER, "first.*")
+
+
 def queue_head(accounts: DataFrame, size: int, columns: Sequence[str] = QUEUE_COLUMNS) -> DataFrame:
     """The first few rows of the queue, found by a top-k instead of by ranking everyone."""
     best = accounts.orderBy(*map(F.expr, _ORDER)).limit(size)

@@ -25,7 +25,7 @@ SOURCES = (FEATURES, RULE_QUEUE, RULE_SCORES, APPLICATIONS.name)
 
 
 def training_source(
-    relations: Mapping[str, DataFrame], exclude: Sequence[str] = ()
+    relations: Mapping[str, DataFrame], exclude: Sequence[str] = (), *, split_by_date: bool = False
 ) -> tuple[str, TrainingFrame]:
     """The first of ``SOURCES`` that exists. Rule scores without a label are labelled by median."""
     name = next((name for name in SOURCES if name in relations), None)
@@ -36,7 +36,7 @@ def training_source(
         rows = conformed(rows, APPLICATIONS, complete=False)
     elif name == RULE_SCORES and not set(TARGET_COLUMNS) & set(map(str.lower, rows.columns)):
         rows = with_median_label(rows, "recovery_propensity", LABEL).drop("median")
-    return name, TrainingFrame.of(rows, exclude)
+    return name, TrainingFrame.of(rows, exclude, split_by_date=split_by_date)
 
 
 def train_model(
@@ -45,12 +45,15 @@ def train_model(
     model_path: Location,
     candidates: Sequence[Estimator] = DEFAULT_CANDIDATES,
     exclude: Sequence[str] = (),
+    *,
+    split_by_date: bool = False,
 ) -> Contest:
     """Run the contest and save its champion with JSON metadata. A failed run saves nothing.
 
     ``exclude`` holds names or wildcard patterns of further columns to keep out of the features.
     """
-    name, frame = training_source(open_relations(spark, warehouse), exclude)
+    relations = open_relations(spark, warehouse)
+    name, frame = training_source(relations, exclude, split_by_date=split_by_date)
     contest = run_contest(frame, candidates)
     champion = replace(
         contest.champion, metadata={"relation_name": name, **contest.champion.metadata}

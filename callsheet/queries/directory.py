@@ -13,6 +13,7 @@ from callsheet.queries import (
     jobs,
     months,
     payments,
+    planning,
     rule_queue,
     scoring,
     training,
@@ -20,9 +21,11 @@ from callsheet.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = customers, payments, months, rule_queue, planning, data_quality, training, scoring, jobs
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (customers, payments, months, rule_queue, data_quality, training, scoring, jobs)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

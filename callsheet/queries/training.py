@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.files import Location, StoragePath
 from callsheet.functions.expressions import literal
 from callsheet.functions.frames import extend, project, stack
 from callsheet.models.bundle import SCORE, Model
@@ -17,8 +18,9 @@ from callsheet.models.frames import (
     with_first_late_month,
     with_median_label,
 )
+from callsheet.models.metrics import write_report
 from callsheet.models.splits import TEST, TRAIN, holdout, stratified
-from callsheet.models.training import run_contest
+from callsheet.models.training import Contest, run_contest
 from callsheet.operators.rules import LABEL, label_rules
 from callsheet.plans.catalog import open_relations, open_warehouse
 from callsheet.plans.portfolio import Portfolio
@@ -42,9 +44,18 @@ def _labelled_accounts(portfolio: Portfolio) -> DataFrame:
 
 MODEL_FEATURES_SQL = f"""
 select sk_id_curr, proxy_recovery_label,
-       columns('^(customer|loan)_.*(years|total|count|flag|client|amount|price|ratio)$')::double,
-       loan_hour_appr_process_start::double as loan_hour_appr_process_start,
-       columns('^(installment|bureau|previous|monthly|outstanding)_')::double
+       columns([
+           'customer_age_years', 'customer_income_total', 'customer_employment_years',
+           'customer_children_count', 'customer_family_members_count', 'customer_own_car_flag',
+           'customer_own_realty_flag', 'customer_region_rating_client', 'loan_amount',
+           'loan_annuity_amount', 'loan_goods_price', 'loan_credit_to_income_ratio',
+           'loan_annuity_to_income_ratio', 'loan_goods_to_credit_ratio',
+           'loan_hour_appr_process_start', 'loan_children_count', 'loan_family_members_count',
+           'loan_region_rating_client'
+       ])::double,
+       -- All 64 columns of the four history marts.
+       columns('^(installment|bureau|previous|monthly)_')::double,
+       outstanding_balance_proxy
 from ({MART_MODEL_FEATURES_SQL})
 """
 
@@ -153,7 +164,7 @@ def time_split(spark: SparkSession, staging: str) -> DataFrame:
 
 def logistic_model(spark: SparkSession, staging: str) -> DataFrame:
     """The scaling and coefficients of the logistic recovery model, fitted to all accounts."""
-    features = materialize(training_frame(spark, staging))
+    features = Portfolio.at(spark, staging).mart_model_features
     return logistic_terms(spark, Logistic().fit(TrainingFrame.of(features)))
 
 
@@ -212,17 +223,35 @@ def fallback_training(spark: SparkSession, staging: str) -> DataFrame:
 
 
 def leak_free_training(
-    spark: SparkSession, staging: str, exclude: Sequence[str] = LABEL_SOURCES
+    spark: SparkSession,
+    staging: str,
+    exclude: Sequence[str] = LABEL_SOURCES,
+    report: Location | None = None,
 ) -> DataFrame:
-    """Scores from a model that may not see the payment features which define its label."""
+    """Scores from a model that may not see the payment features which define its label.
+
+    The metrics on the test rows go to the JSON file ``report``, by default on scratch storage.
+    """
     frame = TrainingFrame.of(Portfolio.at(spark, staging).mart_model_features, exclude)
-    return project(run_contest(frame, [Logistic()]).scored_rows(), CUSTOMER, LABEL, "split", SCORE)
+    return project(_reported_fit(frame, report).scored_rows(), CUSTOMER, LABEL, "split", SCORE)
+
 
+def time_split_training(
+    spark: SparkSession, staging: str, report: Location | None = None
+) -> DataFrame:
+    """The later accounts, scored by a model trained on the earlier ones.
 
-def time_split_training(spark: SparkSession, staging: str) -> DataFrame:
-    """The later accounts, scored by a model trained on the earlier ones."""
+    The metrics on those accounts go to the JSON file ``report``, by default on scratch storage.
+    """
     portfolio = Portfolio.at(spark, staging)
     dated = with_first_late_month(portfolio.mart_model_features, portfolio.staging[PAYMENTS.name])
-    contest = run_contest(TrainingFrame.of(dated), [Logistic()])
+    contest = _reported_fit(TrainingFrame.of(dated), report)
     later = contest.champion.score(contest.split.side(TEST).rows)
     return project(later, CUSTOMER, **_DATED_LABEL, model_score=SCORE)
+
+
+def _reported_fit(frame: TrainingFrame, report: Location | None) -> Contest:
+    spark, contest = frame.rows.sparkSession, run_contest(frame, [Logistic()])
+    file = report or scratch_path(spark, "report") / "metrics.json"
+    write_report(contest.evaluation, StoragePath(spark, file))
+    return contest

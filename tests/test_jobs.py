@@ -11,7 +11,7 @@ from uuid import uuid4
 
 import pytest
 
-from callsheet import Policy, Portfolio
+from callsheet import Policy, Portfolio, cli
 from callsheet.cli import CHECKS_FAILED, SUCCESS, UNFIT_INPUT, main
 from callsheet.models.estimators import Logistic
 from callsheet.models.frames import TrainingError
@@ -22,8 +22,10 @@ from callsheet.plans.incremental import apply_delivery, store_fixed_marts
 from callsheet.plans.train import SOURCES, train_model, training_source
 from callsheet.plans.validate import validate_warehouse
 from callsheet.queries import jobs
+from callsheet.queries.data_quality import staging_quarantine
 from callsheet.queries.directory import STATEMENTS
 from callsheet.schemas import STAGING_TABLES
+from callsheet.session import concurrently
 from callsheet.sources.database import Database, TransferError
 from callsheet.sources.warehouse import MissingRelationError
 from tests import portfolios
@@ -143,7 +145,7 @@ def test_validation_reports_in_full(spark, finished_run):
         spark, finished_run.warehouse, finished_run.model, require_scores=True
     )
     failed = {each.check_name: each.observed for each in validation.findings if not each.passed}
-    assert validation.report(spark).count() == 14
+    assert (validation.report(spark).count(), validation.quality_checks_run) == (14, 32)
     assert failed == {"quality": len(validation.failed_quality_checks), "verdict": 1}
 
 
@@ -214,6 +216,61 @@ def test_the_rule_scores_survive_a_database_transfer(spark, messy):
     assert_matches_sql(received, STATEMENTS["mart_recovery_score"], messy)
 
 
+def test_a_whole_run_is_published_with_its_reports(spark, finished_run, capsys):
+    database = Database(f"jdbc:derby:memory:test_{uuid4().hex}")
+    options = {"model": finished_run.model, "property": "create=true", "connections": 2}
+    status = command("publish", warehouse=finished_run.warehouse, url=database.url, **options)
+    printed = capsys.readouterr().out
+    assert status == CHECKS_FAILED
+    assert "32 quality checks ran" in printed and f'"model_path": "{finished_run.model}"' in printed
+
+    lines = [line.replace("|", " ").split() for line in printed.splitlines() if "|" in line]
+    figures = {name: numbers for name, *numbers in lines[1:29]}
+    assert figures.keys() == {*RELATIONS, "mart_scored_accounts"}
+    sent = records(open_relations(spark, finished_run.warehouse)["mart_scored_accounts"])
+    assert_same_rows(records(database.read_table(spark, "mart_scored_accounts")), sent)
+    cells = [value for row in sent for name, value in row.items() if name != "scored_at_utc"]
+    text_bytes = sum(len(cell.encode()) for cell in cells if isinstance(cell, str))
+    customers = len({row["sk_id_curr"] for row in sent})
+    expected = [len(sent), 118, customers, cells.count(None), text_bytes]
+    assert list(map(int, figures["mart_scored_accounts"])) == expected
+
+
+def test_database_tables_are_replaced_together_or_not_at_all(spark):
+    database = Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+    database.replace_tables(spark, dict.fromkeys(["one", "two", "other"], spark.range(1)))
+    database.replace_tables(spark, dict.fromkeys(["one", "two"], spark.range(2)))
+    # This database cannot store an infinity.
+    unfit = {"one": spark.range(3), "two": spark.range(3).selectExpr("double('inf') as id")}
+    with pytest.raises(Exception, match="outside the range"):
+        database.replace_tables(spark, unfit)
+    sizes = {name: database.read_table(spark, name).count() for name in ("one", "two", "other")}
+    assert sizes == {"one": 2, "two": 2, "other": 1}
+    (tables,) = database._ask(spark, "select count(*) n from sys.systables where tabletype = 'T'")
+    assert tables == len(sizes)
+
+
+def test_a_long_report_is_printed_whole(spark, capsys):
+    cli._show(spark.range(1_500))
+    assert "|1499" in capsys.readouterr().out
+
+
+def test_the_job_queries_report_on_what_they_made(spark, worked):
+    queries = [jobs.warehouse_build, jobs.output_validation, jobs.dashboard_export]
+    queries += [jobs.custom_sql_build, staging_quarantine]
+    built, validated, exported, added, cleaned = concurrently(
+        spark, lambda query: records(query(spark, worked)), queries
+    )
+    sizes = {row["relation_name"]: row["row_count"] for row in built}
+    assert sizes.keys() == set(RELATIONS)
+    assert [row["passed"] for row in validated] == [True] * 14
+    sizes |= {"mart_scored_accounts": sizes["mart_model_features"], "mart_promises": None}
+    assert len(exported) == 10
+    assert all(row["row_count"] == sizes[row["relation_name"]] for row in exported)
+    assert sorted(row["kind"] for row in added) == ["table", "table", "view"]
+    assert {row["table_name"] for row in cleaned} == STAGING_TABLES.keys()
+
+
 class Stop(Exception):
     """Ends a build midway."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -18,13 +19,23 @@ from callsheet.models import splits
 from callsheet.models.bundle import Model
 from callsheet.models.estimators import BoostedTrees, Logistic, logistic_terms
 from callsheet.models.frames import LABEL_SOURCES, MedianImputer, TrainingError, TrainingFrame
-from callsheet.models.metrics import champion, score_metrics
+from callsheet.models.metrics import METRICS, champion, score_metrics
 from callsheet.models.scorecard import Scorecard
 from callsheet.models.scoring import scored_accounts
 from callsheet.models.training import run_contest
+from callsheet.plans.outcomes import REPORT_FILE, train_on_outcomes
 from callsheet.plans.portfolio import Portfolio
-from callsheet.queries import training
-from tests.support import assert_same_rows, frame, keyed, records, run_sql
+from callsheet.queries import planning, training
+from tests import portfolios
+from tests.support import (
+    assert_same_rows,
+    frame,
+    keyed,
+    records,
+    run_sql,
+    sample_data,
+    write_staging,
+)
 
 CARD = Scorecard("card", intercept=0.0, weights={"a": 1.0, "b": 10.0, "absent": 5.0})
 SIDES = (splits.TRAIN, splits.TEST)
@@ -65,6 +76,11 @@ def matrix(rows, names):
     return np.array([[row[name] for name in names] for row in rows])
 
 
+def assert_reports(file, tested, **columns):
+    measured = score_metrics(tested, **columns).select(*METRICS).first().asDict()
+    assert json.loads(file.read_text()) == {"logistic_regression": pytest.approx(measured)}
+
+
 def labelled(spark, size, target, **features):
     return TrainingFrame.of(project(spark.range(size), sk_id_curr="id", target=target, **features))
 
@@ -132,7 +148,9 @@ def test_a_stratified_split_is_random_but_the_same_for_any_layout(spark, tiny_sl
     ],
 )
 def test_the_latest_rows_are_held_out(spark, time):
-    split = splits.holdout(labelled(spark, 23, "id % 2", **time))
+    rows = project(spark.range(23), sk_id_curr="id", target="id % 2", **time)
+    assert TrainingFrame.of(rows).time_column == ("month_index" if "month_index" in time else None)
+    split = splits.holdout(TrainingFrame.of(rows, split_by_date=True))
     assert split.method == "time"
     assert sorted(keyed(split.side(splits.TEST).rows, "sk_id_curr")) == [0, 1, 2, 3, 4]
 
@@ -206,6 +224,14 @@ def test_boosted_trees_win_on_a_pattern_that_no_line_separates(spark, tmp_path):
     assert_same_rows(records(reloaded.score(contest.split.rows)), records(contest.scored_rows()))
 
 
+def test_the_seed_fixes_boosted_trees_for_any_layout_of_the_rows(spark):
+    made = labelled(spark, 300, "hash(id) % 3 = 0", a="id % 20", b="id % 7")
+    shuffled = replace(made, rows=made.rows.repartition(7).sortWithinPartitions("b"))
+    first, second = (BoostedTrees(trees=3, partitions=2).fit(each) for each in (made, shuffled))
+    assert first.metadata["settings"]["partitions"] == 2
+    assert_same_rows(records(first.score(made.rows)), records(second.score(made.rows)))
+
+
 def test_a_reloaded_logistic_bundle_scores_alike(spark, messy):
     rows = records(training.model_bundle_roundtrip(spark, messy))
     assert all(abs(row["fitted_score"] - row["reloaded_score"]) < 1e-12 for row in rows)
@@ -222,7 +248,64 @@ def test_without_marts_the_applications_are_learned_from_and_new_ones_scored(spa
     assert all(0 < row["model_score"] < 1 for row in rows)
 
 
-def test_later_accounts_get_the_scores_of_the_optimum_for_the_earlier_ones(spark, messy):
+def test_the_fallback_model_scores_as_the_optimum_for_its_training_rows(spark, tmp_path):
+    rows = portfolios.messy()["application_train"]
+    rows = [{**row, "sk_id_curr": place} for place, row in enumerate(rows)]
+    staging = write_staging(tmp_path, {"application_train": rows})
+    found = keyed(training.fallback_training(spark, staging), "sk_id_curr")
+    table = run_sql(training.RAW_TRAINING_FRAME_SQL, staging)
+    _, target, *features = table.column_names
+    rows = [row | found[row["sk_id_curr"]] for row in table.to_pylist()]
+    train = [row for row in rows if row["split"] == "train"]
+    exact = ExactLogistic(matrix(train, features), matrix(train, [target])[:, 0])
+    expected = exact.scores(matrix(rows, features))
+    assert [row["model_score"] for row in rows] == pytest.approx(expected, abs=0.01)
+
+
+def test_leak_free_training_uses_the_stratified_split_and_reports_it(spark, messy, tmp_path):
+    scored = training.leak_free_training(spark, messy, report=tmp_path / "metrics.json")
+    assert_reports(tmp_path / "metrics.json", scored.where("split = 'test'"))
+    split = training.stratified_split(spark, messy)
+    assert_same_rows(records(scored.drop("model_score")), records(split))
+
+
+def test_a_saved_outcome_model_fills_gaps_with_its_training_medians(spark, tmp_path):
+    sample = sample_data("sf0.01")
+
+    def snapshot(day):
+        return run_sql(
+            f"""
+            select * exclude (proxy_recovery_label)
+            from ({planning.KNOWN_BEFORE_SQL.format(day=day)} {training.MODEL_FEATURES_SQL})
+            join (
+                select sk_id_curr,
+                       min(if(days_entry_payment <= days_instalment, 1, 0)) as paid_on_time
+                from installments_payments
+                where days_instalment >= {day} and days_instalment < {day + 180}
+                group by sk_id_curr
+            ) using (sk_id_curr)
+            """,
+            sample,
+        ).to_pandas()
+
+    sides = {"train": snapshot(-360), "test": snapshot(-180)}
+    names = [name for name in sides["train"].columns[1:-1] if not name.startswith("bureau_")]
+    medians = sides["train"][names].median().fillna(0)
+    sides = {side: rows.fillna(medians) for side, rows in sides.items()}
+    exact = ExactLogistic(sides["train"][names].to_numpy(), sides["train"].paid_on_time.to_numpy())
+
+    scored = train_on_outcomes(spark, sample, tmp_path)
+    assert Model.load(StoragePath(spark, tmp_path)).fill_values == pytest.approx(dict(medians))
+    assert len(names) == 66
+    shown = ["sk_id_curr", "paid_on_time", "customer_employment_years"]
+    for side, rows in sides.items():
+        expected = np.column_stack([rows[shown], exact.scores(rows[names].to_numpy())])
+        found = matrix(records(scored.where(f"split = '{side}'")), [*shown, "model_score"])
+        assert np.allclose(sorted(found.tolist()), sorted(expected.tolist()), rtol=0, atol=0.01)
+    assert_reports(tmp_path / REPORT_FILE, scored.where("split = 'test'"), label="paid_on_time")
+
+
+def test_later_accounts_get_the_scores_of_the_optimum_for_the_earlier_ones(spark, messy, tmp_path):
     dated = training.CHRONOLOGICAL_SPLIT_SQL
     sides = f"select distinct sk_id_curr, month_index, split from ({dated})"
     rows = run_sql(f"from ({training.TRAINING_FRAME_SQL}) join ({sides}) using (sk_id_curr)", messy)
@@ -234,7 +317,9 @@ def test_later_accounts_get_the_scores_of_the_optimum_for_the_earlier_ones(spark
 
     shown = [id_column, "month_index", label]
     expected = np.column_stack([matrix(test, shown), exact.scores(matrix(test, features))])
-    found = matrix(records(training.time_split_training(spark, messy)), [*shown, "model_score"])
+    scored = training.time_split_training(spark, messy, tmp_path / "metrics.json")
+    assert_reports(tmp_path / "metrics.json", scored)
+    found = matrix(records(scored), [*shown, "model_score"])
     assert np.allclose(sorted(found.tolist()), sorted(expected.tolist()), rtol=0, atol=0.005)
 
 
