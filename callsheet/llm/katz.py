@@ -34,7 +34,7 @@ from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.llm import ngrams
 from callsheet.llm.arrays import gathered, offsets_of, owners_of, ranges, row_sums, run_offsets
 from callsheet.llm.frames import WHOLE_TEXT, Batches, arrow_function, freeing_shuffles, map_batches
-from callsheet.llm.ngrams import PACKET_SCHEMA, FrequentWords, ngram_keys, packets, word_columns
+from callsheet.llm.ngrams import PACKET_SCHEMA, FrequentWords, Shards, ngram_keys, word_columns
 from callsheet.session import shuffle_width
 
 MAX_DISCOUNTED = 5
@@ -143,10 +143,10 @@ class KatzModel:
             tables[n] = self.ngrams(n).drop("discounted")
             tables[-n] = self.contexts(n)
         size = sum(table.count() for table in tables.values())
-        shards = max(math.ceil(size / ROWS_PER_SHARD), shuffle_width(spark))
+        shards = Shards(max(math.ceil(size / ROWS_PER_SHARD), shuffle_width(spark)))
         frequent = FrequentWords.of(self.words(), statistics.n_texts)
         shared = spark.sparkContext.broadcast(
-            _Shared(statistics, frequent, self._hot_ngrams(shards), shards)
+            _Shared(statistics, frequent, self._hot_ngrams(shards.count), shards)
         )
 
         texts = project(
@@ -156,7 +156,7 @@ class KatzModel:
         for kind, table in tables.items():
             dealt.append(map_batches(table, partial(_deal_rows, shared, kind), PACKET_SCHEMA))
         schema = ngrams.long_columns("doc_id", "key", *_SUM_NAMES)
-        parts = map_batches(ngrams.in_shards(stack(dealt), shards), partial(_score, shared), schema)
+        parts = map_batches(shards.deliver(stack(dealt)), partial(_score, shared), schema)
         sums = summarize(parts, "doc_id", "key", **{name: f"sum({name})" for name in _SUM_NAMES})
         return self._with_rare_words(sums)
 
@@ -282,7 +282,7 @@ class _Shared:
     statistics: Statistics
     frequent: FrequentWords
     hot_ngrams: _Table
-    shards: int
+    shards: Shards
 
     def dealt(self, kind: int, matrix: np.ndarray, words: dict[int, np.ndarray]) -> pa.RecordBatch:
         """Packets by the word 1 place back, and within its grid by those 0 and 2 places back.
@@ -290,8 +290,8 @@ class _Shared:
         A table row that lacks one of these two goes to every cell in which it could be needed.
         """
         counts = np.where(words[1] < 0, 0, self.frequent.counts.take(words[1], mode="clip"))
-        cells = 2.0 * self.shards * counts / max(self.statistics.n_tokens, 1)
-        side = np.ceil(np.sqrt(cells)).astype(np.int64).clip(1, math.isqrt(self.shards))
+        cells = 2.0 * self.shards.count * counts / max(self.statistics.n_tokens, 1)
+        side = np.ceil(np.sqrt(cells)).astype(np.int64).clip(1, math.isqrt(self.shards.count))
         copies = side ** len({0, 2} - words.keys())
         column, copy = owners_of(offsets_of(copies)), ranges(0, copies)
         side, cell = side[column], 0
@@ -301,8 +301,8 @@ class _Shared:
             else:
                 copy, coordinate = np.divmod(copy, side)
             cell = cell * side + coordinate
-        shard = (ngram_keys([words[1]])[column] % self.shards + cell) % self.shards
-        return packets(kind, matrix.take(column, axis=1), shard)
+        first_shard = ngram_keys([words[1]])[column] % self.shards.count
+        return self.shards.packets(kind, matrix.take(column, axis=1), first_shard + cell)
 
 
 class _Shard:
@@ -366,7 +366,7 @@ def _deal_tokens(broadcast: Broadcast[_Shared], batches: Batches) -> Batches:
         log_counts = row_sums(_log_parts(counts + 1), offsets)
         log_chance = row_sums(_log_parts(np.where(is_sent, 1, hot_chance)), offsets)
         sums = np.stack([ids, n_frequent, n_frequent, log_counts, np.zeros_like(ids), log_chance])
-        yield packets(_SUMS, sums, np.full(len(ids), ngram_keys([ids[:1]]) % shared.shards))
+        yield shared.shards.packets(_SUMS, sums, ngram_keys([ids[:1]]).repeat(len(ids)))
 
         sent = np.vstack([words, ids[owners_of(offsets)]]).compress(is_sent, axis=1)
         yield shared.dealt(_TOKENS, sent, dict(enumerate(sent[:3])))

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callsheet.functions.frames import summarize
 from callsheet.llm.arrays import hashed_words, ranges, run_offsets, scrambled, split_words
 from callsheet.llm.frames import Batches, map_batches
+from callsheet.session import shuffle_width
 
 # The id of the places before a text. Frequent words count from 1, and hashes are negative.
 START = 0
@@ -30,6 +32,8 @@ END_KEY = -1
 
 MAX_FREQUENT_WORDS = 1 << 20
 NGRAMS_PER_SHARD = 750_000
+# A batch is cut into at most so many packets, since tiny ones would not pack.
+MAX_FANOUT = 2048
 
 PACKET_SCHEMA = "shard int, kind int, packet binary"
 _ESCAPE = (1 << 24) - 1
@@ -75,6 +79,32 @@ class FrequentWords:
         return np.stack(rows), offsets
 
 
+class Shards:
+    """Brings columns of integers to their shards, in packets.
+
+    With more than ``MAX_FANOUT`` shards, a packet first goes to a span of them and is cut again.
+    """
+
+    def __init__(self, count: int) -> None:
+        self.count = count
+        self._spans = [1]
+        while self._spans[0] * MAX_FANOUT < count:
+            self._spans.insert(0, self._spans[0] * MAX_FANOUT)
+
+    def packets(self, kind: int, matrix: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``PACKET_SCHEMA`` that send each column of the matrix to the shard of its key."""
+        return _packets(kind, matrix, keys % self.count, self._spans[0])
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """The packets of each shard together, by kind. A task takes its shards one by one."""
+        tasks = min(self.count, 4 * shuffle_width(packets.sparkSession))
+        for span, finer in pairwise(self._spans):
+            salt = F.crc32("packet") % math.ceil(tasks * span / self.count)
+            spread = packets.repartition(tasks, "shard", salt).sortWithinPartitions("shard", "kind")
+            packets = map_batches(spread, partial(_repacked, finer), PACKET_SCHEMA)
+        return packets.repartition(tasks, "shard").sortWithinPartitions("shard", "kind")
+
+
 def word_columns(order: int) -> list[str]:
     """The columns of an n-gram: ``w0`` is its last word, ``w1`` the one before, and so on."""
     return [f"w{back}" for back in range(order)]
@@ -105,16 +135,16 @@ def count_ngrams(
     Those seen fewer than ``min_count`` times are only tallied, in rows without words whose
     ``types`` says how many n-grams they stand for.
     """
-    shards = max(math.ceil(n_tokens / NGRAMS_PER_SHARD), 1)
+    shards = Shards(max(math.ceil(n_tokens / NGRAMS_PER_SHARD), 1))
 
     def deal(batches: Batches) -> Batches:
         for batch in batches:
             histories, _ = frequent.value.histories(batch["text"], order)
             for n in range(2, order + 1):
                 counted = _summed(np.vstack([histories[:n], np.ones_like(histories[0])]))
-                yield packets(n, counted, ngram_keys(counted[:-1]) % shards)
+                yield shards.packets(n, counted, ngram_keys(counted[:-1]))
 
-    dealt = in_shards(map_batches(texts, deal, PACKET_SCHEMA), shards)
+    dealt = shards.deliver(map_batches(texts, deal, PACKET_SCHEMA))
     columns = long_columns("order", *word_columns(order), "count", "types")
     return map_batches(dealt, partial(_add_up, order, min_count), columns)
 
@@ -124,26 +154,6 @@ def ngram_keys(words: np.ndarray) -> np.ndarray:
     return reduce(lambda key, row: scrambled(key + scrambled(row)), words, np.uint64(1)).view("i8")
 
 
-def packets(kind: int, matrix: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard, with the columns of the matrix that go there."""
-    order = shards.argsort(kind="stable")
-    matrix, shards = matrix.take(order, axis=1), shards[order]
-    bounds, compressor = run_offsets(shards), zstandard.ZstdCompressor(level=1)
-    packed = [_packed(matrix[:, low:high], compressor) for low, high in zip(bounds, bounds[1:])]
-    return pa.record_batch(
-        {
-            "shard": shards[bounds[:-1]].astype(np.int32),
-            "kind": np.full(len(packed), kind, np.int32),
-            "packet": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def in_shards(dealt: DataFrame, shards: int) -> DataFrame:
-    """Bring the packets of each shard together, in ascending order of kind."""
-    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
-
-
 def opened(batches: Batches) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
     """For each shard and kind in turn, the matrices of its packets."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -173,6 +183,29 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.insert(codes, offsets[1:], len(hashes)), offsets + np.arange(len(offsets))
 
 
+def _packets(kind: int, matrix: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
+    """One row for each ``span`` shards, with the columns of the matrix that go there."""
+    if span > 1:
+        matrix, shards = np.vstack([matrix, shards]), shards // span
+    order = shards.argsort(kind="stable")
+    matrix, shards = matrix.take(order, axis=1), shards[order]
+    bounds, compressor = run_offsets(shards), zstandard.ZstdCompressor(level=1)
+    packed = [_packed(matrix[:, low:high], compressor) for low, high in zip(bounds, bounds[1:])]
+    return pa.record_batch(
+        {
+            "shard": shards[bounds[:-1]].astype(np.int32),
+            "kind": np.full(len(packed), kind, np.int32),
+            "packet": pa.array(packed, pa.binary()),
+        }
+    )
+
+
+def _repacked(span: int, batches: Batches) -> Batches:
+    for _, kind, matrices in opened(batches):
+        for matrix in side_by_side(matrices, NGRAMS_PER_SHARD):
+            yield _packets(kind, matrix[:-1], matrix[-1], span)
+
+
 def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The three low bytes of all values, plane by plane, and then the values that need more."""
     values = matrix.ravel().view(np.uint64)

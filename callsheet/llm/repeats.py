@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import extend, look_up, project, stack, summarize
-from callsheet.llm.arrays import offsets_of, run_offsets, text_bytes
+from callsheet.llm.arrays import gathered, offsets_of, run_offsets, text_bytes
 from callsheet.llm.frames import (
     SPAN_SCHEMA,
     WHOLE_TEXT,
@@ -42,6 +42,8 @@ MIN_REPEAT_BYTES = 400
 
 # The suffixes of a bucket hold about so many bytes at most.
 BUCKET_BYTES = 10_000_000
+# This bounds the sample of splitters. With more buckets, each range holds several in a row.
+MAX_RANGES = 2_000
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -106,8 +108,8 @@ def _suspects(texts: DataFrame, anchors: DataFrame) -> tuple[DataFrame, int]:
     anchors = anchors.where("gram is not null")
     recurring = summarize(anchors, "gram", uses="count(*)").where("uses > 1")
     suspects = look_up(anchors, recurring, "gram").where("uses is not null")
-    listed = summarize(suspects, "document", places="collect_set(struct(start, anchor, end))")
-    places = stored(listed)
+    listed = "collect_set(struct(start, anchor, end))"
+    places = stored(summarize(suspects, "document", places=listed))
     segment = (
         "struct(at.start, substring(data, at.start + 1, at.anchor - at.start) as context,"
         " substring(data, at.anchor + 1, at.end - at.anchor) as suffix)"
@@ -121,10 +123,16 @@ def _sorted_in_buckets(
     segments: DataFrame, count: int, windows: Windows, backwards: bool
 ) -> DataFrame:
     """Repeated spans, which have no suffix, and what must be compared across the boundaries."""
-    buckets = max(math.ceil(count * windows.length / BUCKET_BYTES), 1)
-    ranged = segments.repartitionByRange(buckets, "suffix", F.xxhash64("document", "start"))
-    schema = f"{SPAN_SCHEMA}, context binary, suffix binary"
-    return stored(map_batches(ranged, partial(_compare_bucket, windows, backwards), schema))
+    bucket_rows = math.ceil(BUCKET_BYTES / windows.length)
+    buckets = max(math.ceil(count / bucket_rows), 1)
+    tie_breaker = F.xxhash64("document", "start")
+    ranged = segments.repartitionByRange(min(buckets, MAX_RANGES), "suffix", tie_breaker)
+    if buckets > MAX_RANGES:
+        ranged = ranged.sortWithinPartitions("suffix")
+    else:
+        bucket_rows = math.inf
+    compare = partial(_compare_buckets, windows, backwards, bucket_rows)
+    return stored(map_batches(ranged, compare, f"{SPAN_SCHEMA}, context binary, suffix binary"))
 
 
 class _Finding(NamedTuple):
@@ -137,20 +145,16 @@ class _Finding(NamedTuple):
     suffix: bytes | None = None
 
 
-def _compare_bucket(windows: Windows, backwards: bool, batches: Batches) -> Batches:
-    batches = list(batches)
-    if not batches:
-        return
-    bucket = pa.concat_batches(batches)
-    findings = list(_findings(windows, backwards, bucket))
-    if findings:
-        rows, starts, ends, *content = zip(*findings)
-        columns = [pa.array(starts), pa.array(ends), *(pa.array(c, pa.binary()) for c in content)]
-        names = ["document", *_Finding._fields[1:]]
-        yield pa.record_batch([bucket["document"].take(list(rows)), *columns], names)
+def _compare_buckets(windows: Windows, backwards: bool, size: float, batches: Batches) -> Batches:
+    for bucket in gathered(batches, size):
+        if findings := list(_findings(windows, backwards, bucket)):
+            rows, starts, ends, *content = zip(*findings)
+            columns = [bucket["document"].take(list(rows)).combine_chunks(), starts, ends]
+            columns += [pa.array(column, pa.binary()) for column in content]
+            yield pa.record_batch(columns, ["document", *_Finding._fields[1:]])
 
 
-def _findings(windows: Windows, backwards: bool, bucket: pa.RecordBatch) -> Iterator[_Finding]:
+def _findings(windows: Windows, backwards: bool, bucket: pa.Table) -> Iterator[_Finding]:
     starts, contexts, suffixes = (bucket[n].to_pylist() for n in ("start", "context", "suffix"))
 
     def around_anchor(row: int, before: int, after: int) -> tuple[int, int, int]:

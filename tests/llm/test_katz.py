@@ -62,8 +62,9 @@ def test_good_turing_discounts_by_hand():
     assert good_turing_discounts({}) == good_turing_discounts({2: 5}) == [1] * 7
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 2), (4, 1)])
-def test_scores_are_those_of_the_plain_model(spark, tmp_path, monkeypatch, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "fanout"), [(2, 1, 2), (3, 2, 99), (4, 1, 3)])
+def test_scores_match_the_plain_model(spark, tmp_path, monkeypatch, order, min_count, fanout):
+    monkeypatch.setattr(ngrams, "MAX_FANOUT", fanout)
     monkeypatch.setattr(ngrams, "MAX_FREQUENT_WORDS", 40)
     monkeypatch.setattr(ngrams, "NGRAMS_PER_SHARD", 3000)
     monkeypatch.setattr(katz, "shuffle_width", lambda _: 9)

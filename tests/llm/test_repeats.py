@@ -56,9 +56,10 @@ def test_repeats_of_400_bytes_go_and_shorter_ones_stay(spark, monkeypatch):
     assert_like_brute_force(spark, texts, 400)
 
 
-@pytest.mark.parametrize(("length", "bucket_bytes"), [(8, 4000), (14, 4000), (27, 2500)])
-def test_matches_across_bucket_boundaries_are_exact(spark, monkeypatch, length, bucket_bytes):
-    monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
+@pytest.mark.parametrize(("length", "ranges"), [(8, 99), (14, 3), (27, 99), (50, 2)])
+def test_matches_across_bucket_boundaries_are_exact(spark, monkeypatch, length, ranges):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 2500)
+    monkeypatch.setattr(repeats, "MAX_RANGES", ranges)
     random = Random(length)
     pieces = ["a", "b", "\x00", "cdefghijklm"][: 3 + (length > 8)]
     texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(150)]
