@@ -9,6 +9,7 @@ its question and its answer. Case, punctuation and spacing play no part.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -28,6 +29,7 @@ from callsheet.llm.frames import WHOLE_TEXT, arrow_function, document_key, store
 # A benchmark with more words is broadcast in several indexes, and the documents read once for each.
 MAX_INDEX_WORDS = 2_000_000
 
+_UNKNOWN = -1
 _LEAK_FIELDS = ("score", "question_overlap", "answer_overlap")
 _LEAKS = f"array<struct<item_id: string, {', '.join(f'{name}: double' for name in _LEAK_FIELDS)}>>"
 _ARROW_LEAK = pa.struct({"item_id": pa.string(), **dict.fromkeys(_LEAK_FIELDS, pa.float64())})
@@ -52,13 +54,13 @@ class Search:
 
 def as_completions(items: DataFrame) -> DataFrame:
     """Read items that are one ``text`` as a first half to be continued by the second."""
-    words = extend(items, _words=rf"regexp_extract_all({WHOLE_TEXT}, '\\S+', 0)")
-    half = "int(ceil(size(_words) / 2))"
+    words = project(items, "item_id", words=rf"regexp_extract_all({WHOLE_TEXT}, '\\S+', 0)")
+    half = "int(ceil(size(words) / 2))"
     return project(
         words,
         "item_id",
-        question=f"array_join(slice(_words, 1, {half}), ' ')",
-        answer=f"array_join(slice(_words, {half} + 1, {half}), ' ')",
+        question=f"array_join(slice(words, 1, {half}), ' ')",
+        answer=f"array_join(slice(words, {half} + 1, {half}), ' ')",
     )
 
 
@@ -169,10 +171,11 @@ class _Benchmark:
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """The verified items in each text."""
         terms, codes, offsets = _terms(texts)
-        words = pc.index_in(terms, self._vocabulary).fill_null(-1).to_numpy()[codes]
+        words = pc.index_in(terms, self._vocabulary).fill_null(_UNKNOWN).to_numpy()[codes]
         found = [[] for _ in range(len(texts))]
         for text, hits in groupby(self._candidates(words, offsets), key=lambda hit: hit[0]):
-            runs = set(self._runs(words[offsets[text] : offsets[text + 1]].tolist()))
+            own_words = memoryview(words[offsets[text] : offsets[text + 1]])
+            runs = {run for run in self._runs(own_words) if _UNKNOWN not in run}
             verified = map(partial(self._verified, runs), {i: s for _, i, s in hits}.items())
             found[text] = list(filter(None, verified))
         return pa.array(found, pa.list_(_ARROW_LEAK))
@@ -181,7 +184,7 @@ class _Benchmark:
         """Text, item and score of every hit, in ascending order. A passage is two strides long."""
         stride, lengths = self._search.entry_words, np.diff(offsets)
         first_passage = offsets_of(np.maximum((lengths - 1) // stride, 1))
-        known = np.flatnonzero(words >= 0)
+        known = np.flatnonzero(words != _UNKNOWN)
         text = owners_of(offsets)[known]
         step = first_passage[text] + (known - offsets[text]) // stride
         passages = [np.maximum(step - 1, first_passage[text])]
@@ -206,5 +209,5 @@ class _Benchmark:
         shares = (part.mean() if len(part) else None for part in (question, answer))
         return self._item_ids[item].as_py(), min(score / FULL_SCORE, 1.0), *shares
 
-    def _runs(self, words: list[int]) -> zip:
+    def _runs(self, words: Sequence[int]) -> Iterator[tuple[int, ...]]:
         return zip(*(words[shift:] for shift in range(self._search.run_words)))

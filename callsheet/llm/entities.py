@@ -56,7 +56,7 @@ _LETTER_GROUPS = (
 _NAMESAKES = {name: line.split() for line in GIVEN_NAMES.values() for name in line.split()}
 _GIVEN = "|".join(map(str.capitalize, _NAMESAKES))
 _TITLE = rf"(?:{'|'.join(_TITLES)})\.?"
-_NAME_WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu})?[\p{L}\p{M}]+"
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)?"
 _FULL_NAME = regex.compile(
     rf"\b(?:(?:{_TITLE} )+(?:(?P<word>{_NAME_WORD}) )?|(?P<word>{_GIVEN}) )"
     rf"(?:(?P<word>{_GIVEN}) |\p{{Lu}}\. )*(?P<word>{_NAME_WORD})"
