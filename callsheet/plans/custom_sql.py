@@ -1,8 +1,9 @@
 """Add a team's own tables and views to the warehouse from SQL files.
 
-Each file holds one Spark SQL query over the published relations, and its name says what to make of
-it: ``<relation>.sql`` becomes a table and ``<relation>.view.sql`` a view. A leading number, as in
-``10_<relation>.sql``, only serves to order the files of a folder.
+A file is a script of CREATE TABLE ... AS, CREATE VIEW ... AS and DROP statements, whose queries are
+Spark SQL over the published relations. CREATE INDEX is accepted and does nothing. A bare query is
+named by its file instead: ``<relation>.sql`` becomes a table and ``<relation>.view.sql`` a view. A
+leading number, as in ``10_<relation>.sql``, only serves to order the files of a folder.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from pyspark.sql import SparkSession
 
 from callsheet.files import Location, StoragePath
 from callsheet.plans.catalog import open_warehouse
-from callsheet.sources.warehouse import relation_name
+from callsheet.sources.warehouse import TABLE, VIEW, MissingRelationError, Refresh, relation_name
 
-_FILE_NAME = re.compile(r"(?:\d+[_-])?(?P<relation>.+?)(?P<view>\.view)?\.sql")
+_FILE_NAME = re.compile(r"(?i)(?:\d+[_-])?(?P<relation>.+?)(?P<view>\.view)?\.sql")
+_QUOTED = r"""'[^']*'|"[^"]*"|`[^`]*`"""
+_COMMENT = re.compile(rf"(?s)({_QUOTED})|--[^\n]*|/\*(?!\+).*?\*/")
+_STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])++")
+_CREATE = re.compile(r"(?is)create\s+(table|view)\s+(\w+)\s+as\b(.+)")
+_DROP = re.compile(r"drop\s+(table|view)\s+(if\s+exists\s+)?(\w+)")
+_INDEX = re.compile(r"(?i)create\s+(?:unique\s+)?index\b")
 
 
 def publish_sql(spark: SparkSession, warehouse: Location, paths: Iterable[Location]) -> list[str]:
@@ -28,24 +35,47 @@ def publish_sql(spark: SparkSession, warehouse: Location, paths: Iterable[Locati
     published = []
     with open_warehouse(spark, warehouse).refresh() as refresh:
         for file in _sql_files(spark, paths):
-            naming = _FILE_NAME.fullmatch(file.name)
-            if naming is None:
-                raise ValueError(f"Not a SQL file: {file}")
-            name, query = relation_name(naming["relation"]), file.read_text()
-            if naming["view"]:
-                refresh.define_view(name, query)
-            else:
-                refresh.write(name, refresh.sql(query))
-            published.append(name)
+            script = _COMMENT.sub(lambda found: found[1] or " ", file.read_text())
+            for statement in filter(None, map(str.strip, _STATEMENT.findall(script))):
+                published.append(_run(refresh, statement, file.name))
         refresh.check_views()
-    return list(dict.fromkeys(published))
+    return [name for name in dict.fromkeys(published) if name in refresh]
+
+
+def _run(refresh: Refresh, statement: str, file_name: str) -> str | None:
+    """Apply one statement, and return the name of the relation that it made, if any."""
+    if _INDEX.match(statement):
+        return None
+    if dropping := _DROP.fullmatch(statement.lower()):
+        kind, may_be_missing, name = dropping.groups()
+        if name in refresh and refresh.entries[name].kind == kind:
+            refresh.drop(name)
+        elif name in refresh:
+            raise ValueError(f"{file_name} drops {name}, which is no {kind}.")
+        elif not may_be_missing:
+            raise MissingRelationError(name)
+        return None
+    if creating := _CREATE.fullmatch(statement):
+        kind, name, query = creating[1].lower(), creating[2].lower(), creating[3]
+        if name in refresh:
+            raise ValueError(f"{file_name} creates {name}, which exists. Drop it first.")
+    elif naming := _FILE_NAME.fullmatch(file_name):
+        kind, query = VIEW if naming["view"] else TABLE, statement
+        name = relation_name(naming["relation"])
+    else:
+        raise ValueError(f"Not a SQL file: {file_name}")
+    if kind == VIEW:
+        refresh.define_view(name, query)
+    else:
+        refresh.write(name, refresh.sql(query))
+    return name
 
 
 def _sql_files(spark: SparkSession, paths: Iterable[Location]) -> list[StoragePath]:
     files = []
     for path in (StoragePath(spark, path) for path in paths):
         if path.is_folder():
-            files += [child for child in path.data_files() if child.name.endswith(".sql")]
+            files += [child for child in path.data_files() if _FILE_NAME.fullmatch(child.name)]
         else:
             files.append(path)
     return files

@@ -29,7 +29,7 @@ from callsheet.functions.frames import empty_table, extend, project, stack, summ
 TABLE = "table"
 VIEW = "view"
 
-# After this many upserts a table is rewritten whole, which bounds the work of reading it.
+# After this many upserts a table's changes are merged, which bounds the work of reading it.
 MAX_SEGMENTS = 16
 
 ViewFunction = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -187,9 +187,13 @@ class Refresh(Release):
         latest = self.entries[name]
         self.entries[name] = replace(latest, segments=earlier + latest.segments, key=list(key))
         if len(earlier) >= MAX_SEGMENTS:
-            self.write(name, self[name])
+            self._compact(name)
         return stored
 
+    def drop(self, name: str) -> None:
+        """Leave a relation out of the next release. Its files stay."""
+        del self.entries[name]
+
     def recover(self, name: str) -> bool:
         """Adopt a table that a stopped refresh of the same identity had finished, if it did."""
         for version in self._versions(name):
@@ -229,6 +233,17 @@ class Refresh(Release):
             if entry.kind == VIEW:
                 self._read(name, within=frozenset())
 
+    def _compact(self, name: str) -> None:
+        """Merge a table's changes. Rewrite it whole only once they come to half its size."""
+        entry = self.entries[name]
+        base, *changes = entry.segments
+        base_size = self.warehouse.spark.read.parquet(self.locations(name)[0].pattern).count()
+        self.entries[name] = replace(entry, segments=changes)
+        merged = self.write(name, self[name])
+        self.entries[name] = replace(entry, segments=[base, *self.entries[name].segments])
+        if 2 * merged.count() >= base_size:
+            self.write(name, self[name])
+
     def _store(self, name: str, frame: DataFrame) -> str:
         version = self._unused_version(name)
         frame.write.parquet(str(self.warehouse.root / version))
@@ -307,13 +322,14 @@ class Warehouse:
     def _release_file(self, number: int) -> StoragePath:
         return self.root / "releases" / f"{number:08}.json"
 
-    def _publish(self, base: Release, changed: dict[str, Entry], marked: dict[str, object]) -> None:
+    def _publish(self, base: Release, changed: dict[str, Entry | None], marked: dict) -> None:
         """Add the changes to the latest release, which other jobs may have moved on since."""
         while True:
             latest = self.current()
             if clashes := sorted(changed.keys() & _changes(base.entries, latest.entries).keys()):
                 raise ConflictingRefreshError(f"Changed by another job: {', '.join(clashes)}.")
-            relations = {name: asdict(entry) for name, entry in (latest.entries | changed).items()}
+            entries = latest.entries | changed
+            relations = {name: asdict(entry) for name, entry in entries.items() if entry}
             content = {"relations": relations, "marks": latest.marks | marked}
             try:
                 self._release_file(latest.number + 1).write_text(json.dumps(content, indent=1))
@@ -323,7 +339,8 @@ class Warehouse:
 
 
 def _changes(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if value != before.get(name)}
+    """The new value of each name whose value differs, with None for a name that has gone."""
+    return {name: after.get(name) for name in before | after if after.get(name) != before.get(name)}
 
 
 def _newest_rows(segments: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import json
 import shutil
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from callsheet import Policy, Portfolio, cli
 from callsheet.cli import CHECKS_FAILED, SUCCESS, UNFIT_INPUT, main
@@ -17,6 +19,7 @@ from callsheet.models.estimators import Logistic
 from callsheet.models.frames import TrainingError
 from callsheet.plans.build import RELATIONS, TABLES, build_warehouse, describe
 from callsheet.plans.catalog import QUALITY_VIEWS, open_relations
+from callsheet.plans.custom_sql import publish_sql
 from callsheet.plans.export import DASHBOARD_RELATIONS, export_relations
 from callsheet.plans.incremental import apply_delivery, store_fixed_marts
 from callsheet.plans.train import SOURCES, train_model, training_source
@@ -29,7 +32,15 @@ from callsheet.session import concurrently
 from callsheet.sources.database import Database, TransferError
 from callsheet.sources.warehouse import MissingRelationError
 from tests import portfolios
-from tests.support import assert_matches_sql, assert_same_rows, keyed, records, write_staging
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    keyed,
+    records,
+    run_sql,
+    sample_data,
+    write_staging,
+)
 
 
 def command(name, *arguments, **locations):
@@ -132,6 +143,31 @@ def test_the_example_sql_files_add_up(spark, finished_run):
     assert sum(row["loan_count"] for row in by_portfolio) == referrals > 0
 
 
+def test_each_run_of_the_analysts_scripts_is_published_whole_or_not_at_all(
+    spark, finished_run, tmp_path
+):
+    warehouse = shutil.copytree(finished_run.warehouse, tmp_path / "warehouse")
+    runs, failed = defaultdict(list), []
+    for script in run_sql("from sql_files order by file_id", sample_data("sf0.001")).to_pylist():
+        file = tmp_path / f"{script['file_id']}_{Path(script['file_name']).name}"
+        file.write_bytes(script["sql_text"].encode())
+        runs[script["run_id"]].append(file)
+    for run, files in runs.items():
+        before = open_relations(spark, warehouse).entries
+        try:
+            made = publish_sql(spark, warehouse, files)
+        except (AnalysisException, ValueError):
+            failed.append(run)
+            assert open_relations(spark, warehouse).entries == before
+        else:
+            assert made and set(made) <= open_relations(spark, warehouse).keys()
+    assert failed == [2, 4, 6]
+    release = open_relations(spark, warehouse)
+    assert not {"next_channel", "next_list", "card_peak"} & release.keys()
+    channels = keyed(release["dim_channel"], "channel_name")
+    assert channels.keys() == {"call", "sms", "email", "legal", "letter", "chat"}
+
+
 def test_an_export_skips_what_does_not_exist(spark, finished_run, tmp_path):
     report = export_relations(spark, finished_run.warehouse, tmp_path, ["Dim_Channel", "mart_x"])
     assert [tuple(row) for row in report.collect()] == [

@@ -86,6 +86,17 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, warehouse, m
         assert len(warehouse.current().locations("notes")) <= 3
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_SEGMENTS", 2)
+    bases = set()
+    for version, size in enumerate([100, 3, 2, 1]):
+        with warehouse.refresh() as refresh:
+            refresh.upsert("notes", spark.range(size).selectExpr("id", f"{version} as v"), ["id"])
+        bases.add(warehouse.current().entries["notes"].segments[0])
+    assert len(bases) == 1
+    assert rows(warehouse.current()["notes"].where("id < 4")) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
 @pytest.mark.parametrize("name", ["", "../outside", "Mixed Case"])
 def test_a_relation_name_cannot_leave_the_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError, match="relation name"), warehouse.refresh() as refresh:
