@@ -5,48 +5,28 @@
 
 Counts up to ``MAX_DISCOUNTED`` are discounted by Good-Turing, and each backoff weight is solved so
 that its context's probabilities add up to exactly 1. What the single words give up goes to one
-class of unknown words.
-
-Everything that the recursion looks up for a token shares the word before it. So scoring sends
-tokens and table rows to shards by that word, and no task ever holds the model. The share of a
-frequent word is cut into a grid by its two neighbours, and the few n-grams that are too frequent
-even for that are scored where the text is read.
+class of unknown words. ``katz_scoring`` evaluates the model.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsheet.files import Location, StoragePath
 from callsheet.functions.expressions import literal
 from callsheet.functions.frames import extend, project, stack, summarize
 from callsheet.llm import ngrams
-from callsheet.llm.arrays import gathered, offsets_of, owners_of, ranges, row_sums, run_offsets
-from callsheet.llm.frames import WHOLE_TEXT, Batches, arrow_function, freeing_shuffles, map_batches
-from callsheet.llm.ngrams import PACKET_SCHEMA, FrequentWords, Shards, ngram_keys, word_columns
-from callsheet.session import shuffle_width
+from callsheet.llm.frames import WHOLE_TEXT, arrow_function, freeing_shuffles
+from callsheet.llm.ngrams import FrequentWords, word_columns
 
 MAX_DISCOUNTED = 5
-ROWS_PER_SHARD = 500_000
-MAX_HOT_NGRAMS = 1 << 20
-
-# Logarithms are added as integers of this many parts, so that no sum depends on the order of rows.
-_PARTS = float(1 << 32)
-_NULL_ID = np.iinfo(np.int64).min
-# The kinds of packet. N-grams have their order as kind, and contexts its negative.
-_TOKENS, _SUMS = 100, 101
-_SUM_NAMES = ("n_tokens", "n_known", "log_counts", "n_unscored", "log_chance")
 
 
 @dataclass(frozen=True)
@@ -131,35 +111,6 @@ class KatzModel:
         """The ``total`` and the ``backoff`` weight of the context of each stored n-gram."""
         return self._root.spark.read.parquet((self._root / f"contexts/order={n}").pattern)
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Per ``doc_id``: ``n_tokens``, ``n_known`` and ``score``, the text's log10 probability.
-
-        ``base_score`` is that of single words with add-one smoothing, as a yardstick. A null or
-        empty text is its end token. Rows that share an id, or have none, are added up.
-        """
-        spark, statistics = documents.sparkSession, self.statistics
-        tables = {}
-        for n in range(2, statistics.order + 1):
-            tables[n] = self.ngrams(n).drop("discounted")
-            tables[-n] = self.contexts(n)
-        size = sum(table.count() for table in tables.values())
-        shards = Shards(max(math.ceil(size / ROWS_PER_SHARD), shuffle_width(spark)))
-        frequent = FrequentWords.of(self.words(), statistics.n_texts)
-        shared = spark.sparkContext.broadcast(
-            _Shared(statistics, frequent, self._hot_ngrams(shards.count), shards)
-        )
-
-        texts = project(
-            documents, doc_id=f"coalesce(bigint(doc_id), {_NULL_ID}L)", text=WHOLE_TEXT
-        )
-        dealt = [map_batches(texts, partial(_deal_tokens, shared), PACKET_SCHEMA)]
-        for kind, table in tables.items():
-            dealt.append(map_batches(table, partial(_deal_rows, shared, kind), PACKET_SCHEMA))
-        schema = ngrams.long_columns("doc_id", "key", *_SUM_NAMES)
-        parts = map_batches(shards.deliver(stack(dealt)), partial(_score, shared), schema)
-        sums = summarize(parts, "doc_id", "key", **{name: f"sum({name})" for name in _SUM_NAMES})
-        return self._with_rare_words(sums)
-
     def _with_discounted(self, rows: DataFrame, n: int) -> DataFrame:
         factors = ", ".join(map(literal, self.statistics.discounts[n - 1]))
         factor = f"array({factors})[least(count, {MAX_DISCOUNTED + 1})]"
@@ -196,39 +147,6 @@ class KatzModel:
         backoff = "(1 - kept / total) / (1 - shorter_kept / shorter_total)"
         return project(contexts, *context, "total", backoff=backoff)
 
-    def _hot_ngrams(self, shards: int) -> _Table:
-        """The chances of the longest n-grams that would each fill an eighth of a shard."""
-        order = self.statistics.order
-        least_count = self.statistics.n_tokens / min(8 * shards, MAX_HOT_NGRAMS)
-        hot = self.ngrams(order).where(f"count >= {math.ceil(least_count)} and w0 > 0")
-        placed = self.contexts(order).join(F.broadcast(hot), word_columns(order)[1:])
-        chances = project(placed, *word_columns(order), chance="discounted / total")
-        found = _matrix(chances.toArrow())
-        return _Table(found[:-1], found[-1].view(np.float64))
-
-    def _with_rare_words(self, sums: DataFrame) -> DataFrame:
-        """Look up the words that were not broadcast, and add up each document."""
-        statistics = self.statistics
-        # Hashes are negative, so rows without a word match nothing and still spread over the join.
-        sums = sums.withColumn("key", F.expr("coalesce(key, doc_id >>> 1)"))
-        unknown = literal(statistics.unknown_chance)
-        chance = f"coalesce(discounted / {statistics.word_total}, {unknown})"
-
-        def log_sum(so_far: str, times: str, value: str) -> str:
-            return f"sum({so_far} + {times} * bigint(rint(log10({value}) * {_PARTS}D))) / {_PARTS}D"
-
-        log_counts = log_sum("log_counts", "n_tokens", "coalesce(count, 0) + 1")
-        log_total = literal(math.log10(statistics.n_tokens + statistics.n_words + 1))
-        scored = summarize(
-            sums.join(self.words(), "key", "left"),
-            "doc_id",
-            n_tokens="sum(n_tokens)",
-            n_known="sum(if(count is null, n_known, n_tokens))",
-            base_score=f"{log_counts} - sum(n_tokens) * {log_total}",
-            score=log_sum("log_chance", "n_unscored", chance),
-        )
-        return scored.withColumn("doc_id", F.expr(f"nullif(doc_id, {_NULL_ID}L)"))
-
 
 def good_turing_discounts(tally: Mapping[int, int]) -> list[float]:
     """Katz's factor for each count from 0 to the first undiscounted one, from how often they occur.
@@ -260,139 +178,3 @@ def _count_of_counts(words: DataFrame, longer: DataFrame, order: int) -> list[di
     for n, count, types in summarize(small, "order", "count", types="sum(types)").collect():
         tallies[n - 1][count] = types
     return tallies
-
-
-class _Table:
-    """Values under n-grams."""
-
-    def __init__(self, words: np.ndarray, *values: np.ndarray) -> None:
-        self._index = pd.Index(ngram_keys(words))
-        self._values = [np.append(column, np.nan) for column in values]
-
-    def __getitem__(self, words: np.ndarray) -> list[np.ndarray]:
-        """The values of each n-gram, NaN for one that is not there."""
-        places = self._index.get_indexer(ngram_keys(words))
-        return [column[places] for column in self._values]
-
-
-@dataclass(frozen=True)
-class _Shared:
-    """What every scoring task knows."""
-
-    statistics: Statistics
-    frequent: FrequentWords
-    hot_ngrams: _Table
-    shards: Shards
-
-    def dealt(self, kind: int, matrix: np.ndarray, words: dict[int, np.ndarray]) -> pa.RecordBatch:
-        """Packets by the word 1 place back, and within its grid by those 0 and 2 places back.
-
-        A table row that lacks one of these two goes to every cell in which it could be needed.
-        """
-        counts = np.where(words[1] < 0, 0, self.frequent.counts.take(words[1], mode="clip"))
-        cells = 2.0 * self.shards.count * counts / max(self.statistics.n_tokens, 1)
-        side = np.ceil(np.sqrt(cells)).astype(np.int64).clip(1, math.isqrt(self.shards.count))
-        copies = side ** len({0, 2} - words.keys())
-        column, copy = owners_of(offsets_of(copies)), ranges(0, copies)
-        side, cell = side[column], 0
-        for back in (0, 2):
-            if back in words:
-                coordinate = ngram_keys([words[back]])[column] % side
-            else:
-                copy, coordinate = np.divmod(copy, side)
-            cell = cell * side + coordinate
-        first_shard = ngram_keys([words[1]])[column] % self.shards.count
-        return self.shards.packets(kind, matrix.take(column, axis=1), first_shard + cell)
-
-
-class _Shard:
-    """The table rows of one shard, and the recursion over them."""
-
-    def __init__(self, shared: _Shared) -> None:
-        self._statistics, self._word_counts = shared.statistics, shared.frequent.counts
-        self._tables: dict[int, _Table] = {}
-        for n in range(2, shared.statistics.order + 1):
-            for kind in (n, -n):
-                self.load(kind, np.empty((n + 1, 0), np.int64))
-
-    def load(self, kind: int, rows: np.ndarray) -> None:
-        """Take the shard's n-grams or contexts of one order."""
-        if kind > 0:
-            self._tables[kind] = _Table(rows[:-1], self._statistics.discounted(kind, rows[-1]))
-        else:
-            self._tables[kind] = _Table(rows[:-2], rows[-2], rows[-1].view(np.float64))
-
-    def chances(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """P(word | context) for each token, and whether it still lacks a rare word's own chance."""
-        n = len(words)
-        if n == 1:
-            is_rare = words[0] < 0
-            counts = self._statistics.discounted(1, self._word_counts.take(words[0], mode="clip"))
-            return np.where(is_rare, 1, counts / self._statistics.word_total), is_rare
-        (count,) = self._tables[n][words]
-        total, backoff = self._tables[-n][words[1:]]
-        chance, unseen = count / total, np.isnan(count)
-        lacking = np.zeros_like(unseen)
-        shorter, lacking[unseen] = self.chances(words[:-1].compress(unseen, axis=1))
-        chance[unseen] = np.where(np.isnan(backoff), 1, backoff)[unseen] * shorter
-        return chance, lacking
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    """The columns of a table as rows of integers, with doubles as their bits."""
-    return np.stack([column.to_numpy().view(np.int64) for column in table.columns])
-
-
-def _log_parts(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(values) * _PARTS).astype(np.int64)
-
-
-def _deal_rows(shared: Broadcast[_Shared], kind: int, batches: Batches) -> Batches:
-    for table in gathered(batches, ROWS_PER_SHARD // 2):
-        rows = _matrix(table)
-        yield shared.value.dealt(kind, rows, dict(zip(range(kind < 0, abs(kind)), rows)))
-
-
-def _deal_tokens(broadcast: Broadcast[_Shared], batches: Batches) -> Batches:
-    shared = broadcast.value
-    order = shared.statistics.order
-    for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        words, offsets = shared.frequent.histories(batch["text"], max(order, 3))
-        (hot_chance,) = shared.hot_ngrams[words[:order]]
-        is_frequent, is_sent = words[0] > 0, np.isnan(hot_chance)
-        n_frequent = row_sums(is_frequent, offsets)
-        counts = shared.frequent.counts.take(words[0], mode="clip") * is_frequent
-        log_counts = row_sums(_log_parts(counts + 1), offsets)
-        log_chance = row_sums(_log_parts(np.where(is_sent, 1, hot_chance)), offsets)
-        sums = np.stack([ids, n_frequent, n_frequent, log_counts, np.zeros_like(ids), log_chance])
-        yield shared.shards.packets(_SUMS, sums, ngram_keys([ids[:1]]).repeat(len(ids)))
-
-        sent = np.vstack([words, ids[owners_of(offsets)]]).compress(is_sent, axis=1)
-        yield shared.dealt(_TOKENS, sent, dict(enumerate(sent[:3])))
-
-
-def _score(shared: Broadcast[_Shared], batches: Batches) -> Batches:
-    """Sums per document and packet, and a row with its ``key`` for each use of a rare word."""
-
-    def rows(ids: np.ndarray, key: np.ndarray | None = None, **sums: np.ndarray) -> pa.RecordBatch:
-        columns = {"doc_id": ids, "key": pa.nulls(len(ids), pa.int64()) if key is None else key}
-        columns |= {name: sums.get(name, 0) + np.zeros_like(ids) for name in _SUM_NAMES}
-        return pa.record_batch(columns)
-
-    current, shard = None, None
-    for number, kind, matrices in ngrams.opened(batches):
-        if number != current:
-            current, shard = number, _Shard(shared.value)
-        if kind < _TOKENS:
-            shard.load(kind, np.hstack(list(matrices)))
-            continue
-        for matrix in ngrams.side_by_side(matrices, ROWS_PER_SHARD // 4):
-            if kind == _SUMS:
-                yield rows(matrix[0], **dict(zip(_SUM_NAMES, matrix[1:])))
-                continue
-            ids, is_rare = matrix[-1], matrix[0] < 0
-            chance, lacking = shard.chances(matrix[: shared.value.statistics.order])
-            offsets = run_offsets(ids)
-            yield rows(ids[offsets[:-1]], log_chance=row_sums(_log_parts(chance), offsets))
-            yield rows(ids[is_rare], matrix[0, is_rare], n_tokens=1, n_unscored=lacking[is_rare])

@@ -1,30 +1,26 @@
 """Word ids and n-gram counts over a whole corpus, with shuffles of a few bytes per token.
 
-A Spark row per n-gram would shuffle many times the corpus. Instead a task packs the n-grams bound
-for each shard into one compressed value. They pack well because the most frequent words have small
-ids. Those words, a bounded number, are broadcast; every other word's id is its 63-bit hash.
+N-grams travel in ``packets``. They pack well because the most frequent words have small ids. Those
+words, a bounded number, are broadcast; every other word's id is its 63-bit hash.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callsheet.functions.frames import summarize
-from callsheet.llm.arrays import hashed_words, ranges, run_offsets, scrambled, split_words
+from callsheet.llm.arrays import hashed_words, ranges, scrambled, split_words
 from callsheet.llm.frames import Batches, map_batches
-from callsheet.session import shuffle_width
+from callsheet.llm.packets import PACKET_SCHEMA, Shards, opened, side_by_side
 
 # The id of the places before a text. Frequent words count from 1, and hashes are negative.
 START = 0
@@ -32,11 +28,6 @@ END_KEY = -1
 
 MAX_FREQUENT_WORDS = 1 << 20
 NGRAMS_PER_SHARD = 750_000
-# A batch is cut into at most so many packets, since tiny ones would not pack.
-MAX_FANOUT = 2048
-
-PACKET_SCHEMA = "shard int, kind int, packet binary"
-_ESCAPE = (1 << 24) - 1
 
 
 @dataclass(frozen=True)
@@ -79,32 +70,6 @@ class FrequentWords:
         return np.stack(rows), offsets
 
 
-class Shards:
-    """Brings columns of integers to their shards, in packets.
-
-    With more than ``MAX_FANOUT`` shards, a packet first goes to a span of them and is cut again.
-    """
-
-    def __init__(self, count: int) -> None:
-        self.count = count
-        self._spans = [1]
-        while self._spans[0] * MAX_FANOUT < count:
-            self._spans.insert(0, self._spans[0] * MAX_FANOUT)
-
-    def packets(self, kind: int, matrix: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``PACKET_SCHEMA`` that send each column of the matrix to the shard of its key."""
-        return _packets(kind, matrix, keys % self.count, self._spans[0])
-
-    def deliver(self, packets: DataFrame) -> DataFrame:
-        """The packets of each shard together, by kind. A task takes its shards one by one."""
-        tasks = min(self.count, 4 * shuffle_width(packets.sparkSession))
-        for span, finer in pairwise(self._spans):
-            salt = F.crc32("packet") % math.ceil(tasks * span / self.count)
-            spread = packets.repartition(tasks, "shard", salt).sortWithinPartitions("shard", "kind")
-            packets = map_batches(spread, partial(_repacked, finer), PACKET_SCHEMA)
-        return packets.repartition(tasks, "shard").sortWithinPartitions("shard", "kind")
-
-
 def word_columns(order: int) -> list[str]:
     """The columns of an n-gram: ``w0`` is its last word, ``w1`` the one before, and so on."""
     return [f"w{back}" for back in range(order)]
@@ -154,27 +119,6 @@ def ngram_keys(words: np.ndarray) -> np.ndarray:
     return reduce(lambda key, row: scrambled(key + scrambled(row)), words, np.uint64(1)).view("i8")
 
 
-def opened(batches: Batches) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
-    """For each shard and kind in turn, the matrices of its packets."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    decompressor = zstandard.ZstdDecompressor()
-    for (shard, kind), group in groupby(rows, key=lambda row: row[:2]):
-        yield shard, kind, (_unpacked(packet, decompressor) for *_, packet in group)
-
-
-def side_by_side(matrices: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
-    """Consecutive matrices joined into ones of about so many columns."""
-    waiting, size = [], 0
-    for matrix in matrices:
-        waiting.append(matrix)
-        size += matrix.shape[1]
-        if size >= columns:
-            yield np.hstack(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield np.hstack(waiting)
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct token keys, the place of every token's key, and the offsets of the texts."""
     words, offsets = split_words(pc.ascii_lower(texts))
@@ -183,48 +127,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.insert(codes, offsets[1:], len(hashes)), offsets + np.arange(len(offsets))
 
 
-def _packets(kind: int, matrix: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
-    """One row for each ``span`` shards, with the columns of the matrix that go there."""
-    if span > 1:
-        matrix, shards = np.vstack([matrix, shards]), shards // span
-    order = shards.argsort(kind="stable")
-    matrix, shards = matrix.take(order, axis=1), shards[order]
-    bounds, compressor = run_offsets(shards), zstandard.ZstdCompressor(level=1)
-    packed = [_packed(matrix[:, low:high], compressor) for low, high in zip(bounds, bounds[1:])]
-    return pa.record_batch(
-        {
-            "shard": shards[bounds[:-1]].astype(np.int32),
-            "kind": np.full(len(packed), kind, np.int32),
-            "packet": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _repacked(span: int, batches: Batches) -> Batches:
-    for _, kind, matrices in opened(batches):
-        for matrix in side_by_side(matrices, NGRAMS_PER_SHARD):
-            yield _packets(kind, matrix[:-1], matrix[-1], span)
-
-
-def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The three low bytes of all values, plane by plane, and then the values that need more."""
-    values = matrix.ravel().view(np.uint64)
-    planes = np.minimum(values, _ESCAPE).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
-    stream, parts = compressor.compressobj(), [np.array(matrix.shape, "<i4").tobytes()]
-    for block in (*planes, values[values >= _ESCAPE]):
-        parts += [stream.compress(block.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join(parts) + stream.flush()
-
-
-def _unpacked(packet: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    shape = np.frombuffer(packet, "<i4", 2)
-    content = decompressor.decompressobj().decompress(packet[8:])
-    low, middle, high = np.frombuffer(content, np.uint8, 3 * shape.prod()).reshape(3, -1)
-    values = high.astype(np.int64) << 16 | middle.astype(np.int64) << 8 | low
-    values[values == _ESCAPE] = np.frombuffer(content, "<i8", offset=3 * len(values))
-    return values.reshape(shape)
-
-
 def _summed(counted: np.ndarray) -> np.ndarray:
     """One column per distinct n-gram of a matrix whose last row holds counts."""
     names = word_columns(len(counted) - 1)

@@ -22,6 +22,7 @@ from callsheet.llm.classifier import QualityModel, Training, fit_classifier
 from callsheet.llm.decontamination import as_completions, find_leaks
 from callsheet.llm.frames import WHOLE_TEXT, arrow_function
 from callsheet.llm.katz import KatzModel
+from callsheet.llm.katz_scoring import score_texts
 from callsheet.llm.quality_rules import check_quality
 from callsheet.llm.repeats import remove_repeats
 from callsheet.llm.surrogates import replace_personal_data
@@ -118,7 +119,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     training = documents.where(f"not {_LANGUAGE_MODEL_HOLDOUT}")
     model = KatzModel.fit(training, scratch_path(spark, "language-model"))
-    return model.score(documents).selectExpr(
+    return score_texts(model, documents).selectExpr(
         "doc_id",
         f"{_LANGUAGE_MODEL_HOLDOUT} as held_out",
         "n_tokens",

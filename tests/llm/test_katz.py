@@ -9,8 +9,9 @@ from random import Random
 
 import pytest
 
-from callsheet.llm import katz, ngrams
+from callsheet.llm import katz_scoring, ngrams, packets
 from callsheet.llm.katz import KatzModel, good_turing_discounts
+from callsheet.llm.katz_scoring import score_texts
 from tests.llm.support import CONTENT_WORDS, ODD_TEXTS, documents, lower_ascii, words_of
 from tests.support import frame, keyed
 
@@ -64,16 +65,16 @@ def test_good_turing_discounts_by_hand():
 
 @pytest.mark.parametrize(("order", "min_count", "fanout"), [(2, 1, 2), (3, 2, 99), (4, 1, 3)])
 def test_scores_match_the_plain_model(spark, tmp_path, monkeypatch, order, min_count, fanout):
-    monkeypatch.setattr(ngrams, "MAX_FANOUT", fanout)
+    monkeypatch.setattr(packets, "MAX_FANOUT", fanout)
     monkeypatch.setattr(ngrams, "MAX_FREQUENT_WORDS", 40)
     monkeypatch.setattr(ngrams, "NGRAMS_PER_SHARD", 3000)
-    monkeypatch.setattr(katz, "shuffle_width", lambda _: 9)
+    monkeypatch.setattr(katz_scoring, "shuffle_width", lambda _: 9)
     random = Random(order)
     training = [*zipf_texts(random, 150), *ODD_TEXTS, "Again again " * 1000, *["one hot line"] * 99]
     texts = [*training, *zipf_texts(random, 40), "never seen AGAIN again again words"]
     model = KatzModel.fit(documents(spark, training), tmp_path, order, min_count)
     table = documents(spark, texts).selectExpr("*", "1 as key", "2 as score")
-    result = keyed(model.score(table), "doc_id")
+    result = keyed(score_texts(model, table), "doc_id")
 
     plain = PlainModel(training, order, min_count)
     smoothed_total = plain.seen[()] + len(plain.kept[()]) + 1
@@ -94,5 +95,11 @@ def test_scores_match_the_plain_model(spark, tmp_path, monkeypatch, order, min_c
 def test_a_stored_model_adds_up_rows_that_share_an_id(spark, tmp_path):
     KatzModel.fit(documents(spark, ["a b a b", "a b c"]), tmp_path)
     rows = frame(spark, "doc_id bigint, text string", [(id_, "a b") for id_ in (-1, 2, 2, None)])
-    result = keyed(KatzModel(spark, tmp_path).score(rows), "doc_id")
+    result = keyed(score_texts(KatzModel(spark, tmp_path), rows), "doc_id")
     assert result[2]["score"] == 2 * result[-1]["score"] == 2 * result[None]["score"] < 0
+
+
+def test_without_training_texts_every_token_is_one_of_the_unseen_words(spark, tmp_path):
+    model = KatzModel.fit(documents(spark, []), tmp_path)
+    (row,) = score_texts(model, documents(spark, ["a b"]), unseen_words=100).collect()
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, -6)
