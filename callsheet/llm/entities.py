@@ -58,8 +58,8 @@ _GIVEN = "|".join(map(str.capitalize, _NAMESAKES))
 _TITLE = rf"(?:{'|'.join(_TITLES)})\.?"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)?"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:{_TITLE} )+(?:(?P<word>{_NAME_WORD}) )?|(?P<word>{_GIVEN}) )"
-    rf"(?:(?P<word>{_GIVEN}) |\p{{Lu}}\. )*(?P<word>{_NAME_WORD})"
+    rf"\b(?:(?:{_TITLE} ){{1,4}}(?:(?P<word>{_NAME_WORD}) )?|(?P<word>{_GIVEN}) )"
+    rf"(?:(?P<word>{_GIVEN}) |\p{{Lu}}\. ){{0,4}}(?P<word>{_NAME_WORD})"
 )
 _CAPITALIZED = regex.compile(rf"\b{_NAME_WORD}\b")
 
@@ -141,7 +141,7 @@ class Kind:
 
 KINDS = {
     "email": Kind(
-        r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}",
+        r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.){1,127}\p{L}{2,}",
         varies=r".+(?=\.)",
         ignores_case=True,
     ),
@@ -151,7 +151,7 @@ KINDS = {
     ),
     "secret": Kind(
         r"""(?i:password|passwd|secret|token|api[_-]?key)["']? *"""
-        r"""(?:= *["']?|: *["']|: *(?=[^\s"']*\d))\K[^\s"']{5,}[^\s"'.,;)]""",
+        r"""(?:= *["']?|: *["']|: *(?=[^\s"']{0,64}\d))\K[^\s"']{5,}[^\s"'.,;)]""",
         _matches(r"(?:[\W_]*+[^\W_]){4}"),
         draw=_secret_like,
     ),
