@@ -58,6 +58,13 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def packed_ids(ids: pa.ListArray) -> pa.Array:
+    """Each list as bytes: little-endian unsigned 32-bit integers."""
+    offsets, data = 4 * list_offsets(ids), ids.flatten().to_numpy().astype("<u4")
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of never-null strings, without a copy, and the offsets of the strings."""
     wide = texts.cast(pa.large_binary())

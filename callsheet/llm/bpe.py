@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from callsheet.llm.arrays import as_lists, list_offsets, offsets_of, ranges, run_offsets
+from callsheet.llm.arrays import as_lists, list_offsets, offsets_of, packed_ids, ranges, run_offsets
 from callsheet.llm.frames import WHOLE_TEXT, arrow_function
 from callsheet.llm.tokenizing import WordwiseEncoder, shared_tokenizer
 
@@ -52,6 +52,24 @@ def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", text("token_ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str | Path, packed: bool = False) -> DataFrame:
+    """Each row's ``doc_id``, ``token_ids`` and ``decoded``, from one Python worker in place of two.
+
+    ``packed`` ids are bytes: little-endian unsigned 32-bit integers.
+    """
+    spark = documents.sparkSession
+    tokenizer = shared_tokenizer(spark, tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encoder(tokenizer.value)(texts)
+        columns = [packed_ids(ids) if packed else ids, _decoder(tokenizer.value)(ids)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    result_type = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
+    both = arrow_function(spark, there_and_back, result_type)(F.expr(WHOLE_TEXT))
+    return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+
+
 class _Merges:
     """The merge rules by rank, as token ids."""
 

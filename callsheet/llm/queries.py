@@ -10,14 +10,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.files import StoragePath
 from callsheet.functions.frames import project
 from callsheet.llm import bpe, simhash
-from callsheet.llm.arrays import list_offsets
+from callsheet.llm.arrays import packed_ids
 from callsheet.llm.classifier import QualityModel, Training, fit_classifier
 from callsheet.llm.decontamination import as_completions, find_leaks
 from callsheet.llm.frames import WHOLE_TEXT, arrow_function
@@ -62,12 +61,12 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the text."""
-    encoded = bpe.encode(table(spark, folder, "documents"), default_tokenizer())
-    return bpe.decode(encoded, default_tokenizer()).select(
+    return project(
+        bpe.round_trip(table(spark, folder, "documents"), default_tokenizer(), packed=True),
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_id_bytes(spark), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        n_tokens="length(token_ids) div 4",
+        ids_sha256="sha2(token_ids, 256)",
+        decoded_sha256="sha2(decoded, 256)",
     )
 
 
@@ -76,7 +75,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     files = scratch_path(spark, "tokens")
     documents = table(spark, folder, "documents")
     write_token_files(documents, files, default_tokenizer(), END_OF_DOCUMENT_ID)
-    checksum = F.crc32(_id_bytes(spark)).alias("ids_crc32")
+    checksum = F.crc32(arrow_function(spark, packed_ids, "binary")("token_ids")).alias("ids_crc32")
     return read_token_files(spark, files).select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -141,14 +140,3 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and how many those are."""
     rewritten = replace_personal_data(table(spark, folder, "documents"), surrogate_key(spark))
     return project(rewritten, "doc_id", "text", n_replaced="bigint(size(replaced))")
-
-
-def _id_bytes(spark: SparkSession) -> Column:
-    """``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def packed(ids: pa.ListArray) -> pa.Array:
-        offsets, data = 4 * list_offsets(ids), ids.flatten().to_numpy().astype("<u4")
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
-
-    return arrow_function(spark, packed, "binary")("token_ids")
