@@ -38,16 +38,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and keep ``n_chars`` true of the changed texts."""
-    rewritten = replace_personal_data(_set_aside(docs, "doc_id", "text"), queries.surrogate_key(spark))
+    key = queries.surrogate_key(spark)
+    rewritten = replace_personal_data(_set_aside(docs, "doc_id", "text"), key)
     n_chars = F.when(F.size("replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
-    return rewritten.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return rewritten.select(columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and a digest of what they decode to."""
-    tokenizer = queries.default_tokenizer()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(docs, queries.default_tokenizer()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) as n_tokens",
