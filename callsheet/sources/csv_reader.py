@@ -282,8 +282,10 @@ def _regrouped(lines: DataFrame, source: str) -> DataFrame:
         "number",
         value=r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')",
     )
-    whole = numbered.join(fragments, ["piece", "line"], "left_anti")
-    return stack([project(whole, "value"), materialize(project(joined, "value"))])
+    # Fragments become empty records. Were they filtered out, Spark might check their fields first.
+    marked = numbered.join(fragments, ["piece", "line"], "left")
+    whole = project(marked, value="if(number is null, value, '')")
+    return stack([whole, materialize(project(joined, "value"))])
 
 
 def _edges(lines: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def test_stray_quotes_and_line_breaks_together_are_read_as_python_reads_them(spa
 def test_one_quoted_line_break_does_not_shuffle_the_other_lines(spark, tmp_path):
     table = read(spark, tmp_path, 'a,b\n1,"two\nlines"\n' + "2,plain\n" * 500)
     assert "hashpartitioning" not in executed_plan(table.records)
-    assert table.records.count() == 501
+    assert sorted(map(tuple, table.typed().collect())) == [(1, "two\nlines"), *[(2, "plain")] * 500]
 
 
 def test_short_records_are_padded_empty_ones_skipped_and_header_echoes_kept(spark, tmp_path):
