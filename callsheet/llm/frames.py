@@ -45,8 +45,15 @@ def arrow_function(
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of about ``BATCH_BYTES``."""
+
+    def releasing(batches: Batches) -> Batches:
+        # Arrow's allocator would keep what a batch freed, where NumPy cannot use it.
+        for batch in function(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+
     _prepare_workers(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(releasing, schema)
 
 
 def document_key() -> Column:
