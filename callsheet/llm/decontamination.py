@@ -138,11 +138,15 @@ def _entries(items: DataFrame, search: Search) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Lower-cased runs of letters and digits: a list of terms, their places in it, text offsets."""
+    """Lower-cased runs of letters and digits: a list of terms, their places in it, text offsets.
+
+    Chinese and Japanese put no spaces between words, so each ideograph is a term of its own.
+    """
     words, offsets = split_words(texts)
     coded = words.dictionary_encode()
     folded = pc.utf8_lower(pc.utf8_normalize(coded.dictionary, "NFKC"))
-    terms, by_word = split_words(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
+    spaced = pc.replace_substring_regex(folded, r"\p{Han}", r" \0 ")
+    terms, by_word = split_words(pc.replace_substring_regex(spaced, r"[^\pL\pM\pN]+", " "))
     codes = coded.indices.to_numpy()
     counts = np.diff(by_word)[codes]
     return terms, ranges(by_word[codes], counts), offsets_of(counts)[offsets]

@@ -28,6 +28,18 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold):
     assert sorted(zip(*found)) == list(zip(*is_hit.nonzero(), scores[is_hit]))
 
 
+@pytest.mark.parametrize("threshold", [60, 200, 500])
+def test_skipping_the_lists_of_common_words_loses_no_hit(threshold):
+    random, ranks = np.random.default_rng(threshold), np.arange(1, 301)
+    weights = ranks[:, None] * (random.random((300, 200)) < 4 / ranks[:, None])
+    asked = random.random((400, 300)) < 8 / ranks
+    index = BlockMaxIndex(*weights.nonzero(), weights[weights > 0])
+    scores = asked @ weights
+    is_hit = scores >= threshold
+    expected = list(zip(*is_hit.nonzero(), scores[is_hit]))
+    assert sorted(zip(*index.search(*asked.nonzero(), threshold))) == expected != []
+
+
 def test_impacts_are_shares_of_the_bm25_score(spark):
     entries = [["a", "b", "b"], ["a", "c"], ["a", "b", "d", "e"]]
     table = frame(spark, "entry bigint, words string", enumerate(map(" ".join, entries)))
@@ -78,6 +90,15 @@ def test_planted_items_are_found_and_nothing_else(spark, monkeypatch, index_word
         assert len(found) == len(row["leaks"])
 
 
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # Random ideographs, made up for the test.
+    text = "".join(map(chr, Random(5).choices(range(0x4E00, 0x5000), k=600)))
+    item = (1, text[100:130], text[130:145])
+    benchmark = frame(spark, "item_id bigint, question string, answer string", [item])
+    found = keyed(find_leaks(documents(spark, [text[:300], text[300:]]), benchmark), "doc_id")
+    assert [found[doc_id]["contaminated"] for doc_id in (0, 1)] == [True, False]
+
+
 def test_a_single_text_is_read_as_a_completion(spark):
     items = frame(spark, "item_id bigint, text string", [(1, "a b\nc d e"), (2, None)])
     found = keyed(as_completions(items), "item_id")
