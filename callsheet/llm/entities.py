@@ -41,6 +41,9 @@ GIVEN_NAMES = {
 _TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 # Endings that tell the gender of a family name.
 _FAMILY_ENDINGS = "ова ева ина ская ов ев ин ский ova ová ska ski dóttir son ου ος ης".split()
+# Words that end the name of a street, and words that announce the number of an account or paper.
+_STREET_TYPES = "Avenue Boulevard Drive Lane Road Street Terrace".split()
+_NUMBER_LABELS = "account acct card passport carte compte cuenta tarjeta karte konto".split()
 # A letter is replaced by another of its group, which keeps words pronounceable.
 _LETTER_GROUPS = (
     "aeiou",
@@ -64,7 +67,7 @@ _FULL_NAME = regex.compile(
 _CAPITALIZED = regex.compile(rf"\b{_NAME_WORD}\b")
 
 # Every text with a mention matches this RE2 pattern, which is far cheaper than the search.
-SIGN_OF_MENTION = rf"[0-9@:=_]|AKIA|ASIA|AIza|xox|(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"
+SIGN_OF_MENTION = rf"[\p{{Nd}}@:=_]|A[KS]IA|AIza|xox|eyJ|KEY-|(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"
 
 
 def passes_luhn(number: str) -> bool:
@@ -110,6 +113,16 @@ def _lookalike(text: str, random: Random) -> str:
     return "".join(random.choice(_alphabet(character)) for character in text)
 
 
+def _number_like(text: str, random: Random) -> str:
+    draws = (_lookalike(text, random) for _ in count())
+    return next(draw for draw in draws if not draw.startswith("0"))
+
+
+def _never_a_card(text: str, random: Random) -> str:
+    draws = (_lookalike(text, random) for _ in count())
+    return next(draw for draw in draws if not passes_luhn(draw))
+
+
 def _secret_like(text: str, random: Random) -> str:
     for digits in ("0123456789abcdef", "0123456789ABCDEF"):
         if not text.isdigit() and set(text) <= set(digits + ":-"):
@@ -149,6 +162,12 @@ KINDS = {
         r"\b(?:A[KS]IA[A-Z0-9]{16}|AIza[\w-]{35}|(?:gh[opsu]_|sk_live_|xox[abp]-)[\w-]{20,})",
         varies=r"(?:sk_live_|.{4})\K.+",
     ),
+    "private_key": Kind(
+        r"PRIVATE KEY-----\s++\K[A-Za-z0-9+/=]{16,}+(?:\s++[A-Za-z0-9+/=]++)*+(?=\s*+-----END)",
+        _matches(r"(?:[\W_]*+[^\W_]){4}"),
+        varies=r"(?s).+",
+    ),
+    "web_token": Kind(r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", varies=r"\.eyJ\K.+"),
     "secret": Kind(
         r"""(?i:password|passwd|secret|token|api[_-]?key)["']? *"""
         r"""(?:= *["']?|: *["']|: *(?=[^\s"']{0,64}\d))\K[^\s"']{5,}[^\s"'.,;)]""",
@@ -181,11 +200,25 @@ KINDS = {
     "phone": Kind(
         r"(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b|\+1\K\d{10}\b"
         r"|\+[2-9]\d{0,2}[ .-]?\K(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}\b"
-        r"|\b0\d{1,4}(?:[ /-]\d{2,8}){1,4}\b",
-        _matches(r"0?[^0]\d{8,12}$"),
+        r"|\b0[1-9]\d{0,3}(?:[ /-]\d{2,8}){1,4}\b",
+        _matches(r"(?:0?[^0]\d{8,12}|(?!0+$)\d{10})$"),
         varies="[^0].*",
+        draw=_number_like,
+        ignores_layout=True,
+    ),
+    # A number that passes no check, such as a mistyped card, counts only if the text names it.
+    "account_number": Kind(
+        rf"\b(?i:(?:{'|'.join(_NUMBER_LABELS)})(?: (?:number|no\.|nr\.))?)[ :#]{{1,3}}"
+        r"\K\d(?:[ -]?\d){7,18}\b",
+        _matches(r"(?!(.)\1*$)"),
+        draw=_never_a_card,
         ignores_layout=True,
     ),
+    "street_address": Kind(
+        rf"\b[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}(?= (?:{'|'.join(_STREET_TYPES)})\b)",
+        draw=_number_like,
+        ignores_case=True,
+    ),
     "given_name": Kind(ignores_case=True),
     "family_name": Kind(
         is_valid=lambda name: name not in _NAMESAKES,
