@@ -2,13 +2,15 @@
 
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Blocks are
 fixed ranges of entries, so the posting lists of all terms begin a block together. A query skips a
-block unless its terms' maxima there add up to the threshold. In the other blocks its cursors pivot
-and skip as in WAND. All queries of a batch take each step together.
+block unless its terms' maxima there can add up to the threshold. The lists of common words cannot
+lift an entry that far, so this is first judged from the other lists alone. In the blocks that
+remain, cursors pivot and skip as in WAND. All queries of a batch take each step together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,20 +51,27 @@ class BlockMaxIndex:
         self._terms = terms[self._lists[:-1]]
         self._maxima = np.maximum.reduceat(self._impacts, self._lists[:-1])
         self._blocks = run_offsets(blocks[self._lists[:-1]])
+        # The most that a list's term and all weaker terms of an entry score together.
+        self._reach = np.maximum.reduceat(_with_weaker(entries, impacts)[order], self._lists[:-1])
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> np.ndarray:
         """From the terms of many queries, three rows: query, entry and score of all hits."""
-        pairs = np.sort(terms.astype(np.int64) << 32 | queries)
-        terms, queries = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
-        first_user = terms.searchsorted(self._terms)
-        users = terms.searchsorted(self._terms, side="right") - first_user
+        users, asked = _Multimap(terms, queries), _Multimap(queries, terms)
+        # The lists that are not strong add at most the slack to any entry.
+        slack = 2 * threshold // 3
+        is_strong = self._reach > slack
 
         hits = [np.empty((3, 0), np.int64)]
-        for low, high in zip(self._blocks, self._blocks[1:]):
-            query = queries[ranges(first_user[low:high], users[low:high])]
-            posting_list = np.arange(low, high).repeat(users[low:high])
-            is_live = (np.bincount(query, self._maxima[posting_list]) >= threshold)[query]
-            hits.extend(self._wand(query[is_live], posting_list[is_live], threshold))
+        for low, high in pairwise(self._blocks):
+            strong = low + np.flatnonzero(is_strong[low:high])
+            which, query = users[self._terms[strong]]
+            bounds = slack + np.bincount(query, self._maxima[strong][which])
+            live = np.flatnonzero(bounds >= threshold)
+            if len(live):
+                which, term = asked[live]
+                lists = np.minimum(low + self._terms[low:high].searchsorted(term), high - 1)
+                is_listed = self._terms[lists] == term
+                hits.extend(self._wand(live[which[is_listed]], lists[is_listed], threshold))
         return np.hstack(hits)
 
     def _wand(self, query: np.ndarray, lists: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
@@ -87,3 +96,27 @@ class BlockMaxIndex:
             target = lists << 32 | (pivot + is_scored)[owner]
             np.maximum(place, self._places.searchsorted(target), out=place)
             cursors = cursors[:, has_pivot[owner] & (place < self._lists[lists + 1])]
+
+
+class _Multimap:
+    """The distinct values under each key, all of them integers from 0 to 2 ** 31."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        pairs = np.sort(keys.astype(np.int64) << 32 | values)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        self._keys, self._values = pairs >> 32, pairs & 0xFFFFFFFF
+
+    def __getitem__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each value under these keys, the place of its key among them, and the value."""
+        first = self._keys.searchsorted(keys)
+        counts = self._keys.searchsorted(keys, side="right") - first
+        return np.arange(len(keys)).repeat(counts), self._values[ranges(first, counts)]
+
+
+def _with_weaker(entries: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+    """Each posting's impact plus those before it, when its entry's are in ascending order."""
+    order = np.lexsort([impacts, entries])
+    offsets, totals = run_offsets(entries[order]), offsets_of(impacts[order])
+    sums = np.empty(len(order), np.int64)
+    sums[order] = totals[1:] - totals[offsets[owners_of(offsets)]]
+    return sums
