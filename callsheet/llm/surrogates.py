@@ -8,7 +8,7 @@ names, which many people share, are instead permuted within their gender and scr
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
@@ -20,41 +20,49 @@ from pyspark.sql import functions as F
 from callsheet.functions.frames import look_up, project, stack, summarize
 from callsheet.llm import entities
 from callsheet.llm.frames import (
-    SPAN_SCHEMA,
     WHOLE_TEXT,
-    Batches,
     arrow_function,
     document_key,
-    map_batches,
     spliced,
     stored,
     with_findings,
 )
 
-_MENTION_SCHEMA = f"{SPAN_SCHEMA}, mention string, entity string"
+_MENTIONS = "array<struct<start: long, end: long, mention: string, entity: string>>"
+_ARROW_MENTION = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "mention": pa.string(), "entity": pa.string()}
+)
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``replaced``: the kind and surrogate of each mention, with its
     UTF-8 offsets in the old text.
 
-    A text without mentions stays as it is, a null one too. Repeated rows are rewritten alike. Keep
-    the key secret: whoever has it can test guesses of what a surrogate stands for.
+    A text without mentions stays as it is, a null one too, and is never shuffled. Repeated rows are
+    rewritten alike. Keep the key secret: whoever has it can test guesses of what a surrogate
+    stands for.
     """
-    texts = documents.select(document_key().alias("document"), F.expr(WHOLE_TEXT).alias("text"))
-    mentions = stored(map_batches(texts, _find_mentions, _MENTION_SCHEMA))
+    spark = documents.sparkSession
+    find = arrow_function(spark, _find_mentions, _MENTIONS)
+    searched = documents.select(
+        F.struct("*").alias("row"),
+        document_key().alias("document"),
+        find(F.expr(WHOLE_TEXT)).alias("mentions"),
+    )
+    affected = stored(searched.where("size(mentions) > 0"))
+    mentions = affected.select("document", F.inline("mentions"))
     assigned = look_up(mentions, assign_surrogates(mentions, key), "entity")
-    spell = arrow_function(documents.sparkSession, partial(_each, entities.in_spelling), "string")
+    spell = arrow_function(spark, partial(_each, entities.in_spelling), "string")
     edit = "struct(start, end, substring_index(entity, ':', 1) as kind, surrogate)"
     spelled = assigned.withColumn("surrogate", spell("mention", "surrogate"))
     edits = summarize(spelled, "document", found=f"sort_array(collect_set({edit}))")
 
     def rewrite(found: Column) -> dict[str, Column]:
-        rewritten = spliced(found, lambda span: span.surrogate)
-        text = F.when(F.size(found) > 0, rewritten).otherwise(F.col("text"))
-        return {"text": text, "replaced": found}
+        return {"text": spliced(found, lambda span: span.surrogate), "replaced": found}
 
-    return with_findings(documents, edits, rewrite)
+    rewritten = with_findings(affected.select("row.*"), edits, rewrite)
+    untouched = searched.where("size(mentions) = 0").select("row.*")
+    return stack([rewritten, untouched.withColumn("replaced", F.array())])
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
@@ -78,17 +86,16 @@ def _each(function: Callable[..., str], *columns: pa.Array) -> pa.Array:
     return pa.array(map(function, *(column.to_pylist() for column in columns)), pa.string())
 
 
-def _find_mentions(batches: Batches) -> Batches:
-    for batch in batches:
-        batch = batch.filter(pc.match_substring_regex(batch["text"], entities.SIGN_OF_MENTION))
-        found = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            reached = end_byte = 0
-            for start, end, entity in entities.mentions(text):
-                start_byte = end_byte + len(text[reached:start].encode())
-                reached, end_byte = end, start_byte + len(text[start:end].encode())
-                found.append((row, start_byte, end_byte, text[start:end], entity))
-        if found:
-            rows, *columns = map(pa.array, zip(*found))
-            names = ["document", "start", "end", "mention", "entity"]
-            yield pa.record_batch([batch["document"].take(rows), *columns], names)
+def _find_mentions(texts: pa.Array) -> pa.ListArray:
+    suspects = pc.if_else(pc.match_substring_regex(texts, entities.SIGN_OF_MENTION), texts, "")
+    found = [list(_in_bytes(text)) if text else [] for text in suspects.to_pylist()]
+    return pa.array(found, pa.list_(_ARROW_MENTION))
+
+
+def _in_bytes(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The UTF-8 offsets, the spelling and the entity of each mention."""
+    reached = end_byte = 0
+    for start, end, entity in entities.mentions(text):
+        start_byte = end_byte + len(text[reached:start].encode())
+        reached, end_byte = end, start_byte + len(text[start:end].encode())
+        yield start_byte, end_byte, text[start:end], entity
