@@ -14,6 +14,7 @@ _INTEGER = literal(r"\A *+[+-]?+[0-9]++ *+\z")
 _WHOLE_PART = literal(r"\A *+([+-]?+[0-9]++)\.0*+ *+\z")
 _DECIMAL = literal(r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
 _EXPONENT = literal(r"[eE][+-]?+[0-9]{1,3}+ *+\z")
+_BOOLEAN = literal(r"(?i)\A(?:true|false)\z")
 _FIELD = literal(r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),')
 # Text that ends within a quoted field. A quote opens a field only as its first character.
 UNCLOSED = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'
@@ -62,7 +63,7 @@ def is_decimal(text: str) -> str:
 
 def is_boolean(text: str) -> str:
     """True for the words true and false in any case."""
-    return one_of(f"lower({text})", ("true", "false"))
+    return f"({text} rlike {_BOOLEAN})"
 
 
 def parsed_as(text: str, sql_type: str) -> str:
