@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from callsheet.functions.expressions import Value, literal, quoted, row_of
 
@@ -70,12 +70,23 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def key_filter(stored: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a table to the keys of the stored rows, null being a key too.
 
-    While those are few, the table is filtered where it is read and never shuffled.
+    While those are few, the table is filtered where it is read and never shuffled. The span of each
+    integer key also reaches the scan, which skips the row groups and pages that lie outside it.
     """
     aliases = {f"_wanted_{place}": quoted(name) for place, name in enumerate(key)}
-    wanted = broadcast_if_small(project(stored, **aliases).distinct())
+    integers = [quoted(n) for n in key if isinstance(stored.schema[n].dataType, IntegralType)]
+    extents = (f"struct(min({name}), max({name}), any({name} is null))" for name in integers)
+    keys = project(stored, *key).distinct()
+    size, *spans = keys.selectExpr("count(*)", *extents).first()
+    in_spans = " and ".join(_in_span(name, *span) for name, span in zip(integers, spans)) or "true"
+    wanted = project(keys, **aliases).hint("broadcast" if size <= MAX_BROADCAST_ROWS else "merge")
     same_key = " and ".join(f"{column} <=> {alias}" for alias, column in aliases.items())
-    return lambda table: table.join(wanted, F.expr(same_key), "left_semi")
+    return lambda table: table.where(in_spans).join(wanted, F.expr(same_key), "left_semi")
+
+
+def _in_span(column: str, low: int | None, high: int | None, has_null: bool | None) -> str:
+    within = f"{column} >= {literal(low)} and {column} <= {literal(high)}"
+    return f"({within} or {column} is null)" if has_null else within
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Value]]) -> DataFrame:

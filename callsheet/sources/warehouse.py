@@ -180,10 +180,11 @@ class Refresh(Release):
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace all rows whose key occurs in ``changes``, and return the changes as stored.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        Only the changes are written, so the cost follows their size and not the table's. Files are
+        in the order of the key, so that a reader of a few keys can skip most of them.
         """
         earlier = self.entries[name].segments if name in self else []
-        stored = self.write(name, changes)
+        stored = self.write(name, changes.sortWithinPartitions(*map(quoted, key)))
         latest = self.entries[name]
         self.entries[name] = replace(latest, segments=earlier + latest.segments, key=list(key))
         if len(earlier) >= MAX_SEGMENTS:
@@ -242,7 +243,7 @@ class Refresh(Release):
         merged = self.write(name, self[name])
         self.entries[name] = replace(entry, segments=[base, *self.entries[name].segments])
         if 2 * merged.count() >= base_size:
-            self.write(name, self[name])
+            self.write(name, self[name].sort(*map(quoted, entry.key)))
 
     def _store(self, name: str, frame: DataFrame) -> str:
         version = self._unused_version(name)

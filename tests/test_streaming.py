@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from callsheet import Policy, Portfolio
-from callsheet.functions.frames import key_filter, project
+from callsheet.functions.frames import key_filter, project, small_table
 from callsheet.models.scorecard import STANDARD_SCORECARD
 from callsheet.models.scoring import with_model_values
 from callsheet.operators.monthly import MERGE_COLUMNS, STATEMENT_TABLES
@@ -169,3 +169,13 @@ def test_a_small_batch_shuffles_only_its_own_part_of_a_stored_table(spark, tmp_p
     part = warehouse.current().rows_of("ledger", key_filter(spark.range(0, 9_000, 4_000), "id"))
     assert sorted(part.collect()) == [(0, 2), (4_000, 1), (8_000, 0)]
     assert rows_shuffled(part._jdf.queryExecution().executedPlan()) < 50
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [70, 90], [None, 70, 90]])
+def test_the_span_of_a_batch_reaches_the_scan_and_loses_no_key(spark, wanted):
+    table = materialize(project(spark.range(1_000), id="nullif(id, 0)"))
+    part = key_filter(small_table(spark, "id bigint", zip(wanted)), "id")(table)
+    assert {row.id for row in part.collect()} == set(wanted)
+    if 70 in wanted:
+        scan = part._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        assert "GreaterThanOrEqual(id,70)" in scan.metadata().apply("PushedFilters")
