@@ -59,13 +59,13 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, folder: Location, order: int = 3, min_count: int = 2
+        cls, documents: DataFrame, folder: Location, order: int = 3, min_count: int = 1
     ) -> KatzModel:
         """Count all texts and write the model to a new folder.
 
-        As in Katz's paper, n-grams of several words that occur once are by default discounted to
-        nothing. They still count in the totals and the discounts. With no texts at all, every
-        token is unknown and has probability 1.
+        By default every n-gram is stored. A higher ``min_count`` prunes the rarer n-grams of
+        several words, which then only count in the totals and the discounts. With no texts at all,
+        every token is unknown and has probability 1.
         """
         if order < 2:
             raise ValueError("A backoff model needs an order of at least 2.")

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from callsheet.llm import katz_scoring, ngrams, packets
+from callsheet.llm import katz_scoring, ngrams, packets, queries
 from callsheet.llm.katz import KatzModel, good_turing_discounts
 from callsheet.llm.katz_scoring import score_texts
 from tests.llm.support import CONTENT_WORDS, ODD_TEXTS, documents, lower_ascii, words_of
@@ -92,6 +92,19 @@ def test_scores_match_the_plain_model(spark, tmp_path, monkeypatch, order, min_c
         assert math.fsum(chances) == pytest.approx(1, abs=1e-12)
 
 
+def test_the_ready_made_query_keeps_ngrams_seen_once(spark, tmp_path):
+    texts = zipf_texts(Random(6), 200)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = keyed(queries.language_model_scores(spark, str(tmp_path)), "doc_id")
+
+    training = [text for doc_id, text in enumerate(texts) if not result[doc_id]["held_out"]]
+    assert 0 < len(training) < len(texts)
+    plain = PlainModel(training, order=3, min_count=1)
+    for doc_id, grams in enumerate(map(plain.grams, texts)):
+        expected = sum(math.log10(plain.chance(gram[:-1], gram[-1])) for gram in grams)
+        assert result[doc_id]["score"] == pytest.approx(expected)
+
+
 def test_a_stored_model_adds_up_rows_that_share_an_id(spark, tmp_path):
     KatzModel.fit(documents(spark, ["a b a b", "a b c"]), tmp_path)
     rows = frame(spark, "doc_id bigint, text string", [(id_, "a b") for id_ in (-1, 2, 2, None)])
