@@ -2,8 +2,9 @@
 
 Questions and answers are cut into entries of a BM25 index, and documents into passages that overlap
 by the length of an entry. Every passage is a query, and every entry above the threshold makes its
-item a candidate. A candidate is then verified by the runs of words that the document shares with
-its question and its answer. Case, punctuation and spacing play no part.
+item a candidate. So does a long verbatim run, which is looked up by its hash, since it may cover
+too little of any one entry. A candidate is then verified by the runs of words that the document
+shares with its question and its answer. Case, punctuation and spacing play no part.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import extend, project, stack, summarize
-from callsheet.llm.arrays import as_lists, list_offsets, offsets_of, owners_of, ranges, split_words
+from callsheet.llm.arrays import (
+    as_lists,
+    list_offsets,
+    offsets_of,
+    owners_of,
+    ranges,
+    scrambled,
+    split_words,
+)
 from callsheet.llm.bm25 import FULL_SCORE, BlockMaxIndex, impacts
 from callsheet.llm.frames import WHOLE_TEXT, arrow_function, document_key, stored, with_findings
 
@@ -42,7 +50,8 @@ class Search:
     A passage retrieves an entry if it earns ``min_score`` of the entry's own BM25 score. A word of
     an item overlaps if it lies in a run of ``run_words`` words that the document has too. The item
     has leaked if ``min_overlap`` of its question, its answer or the whole overlaps, with at least
-    ``min_words`` words. Fewer cannot be told from chance.
+    ``min_words`` words. Fewer cannot be told from chance. It has also leaked, whatever the score
+    and the overlaps, if the document has ``verbatim_words`` consecutive words of it.
     """
 
     entry_words: int = 32
@@ -50,6 +59,7 @@ class Search:
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
+    verbatim_words: int = 13
 
 
 def as_completions(items: DataFrame) -> DataFrame:
@@ -170,22 +180,56 @@ class _Benchmark:
         begins = np.diff(postings["part"].to_numpy() << 32 | item, prepend=-1) != 0
         self._item_of_entry = item[begins]
         terms = pc.index_in(postings["term"], self._vocabulary).to_numpy()
-        self._index = BlockMaxIndex(terms, begins.cumsum() - 1, postings["impact"].to_numpy())
+        weighted = np.stack([terms, begins.cumsum() - 1, postings["impact"].to_numpy()])
+        self._index = BlockMaxIndex(*weighted)
+        self._postings = weighted.astype(np.int32).take(item.argsort(), axis=1)
+        self._first_posting = offsets_of(np.bincount(item, minlength=len(items)))
+
+        runs = _hashed_runs(coded.indices.to_numpy(), list_offsets(words), search.verbatim_words)
+        self._run_hashes, self._item_of_run = np.ascontiguousarray(np.unique(runs, axis=1))
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """The verified items in each text."""
         terms, codes, offsets = _terms(texts)
         words = pc.index_in(terms, self._vocabulary).fill_null(_UNKNOWN).to_numpy()[codes]
+        candidates = sorted([*self._retrieved(words, offsets), *self._quoted(words, offsets)])
         found = [[] for _ in range(len(texts))]
-        for text, hits in groupby(self._candidates(words, offsets), key=lambda hit: hit[0]):
-            own_words = memoryview(words[offsets[text] : offsets[text + 1]])
-            runs = {run for run in self._runs(own_words) if _UNKNOWN not in run}
-            verified = map(partial(self._verified, runs), {i: s for _, i, s in hits}.items())
-            found[text] = list(filter(None, verified))
+        for text, hits in groupby(candidates, key=lambda hit: hit[0]):
+            own_words = words[offsets[text] : offsets[text + 1]]
+            runs = {
+                run
+                for length in (self._search.run_words, self._search.verbatim_words)
+                for run in _runs(memoryview(own_words), length)
+                if _UNKNOWN not in run
+            }
+            for item, score in {item: score for _, item, score in hits}.items():
+                if shares := self._verified(runs, item):
+                    best = (score or self._best_score(own_words, item)) / FULL_SCORE
+                    found[text].append((self._item_ids[item].as_py(), min(best, 1.0), *shares))
         return pa.array(found, pa.list_(_ARROW_LEAK))
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
-        """Text, item and score of every hit, in ascending order. A passage is two strides long."""
+    def _retrieved(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and score of every passage that reaches the threshold of an entry."""
+        passages, terms, text_of_passage = self._passages(words, offsets)
+        threshold = max(math.ceil(self._search.min_score * FULL_SCORE), 1)
+        hits = self._index.search(passages, terms, threshold)
+        hits[0], hits[1] = text_of_passage[hits[0]], self._item_of_entry[hits[1]]
+        return zip(*hits.tolist())
+
+    def _quoted(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
+        """Text and item, with 0 for a score not yet known, wherever long runs have one hash."""
+        runs = _hashed_runs(words, offsets, self._search.verbatim_words)
+        if not len(self._run_hashes):
+            return set()
+        nearest = self._run_hashes.take(self._run_hashes.searchsorted(runs[0]), mode="clip")
+        hashes, texts = np.unique(runs[:, nearest == runs[0]], axis=1)
+        first = self._run_hashes.searchsorted(hashes)
+        counts = self._run_hashes.searchsorted(hashes, side="right") - first
+        items = self._item_of_run[ranges(first, counts)]
+        return {(*pair, 0) for pair in zip(texts.repeat(counts).tolist(), items.tolist())}
+
+    def _passages(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of passage and term, and each passage's text. A passage is two strides long."""
         stride, lengths = self._search.entry_words, np.diff(offsets)
         first_passage = offsets_of(np.maximum((lengths - 1) // stride, 1))
         known = np.flatnonzero(words != _UNKNOWN)
@@ -193,25 +237,40 @@ class _Benchmark:
         step = first_passage[text] + (known - offsets[text]) // stride
         passages = [np.maximum(step - 1, first_passage[text])]
         passages.append(np.minimum(step, first_passage[text + 1] - 1))
-        threshold = max(math.ceil(self._search.min_score * FULL_SCORE), 1)
-        hits = self._index.search(np.concatenate(passages), np.tile(words[known], 2), threshold)
-        hits[0], hits[1] = owners_of(first_passage)[hits[0]], self._item_of_entry[hits[1]]
-        return sorted(zip(*hits.tolist()))
-
-    def _verified(self, runs: set[tuple[int, ...]], candidate: tuple[int, int]) -> tuple | None:
-        search, (item, score) = self._search, candidate
-        is_shared = [run in runs for run in self._runs(self._words[item].as_py())]
+        return np.concatenate(passages), np.tile(words[known], 2), owners_of(first_passage)
+
+    def _best_score(self, words: np.ndarray, item: int) -> int:
+        """The most that a passage of one text earns of an entry of the item, however little."""
+        own = self._postings[:, self._first_posting[item] : self._first_posting[item + 1]]
+        passages, terms, _ = self._passages(words, np.array([0, len(words)]))
+        return int(BlockMaxIndex(*own).search(passages, terms, 1)[2].max())
+
+    def _verified(self, runs: set[tuple[int, ...]], item: int) -> list[float | None] | None:
+        """The overlaps of question and answer, if the text's runs show that the item has leaked."""
+        search, words = self._search, self._words[item].as_py()
+        is_shared = [run in runs for run in _runs(words, search.run_words)]
         if not any(is_shared):
             return None
         overlaps = np.convolve(is_shared, np.ones(search.run_words)) > 0
         question, answer = np.split(overlaps, [self._question_words[item]])
-        if all(
+        if runs.isdisjoint(_runs(words, search.verbatim_words)) and all(
             part.sum() < max(search.min_words, search.min_overlap * len(part))
             for part in (question, answer, overlaps)
         ):
             return None
-        shares = (part.mean() if len(part) else None for part in (question, answer))
-        return self._item_ids[item].as_py(), min(score / FULL_SCORE, 1.0), *shares
+        return [part.mean() if len(part) else None for part in (question, answer)]
+
+
+def _runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(length)))
+
 
-    def _runs(self, words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(words[shift:] for shift in range(self._search.run_words)))
+def _hashed_runs(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Two rows: the hash and the text of every run of so many known words."""
+    unknown_before = offsets_of(words == _UNKNOWN)
+    starts = np.flatnonzero(unknown_before[length:] == unknown_before[:-length])
+    texts = offsets.searchsorted(starts, side="right") - 1
+    hashes = np.ones(len(starts), np.uint64)
+    for shift in range(length):
+        hashes = scrambled(hashes + words[starts + shift].astype(np.uint64))
+    return np.stack([hashes.view(np.int64), texts])[:, starts + length <= offsets[texts + 1]]

@@ -90,6 +90,32 @@ def test_planted_items_are_found_and_nothing_else(spark, monkeypatch, index_word
         assert len(found) == len(row["leaks"])
 
 
+@pytest.mark.parametrize("index_words", [1_000_000, 200])
+def test_a_long_excerpt_is_a_leak_wherever_it_lies_in_the_item(spark, monkeypatch, index_words):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_WORDS", index_words)
+    random = Random(13)
+    items = {size: [f"w{size}n{place}" for place in range(size)] for size in (59, 300)}
+    excerpts = [(59, 13, 34), (300, 61, 178)]
+    excerpts += [(size, at, n) for size in items for n in (12, 13) for at in range(size - n + 1)]
+    quotes = [" ".join(items[size][at : at + n]) for size, at, n in excerpts]
+    texts = [f"{prose(random, n % 70)} {q} {prose(random, n % 3)}" for n, q in enumerate(quotes)]
+    expected = [[str(size)] if n >= 13 else [] for size, _, n in excerpts]
+    # A run does not go on from one document into the next.
+    texts += [" ".join(items[300][:7]), " ".join(items[300][7:14])]
+    expected += [[], []]
+
+    rows = [(size, " ".join(words)) for size, words in items.items()]
+    benchmark = as_completions(frame(spark, "item_id bigint, text string", rows))
+    found = keyed(find_leaks(documents(spark, texts), benchmark), "doc_id")
+    assert [[x["item_id"] for x in found[n]["leaks"]] for n in range(len(texts))] == expected
+    assert found[0]["leaks"][0] == {
+        "item_id": "59",
+        "score": pytest.approx(17 / 29, abs=1e-4),
+        "question_overlap": 17 / 30,
+        "answer_overlap": 17 / 29,
+    }
+
+
 def test_items_are_found_in_scripts_without_spaces(spark):
     # Random ideographs, made up for the test.
     text = "".join(map(chr, Random(5).choices(range(0x4E00, 0x5000), k=600)))
