@@ -108,10 +108,10 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     )
 
 
-def conversation_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Per conversation, the sizes and SHA-256 digests of the turns and loss text that read back."""
+def part_transcripts(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """Per part, the ``transcript`` of roles and texts and the ``loss_text`` that read back."""
     lines = "transform(turns, turn -> concat(turn.role, chr(10), turn.text, chr(10)))"
-    parts = project(
+    return project(
         read_back(formatted, template),
         "conv_id",
         "part",
@@ -121,16 +121,15 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
         n_turns="bigint(size(turns))",
         formatted_chars="bigint(length(formatted))",
     )
-    # A digest cannot be put together from those of parts, so here alone parts are joined again.
-    joined = {
-        name: f"concat_ws('', sort_array(collect_list(struct(part, {name}))).{name})"
-        for name in ("loss_text", "transcript")
-    }
-    sizes = {name: f"sum({name})" for name in ("n_turns", "formatted_chars")}
-    rejoined = summarize(parts.where("n_parts > 1"), "conv_id", **joined, **sizes)
+
+
+def transcript_digests(transcripts: DataFrame) -> DataFrame:
+    """The sizes and SHA-256 digests of each part, so that no task holds a long conversation."""
     return project(
-        stack([parts.where("n_parts = 1").drop("part", "n_parts"), rejoined]),
+        transcripts,
         "conv_id",
+        "part",
+        "n_parts",
         "n_turns",
         turns_sha256="sha2(transcript, 256)",
         loss_chars="bigint(length(loss_text))",

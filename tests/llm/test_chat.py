@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from itertools import batched
 from random import Random
 
 import pytest
 
-from callsheet.llm.chat import Template, conversation_digests, format_conversations
+from callsheet.llm.chat import Template, format_conversations, part_transcripts, transcript_digests
+from callsheet.llm.frames import stored
 from tests.llm.support import ODD_TEXTS
 from tests.support import executed_plan, frame, keyed, records
 
@@ -28,8 +30,7 @@ def test_neighbours_of_one_role_merge_and_control_strings_are_broken(spark):
     assert not re.search("Python|Arrow", executed_plan(formatted))
 
 
-@pytest.mark.parametrize("max_turns", [1024, 7])
-def test_any_conversation_reads_back_exactly(spark, tiny_slices, max_turns):
+def awkward_turns():
     random = Random(14)
     pieces = [*Template().controls, *"\\<|>[/s\n$ é", "<|im_", "</s", "\\<", "$1"]
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>\\"]
@@ -39,20 +40,31 @@ def test_any_conversation_reads_back_exactly(spark, tiny_slices, max_turns):
         (random.choice(ids), random.choice([None, *range(9)]), random.choice(roles), text)
         for text in [*texts, *ODD_TEXTS, "long " * 50_000]
     ]
-    turns += turns[:20] + [(0, 1, "user", "flood")] * 60
+    return turns + turns[:20] + [(0, 1, "user", "flood")] * 60
+
+
+@pytest.mark.parametrize("max_turns", [1024, 7])
+def test_any_conversation_reads_back_exactly_part_by_part(spark, tiny_slices, max_turns):
+    turns = awkward_turns()
     table = frame(spark, SCHEMA, turns).selectExpr("*", "1 as part", "2 as turns")
-    formatted = format_conversations(table, max_turns=max_turns)
-    result = keyed(conversation_digests(formatted), "conv_id")
+    formatted = stored(format_conversations(table, max_turns=max_turns))
+    digests = transcript_digests(part_transcripts(formatted))
+    result = keyed(digests, "conv_id", "part")
+    assert not re.search("Exchange|Aggregate", executed_plan(digests))
 
-    assert result.keys() == {conv_id for conv_id, *_ in turns}
-    for conv_id, row in result.items():
+    for conv_id in {conv_id for conv_id, *_ in turns}:
         said = (turn[1:] for turn in turns if turn[0] == conv_id)
-        own = sorted((n is None, n, role or "", text or "") for n, role, text in said)
-        transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
-        loss = "".join(text for *_, role, text in own if role == "assistant")
-        assert (row["n_turns"], row["loss_chars"]) == (len(own), len(loss))
-        assert row["turns_sha256"] == sha256(transcript.encode()).hexdigest()
-        assert row["loss_sha256"] == sha256(loss.encode()).hexdigest()
+        ordered = sorted((n is None, n, role or "", text or "") for n, role, text in said)
+        parts = list(batched(ordered, max_turns))
+        for part, own in enumerate(parts):
+            row = result.pop((conv_id, part))
+            transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+            loss = "".join(text for *_, role, text in own if role == "assistant")
+            assert row["n_parts"] == len(parts)
+            assert (row["n_turns"], row["loss_chars"]) == (len(own), len(loss))
+            assert row["turns_sha256"] == sha256(transcript.encode()).hexdigest()
+            assert row["loss_sha256"] == sha256(loss.encode()).hexdigest()
+    assert not result
 
 
 @pytest.mark.parametrize("closing", ["\n", "<<end>>", "<|im_", "a\\b"])
