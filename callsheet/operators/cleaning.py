@@ -23,6 +23,9 @@ def with_outcomes(
 
     Among the sound rows of one key, the least by all columns survives, with nulls last. Where a key
     may be split over rows, only wholly identical rows are duplicates.
+
+    Parents are never broadcast. Their ids compress so well that millions look small to Spark, and
+    the driver would have to hold them all.
     """
     identity = table.columns if spec.splits_key else list(spec.key)
     details = [quoted(name) for name in table.columns if name not in identity]
@@ -32,7 +35,7 @@ def with_outcomes(
     rows = rivals.rows
     for column, parent in spec.parents.items():
         known = project(clean_parents[parent], column, **{f"_known_{column}": "true"})
-        rows = rows.join(known, column, "left")
+        rows = rows.join(known.hint("merge"), column, "left")
     null_key = " or ".join(f"{column} is null" for column in spec.key)
     orphan = " or ".join(f"_known_{column} is null" for column in spec.parents) or "false"
 

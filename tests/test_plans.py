@@ -141,6 +141,11 @@ def test_the_parent_check_of_a_hot_account_is_split(spark, small_skew_limits):
     assert "skew=true" in executed_plan(judged)
 
 
+def test_parent_ids_are_never_broadcast_however_small_they_look(spark, messy):
+    tables = Portfolio.at(spark, messy).staging
+    assert "Broadcast" not in executed_plan(with_outcomes(tables[PAYMENTS.name], PAYMENTS, tables))
+
+
 def test_the_pairs_of_an_id_sent_very_often_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(applicants, "PAIRS_PER_TASK", 100)
     ids = [7] * 60 + [None] * 30 + [1, 2, 2]
