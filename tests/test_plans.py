@@ -9,7 +9,7 @@ import pytest
 
 from callsheet import Policy, Portfolio
 from callsheet.functions.frames import extend, look_up, project, summarize
-from callsheet.operators import applicants, monthly
+from callsheet.operators import applicants, arrears, monthly, windows
 from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
@@ -39,6 +39,17 @@ def small_skew_limits(spark, as_if_large):
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a few thousand rows fill a task."""
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 5_000)
+
+
+def rows_of_largest_task(rows):
+    tasks = summarize(project(rows, task="spark_partition_id()"), "task", size="count(*)")
+    return max(task.size for task in tasks.collect())
+
+
 def columns_read(plan):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
@@ -106,6 +117,12 @@ def test_the_statements_of_a_hot_account_are_split(spark, small_skew_limits):
     assert executed_plan(snapshot).count("skew=true") == 2
 
 
+def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
+    installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
+    assert installments.count() == 60_000
+    assert rows_of_largest_task(installments) < 6_000
+
+
 def test_a_hot_account_in_a_streamed_batch_is_split(spark, small_skew_limits):
     accounts = project(spark.range(60_000), "id", account_kind="string(id % 1)")
     batch = extend(accounts, account_id="if(id % 3 = 0, 7, id)")
