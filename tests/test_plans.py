@@ -14,6 +14,7 @@ from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
 from callsheet.queries.customers import CUSTOMER_LOAN_SQL
+from callsheet.queries.months import FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL
 from callsheet.schemas import APPLICATIONS, BUREAU_MONTHS, PAYMENTS, STAGING_TABLES
 from callsheet.streaming.statements import with_owners
 from tests.support import assert_matches_sql, executed_plan, settings, write_staging
@@ -117,6 +118,28 @@ def test_the_statements_of_a_hot_account_are_split(spark, small_skew_limits):
     assert executed_plan(snapshot).count("skew=true") == 2
 
 
+def test_more_statements_meet_their_owners_in_more_tasks(spark, small_tasks):
+    tables = hot_account_tables(spark)
+    for name in monthly.STATEMENT_TABLES:
+        tables[name] = tables[name].where(f"{STAGING_TABLES[name].key[0]} != 7")
+    statements = Portfolio(spark, tables).owned_statements
+    assert statements.count() == 120_000
+    assert rows_of_largest_task(statements) < 6_000
+
+
+def test_a_hot_account_is_split_beside_tasks_sized_by_rows(spark, small_skew_limits, small_tasks):
+    snapshot = Portfolio(spark, hot_account_tables(spark)).fact_account_monthly_snapshot
+    plan = executed_plan(snapshot)
+    assert (plan.count("skew=true"), plan.count("REPARTITION_BY_NUM")) == (2, 2)
+    assert snapshot.selectExpr("sum(snapshot_event_count)").first()[0] == 180_000
+
+
+def test_the_snapshot_is_the_same_in_tasks_of_any_size(spark, messy, tiny_slices, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    snapshot = Portfolio.at(spark, messy).fact_account_monthly_snapshot
+    assert_matches_sql(snapshot, FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
+
+
 def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
     installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
     assert installments.count() == 60_000
