@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from callsheet.functions.expressions import literal
-from callsheet.functions.frames import empty_table, extend, key_filter, stack
-from callsheet.operators.monthly import MONTH_INDEX, account_owners, month_ledger, statements_of
-from callsheet.schemas import CUSTOMER
+from callsheet.functions.frames import empty_table, extend, rough_key_filter, stack
+from callsheet.operators.monthly import (
+    MONTH_KEY,
+    account_owners,
+    changed_months,
+    month_ledger,
+    statements_of,
+)
 from callsheet.scratch import materialize, stored_briefly
 from callsheet.sources.warehouse import Refresh, Warehouse
 from callsheet.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, refresh_per_batch
@@ -31,14 +36,14 @@ def track_monthly_snapshot(
     Both mappings go by staging table name: three streams, and the two fixed tables of accounts.
     The stored table is the state, since a stateful query could not split the join of a hot account.
     """
-    by_kind, key = account_owners(parents), (CUSTOMER, MONTH_INDEX)
+    by_kind = account_owners(parents)
     owners = materialize(_by_account(by_kind))
     feed = _by_account({kind: statements_of(statements, kind) for kind in by_kind})
 
     def fold(refresh: Refresh, batch: DataFrame, _: int) -> None:
         with stored_briefly(with_owners(batch, owners), warehouse.spark) as owned:
-            carried = refresh.rows_of(SNAPSHOT, key_filter(owned, *key))
-            refresh.upsert(SNAPSHOT, month_ledger(owned, carried), key)
+            versions = rough_key_filter(owned, *MONTH_KEY)(refresh.versions_of(SNAPSHOT))
+            refresh.upsert(SNAPSHOT, changed_months(owned, versions), MONTH_KEY)
 
     with warehouse.refresh() as first:
         nothing = empty_table(warehouse.spark, feed.schema).join(owners, _ACCOUNT)
@@ -47,8 +52,8 @@ def track_monthly_snapshot(
 
 
 def with_owners(batch: DataFrame, owners: DataFrame) -> DataFrame:
-    """A stored batch of statements beside their owners, of which only those needed are shuffled."""
-    return batch.join(key_filter(batch, *_ACCOUNT)(owners).hint("merge"), _ACCOUNT)
+    """A stored batch of statements beside their owners. A small one shuffles only its own."""
+    return batch.join(rough_key_filter(batch, *_ACCOUNT)(owners).hint("merge"), _ACCOUNT)
 
 
 def _by_account(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,9 +8,11 @@ from collections import defaultdict
 import pytest
 
 from callsheet import Policy, Portfolio
-from callsheet.functions.frames import key_filter, project, small_table
+from callsheet.functions import frames
+from callsheet.functions.frames import key_filter, project, small_table, stack
 from callsheet.models.scorecard import STANDARD_SCORECARD
 from callsheet.models.scoring import with_model_values
+from callsheet.operators import monthly
 from callsheet.operators.monthly import MERGE_COLUMNS, STATEMENT_TABLES
 from callsheet.plans.catalog import open_warehouse
 from callsheet.queries import payments as stated
@@ -107,6 +109,28 @@ def test_three_statement_feeds_make_one_snapshot(spark, stream, messy):
     assert_matches_sql(snapshot, FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
 
 
+def test_batches_too_large_to_broadcast_make_the_same_snapshot(spark, stream, messy, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
+    parents = Portfolio.at(spark, messy).staging
+    stored = stream(
+        lambda feeds, warehouse: statements.track_monthly_snapshot(feeds, parents, warehouse),
+        STATEMENT_TABLES,
+    )
+    snapshot = stored[statements.SNAPSHOT].drop(*MERGE_COLUMNS)
+    assert_matches_sql(snapshot, FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
+
+
+def test_one_shuffle_adds_statements_to_the_current_row_of_their_month(spark, messy):
+    everything = materialize(Portfolio.at(spark, messy).owned_statements)
+    ledgers = (monthly.month_ledger(stack([everything] * times)) for times in (2, 1))
+    versions, further = materialize(stack(ledgers)), everything.where("hash(sk_id_curr) % 2 = 0")
+    changed = monthly.changed_months(further, versions)
+    found = [row.asDict() for row in changed.collect()]
+    assert_same_rows(found, records(monthly.month_ledger(stack([further] * 3))))
+    shuffled = rows_shuffled(changed._jdf.queryExecution().executedPlan())
+    assert 0 < len(found) < shuffled <= further.count() + versions.count()
+
+
 def test_each_application_of_a_late_customer_is_scored_once(spark, stream, messy):
     portfolio = Portfolio.at(spark, messy, Policy(one_account_per_application=True))
     marts = {name: materialize(getattr(portfolio, name)) for name in applications.REQUIRED_MARTS}
