@@ -123,7 +123,7 @@ def test_more_statements_meet_their_owners_in_more_tasks(spark, small_tasks):
     for name in monthly.STATEMENT_TABLES:
         tables[name] = tables[name].where(f"{STAGING_TABLES[name].key[0]} != 7")
     statements = Portfolio(spark, tables).owned_statements
-    assert statements.count() == 120_000
+    assert statements.count() == sum(tables[name].count() for name in monthly.STATEMENT_TABLES)
     assert rows_of_largest_task(statements) < 6_000
 
 
