@@ -12,7 +12,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.expressions import quoted
-from callsheet.models.estimators import FIT_PARTITIONS, Estimator, Logistic
+from callsheet.models.estimators import Estimator, Logistic
 from callsheet.models.training import DEFAULT_CANDIDATES
 from callsheet.operators.contact_queue import RANK
 from callsheet.operators.quality import failing_checks, quality_report
@@ -256,7 +256,7 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=about)
     for options in (training, running):
         options.add_argument("--no-boosting", action="store_true", help="skip the boosted trees")
-        options.add_argument("--fit-partitions", type=int, default=FIT_PARTITIONS)
+        options.add_argument("--fit-partitions", type=int, help="by default, more for more rows")
     for options in (pushing, pulling, add(publish, "warehouse", "model", "url")):
         options.add_argument("--property", action="append", default=[], help="a JDBC name=value")
         options.add_argument("--connections", type=int, default=Database.connections)

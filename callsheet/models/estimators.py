@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from math import ceil, sqrt
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
@@ -18,10 +19,12 @@ from callsheet.functions.frames import extend, project, small_table
 from callsheet.models.bundle import FEATURE_VECTOR, Model
 from callsheet.models.frames import TrainingError, TrainingFrame, balancing_weights
 from callsheet.models.splits import SEED
-from callsheet.scratch import enable_checkpoints
+from callsheet.operators.windows import ROWS_PER_TASK
+from callsheet.scratch import enable_checkpoints, materialize
 
-# A fit runs hundreds of short stages, so few tasks suit a few million rows. Raise it for more.
-FIT_PARTITIONS = 4
+# A fit runs hundreds of short stages, so up to this many rows are best left to a few tasks.
+SMALL_FIT_ROWS = 50_000
+SMALL_FIT_PARTITIONS = 4
 
 
 class Estimator(Protocol):
@@ -40,7 +43,7 @@ class Logistic:
 
     max_iterations: int = 2_000
     tolerance: float = 1e-6
-    partitions: int = FIT_PARTITIONS
+    partitions: int | None = None
 
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
@@ -71,7 +74,7 @@ class BoostedTrees:
     """The nonlinear candidate: gradient-boosted trees of at most ``2 ** depth`` leaves.
 
     MLlib samples rows per partition. So the seed and the number of partitions fix the model, on any
-    cluster and for any order of the rows.
+    cluster and for any order of the rows. Unless given, that number is ``fit_partitions``.
     """
 
     trees: int = 300
@@ -80,7 +83,7 @@ class BoostedTrees:
     row_share: float = 0.85
     feature_share: float = 0.85
     seed: int = SEED
-    partitions: int = FIT_PARTITIONS
+    partitions: int | None = None
 
     def fit(self, frame: TrainingFrame) -> Model:
         """Learn from all rows of the frame."""
@@ -112,8 +115,18 @@ def logistic_terms(spark: SparkSession, model: Model) -> DataFrame:
     )
 
 
+def fit_partitions(size: int) -> int:
+    """How many tasks share a fit to ``size`` rows, whatever the cluster.
+
+    Each further task shortens a stage but adds statistics to merge, and the two balance at the
+    square root of the rows. No task gets more than about ``ROWS_PER_TASK``.
+    """
+    balanced = SMALL_FIT_PARTITIONS * ceil(sqrt(size / SMALL_FIT_ROWS))
+    return max(SMALL_FIT_PARTITIONS, balanced, ceil(size / ROWS_PER_TASK))
+
+
 def _weighted_rows(
-    frame: TrainingFrame, partitions: int, *measures: Column
+    frame: TrainingFrame, partitions: int | None, *measures: Column
 ) -> tuple[DataFrame, Row]:
     """The rows as MLlib takes them, and from one pass their ``size`` and further measures.
 
@@ -127,6 +140,9 @@ def _weighted_rows(
     values = f"array({', '.join(map(quoted, frame.feature_columns))})"
     label = f"double({quoted(frame.target_column)})"
     rows = project(frame.rows, id=quoted(frame.id_column), label=label, values=values)
+    if partitions is None:
+        rows = materialize(rows)
+        partitions = fit_partitions(rows.count())
     placed = (
         extend(rows, content="xxhash64(id, label, values)")
         .repartition(partitions, "content")

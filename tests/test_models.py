@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.ml.feature import VectorAssembler
 
 from callsheet.files import StoragePath
@@ -232,6 +232,21 @@ def test_the_seed_fixes_boosted_trees_for_any_layout_of_the_rows(spark):
     assert_same_rows(records(first.score(made.rows)), records(second.score(made.rows)))
 
 
+@pytest.mark.parametrize(
+    ("size", "given", "tasks"), [(300, {}, 4), (60_000, {}, 8), (60_000, {"partitions": 3}, 3)]
+)
+def test_more_rows_are_fitted_in_more_tasks(spark, monkeypatch, size, given, tasks):
+    seen, fit = [], GBTClassifier.fit
+
+    def recording_fit(booster, rows):
+        seen.append((rows.count(), rows.rdd.getNumPartitions()))
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    BoostedTrees(trees=1, **given).fit(labelled(spark, size, "id % 20 < 5", a="id % 20"))
+    assert seen == [(size, tasks)]
+
+
 def test_a_reloaded_logistic_bundle_scores_alike(spark, messy):
     rows = records(training.model_bundle_roundtrip(spark, messy))
     assert all(abs(row["fitted_score"] - row["reloaded_score"]) < 1e-12 for row in rows)
