@@ -14,6 +14,7 @@ from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
 from callsheet.queries.customers import CUSTOMER_LOAN_SQL
+from callsheet.queries.directory import QUERIES, STATEMENTS
 from callsheet.queries.months import FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL
 from callsheet.schemas import APPLICATIONS, BUREAU_MONTHS, PAYMENTS, STAGING_TABLES
 from callsheet.streaming.statements import with_owners
@@ -140,6 +141,39 @@ def test_the_snapshot_is_the_same_in_tasks_of_any_size(spark, messy, tiny_slices
     assert_matches_sql(snapshot, FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL, messy)
 
 
+def even_tables(spark, owner="id"):
+    """Staging tables of 30,000 accounts, each with one row in every table."""
+
+    def table(spec):
+        values = {name: f"cast(hash(id) % 90 as {kind})" for name, kind in spec.types.items()}
+        ids = {"sk_id_curr": owner, "sk_id_prev": "id", "sk_id_bureau": "id"}
+        return project(spark.range(30_000), **{n: ids.get(n, values[n]) for n in values})
+
+    return {name: table(spec) for name, spec in STAGING_TABLES.items()}
+
+
+@pytest.mark.parametrize("name", ["fact_account_monthly_snapshot", "mart_monthly_behavior"])
+def test_more_customer_months_are_merged_by_more_tasks(spark, small_tasks, name):
+    merged = getattr(Portfolio(spark, even_tables(spark)), name)
+    assert merged.count() == 30_000
+    assert rows_of_largest_task(merged) < 2_000
+
+
+@pytest.mark.parametrize("dealer", ["7", "null"])
+def test_the_statements_of_a_dealer_are_combined_before_they_meet(spark, small_tasks, dealer):
+    portfolio = Portfolio(spark, even_tables(spark, owner=f"if(id % 2 = 0, {dealer}, id)"))
+    statements = portfolio.owned_statements
+    assert monthly.by_customer(statements, portfolio.staging) is statements
+
+
+def test_monthly_behavior_is_the_same_when_placed_by_customer(spark, messy, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    # An empty sample finds no dealer, so every customer's statements meet in one task.
+    monkeypatch.setattr(windows, "SAMPLES_PER_CORE", 0)
+    name = "mart_monthly_behavior"
+    assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
+
+
 def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
     installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
     assert installments.count() == 60_000
