@@ -174,6 +174,18 @@ def test_monthly_behavior_is_the_same_when_placed_by_customer(spark, messy, monk
     assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
 
 
+def test_more_payments_are_sequenced_by_more_tasks(spark, small_tasks):
+    facts = Portfolio(spark, even_tables(spark)).fact_installment.where("installment_seq > 0")
+    assert facts.count() == 30_000
+    assert rows_of_largest_task(facts) < 6_000
+
+
+def test_payment_facts_are_the_same_in_tasks_of_any_size(spark, messy, tiny_slices, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    name = "fact_installment"
+    assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
+
+
 def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
     installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
     assert installments.count() == 60_000
