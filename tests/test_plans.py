@@ -9,7 +9,7 @@ import pytest
 
 from callsheet import Policy, Portfolio
 from callsheet.functions.frames import extend, look_up, project, summarize
-from callsheet.operators import applicants, arrears, monthly, windows
+from callsheet.operators import applicants, arrears, monthly, quality, windows
 from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
@@ -18,7 +18,7 @@ from callsheet.queries.directory import QUERIES, STATEMENTS
 from callsheet.queries.months import FACT_ACCOUNT_MONTHLY_SNAPSHOT_SQL
 from callsheet.schemas import APPLICATIONS, BUREAU_MONTHS, PAYMENTS, STAGING_TABLES
 from callsheet.streaming.statements import with_owners
-from tests.support import assert_matches_sql, executed_plan, settings, write_staging
+from tests.support import assert_matches_sql, executed_plan, rows_shuffled, settings, write_staging
 
 
 @pytest.fixture
@@ -186,6 +186,28 @@ def test_payment_facts_are_the_same_in_tasks_of_any_size(spark, messy, tiny_slic
     assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
 
 
+def test_more_keys_are_checked_for_repeats_by_more_tasks(spark, small_tasks):
+    plan = executed_plan(quality.duplicate_key_counts(even_tables(spark), [PAYMENTS]))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan) == [
+        ("6", "REPARTITION_BY_NUM")
+    ]
+
+
+@pytest.mark.parametrize("hot_key", ["7D", "null", "if(id % 4 = 0, 0D, -0D)"])
+def test_a_key_repeated_very_often_is_counted_where_it_is_read(spark, small_tasks, hot_key):
+    rows = project(spark.range(60_000), key=f"if(id % 2 = 0, {hot_key}, double(id + 10))")
+    keys = windows.spread_summary(rows, "key", copies="count(*)")
+    assert Counter(row.copies for row in keys.collect()) == {1: 30_000, 30_000: 1}
+    assert rows_shuffled(keys._jdf.queryExecution().executedPlan()) < 30_100
+    assert rows_of_largest_task(keys) < 6_000
+
+
+def test_repeated_keys_are_the_same_in_tasks_of_any_size(spark, messy, tiny_slices, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    name = "dq_duplicate_keys"
+    assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
+
+
 def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
     installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
     assert installments.count() == 60_000
