@@ -208,6 +208,13 @@ def test_repeated_keys_are_the_same_in_tasks_of_any_size(spark, messy, tiny_slic
     assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
 
 
+def test_more_customer_months_are_rolled_by_more_tasks(spark, small_tasks):
+    snapshot = Portfolio(spark, even_tables(spark)).fact_account_monthly_snapshot
+    rolled = monthly.rolling_stress_rates(snapshot).where("month_seq_desc = 1")
+    assert rolled.count() == 30_000
+    assert rows_of_largest_task(rolled) < 2_000
+
+
 def test_more_payments_are_settled_by_more_tasks(spark, small_tasks):
     installments = arrears.settled_installments(hot_account_tables(spark)[PAYMENTS.name])
     assert installments.count() == 60_000
