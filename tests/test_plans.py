@@ -9,7 +9,7 @@ import pytest
 
 from callsheet import Policy, Portfolio
 from callsheet.functions.frames import extend, look_up, project, summarize
-from callsheet.operators import applicants, arrears, monthly, quality, windows
+from callsheet.operators import applicants, arrears, installments, monthly, quality, windows
 from callsheet.operators.cleaning import with_outcomes
 from callsheet.operators.windows import OrderedGroups, TrailingMeans
 from callsheet.queries import data_quality, rule_queue, scoring
@@ -186,6 +186,20 @@ def test_payment_facts_are_the_same_in_tasks_of_any_size(spark, messy, tiny_slic
     assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
 
 
+def test_the_last_of_more_payments_are_found_by_more_tasks(spark, small_tasks):
+    plan = executed_plan(installments.payment_ledger(even_tables(spark)[PAYMENTS.name]))
+    below_the_sorts = plan.rpartition("WindowGroupLimit")[2]
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", below_the_sorts) == [
+        ("6", "REPARTITION_BY_NUM")
+    ]
+
+
+def test_repayment_is_the_same_in_tasks_of_any_size(spark, messy, tiny_slices, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    name = "mart_installment_behavior"
+    assert_matches_sql(QUERIES[name](spark, messy), STATEMENTS[name], messy)
+
+
 def test_more_keys_are_checked_for_repeats_by_more_tasks(spark, small_tasks):
     plan = executed_plan(quality.duplicate_key_counts(even_tables(spark), [PAYMENTS]))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan) == [
