@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from callsheet.llm import katz_scoring, ngrams, packets, queries
+from callsheet.llm.frames import stored
 from callsheet.llm.katz import KatzModel, good_turing_discounts
 from callsheet.llm.katz_scoring import score_texts
 from tests.llm.support import CONTENT_WORDS, ODD_TEXTS, documents, lower_ascii, words_of
@@ -105,6 +107,52 @@ def test_the_ready_made_query_keeps_ngrams_seen_once(spark, tmp_path):
         assert result[doc_id]["score"] == pytest.approx(expected)
 
 
+def test_a_whole_model_takes_little_more_room_than_its_longest_ngrams(spark, tmp_path):
+    random = Random(7)
+    words = [*(f"word{number}" for number in range(1500)), *["the", "of"] * 40]
+    texts = [" ".join(random.choices(words, k=100)) for _ in range(230)]
+    KatzModel.fit(documents(spark, texts[:200]), tmp_path)
+    plain = PlainModel(texts[:200], order=3, min_count=1)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written < 1.3 * sum(len(gram) == 3 for gram in plain.counts)
+
+    model = KatzModel(spark, tmp_path)
+    result = keyed(score_texts(model, documents(spark, texts)), "doc_id")
+    for doc_id, grams in enumerate(map(plain.grams, texts)):
+        expected = sum(math.log10(plain.chance(gram[:-1], gram[-1])) for gram in grams)
+        assert result[doc_id]["score"] == pytest.approx(expected, abs=1e-7)
+    for n in (2, 3):
+        grams = [gram for gram in plain.counts if len(gram) == n]
+        assert model.ngrams(n).count() == len(grams)
+        weights = sorted(plain.weights(context)[1] for context in {gram[:-1] for gram in grams})
+        assert sorted(row.backoff for row in model.contexts(n).collect()) == pytest.approx(weights)
+
+
+def test_a_large_model_shuffles_half_its_rows_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngrams, "MAX_FREQUENT_WORDS", 80)
+    texts = [*zipf_texts(Random(8), 150), *ODD_TEXTS]
+    model = KatzModel.fit(documents(spark, texts[:120]), tmp_path)
+    monkeypatch.setattr(katz_scoring, "ROWS_PER_SHARD", 500)
+    finished = []
+
+    def store(sums):
+        finished.append(stored(sums))
+        return finished[-1]
+
+    monkeypatch.setattr(katz_scoring, "stored", store)
+    result = keyed(score_texts(model, documents(spark, texts)), "doc_id")
+
+    plain = PlainModel(texts[:120], order=3, min_count=1)
+    for doc_id, grams in enumerate(map(plain.grams, texts)):
+        expected = sum(math.log10(plain.chance(gram[:-1], gram[-1])) for gram in grams)
+        assert result[doc_id]["score"] == pytest.approx(expected, abs=1e-7)
+        assert result[doc_id]["n_tokens"] == len(grams)
+        assert result[doc_id]["n_known"] == sum(gram[-1:] in plain.counts for gram in grams)
+    (first_pass,) = finished
+    n_tokens = sum(row["n_tokens"] for row in result.values())
+    assert 0.3 < first_pass.selectExpr("sum(n_tokens)").first()[0] / n_tokens < 0.7
+
+
 def test_a_stored_model_adds_up_rows_that_share_an_id(spark, tmp_path):
     KatzModel.fit(documents(spark, ["a b a b", "a b c"]), tmp_path)
     rows = frame(spark, "doc_id bigint, text string", [(id_, "a b") for id_ in (-1, 2, 2, None)])
